@@ -14,11 +14,13 @@ from tendermill.warehouse.models import Warehouse
 
 
 class Layout:
-    """Where the daily chain keeps its tables under one target."""
+    """Where the jobs keep their tables under one target."""
 
     def __init__(self, target: str):
         self.unpack_log = f"{target}/unpack_log"
         self.stored = f"{target}/stored"
+        self.keyed = f"{target}/keyed"
+        self.streamed = f"{target}/streamed"
         self.warehouse = f"{target}/warehouse"
         self.scores = f"{target}/scores"
 

@@ -4,8 +4,8 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tendermill.sources.dataset import one_row
 from tendermill.sources.schemas import SOURCE_TABLES
 from tendermill.sources.tables import BatchTables
 
@@ -39,7 +39,6 @@ class RunLog:
             "message": message[:MESSAGE_LENGTH],
         }
         try:
-            row = self.spark.range(1, numPartitions=1).select(*(F.lit(text).alias(name) for name, text in entry.items()))
-            self._tables.append({_TABLE: row})
+            self._tables.append({_TABLE: one_row(self.spark, SOURCE_TABLES[_TABLE], **entry)})
         except Exception:
             log.exception("could not record %s of %s in the run log", status, task)

@@ -3,32 +3,67 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.ordering import ascending_key
 from tendermill.plans.run_log import FAILED, SKIPPED, SUCCESS, RunLog
-from tendermill.scoring.competition import BID_COUNT, CompetitionModel, Metrics, ensure_model
-from tendermill.scoring.opportunities import LOOKBACK_DAYS, OPPORTUNITY_COLUMNS, PIN_COLUMNS, ItMarket, with_scores
+from tendermill.scoring.competition import BID_COUNT, Metrics, current_model
+from tendermill.scoring.opportunities import LOOKBACK_DAYS, PIN_COLUMNS, ItMarket, with_scores
 from tendermill.session import side_by_side
+from tendermill.sources.dataset import no_rows, one_row
+from tendermill.sources.schemas import DATE, INTEGER, NUMBER, TEXT, columns
 from tendermill.sources.tables import SnapshotTable
 from tendermill.vocabulary import LOT_KEY
 
 log = logging.getLogger(__name__)
 
 TASK = "run_ml_scoring"
+_SUCCESS_MESSAGE = "{opportunities:,} live lots worth €{total_expected_value:,.0f} in expectation; {pins:,} announced lots"
+
+OPPORTUNITIES = columns(
+    notice_publication_id=TEXT,
+    lot_id=TEXT,
+    lot_name=TEXT,
+    buyer_name=TEXT,
+    buyer_org_ref=TEXT,
+    buyer_country_code=TEXT,
+    cpv_division=TEXT,
+    cpv_code=TEXT,
+    product_line=TEXT,
+    issue_date=DATE,
+    value_eur=NUMBER,
+    p_low_competition=NUMBER,
+    affinity_score=NUMBER,
+    cpv_relevance=NUMBER,
+    p_win=NUMBER,
+    expected_value=NUMBER,
+)
+SUMMARY = columns(
+    status=TEXT,
+    it_lots=INTEGER,
+    countries=INTEGER,
+    buyers=INTEGER,
+    avg_affinity=NUMBER,
+    opportunities=INTEGER,
+    pins=INTEGER,
+    total_expected_value=NUMBER,
+    top_notice_publication_id=TEXT,
+    top_lot_id=TEXT,
+    top_expected_value=NUMBER,
+)
 
 
 @dataclass(frozen=True)
 class ScoringRun:
-    """How a run ended. A skipped run has no tables."""
+    """How a run ended, and its tables. A skipped run has no opportunities and lacks the rest."""
 
     status: str
     message: str
-    opportunities: DataFrame | None = None
+    summary: DataFrame
+    opportunities: DataFrame
     buyer_affinity: DataFrame | None = None
     pins: DataFrame | None = None
-    summary: DataFrame | None = None
     metrics: Metrics | None = None
 
 
@@ -37,40 +72,35 @@ def published_table(spark: SparkSession, target: str, name: str) -> SnapshotTabl
     return SnapshotTable(spark, f"{target}/{name}")
 
 
-def _summarize(it_lots: DataFrame, opportunities: DataFrame, buyer_affinity: DataFrame, pins: DataFrame) -> DataFrame:
-    """One row of figures about a run. Each table gives its own columns, and the partial rows are merged."""
+def _figures(it_lots: DataFrame, opportunities: DataFrame, buyer_affinity: DataFrame, pins: DataFrame) -> dict:
+    """The columns of a run's summary, from one single-row aggregate per table."""
     best = F.min_by(F.struct(*LOT_KEY, "expected_value"), ascending_key(-F.col("expected_value"), *LOT_KEY))
-    parts = (
+    aggregates = (
+        it_lots.agg(F.count("*").alias("it_lots"), F.count_distinct("buyer_country_code").alias("countries")),
         buyer_affinity.agg(F.count("*").alias("buyers"), F.avg("affinity_score").alias("avg_affinity")),
-        opportunities.agg(F.count("*").alias("opportunities")),
         pins.agg(F.count("*").alias("pins")),
         opportunities.agg(
+            F.count("*").alias("opportunities"),
             F.coalesce(F.sum("expected_value"), F.lit(0.0)).alias("total_expected_value"),
             *(best[name].alias(f"top_{name}") for name in (*LOT_KEY, "expected_value")),
         ),
     )
-    rows = it_lots.agg(F.count("*").alias("it_lots"), F.count_distinct("buyer_country_code").alias("countries"))
-    for part in parts:
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    return rows.agg(F.lit(SUCCESS).alias("status"), *(F.max(name).alias(name) for name in rows.columns))
+    rows = side_by_side(it_lots.sparkSession, DataFrame.first, aggregates)
+    return {name: value for row in rows for name, value in row.asDict().items()}
 
 
-def _describe(summary: Row) -> str:
-    return (
-        f"Scored {summary.opportunities:,} live lots and {summary.pins:,} announced lots of {summary.buyers:,} buyers; "
-        f"expected value €{summary.total_expected_value / 1e6:,.1f}M"
-    )
-
-
-def _score(lots_enriched: DataFrame, model_location: str, target: str | None, lookback_days: int, retrain: bool) -> ScoringRun:
+def _score(
+    lots_enriched: DataFrame, model_location: str, target: str | None, lookback_days: int, retrain: bool
+) -> ScoringRun:
     spark = lots_enriched.sparkSession
     if BID_COUNT not in lots_enriched.columns:
-        return ScoringRun(SKIPPED, f"The lots have no column {BID_COUNT}, so competition can't be modelled.")
+        message = f"The lots have no column {BID_COUNT}, so competition can't be modelled."
+        return ScoringRun(SKIPPED, message, one_row(spark, SUMMARY, status=SKIPPED), no_rows(spark, OPPORTUNITIES))
 
     market = ItMarket.of(lots_enriched)
-    model = ensure_model(market.lots, model_location, retrain) or CompetitionModel.load(spark, model_location)
+    model = current_model(market.lots, model_location, retrain)
     tables = {
-        "opportunities": with_scores(market.live_lots(lookback_days), model).select(*OPPORTUNITY_COLUMNS),
+        "opportunities": with_scores(market.live_lots(lookback_days), model).select(*OPPORTUNITIES.names),
         "buyer_affinity": market.affinity,
         "pins": with_scores(market.pins(), model).select(*PIN_COLUMNS, "p_low_competition", "p_win", "expected_value"),
     }
@@ -78,8 +108,9 @@ def _score(lots_enriched: DataFrame, model_location: str, target: str | None, lo
         written = side_by_side(spark, lambda name: published_table(spark, target, name).replace(tables[name]), tables)
         tables = dict(zip(tables, written))
 
-    summary = spark.createDataFrame(_summarize(market.it_lots, **tables).toArrow())
-    return ScoringRun(SUCCESS, _describe(summary.first()), **tables, summary=summary, metrics=model.metrics)
+    figures = _figures(market.it_lots, **tables)
+    message = _SUCCESS_MESSAGE.format(**figures)
+    return ScoringRun(SUCCESS, message, one_row(spark, SUMMARY, status=SUCCESS, **figures), **tables, metrics=model.metrics)
 
 
 def run_scoring(

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.reports import awards, buyers, market, radar, runs, signals, tenders, trends
-from tendermill.scoring.competition import CompetitionModel, ensure_model
+from tendermill.scoring.competition import current_model
 from tendermill.scoring.opportunities import ItMarket, with_scores
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.folders import materialize, output_folder
@@ -240,8 +240,8 @@ def priority_pins(
     model_location: str | None = None,
 ) -> DataFrame:
     """The early signals worth an approach, with their win probability. A model is trained if none is stored."""
-    it_market, location = _it_market(spark, data_dir, built), model_location or output_folder(spark, "model")
-    model = ensure_model(it_market.lots, location) or CompetitionModel.load(spark, location)
+    it_market = _it_market(spark, data_dir, built)
+    model = current_model(it_market.lots, model_location or output_folder(spark, "model"))
     chosen = signals.filtered(signals.signals(with_scores(it_market.pins(), model)), countries, priority_only)
     return chosen.select(
         *LOT_KEY, "title", "buyer_name", "country", "product_line", "value_m", "pin_ev_m", "p_win", "days_since_pin"

@@ -12,7 +12,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tendermill.functions.numbers import clamp
 from tendermill.functions.ordering import ascending, descending
 from tendermill.operators.ranking import top
 from tendermill.operators.sampling import stratified_split
@@ -146,13 +145,17 @@ class CompetitionModel:
         self.stages.write().save((version / "stages").path)
         versions.commit(version, labels=self.labels, metrics=asdict(self.metrics))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, location: str) -> bool:
+        return Versions(spark, location).current() is not None
+
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> CompetitionModel | None:
-        """The latest model stored at ``location``, if there is one."""
+    def load(cls, spark: SparkSession, location: str) -> CompetitionModel:
+        """The latest model stored at ``location``."""
         versions = Versions(spark, location)
         version = versions.current()
         if version is None:
-            return None
+            raise FileNotFoundError(f"no competition model has been saved at {location}")
         details = versions.details()
         return cls(PipelineModel.load((version / "stages").path), tuple(details["labels"]), Metrics(**details["metrics"]))
 
@@ -183,10 +186,15 @@ class CompetitionModel:
         )
 
 
-def ensure_model(lots: DataFrame, location: str, retrain: bool = False) -> CompetitionModel | None:
-    """Train on ``lots`` and save the model if ``location`` has none or ``retrain`` is set; returns it if so."""
-    if not retrain and Versions(lots.sparkSession, location).current() is not None:
-        return None
+def train_and_save(lots: DataFrame, location: str) -> CompetitionModel:
+    """Train a model on the awards among ``lots`` and store it at ``location``."""
     model = CompetitionModel.train(split_examples(training_examples(lots)))
     model.save(lots.sparkSession, location)
     return model
+
+
+def current_model(lots: DataFrame, location: str, retrain: bool = False) -> CompetitionModel:
+    """The model at ``location``. One is trained on ``lots`` only if there is none or ``retrain`` is set."""
+    if retrain or not CompetitionModel.is_saved(lots.sparkSession, location):
+        return train_and_save(lots, location)
+    return CompetitionModel.load(lots.sparkSession, location)

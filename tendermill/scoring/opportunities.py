@@ -37,23 +37,6 @@ SCORE_COLUMNS = (
     "p_win",
     "expected_value",
 )
-OPPORTUNITY_COLUMNS = (
-    *LOT_KEY,
-    "lot_name",
-    "buyer_name",
-    "buyer_org_ref",
-    "buyer_country_code",
-    "cpv_division",
-    "cpv_code",
-    "product_line",
-    "issue_date",
-    "value_eur",
-    "p_low_competition",
-    "affinity_score",
-    "cpv_relevance",
-    "p_win",
-    "expected_value",
-)
 PIN_COLUMNS = (
     *LOT_KEY,
     "lot_name",

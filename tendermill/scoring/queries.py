@@ -18,8 +18,7 @@ def _it_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.it_lots(Warehouse.over(spark, data_dir)["lots_enriched"])
 
 
-def it_market(spark: SparkSession, data_dir: str) -> ItMarket:
-    """The IT lots and buyer affinities of a folder of source tables."""
+def _it_market(spark: SparkSession, data_dir: str) -> ItMarket:
     return ItMarket.of(Warehouse.over(spark, data_dir)["lots_enriched"])
 
 
@@ -79,12 +78,12 @@ def buyer_affinity_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pin_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valued IT lots of announcements, with expected value, age and whether to approach the buyer early."""
-    return it_market(spark, data_dir).pins().select(*opportunities.PIN_COLUMNS)
+    return _it_market(spark, data_dir).pins().select(*opportunities.PIN_COLUMNS)
 
 
 def competition_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Awarded IT lots as labelled examples of low, medium and high competition."""
-    return competition.training_examples(it_market(spark, data_dir).lots)
+    return competition.training_examples(_it_market(spark, data_dir).lots)
 
 
 def _split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +118,9 @@ def score_lots_saved_model(
     spark: SparkSession, data_dir: str, model_location: str | None = None, retrain: bool = False
 ) -> DataFrame:
     """Score every IT lot with the model as read back from storage. It is trained only if absent or on request."""
-    lots, location = it_market(spark, data_dir).lots, model_location or output_folder(spark, "model")
-    competition.ensure_model(lots, location, retrain)
+    lots, location = _it_market(spark, data_dir).lots, model_location or output_folder(spark, "model")
+    if retrain or not CompetitionModel.is_saved(spark, location):
+        competition.train_and_save(lots, location)
     scored = opportunities.with_scores(lots, CompetitionModel.load(spark, location))
     return scored.select(*opportunities.SCORE_COLUMNS)
 

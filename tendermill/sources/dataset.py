@@ -1,7 +1,8 @@
 """A folder of source tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tendermill.sources.folders import Location
@@ -14,8 +15,15 @@ FILES_PER_TRIGGER = 1_000
 _BYTES_PER_CORE = 16 << 20
 
 
+def one_row(spark: SparkSession, schema: StructType, **values) -> DataFrame:
+    """A single row, with null in the columns that aren't given."""
+    return spark.createDataFrame(pa.Table.from_pylist([values], to_arrow_schema(schema)), schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 class Dataset:

@@ -27,12 +27,12 @@ class Landing:
             raise ValueError("a landing needs a folder, a table of packed files, or both")
         self.spark = spark
         self.packed = packed
-        self.folder = None if folder is None else Location(spark, str(folder).rstrip("/"))
+        self.folder = None if folder is None else Location(spark, Location(spark, folder).qualified)
 
     @property
     def name(self) -> str:
         """The first piece of each single file's path."""
-        return self.folder.path.rpartition("/")[2]
+        return self.folder.name
 
     @property
     def _parent_uri(self) -> str:

@@ -5,19 +5,21 @@ or deleted, so readers keep a consistent view and a restart simply writes again.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tendermill.operators.reshaping import stack
 from tendermill.session import side_by_side
 from tendermill.sources.dataset import no_rows
 from tendermill.sources.folders import Location, write_and_read
 
 _COMMITTED = "_committed"
-_UNDATED = "undated"
+
+Day = str | None
 
 
 class BatchTables:
@@ -127,33 +129,21 @@ class SnapshotTable:
         return written
 
 
-class CalendarTable:
-    """A table split into days or months of a date column. A change rewrites only the periods that it touches."""
+class DailyTable:
+    """A table whose days are replaced separately, so that a change writes only the days that it touches.
+
+    A version holds the new rows of its days, and its marker notes which version each replaced day is read from.
+    Days are ISO texts, with ``None`` for rows without a date; the calendar bounds their number, not the data.
+    """
 
-    DAILY = "yyyy-MM-dd"
-    MONTHLY = "yyyy-MM"
+    # Beyond this, the versions in use are folded into one, so that reading stays a few plain scans.
+    MOST_VERSIONS_READ = 32
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, date: str, grain: str):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, date: str):
         self.spark = spark
         self.versions = Versions(spark, location)
         self.schema = schema
         self.date = date
-        self.grain = grain
-
-    def period(self, date: str | None = None) -> Column:
-        """The name of the period that a date falls in."""
-        return F.coalesce(F.date_format(date or self.date, self.grain), F.lit(_UNDATED))
-
-    def periods_of(self, rows: DataFrame, dates: Sequence[str] = ()) -> list[str]:
-        """The periods that the rows' dates fall in. The calendar bounds their number, not the data's size."""
-        periods = F.explode(F.array(*(self.period(date) for date in dates or [self.date])))
-        return sorted(period for (period,) in rows.select(periods).distinct().collect())
-
-    def within(self, periods: Collection[str]) -> Column:
-        """Whether a row's date falls in one of the periods, in a form that lets Parquet scans skip older files."""
-        date, starts = F.col(self.date), [period for period in periods if period != _UNDATED]
-        not_older = date >= F.lit(min(starts, default=None)).cast("date")
-        return self.period().isin(list(periods)) & (not_older | date.isNull())
 
     def exists(self) -> bool:
         return self.versions.current() is not None
@@ -162,27 +152,40 @@ class CalendarTable:
         """The input batches that the table reflects, as its last writer stated them."""
         return self.versions.details().get("source_batches", [])
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the given periods."""
-        held = self.versions.details().get("periods", {})
-        chosen = held.keys() if periods is None else held.keys() & set(periods)
-        folders = [(self.versions.location / held[period] / f"period={period}").path for period in sorted(chosen)]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
-
-    def replace(
-        self, rows: DataFrame, periods: Collection[str] | None = None, source_batches: Collection[str] = ()
-    ) -> None:
-        """Make ``rows`` the contents of the given periods, or of the whole table. A period without rows vanishes."""
-        held = {} if periods is None else self.versions.details().get("periods", {})
-        held = {period: held[period] for period in held.keys() - set(periods or ())}
-        version = self.versions.next()
+    def days_of(self, rows: DataFrame, *dates: str) -> list[Day]:
+        """The distinct days in the rows' date column, or in the given ones."""
+        days = rows.select(F.explode(F.array(*dates or [self.date])).alias("day")).distinct()
+        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
 
-        # Ranges keep a quiet period in one file and still split a busy one over several tasks.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        placed = rows.select(*self.schema.names, self.period().alias("period"))
-        placed = placed.repartitionByRange(tasks, "period", F.xxhash64(*self.schema.names))
-        placed.write.partitionBy("period").parquet(version.path)
+    def on(self, days: Collection[Day]) -> Column:
+        """Whether a row's date is one of the days."""
+        listed = ", ".join(f"DATE'{day}'" for day in days if day)
+        is_listed = F.expr(f"{self.date} IS NOT NULL AND {self.date} IN ({listed})") if listed else F.lit(False)
+        return is_listed | F.isnull(self.date) if None in days else is_listed
 
-        written = [name.partition("=")[2] for name in version.names() if name.startswith("period=")]
-        held |= dict.fromkeys(written, version.path.rpartition("/")[2])
-        self.versions.commit(version, periods=held, source_batches=sorted(source_batches))
+    def read(self) -> DataFrame:
+        details = self.versions.details()
+        if not details:
+            return no_rows(self.spark, self.schema)
+
+        def scan(version: str) -> DataFrame:
+            return self.spark.read.schema(self.schema).parquet((self.versions.location / version).path)
+
+        replaced = details["replaced"]
+        untouched = scan(details["base"]).where(~self.on([day for days in replaced.values() for day in days]))
+        return stack([untouched, *(scan(version).where(self.on(days)) for version, days in replaced.items())])
+
+    def replace(self, rows: DataFrame, days: Collection[Day] | None = None, source_batches: Collection[str] = ()) -> None:
+        """Make ``rows`` the contents of the given days, or of the whole table. A day without rows becomes empty."""
+        version = self.versions.next()
+        # Files sorted by date let scans skip other days; the hash splits a very busy day over several tasks.
+        rows.select(*self.schema.names).orderBy(self.date, F.xxhash64(*self.schema.names)).write.parquet(version.path)
+        base, replaced = version.name, {}
+        if days is not None:
+            earlier, days = self.versions.details(), set(days)
+            remaining = {name: set(held) - days for name, held in earlier.get("replaced", {}).items()}
+            replaced = {name: list(held) for name, held in (remaining | {version.name: days}).items() if held}
+            base = earlier.get("base", base)
+        self.versions.commit(version, base=base, replaced=replaced, source_batches=sorted(source_batches))
+        if len(replaced) > self.MOST_VERSIONS_READ:
+            self.replace(self.read(), source_batches=source_batches)

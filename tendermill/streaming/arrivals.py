@@ -60,8 +60,6 @@ def score_lots(lots: DataFrame, context: LotContext, affinity: DataFrame, model_
     """Append the scores of arriving IT lots of tenders and announcements, using the saved model as it is."""
     spark, scores = lots.sparkSession, f"{target}/scores"
     model = CompetitionModel.load(spark, model_location)
-    if model is None:
-        raise FileNotFoundError(f"no competition model has been saved at {model_location}")
     live = context.prepared_for(F.col("notice_type").isin(*LIVE_TYPES))
     scored = with_scores(_it_lots(lots, live, affinity), model).select(*SCORE_COLUMNS)
     drain(scored.writeStream.format("parquet").option("path", scores), target)

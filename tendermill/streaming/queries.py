@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.functions.paths import is_notice_file
 from tendermill.ingestion.batching import backlog_batch_size
-from tendermill.scoring.competition import ensure_model
+from tendermill.scoring.competition import CompetitionModel, train_and_save
 from tendermill.scoring.opportunities import ItMarket
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.folders import output_folder
@@ -67,5 +67,6 @@ def stream_score_lots(
     data, target = Dataset(spark, data_dir), target or output_folder(spark, "score-stream")
     context, model_location = _context(data), model_location or f"{target}/model"
     it_market = _it_market(data, context)
-    ensure_model(it_market.lots, model_location)
+    if not CompetitionModel.is_saved(spark, model_location):
+        train_and_save(it_market.lots, model_location)
     return arrivals.score_lots(data.stream("lots"), context, it_market.affinity, model_location, target)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.sources.dataset import no_rows
-from tendermill.sources.tables import BatchTables, CalendarTable
+from tendermill.sources.tables import BatchTables, DailyTable
 from tendermill.streaming.runner import drain_in_batches
 from tendermill.vocabulary import NOTICE_ID
 from tendermill.warehouse import bronze, gold
@@ -18,18 +18,20 @@ Step = Callable[[DataFrame], DataFrame]
 def _roll_up(stream: DataFrame, target: str, subtotal: Step, total: Step, date: str) -> DataFrame:
     """Keep ``total(subtotal(all rows so far))`` stored under ``target``, and return that table.
 
-    Distinct counts can't be added up, so each batch appends its subtotals per notice, and the months that the
+    Distinct counts can't be added up, so each batch appends its subtotals per notice, and the days that the
     batch touches are totalled again from all their subtotals. Both steps are harmless to repeat.
     """
     spark = stream.sparkSession
     shape = subtotal(no_rows(spark, stream.schema))
     subtotals = BatchTables(spark, target, {"subtotals": shape.schema})
-    totals = CalendarTable(spark, f"{target}/totals", total(shape).schema, date, CalendarTable.MONTHLY)
+    totals = DailyTable(spark, f"{target}/totals", total(shape).schema, date)
 
     def apply(rows: DataFrame, label: str) -> None:
         batch = subtotals.append({"subtotals": subtotal(rows)}, once=label)
-        if months := totals.periods_of(subtotals.read("subtotals", [batch])):
-            totals.replace(total(subtotals.read("subtotals").where(totals.within(months))), months)
+        if not totals.exists():
+            totals.replace(total(subtotals.read("subtotals")))
+        elif days := totals.days_of(subtotals.read("subtotals", [batch])):
+            totals.replace(total(subtotals.read("subtotals").where(totals.on(days))), days)
 
     drain_in_batches(stream, target, apply)
     return totals.read()

@@ -48,14 +48,18 @@ def _parties(organizations: DataFrame) -> DataFrame:
     return canonical_organizations(organizations.select(*KEYS["organizations"], "name", "city", "country_code"))
 
 
-def _with_party(rows: DataFrame, parties: DataFrame, role: str) -> DataFrame:
-    """Follow ``<role>_org_ref`` within the notice and add ``<role>_name``, ``_city`` and ``_country_code``."""
-    in_role = parties.withColumnsRenamed({name: f"{role}_{name}" for name in parties.columns if name != NOTICE_ID})
-    return look_up(rows, in_role, [NOTICE_ID, f"{role}_org_ref"])
+def _in_role(parties: DataFrame, role: str) -> DataFrame:
+    return parties.toDF(*(name if name == NOTICE_ID else f"{role}_{name}" for name in parties.columns))
+
+
+def _with_buyer(notices: DataFrame, parties: DataFrame) -> DataFrame:
+    """Both sides have one row per key, so this join can't be skewed and reuses the parties' partitioning."""
+    return notices.join(_in_role(parties, "buyer"), [NOTICE_ID, "buyer_org_ref"], "left")
 
 
 def _with_category(rows: DataFrame, cpv_codes: DataFrame) -> DataFrame:
-    names = cpv_codes.select(F.col("code").alias("cpv_code"), F.col("name").alias("cpv_name"))
+    """Grouping tells Spark that codes are unique, so it drops the join if no name is asked for."""
+    names = cpv_codes.groupBy("code").agg(F.min("name")).toDF("cpv_code", "cpv_name")
     return rows.withColumn("cpv_division", F.substring("cpv_code", 1, 2)).join(names, "cpv_code", "left")
 
 
@@ -80,14 +84,15 @@ class LotContext:
             "procurement_procedure",
             *_AMOUNTS,
         )
-        return cls(_with_party(notices, parties, "buyer"), parties, cpv_codes)
+        return cls(_with_buyer(notices, parties), parties, cpv_codes)
 
     def prepared_for(self, wanted: Column) -> LotContext:
         """Compute the ``wanted`` notices once, for use with many batches. Lots of other notices become orphans."""
         return replace(self, notices=materialize(self.notices.where(wanted), "notice-context"))
 
     def enrich(self, clean_lots: DataFrame) -> DataFrame:
-        lots = look_up(_with_party(clean_lots, self.parties, "tenderer"), self.notices, [NOTICE_ID])
+        lots = look_up(clean_lots, self.notices, [NOTICE_ID])
+        lots = look_up(lots, _in_role(self.parties, "tenderer"), [NOTICE_ID, "tenderer_org_ref"])
         return _with_category(lots, self.cpv_codes).select(
             NOTICE_ID,
             "lot_id",
@@ -135,8 +140,7 @@ def enrich_notices(
     most_valuable = F.struct(ascending_key(-F.col("value")), "lot_id", ascending_key("cpv_code"))
     categories = clean_lots.groupBy(NOTICE_ID).agg(F.min_by("cpv_code", most_valuable).alias("cpv_code"))
     notices = latest_notices(clean_notices).join(categories, NOTICE_ID, "left")
-    distinct_codes = cpv_codes.groupBy("code").agg(F.min("name").alias("name"))
-    return _with_category(_with_party(notices, _parties(organizations), "buyer"), distinct_codes).select(
+    return _with_category(_with_buyer(notices, _parties(organizations)), cpv_codes).select(
         NOTICE_ID,
         "notice_type",
         "subtype_code",

@@ -1,4 +1,4 @@
-"""Tables that are kept current by rewriting only the days or months that new notices touch."""
+"""Tables that are kept current by rewriting only the days that new notices touch."""
 
 import logging
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.ordering import ascending_key
-from tendermill.operators.joins import having_keys, look_up, without_keys
+from tendermill.operators.joins import having_keys, look_up
 from tendermill.sources.folders import materialize
 from tendermill.sources.schemas import DATE, INTEGER, NUMBER, STORED_TABLES, TEXT, columns, extended
-from tendermill.sources.tables import BatchTables, CalendarTable
+from tendermill.sources.tables import BatchTables, DailyTable
 from tendermill.vocabulary import NOTICE_ID
 from tendermill.warehouse import bronze, gold, silver
 
@@ -31,10 +31,10 @@ MARKET_KPIS = columns(
 
 
 class CurrentNotices:
-    """A stored table with the newest version of each notice, split by month of issue."""
+    """A stored table with the newest version of each notice."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = CalendarTable(spark, location, CURRENT_NOTICES, "issue_date", CalendarTable.MONTHLY)
+        self.table = DailyTable(spark, location, CURRENT_NOTICES, "issue_date")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -51,9 +51,9 @@ class CurrentNotices:
             return self.read().select(NOTICE_ID, F.lit("inserted").alias("action"))
 
         changes = materialize(self._changes(materialize(offered, "offered"), settle_ties), "changes")
-        if months := self.table.periods_of(changes, ["issue_date", "replaced_issue_date"]):
-            kept = without_keys(self.table.read(months), changes, [NOTICE_ID])
-            self.table.replace(kept.unionByName(changes.select(*kept.columns)), months)
+        if days := self.table.days_of(changes, "issue_date", "replaced_issue_date"):
+            kept = self.read().where(self.table.on(days)).join(changes, NOTICE_ID, "left_anti")
+            self.table.replace(kept.unionByName(changes.select(*kept.columns)), days)
         return changes.select(NOTICE_ID, "action")
 
     def _changes(self, offered: DataFrame, settle_ties: bool) -> DataFrame:
@@ -74,12 +74,12 @@ class CurrentNotices:
         )
 
 
-def kpi_table(spark: SparkSession, location: str, grain: str = CalendarTable.DAILY) -> CalendarTable:
-    """The stored market KPIs, split by day of issue unless another grain is given."""
-    return CalendarTable(spark, location, MARKET_KPIS, "issue_date", grain)
+def kpi_table(spark: SparkSession, location: str) -> DailyTable:
+    """The stored market KPIs, replaceable by day of issue."""
+    return DailyTable(spark, location, MARKET_KPIS, "issue_date")
 
 
-def refresh_kpis(stored: BatchTables, cpv_codes: DataFrame, kpis: CalendarTable) -> None:
+def refresh_kpis(stored: BatchTables, cpv_codes: DataFrame, kpis: DailyTable) -> None:
     """Bring ``kpis`` up to date with the batches that ``stored`` has gained since its last refresh.
 
     A new version can move all of a notice's lots to another day, so a day is affected if any version of a newly
@@ -95,16 +95,16 @@ def refresh_kpis(stored: BatchTables, cpv_codes: DataFrame, kpis: CalendarTable)
 
     if kpis.exists():
         arrived = stored.read("notices", set(batches) - set(kpis.source_batches()))
-        days = kpis.periods_of(issued(having_keys(tables["notices"], arrived, [NOTICE_ID])))
+        days = kpis.days_of(issued(having_keys(tables["notices"], arrived, [NOTICE_ID])))
         log.info("%d days of the KPI table are affected", len(days))
         if not days:
             return
-        concerned = issued(tables["notices"]).where(kpis.within(days))
+        concerned = issued(tables["notices"]).where(kpis.on(days))
         tables = {name: having_keys(rows, concerned, [NOTICE_ID]) for name, rows in tables.items()}
 
     lots = silver.enrich_lots(
         bronze.clean_lots(tables["lots"]), bronze.clean_notices(tables["notices"]), tables["organizations"], cpv_codes
     )
     if days is not None:
-        lots = lots.where(kpis.within(days))
+        lots = lots.where(kpis.on(days))
     kpis.replace(gold.market_kpis(lots), days, source_batches=batches)
