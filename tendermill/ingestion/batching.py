@@ -5,14 +5,17 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.sources.folders import scratch_path
+from tendermill.sources.folders import scratch_folder
 
 DEFAULT_BATCH_SIZE = 500
 
+# At about 10 KB a notice, this many files make a task of ordinary size.
+_FILES_PER_TASK = 10_000
+
 
 def backlog_batch_size(spark: SparkSession) -> int:
-    """A batch size for large backlogs: one default batch for every core, so that no executor stands idle."""
-    return DEFAULT_BATCH_SIZE * spark.sparkContext.defaultParallelism
+    """A batch size for large backlogs, which gives every core of the cluster a full task."""
+    return _FILES_PER_TASK * spark.sparkContext.defaultParallelism
 
 
 def bundle_size(spark: SparkSession, batch_size: int) -> int:
@@ -23,30 +26,35 @@ def bundle_size(spark: SparkSession, batch_size: int) -> int:
 
 
 def write_bundles(files: DataFrame, path: str, batch_size: int) -> None:
-    """Write rows as Parquet files of one task's share of a batch each."""
+    """Write rows as Parquet files of at most one task's share of a batch each."""
     files.write.option("maxRecordsPerFile", bundle_size(files.sparkSession, batch_size)).parquet(path)
 
 
 def in_batches(files: DataFrame, batch_size: int) -> Iterator[DataFrame]:
     """Yield the rows of ``files`` in ascending ranges of ``path``, at most ``batch_size`` at a time.
 
-    The backlog is sorted and bundled once. Each batch then scans only its own bundles, so the total work
-    doesn't depend on the number of batches.
+    A backlog of several batches is sorted and bundled once. Each batch then scans only its own bundles, so the
+    total work doesn't depend on the number of batches.
     """
-    spark = files.sparkSession
-    spool = scratch_path(spark, "backlog")
-    write_bundles(files.orderBy("path"), spool, batch_size)
+    spark, backlog = files.sparkSession, files.count()
+    cores = spark.sparkContext.defaultParallelism
+    if backlog <= batch_size:
+        if backlog:
+            yield files.repartition(min(cores, backlog), "path")
+        return
 
     def scan(*paths: str) -> DataFrame:
         return spark.read.schema(files.schema).parquet(*paths)
 
-    bundles = scan(spool).groupBy("_metadata.file_name").agg(F.min("path").alias("start"), F.count("*").alias("files"))
-    batch, room = [], batch_size
-    for bundle in bundles.orderBy("start").toLocalIterator():
-        if bundle.files > room:
-            yield scan(*batch)
-            batch, room = [], batch_size
-        batch.append(f"{spool}/{bundle.file_name}")
-        room -= bundle.files
-    if batch:
+    with scratch_folder(spark, "backlog") as folder:
+        spool = folder / "bundles"
+        write_bundles(files.repartitionByRange(cores, "path").sortWithinPartitions("path"), spool.path, batch_size)
+        bundles = scan(spool.path).groupBy("_metadata.file_name").agg(F.min("path").alias("start"), F.count("*"))
+        batch, room = [], batch_size
+        for name, _, size in bundles.orderBy("start").toLocalIterator():
+            if size > room:
+                yield scan(*batch)
+                batch, room = [], batch_size
+            batch.append((spool / name).path)
+            room -= size
         yield scan(*batch)

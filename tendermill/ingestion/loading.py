@@ -1,8 +1,7 @@
 """Loading landed files into the four stored tables: as new versions, or by key."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from tendermill.ingestion.inventory import pending_files
 from tendermill.operators.joins import not_yet_stored
 from tendermill.operators.ranking import first_per_key
 from tendermill.operators.reshaping import row_counts
+from tendermill.sources.folders import materialized
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import KEYS, STORED_TABLES, TEXT, extended
 from tendermill.sources.tables import BatchTables
@@ -47,15 +47,6 @@ def keyed_tables(spark: SparkSession, target: str) -> BatchTables:
     return BatchTables(spark, target, {**schemas, QUARANTINE: shredding.REJECTED_FILES})
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while several tables are written from it. A lost block is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def commit_batch(tables: BatchTables, rows: Mapping[str, DataFrame], once: str | None = None) -> str:
     """Append one batch. A notice marks its file as done, so it is written after everything else."""
     children = {name: table for name, table in rows.items() if name != "notices"}
@@ -69,26 +60,22 @@ def log_failures(rejected: DataFrame) -> None:
         log.warning("%d files rejected: %s", failures, "; ".join(f"{row.source_file} ({row.reason})" for row in shown))
 
 
-def _load(
-    landing: Landing,
-    listed: DataFrame,
-    tables: BatchTables,
-    batch_size: int,
-    new_rows: Callable[[DataFrame, list[str]], dict[str, DataFrame]],
-) -> Loaded:
-    """Shred the listed files in path order and append ``new_rows(shredded batch, this run's earlier batches)``."""
-    batches: list[str] = []
-    for files in in_batches(listed.select("path", "content"), batch_size):
-        with cached(shredding.shred(landing.load(files), *STORED_TABLES)) as shredded:
-            rejected = not_yet_stored(shredding.rejected(shredded), tables.read(QUARANTINE), ["path"])
-            batches.append(commit_batch(tables, {**new_rows(shredded, batches), QUARANTINE: rejected}))
-    tables.create()
+def _store(tables: BatchTables, shredded: DataFrame, new_rows: Callable[[str, DataFrame], DataFrame]) -> str:
+    """Parse a batch once, and append ``new_rows(table, its shredded rows)`` and the newly rejected files."""
+    with materialized(shredded, "batch") as parsed:
+        rows = {name: new_rows(name, shredding.rows_of(parsed, name)) for name in STORED_TABLES}
+        rejected = shredding.rejected(parsed).join(tables.read(QUARANTINE), "path", "left_anti")
+        return commit_batch(tables, {**rows, QUARANTINE: rejected})
 
-    failures = tables.read(QUARANTINE, batches)
-    reasons = {reason: failures.where(F.col("reason") == reason) for reason in (shredding.MALFORMED, shredding.WITHOUT_ID)}
-    counts = row_counts({name: tables.read(name, batches) for name in STORED_TABLES} | reasons)
+
+def _finish(tables: BatchTables, batches: list[str]) -> Loaded:
+    """Create the tables that no batch has written to, and count what the batches added."""
+    tables.create()
+    failures, reasons = tables.read(QUARANTINE, batches), (shredding.MALFORMED, shredding.WITHOUT_ID)
+    added = {name: tables.read(name, batches) for name in STORED_TABLES}
+    counts = row_counts(added | {reason: failures.where(F.col("reason") == reason) for reason in reasons})
     log.info("%d batches added %s", len(batches), counts)
-    return Loaded(tables, {name: counts[name] for name in STORED_TABLES}, *(counts[reason] for reason in reasons))
+    return Loaded(tables, {name: counts[name] for name in added}, *(counts[reason] for reason in reasons))
 
 
 def adopt_tables(spark: SparkSession, existing: Mapping[str, DataFrame], target: str) -> BatchTables:
@@ -98,6 +85,12 @@ def adopt_tables(spark: SparkSession, existing: Mapping[str, DataFrame], target:
     return tables
 
 
+def _without_namesakes(shredded: DataFrame) -> DataFrame:
+    """Keep all rejected files, and of the usable ones the smallest path per file name."""
+    marked = shredded.withColumn("rejected_path", F.when(F.col("reason").isNotNull(), F.col("path")))
+    return first_per_key(marked, ["source_file", "rejected_path"], ascending("path")).drop("rejected_path")
+
+
 def ingest_new_files(landing: Landing, target: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Loaded:
     """Append the landed XML files whose name isn't stored yet to the tables at ``target``.
 
@@ -105,16 +98,14 @@ def ingest_new_files(landing: Landing, target: str, batch_size: int = DEFAULT_BA
     another version. Unusable files go to the quarantine, once each. A batch reaches all tables or none, so
     neither the batch size nor a stop and restart changes the outcome.
     """
-    tables = stored_tables(landing.spark, target)
-
-    def new_rows(shredded: DataFrame, earlier_batches: list[str]) -> dict[str, DataFrame]:
-        names = shredded.where(F.isnull("reason")).groupBy("source_file").agg(F.min("path").alias("path"))
-        if earlier_batches:
-            names = not_yet_stored(names, tables.read("notices", earlier_batches), ["source_file"])
-        taken = shredded.join(names, "path", "left_semi")
-        return {name: shredding.rows_of(taken, name).drop("path") for name in STORED_TABLES}
-
-    return _load(landing, pending_files(landing.listing(), tables.read("notices")), tables, batch_size, new_rows)
+    tables, batches = stored_tables(landing.spark, target), []
+    pending = pending_files(landing.listing(), tables.read("notices"))
+    for files in in_batches(pending, batch_size):
+        if batches:
+            files = not_yet_stored(files, tables.read("notices", batches), ["source_file"])
+        shredded = _without_namesakes(shredding.shred(landing.load(files), *STORED_TABLES))
+        batches.append(_store(tables, shredded, lambda _table, rows: rows.drop("path")))
+    return _finish(tables, batches)
 
 
 def _one_per_key(rows: DataFrame, table: str, preference: list[str], origin: str) -> DataFrame:
@@ -141,8 +132,11 @@ def insert_unseen_keys(landing: Landing, target: str, batch_size: int = DEFAULT_
     """
     tables = keyed_tables(landing.spark, target)
 
-    def new_rows(shredded: DataFrame, _earlier_batches: list[str]) -> dict[str, DataFrame]:
-        unseen = {name: not_yet_stored(shredding.rows_of(shredded, name), tables.read(name), KEYS[name]) for name in KEYS}
-        return {name: _one_per_key(rows, name, ["path"], "inserted") for name, rows in unseen.items()}
+    def unseen(table: str, offered: DataFrame) -> DataFrame:
+        return _one_per_key(not_yet_stored(offered, tables.read(table), KEYS[table]), table, ["path"], "inserted")
 
-    return _load(landing, landing.listing().where(is_notice_file()), tables, batch_size, new_rows)
+    batches = [
+        _store(tables, shredding.shred(landing.load(files), *STORED_TABLES), unseen)
+        for files in in_batches(landing.listing().where(is_notice_file()), batch_size)
+    ]
+    return _finish(tables, batches)

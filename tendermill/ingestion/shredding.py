@@ -34,14 +34,14 @@ _LOT_RESULTS = columns(
 )
 
 # Where each value stands in a notice document.
-_PUBLICATION_ID = ".//NoticePublicationID"
+_PUBLICATION_ID = "//NoticePublicationID"
 _ESTIMATE = "ProcurementProject/RequestedTenderTotal/EstimatedOverallContractAmount"
 _NOTICE: Layout = {
     "notice_uuid": "ID",
-    "subtype_code": ".//NoticeSubType/SubTypeCode",
+    "subtype_code": "//NoticeSubType/SubTypeCode",
     "issue_date": "IssueDate",
-    "publication_date": ".//PublicationDate",
-    "gazette_id": ".//GazetteID",
+    "publication_date": "//PublicationDate",
+    "gazette_id": "//GazetteID",
     "language": "NoticeLanguageCode",
     "regulatory_domain": "RegulatoryDomain",
     "buyer_org_ref": "ContractingParty/Party/PartyIdentification/ID",
@@ -49,8 +49,8 @@ _NOTICE: Layout = {
     "procurement_procedure": "TenderingProcess/ProcedureCode",
     "estimated_value": _ESTIMATE,
     "estimated_currency": f"{_ESTIMATE}@currencyID",
-    "total_value": ".//NoticeResult/TotalAmount",
-    "total_currency": ".//NoticeResult/TotalAmount@currencyID",
+    "total_value": "//NoticeResult/TotalAmount",
+    "total_currency": "//NoticeResult/TotalAmount@currencyID",
 }
 _LOT: Layout = {
     "lot_id": "ID",
@@ -66,8 +66,8 @@ _LOT: Layout = {
 _CRITERION: Layout = {
     "criterion_type": "AwardingCriterionTypeCode",
     "description": "Description",
-    "weight": ".//ParameterNumeric",
-    "weight_type": ".//ParameterCode",
+    "weight": "//ParameterNumeric",
+    "weight_type": "//ParameterCode",
 }
 _ORGANIZATION: Layout = {
     "org_ref": "Company/PartyIdentification/ID",
@@ -84,9 +84,9 @@ _RESULT: Layout = {
     "statistics": Each("ReceivedSubmissionsStatistics", {"code": "StatisticsCode", "figure": "StatisticsNumeric"}),
 }
 _OUTCOME: Layout = {
-    "results": Each(".//NoticeResult/LotResult", _RESULT),
-    "tenders": Each(".//NoticeResult/LotTender", {"tender_id": "ID", "party_id": "TenderingParty/ID"}),
-    "parties": Each(".//NoticeResult/TenderingParty", {"party_id": "ID", "org_ref": "Tenderer/ID"}),
+    "results": Each("//NoticeResult/LotResult", _RESULT),
+    "tenders": Each("//NoticeResult/LotTender", {"tender_id": "ID", "party_id": "TenderingParty/ID"}),
+    "parties": Each("//NoticeResult/TenderingParty", {"party_id": "ID", "org_ref": "Tenderer/ID"}),
 }
 _BID_COUNT_CODE = "tenders"
 
@@ -188,18 +188,18 @@ def _organizations() -> Column:
 # For each table, what it needs from the document and the array of rows that it makes of it.
 _TABLES: Mapping[str, tuple[Layout, Callable[[], Column]]] = {
     "notices": (_NOTICE, _notices),
-    "lots": ({"lot_elements": Each(".//ProcurementProjectLot", _LOT), **_OUTCOME}, _lots),
+    "lots": ({"lot_elements": Each("//ProcurementProjectLot", _LOT), **_OUTCOME}, _lots),
     "lot_results": (_OUTCOME, _lot_results),
     "award_criteria": (
         {
             "lot_terms": Each(
-                ".//ProcurementProjectLot",
-                {"lot_id": "ID", "criteria": Each(".//SubordinateAwardingCriterion", _CRITERION)},
+                "//ProcurementProjectLot",
+                {"lot_id": "ID", "criteria": Each("//SubordinateAwardingCriterion", _CRITERION)},
             )
         },
         _award_criteria,
     ),
-    "organizations": ({"organization_elements": Each(".//Organizations/Organization", _ORGANIZATION)}, _organizations),
+    "organizations": ({"organization_elements": Each("//Organizations/Organization", _ORGANIZATION)}, _organizations),
 }
 
 

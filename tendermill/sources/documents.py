@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,7 +30,7 @@ class Each(NamedTuple):
     fields: Layout
 
 
-# Column names and where their values are. A path of local names, such as ``A/B`` or ``.//A/B`` for any depth,
+# Column names and where their values are. A path of local names, such as ``A/B`` or ``//A/B`` for any depth,
 # gives the trimmed text of its first match, and ``A/B@name`` that element's attribute. Blank text gives null.
 Layout = Mapping[str, str | Each]
 
@@ -43,15 +44,30 @@ def _schema(layout: Layout) -> StructType:
     )
 
 
-def _reader(source: str | Each) -> Callable[[ElementTree.Element], str | list | None]:
+def _finder(path: str) -> Callable[[Element], list[Element]]:
+    """Search one name at a time, which stays in the parser's C code and is twice as fast as a search by path."""
+    anywhere = path.startswith("//")
+    first, *further = path.removeprefix("//").split("/")
+
+    def find(node: Element) -> list[Element]:
+        found = [below for below in node.iter(first) if below is not node] if anywhere else node.findall(first)
+        for name in further:
+            found = [child for parent in found for child in parent.findall(name)]
+        return found
+
+    return find
+
+
+def _reader(source: str | Each) -> Callable[[Element], str | list | None]:
     if not isinstance(source, str):
-        readers = [_reader(field) for field in source.fields.values()]
-        return lambda node: [tuple([read(item) for read in readers]) for item in node.iterfind(source.path)]
+        find_items, readers = _finder(source.path), [_reader(field) for field in source.fields.values()]
+        return lambda node: [tuple([read(item) for read in readers]) for item in find_items(node)]
     path, _, attribute = source.partition("@")
+    find = _finder(path)
 
-    def read_text(node: ElementTree.Element) -> str | None:
-        match = node.find(path)
-        text = None if match is None else match.get(attribute) if attribute else match.text
+    def read_text(node: Element) -> str | None:
+        found = find(node)
+        text = found and (found[0].get(attribute) if attribute else found[0].text)
         return (text or "").strip() or None
 
     return read_text

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -74,14 +76,6 @@ class Location:
         if not self._files.rename(draft, self._handle):
             raise OSError(f"could not create {self.path}")
 
-    def new_folder(self, purpose: str, temporary: bool = False) -> Location:
-        """Make a subfolder with a name that was never used. A temporary one is removed when Spark exits."""
-        folder = self / f"{purpose}-{uuid4().hex}"
-        folder._files.mkdirs(folder._handle)
-        if temporary:
-            folder._files.deleteOnExit(folder._handle)
-        return folder
-
 
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
@@ -94,22 +88,45 @@ def _shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> Location:
+    folder = _shared_folder(spark) / f"{purpose}-{uuid4().hex}"
+    folder._files.mkdirs(folder._handle)
+    return folder
+
+
 def output_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder for the tables of a job that wasn't given a target."""
-    return _shared_folder(spark).new_folder(purpose).path
+    return _new_folder(spark, purpose).path
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused shared path for an intermediate table, which lasts as long as the application."""
-    return (_shared_folder(spark).new_folder(purpose, temporary=True) / "rows").path
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """A new shared folder that is removed again at the end of the block."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._handle, True)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to an unused path and return a plain scan of it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_and_read(rows: DataFrame, location: Location) -> DataFrame:
+    """Write rows as Parquet to an unused location and return a plain scan of it."""
+    rows.write.parquet(location.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and cut their lineage. The result is on shared storage, so it outlives any executor."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+    """Compute rows once and cut their lineage.
+
+    They are written to a new shared folder, so they outlive any executor. It is removed when Spark exits.
+    """
+    folder = _new_folder(rows.sparkSession, purpose)
+    folder._files.deleteOnExit(folder._handle)
+    return write_and_read(rows, folder / "rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, such as one batch of many."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield write_and_read(rows, folder / "rows")

@@ -124,7 +124,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's contents and return them as written."""
         version = self.versions.next()
-        written = write_and_read(rows, version.path)
+        written = write_and_read(rows, version)
         self.versions.commit(version)
         return written
 

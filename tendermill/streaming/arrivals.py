@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.ingestion.loading import cached
 from tendermill.operators.joins import not_yet_stored
 from tendermill.scoring.affinity import with_affinity
 from tendermill.scoring.competition import CompetitionModel
 from tendermill.scoring.features import it_lots
 from tendermill.scoring.opportunities import LIVE_TYPES, SCORE_COLUMNS, is_priority, with_scores
+from tendermill.sources.folders import materialized
 from tendermill.sources.schemas import DATE, NUMBER, TEXT, columns
 from tendermill.sources.tables import BatchTables
 from tendermill.streaming.runner import drain, drain_in_batches
@@ -48,7 +48,7 @@ def priority_alerts(lots: DataFrame, context: LotContext, affinity: DataFrame, t
     qualifying = _it_lots(lots, announcements, affinity).where(is_priority()).select(*ALERTS.names)
 
     def apply(rows: DataFrame, label: str) -> None:
-        with cached(rows.distinct()) as candidates:
+        with materialized(rows.distinct(), "batch") as candidates:
             new = not_yet_stored(candidates, alerts.read("alerts"), LOT_KEY, match_nulls=True)
             alerts.append({"alerts": new}, once=label)
 

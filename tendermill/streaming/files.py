@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tendermill.functions.paths import NOTICE_SUFFIX
 from tendermill.ingestion import shredding
 from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, bundle_size, write_bundles
-from tendermill.ingestion.loading import QUARANTINE, cached, commit_batch
+from tendermill.ingestion.loading import QUARANTINE, commit_batch
 from tendermill.operators.joins import not_yet_stored
 from tendermill.operators.reshaping import stack
+from tendermill.sources.folders import materialized
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import STORED_TABLES, TEXT, extended
 from tendermill.sources.tables import BatchTables, Versions
@@ -25,7 +26,7 @@ def file_tables(spark: SparkSession, target: str) -> BatchTables:
 
 
 def _store(tables: BatchTables, files: DataFrame, label: str | None) -> None:
-    with cached(shredding.shred(files, *STORED_TABLES)) as shredded:
+    with materialized(shredding.shred(files, *STORED_TABLES), "batch") as shredded:
         rows = {name: shredding.rows_of(shredded, name) for name in STORED_TABLES}
         commit_batch(tables, {**rows, QUARANTINE: shredding.rejected(shredded)}, once=label)
 

@@ -19,8 +19,9 @@ def notice_subtotals(lots_enriched: DataFrame) -> DataFrame:
     """What each dated notice adds to each KPI group. Subtotals of different sets of lots can be stacked."""
     return (
         lots_enriched.where(F.col("issue_date").isNotNull())
-        .groupBy(*KPI_KEYS, NOTICE_ID, "cpv_name")
+        .groupBy(NOTICE_ID, *KPI_KEYS)
         .agg(
+            F.max("cpv_name").alias("cpv_name"),
             F.count("*").alias("lots"),
             F.count("lot_value_eur").alias("valued_lots"),
             F.sum("lot_value_eur").alias("value_eur"),
