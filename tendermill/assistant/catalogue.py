@@ -85,5 +85,6 @@ def describe_tools() -> list[dict]:
             arguments["limit"] = {"type": "integer", "minimum": 1, "maximum": GREATEST_LIMIT, "default": DEFAULT_LIMIT}
         if variant := tool.variant:
             arguments[variant.argument] = {"type": "string", "description": f"'{variant.value}' gives {variant.report}"}
-        described.append({"name": name, "purpose": tool.purpose, "arguments": {"type": "object", "properties": arguments}})
+        schema = {"type": "object", "properties": arguments}
+        described.append({"name": name, "purpose": tool.purpose, "arguments": schema})
     return described

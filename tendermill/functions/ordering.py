@@ -12,7 +12,6 @@ def descending(*columns: Column | str) -> list[Column]:
     return [F.desc_nulls_last(column) for column in columns]
 
 
-def ascending_key(*columns: Column | str) -> Column:
-    """One value that compares as ``ascending(*columns)`` sorts, for ``min_by`` and ``<``."""
-    parts = [part for column in columns for part in (F.isnull(column), F.coalesce(column))]
-    return F.struct(*(part.alias(f"part_{position}") for position, part in enumerate(parts)))
+def ascending_key(*names: str) -> Column:
+    """A struct of the named columns that compares as ``ascending(*names)`` sorts, for ``min`` and ``<``."""
+    return F.struct(*(part for name in names for part in (F.isnull(name).alias(f"{name}_is_null"), name)))

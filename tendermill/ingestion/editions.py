@@ -14,6 +14,7 @@ from tendermill.ingestion import inventory
 from tendermill.operators.ranking import first_per_key
 from tendermill.session import side_by_side
 from tendermill.sources.archives import open_archives
+from tendermill.sources.folders import materialized
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import INTEGER, TEXT, columns
 from tendermill.sources.tables import BatchTables
@@ -43,6 +44,19 @@ class Unpacked:
     unreadable: DataFrame
 
 
+def _write_members(packages: DataFrame, landing: Landing) -> DataFrame:
+    """In one pass: a row for each file written to the landing folder, and one with a ``fault`` per bad package."""
+    members = open_archives(packages, NOTICE_SUFFIX).withColumns(
+        {
+            "path": F.concat(F.lit(f"{landing.name}/{EDITION_PREFIX}"), "edition", F.lit("/"), file_name("member")),
+            "faulty_package": F.when(F.col("fault").isNotNull(), F.col("package_id")),
+        }
+    )
+    latest = first_per_key(members, ["path", "faulty_package"], descending("fetched_at", "package_id", "position"))
+    described = {"size": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+    return landing.store(latest.select("path", "edition", "package_id", "fault", "content").withColumns(described))
+
+
 def _unpack(packages: DataFrame, landing: Landing, target: str, only: Collection[str] | None) -> Unpacked:
     if only is not None:
         packages = packages.where(F.col("edition").isin(list(only)))
@@ -54,30 +68,15 @@ def _unpack(packages: DataFrame, landing: Landing, target: str, only: Collection
     wanted = sorted(row.edition for row in editions if not row.landed and "/" not in row.edition)
 
     # An edition's name becomes a folder name, so one with a slash could place files anywhere.
-    misnamed = packages.where(F.col("edition").contains("/")).withColumn("fault", F.lit("edition name has a slash"))
-    members = open_archives(packages.where(F.col("edition").isin(wanted)), NOTICE_SUFFIX).persist()
-    faults = members.where(F.col("fault").isNotNull()).unionByName(misnamed, allowMissingColumns=True)
-
-    path = F.concat(F.lit(f"{landing.name}/{EDITION_PREFIX}"), "edition", F.lit("/"), file_name("member"))
-    offered = members.where(F.col("fault").isNull()).withColumn("path", path)
-    files = first_per_key(offered, ["path"], descending("fetched_at", "package_id", "position")).select(
-        "path",
-        "edition",
-        "package_id",
-        F.octet_length("content").cast("bigint").alias("size"),
-        F.sha2("content", 256).alias("sha256"),
-        "content",
-    )
+    misnamed = packages.where(F.col("edition").contains("/"))
+    misnamed = misnamed.select("package_id", "edition", F.lit("edition name has a slash").alias("reason"))
 
     logs = BatchTables(landing.spark, target, UNPACK_LOGS)
-    try:
-        with landing.unpacking(wanted):
-            batch = logs.append(
-                {"unpacked_files": landing.store(files)},
-                {"unreadable_packages": faults.select("package_id", "edition", F.col("fault").alias("reason"))},
-            )
-    finally:
-        members.unpersist()
+    work = _write_members(packages.where(F.col("edition").isin(wanted)), landing).withColumnRenamed("fault", "reason")
+    with landing.unpacking(wanted), materialized(work, "unpacked") as outcome:
+        written = outcome.where("reason IS NULL").select(*UNPACK_LOGS["unpacked_files"].names)
+        unreadable = outcome.where("reason IS NOT NULL").select(*misnamed.columns).union(misnamed)
+        batch = logs.append({"unpacked_files": written, "unreadable_packages": unreadable})
     log.info("editions ingested: %s; skipped as already landed: %s", wanted, skipped)
     return Unpacked(wanted, skipped, logs.read("unpacked_files", [batch]), logs.read("unreadable_packages", [batch]))
 

@@ -115,7 +115,7 @@ def _outcome_indexes() -> Column:
         counted = F.filter(result["statistics"], lambda statistic: statistic["code"] == _BID_COUNT_CODE)
         return F.transform(
             counted,
-            lambda statistic: F.struct(result["lot_id"].alias("lot_id"), finite_number(statistic["figure"]).alias("bids")),
+            lambda count: F.struct(result["lot_id"].alias("lot_id"), finite_number(count["figure"]).alias("bids")),
         )
 
     results = F.col("results")

@@ -18,10 +18,10 @@ def look_up(
     matches the same rows and gives the join a partitioning of its own, so both conditions always hold.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.xxhash64(*keys) == F.xxhash64(*aliases.values())]
-    for key, alias in aliases.items():
-        conditions.append(F.equal_null(key, alias) if match_nulls else F.col(key) == F.col(alias))
-    return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+    equals = "<=>" if match_nulls else "="
+    conditions = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(aliases.values())})"]
+    conditions += [f"{key} {equals} {alias}" for key, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:

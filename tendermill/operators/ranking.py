@@ -47,5 +47,6 @@ def running_total(rows: DataFrame, weight: Column, order: str, within: Sequence[
         earlier_weight(within, "_range").alias("_offset"),
         F.sum("_weight").over(Window.partitionBy(*within)).alias("total"),
     )
-    summed = look_up(ranges.withColumn("before", earlier_weight(range_key, order)), offsets, range_key, match_nulls=True)
+    in_range = ranges.withColumn("before", earlier_weight(range_key, order))
+    summed = look_up(in_range, offsets, range_key, match_nulls=True)
     return summed.withColumn("before", F.col("before") + F.col("_offset")).drop("_weight", "_range", "_offset")

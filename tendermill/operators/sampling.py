@@ -41,7 +41,8 @@ def _cut_offs(drawn: DataFrame, stratum: str, share: float) -> dict:
     needed = histogram.withColumn("needed", quota - up_to("bucket") + F.col("rows"))
     boundary = needed.where(F.col("needed").between(1, F.col("rows"))).drop("rows")
 
-    ranked = draws.join(boundary, ["stratum", "bucket"]).withColumn("rows", F.lit(1)).withColumn("place", up_to("_draw"))
+    contested = draws.join(boundary, ["stratum", "bucket"]).withColumn("rows", F.lit(1))
+    ranked = contested.withColumn("place", up_to("_draw"))
     cut_offs = ranked.where("place >= needed").groupBy("stratum").agg(F.min("_draw"))
     return {value[0]: draw for value, draw in cut_offs.collect()}
 

@@ -27,7 +27,8 @@ class Layout:
     def sources(self, cpv_codes: DataFrame, first_scores: DataFrame | None = None) -> Callable[[str], DataFrame]:
         """The warehouse's sources. Scores are those of the last scoring run or, before any, ``first_scores``."""
         spark = cpv_codes.sparkSession
-        stored, published = loading.stored_tables(spark, self.stored), published_table(spark, self.scores, "opportunities")
+        stored = loading.stored_tables(spark, self.stored)
+        published = published_table(spark, self.scores, "opportunities")
         scores = published.read() if published.exists() else first_scores
         tables = {name: stored.read(name) for name in STORED_TABLES}
         tables["cpv_codes"] = cpv_codes

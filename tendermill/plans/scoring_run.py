@@ -19,7 +19,7 @@ from tendermill.vocabulary import LOT_KEY
 log = logging.getLogger(__name__)
 
 TASK = "run_ml_scoring"
-_SUCCESS_MESSAGE = "{opportunities:,} live lots worth €{total_expected_value:,.0f} in expectation; {pins:,} announced lots"
+_SUCCESS_MESSAGE = "{opportunities:,} live lots, expected value €{total_expected_value:,.0f}; {pins:,} announced lots"
 
 OPPORTUNITIES = columns(
     notice_publication_id=TEXT,
@@ -74,7 +74,7 @@ def published_table(spark: SparkSession, target: str, name: str) -> SnapshotTabl
 
 def _figures(it_lots: DataFrame, opportunities: DataFrame, buyer_affinity: DataFrame, pins: DataFrame) -> dict:
     """The columns of a run's summary, from one single-row aggregate per table."""
-    best = F.min_by(F.struct(*LOT_KEY, "expected_value"), ascending_key(-F.col("expected_value"), *LOT_KEY))
+    best = F.min_by(F.struct(*LOT_KEY, "expected_value"), F.struct(-F.col("expected_value"), ascending_key(*LOT_KEY)))
     aggregates = (
         it_lots.agg(F.count("*").alias("it_lots"), F.count_distinct("buyer_country_code").alias("countries")),
         buyer_affinity.agg(F.count("*").alias("buyers"), F.avg("affinity_score").alias("avg_affinity")),
@@ -110,7 +110,8 @@ def _score(
 
     figures = _figures(market.it_lots, **tables)
     message = _SUCCESS_MESSAGE.format(**figures)
-    return ScoringRun(SUCCESS, message, one_row(spark, SUMMARY, status=SUCCESS, **figures), **tables, metrics=model.metrics)
+    summary = one_row(spark, SUMMARY, status=SUCCESS, **figures)
+    return ScoringRun(SUCCESS, message, summary, **tables, metrics=model.metrics)
 
 
 def run_scoring(

@@ -34,8 +34,9 @@ def winners_by_country(top_winners: DataFrame, limit: int = 12) -> DataFrame:
 
 def resolved_winner_totals(lots_enriched: DataFrame, organizations: DataFrame) -> DataFrame:
     """Awards, lots and euro value per supplier, with all spellings and renamings of its name taken together."""
-    wins = won_lots(lots_enriched).withColumnsRenamed({"tenderer_name": "name", "tenderer_country_code": "country_code"})
-    suppliers = with_identity(wins, aliases(organizations)).groupBy("identity_name", F.col("country_code").alias("country"))
+    spelling = {"tenderer_name": "name", "tenderer_country_code": "country_code"}
+    wins = with_identity(won_lots(lots_enriched).withColumnsRenamed(spelling), aliases(organizations))
+    suppliers = wins.groupBy("identity_name", F.col("country_code").alias("country"))
     return suppliers.agg(
         F.count_distinct("name").alias("spellings"),
         F.count_distinct(NOTICE_ID).alias("awards"),

@@ -45,7 +45,8 @@ def profiles(lots_enriched: DataFrame, name: str | None = None) -> DataFrame:
     if name is not None:
         lots_enriched = lots_enriched.where(F.col("buyer_name") == name)
     labels = {
-        column: F.when(F.col(column) != "", F.col(column)).otherwise(NOT_SPECIFIED) for column in ("country", "buyer_type")
+        column: F.when(F.col(column) != "", F.col(column)).otherwise(NOT_SPECIFIED)
+        for column in ("country", "buyer_type")
     }
     return first_per_key(_spending(lots_enriched), ["buyer_name"], _biggest_first()).withColumns(labels)
 

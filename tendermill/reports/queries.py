@@ -26,7 +26,9 @@ def market_summary(spark: SparkSession, data_dir: str, built: str | None = None)
     return market.market_summary(Warehouse.over(spark, data_dir, built)["market_kpis"])
 
 
-def top_countries_by_notices(spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 10) -> DataFrame:
+def top_countries_by_notices(
+    spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 10
+) -> DataFrame:
     """Buyer countries ranked by notice volume."""
     return market.top_countries_by_notices(Warehouse.over(spark, data_dir, built)["market_kpis"], limit)
 

@@ -60,7 +60,10 @@ def best_it_opportunities(open_it_lots: DataFrame, limit: int = 10) -> DataFrame
 
 
 def filtered(
-    tenders: DataFrame, least_value: float | None = None, country: str | None = None, procurement_type: str | None = None
+    tenders: DataFrame,
+    least_value: float | None = None,
+    country: str | None = None,
+    procurement_type: str | None = None,
 ) -> DataFrame:
     """Apply the radar's filters, each only if it is set. An unknown value counts as 0."""
     if least_value is not None:

@@ -29,7 +29,8 @@ def signals(pins: DataFrame) -> DataFrame:
     announced = distinct_tenders(
         pins.withColumn("exact_ev_m", _millions("pin_ev")), _most_urgent_first() + ascending("lot_id")
     )
-    return announced.withColumns({"value_m": F.bround(_millions("value_eur"), 2), "pin_ev_m": F.bround("exact_ev_m", 2)})
+    amounts = {"value_m": F.bround(_millions("value_eur"), 2), "pin_ev_m": F.bround("exact_ev_m", 2)}
+    return announced.withColumns(amounts)
 
 
 def watchlist(signals: DataFrame, limit: int = 1_000) -> DataFrame:
@@ -88,8 +89,8 @@ def lead_times(notices_enriched: DataFrame) -> DataFrame:
     """
     series = ["buyer_name", "buyer_country_code", "primary_cpv_code"]
     day = [*series, "issue_date"]
-    notices = notices_enriched.where(F.col("notice_type").isin(ANNOUNCEMENT, TENDER)).select(NOTICE_ID, "notice_type", *day)
-    notices = materialize(notices, "lead-times")
+    notices = notices_enriched.where(F.col("notice_type").isin(ANNOUNCEMENT, TENDER))
+    notices = materialize(notices.select(NOTICE_ID, "notice_type", *day), "lead-times")
 
     tender = F.when(F.col("notice_type") == TENDER, F.struct("issue_date", NOTICE_ID))
     days = notices.dropna(subset=day).groupBy(*day).agg(F.min(tender).alias("tender"))

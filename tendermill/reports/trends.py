@@ -13,8 +13,8 @@ PERIODS = {"last_30_days": 30, "last_90_days": 90, "all_time": None}
 
 BACKTEST_DAYS = 30
 NEAR_DAYS, FAR_DAYS = 30, 90
-# A past day's volume counts half in the forecast after this many days.
-FORECAST_HALF_LIFE_DAYS = 56
+# A past day's volume counts half in the forecast after this many days. A longer memory lags behind a growing market.
+FORECAST_HALF_LIFE_DAYS = 21
 
 
 def daily_volume(market_kpis: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +15,7 @@ from tendermill.functions.ordering import ascending, descending
 from tendermill.operators.ranking import top
 from tendermill.operators.sampling import stratified_split
 from tendermill.scoring.features import log_value
+from tendermill.scoring.learners import FEATURE_VECTOR, LABEL, LEARNERS, PROBABILITIES
 from tendermill.sources.tables import Versions
 from tendermill.vocabulary import AWARD, LOT_KEY, LOW_COMPETITION_BIDS, MEDIUM_COMPETITION_BIDS
 
@@ -30,9 +30,6 @@ FEATURES = (*NUMERIC_FEATURES, *CATEGORY_FEATURES)
 FEWEST_EXAMPLES = 100
 TEST_SHARE = 0.2
 SEED = 42
-
-# A forest grows all its trees in one pass over the data per level; boosting would take a pass per level and tree.
-FOREST = {"numTrees": 30, "maxDepth": 8, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.5", "minInstancesPerNode": 5}
 _VALUE_BINS = 32
 
 
@@ -72,7 +69,8 @@ def label_report(predictions: DataFrame) -> DataFrame:
         "correct": held_out & is_true & is_predicted,
     }
     per_label = confusion.withColumn("label", F.explode(F.lit(list(LABELS)))).groupBy("label")
-    counts = per_label.agg(*(F.sum(F.when(case, F.col("count")).otherwise(0)).alias(name) for name, case in cases.items()))
+    totals = [F.sum(F.when(case, F.col("count")).otherwise(0)).alias(name) for name, case in cases.items()]
+    counts = per_label.agg(*totals)
     all_labels = Window.partitionBy()
     ratios = {
         "precision": F.try_divide("correct", "predicted"),
@@ -95,21 +93,24 @@ class Metrics:
 
 @dataclass(frozen=True)
 class CompetitionModel:
-    """A fitted forest with the category codes of its training. A label's code is its position in ``labels``."""
+    """Fitted trees with the category codes of their training. A label's code is its position in ``labels``."""
 
     stages: PipelineModel
     labels: tuple[str, ...] = LABELS
     metrics: Metrics | None = None
 
     @classmethod
-    def train(cls, examples: DataFrame, **forest) -> CompetitionModel:
-        """Learn from the 'train' rows of :func:`split_examples` and measure the result on the 'test' rows."""
+    def train(cls, examples: DataFrame, learner: str = "forest", **settings) -> CompetitionModel:
+        """Learn from the 'train' rows of :func:`split_examples` and measure the result on the 'test' rows.
+
+        ``learner`` is 'forest' or 'boosted'; ``settings`` replace its default Spark ML parameters.
+        """
         count = examples.count()
         if count < FEWEST_EXAMPLES:
             raise TooFewExamples(f"training needs {FEWEST_EXAMPLES} awarded IT lots with a bid count; found {count}")
         label_code = (F.array_position(F.lit(list(LABELS)), F.col("label")) - 1).cast("double")
         training = examples.where(F.col("split") == "train").select(
-            label_code.alias("_label", metadata={"ml_attr": {"type": "nominal", "vals": list(LABELS)}}),
+            label_code.alias(LABEL, metadata={"ml_attr": {"type": "nominal", "vals": list(LABELS)}}),
             *(F.col(name).alias(f"_{name}") for name in FEATURES),
         )
         coder = StringIndexer(
@@ -119,24 +120,19 @@ class CompetitionModel:
             handleInvalid="keep",
         ).fit(training)
         inputs = [*(f"_{name}" for name in NUMERIC_FEATURES), *coder.getOutputCols()]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
-        learner = RandomForestClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_prediction",
-            probabilityCol="_probability",
-            rawPredictionCol="_votes",
-            maxBins=max(_VALUE_BINS, *(len(values) + 1 for values in coder.labelsArray)),
-            seed=SEED,
-            **(FOREST | forest),
-        )
-        trees = learner.fit(assembler.transform(coder.transform(training)))
-        stages = PipelineModel([coder, assembler, trees])
+        assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURE_VECTOR)
+
+        # Every category needs a bin of its own, and so does the code for those unseen in training.
+        bins = max(_VALUE_BINS, *(len(values) + 1 for values in coder.labelsArray))
+        vectors = assembler.transform(coder.transform(training))
+        trees, shares = LEARNERS[learner](vectors, len(LABELS), {"maxBins": bins, "seed": SEED, **settings})
+        stages = PipelineModel([coder, assembler, *trees])
 
-        report = sorted(label_report(cls(stages).predict(examples)).collect(), key=lambda row: LABELS.index(row.label))
-        importance = dict(zip(FEATURES, map(float, trees.featureImportances.toArray())))
-        log.info("trained on %d examples, held-out accuracy %.3f", count, report[0].accuracy)
-        return cls(stages, LABELS, Metrics(count, report[0].accuracy, [row.asDict() for row in report], importance))
+        by_label = {row.label: row.asDict() for row in label_report(cls(stages).predict(examples)).collect()}
+        report = [by_label[label] for label in LABELS]
+        metrics = Metrics(count, report[0]["accuracy"], report, dict(zip(FEATURES, shares.tolist())))
+        log.info("trained on %d examples, held-out accuracy %.3f", count, metrics.accuracy)
+        return cls(stages, LABELS, metrics)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model as a new version; the previous one stays in use until this one is complete."""
@@ -157,7 +153,8 @@ class CompetitionModel:
         if version is None:
             raise FileNotFoundError(f"no competition model has been saved at {location}")
         details = versions.details()
-        return cls(PipelineModel.load((version / "stages").path), tuple(details["labels"]), Metrics(**details["metrics"]))
+        stages = PipelineModel.load((version / "stages").path)
+        return cls(stages, tuple(details["labels"]), Metrics(**details["metrics"]))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``p_low_competition`` to rows that have the features."""
@@ -168,7 +165,7 @@ class CompetitionModel:
         return self._apply(lots, _features())
 
     def feature_ranking(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the impurity that the forest's splits remove, greatest first."""
+        """Each feature's share of the impurity that the trees' splits remove, greatest first."""
         shares = [
             F.struct(F.lit(feature).alias("feature"), F.lit(share).alias("importance"))
             for feature, share in self.metrics.importance.items()
@@ -178,11 +175,12 @@ class CompetitionModel:
 
     def _apply(self, rows: DataFrame, features: dict) -> DataFrame:
         scored = self.stages.transform(rows.withColumns({f"_{name}": value for name, value in features.items()}))
-        p_low = vector_to_array("_probability")[self.labels.index("Low")]
-        return scored.select(
+        chances = F.col(PROBABILITIES)
+        likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
+        return scored.withColumn(PROBABILITIES, vector_to_array(chances)).select(
             *rows.columns,
-            F.get(F.lit(list(self.labels)), F.col("_prediction").cast("int")).alias("predicted_label"),
-            p_low.alias("p_low_competition"),
+            F.element_at(F.lit(list(self.labels)), likeliest).alias("predicted_label"),
+            chances[self.labels.index("Low")].alias("p_low_competition"),
         )
 
 

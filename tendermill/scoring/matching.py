@@ -58,7 +58,8 @@ def _open_lots(lots: DataFrame) -> DataFrame:
 
 def _evidence(lots: DataFrame) -> DataFrame:
     """Each supplier's score in each segment where it has won. A notice counts once, however many lots it has."""
-    wins = _in_segments(won_lots(lots)).withColumnsRenamed(dict(zip(("tenderer_name", "tenderer_country_code"), _SUPPLIER)))
+    as_supplier = {"tenderer_name": "supplier_name", "tenderer_country_code": "supplier_country"}
+    wins = _in_segments(won_lots(lots)).withColumnsRenamed(as_supplier)
     notices = wins.select(*_SUPPLIER, *_SEGMENT, "ceiling", NOTICE_ID, "issue_date").distinct()
     age = F.coalesce(F.datediff(latest_issue_date(lots), "issue_date"), F.lit(HALF_LIFE_DAYS))
     records = notices.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS)).groupBy(*_SUPPLIER, *_SEGMENT, "ceiling")
@@ -89,4 +90,5 @@ def supplier_matches(lots_enriched: DataFrame, per_lot: int = 5, supplier: str |
     candidates = look_up(_in_segments(_open_lots(lots)), leaders, _SEGMENT, "inner")
     candidates = candidates.select(*_TENDER_COLUMNS, "matched_on", "ceiling", F.inline("leaders"))
     strongest = first_per_key(candidates, [*LOT_KEY, *_SUPPLIER], descending("match_score", "ceiling"))
-    return best(strongest, LOT_KEY).select(*_TENDER_COLUMNS, "rank", *_SUPPLIER, "match_score", "matched_on", "past_awards")
+    matches = best(strongest, LOT_KEY)
+    return matches.select(*_TENDER_COLUMNS, "rank", *_SUPPLIER, "match_score", "matched_on", "past_awards")

@@ -95,10 +95,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_examples(spark, data_dir).select(*LOT_KEY, "label", "split")
 
 
-def train_competition_model(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
+def train_competition_model(
+    spark: SparkSession, data_dir: str, model_location: str | None = None, learner: str = "forest", **settings
+) -> DataFrame:
     """Train the competition model and save it with its metrics; returns every example with its prediction."""
     examples = _split_examples(spark, data_dir)
-    model = CompetitionModel.train(examples)
+    model = CompetitionModel.train(examples, learner, **settings)
     model.save(spark, model_location or output_folder(spark, "model"))
     return model.predict(examples).select(*LOT_KEY, "label", "split", "predicted_label", "p_low_competition")
 

@@ -60,9 +60,10 @@ def read_files(files: DataFrame, uri: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, uri: str) -> DataFrame:
-    """Store each row's ``content`` at its ``path`` below ``uri``, once the returned rows (less content) are computed.
+    """Store each row's ``content`` at its ``path`` below ``uri`` as the returned rows (less content) are computed.
 
     A file is written under a draft name and then renamed, so a retried or killed task never leaves half of one.
+    Rows without a path only pass through.
     """
     written = files.drop("content").schema
 
@@ -70,6 +71,8 @@ def write_files(files: DataFrame, uri: str) -> DataFrame:
         system, folders = _connect(uri), set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if path is None:
+                    continue
                 folder = path.rpartition("/")[0]
                 if folder not in folders:
                     system.create_dir(folder)

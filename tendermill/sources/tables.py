@@ -175,7 +175,9 @@ class DailyTable:
         untouched = scan(details["base"]).where(~self.on([day for days in replaced.values() for day in days]))
         return stack([untouched, *(scan(version).where(self.on(days)) for version, days in replaced.items())])
 
-    def replace(self, rows: DataFrame, days: Collection[Day] | None = None, source_batches: Collection[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, days: Collection[Day] | None = None, source_batches: Collection[str] = ()
+    ) -> None:
         """Make ``rows`` the contents of the given days, or of the whole table. A day without rows becomes empty."""
         version = self.versions.next()
         # Files sorted by date let scans skip other days; the hash splits a very busy day over several tasks.

@@ -56,7 +56,9 @@ def priority_alerts(lots: DataFrame, context: LotContext, affinity: DataFrame, t
     return alerts.read("alerts")
 
 
-def score_lots(lots: DataFrame, context: LotContext, affinity: DataFrame, model_location: str, target: str) -> DataFrame:
+def score_lots(
+    lots: DataFrame, context: LotContext, affinity: DataFrame, model_location: str, target: str
+) -> DataFrame:
     """Append the scores of arriving IT lots of tenders and announcements, using the saved model as it is."""
     spark, scores = lots.sparkSession, f"{target}/scores"
     model = CompetitionModel.load(spark, model_location)

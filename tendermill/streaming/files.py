@@ -44,7 +44,8 @@ def follow_folder(spark: SparkSession, folder: str, target: str, batch_size: int
     landing = Landing(spark, folder)
     reader = spark.readStream.format("binaryFile")
     reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    arrivals = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=f"*{NOTICE_SUFFIX}", maxFilesPerTrigger=batch_size)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{NOTICE_SUFFIX}", maxFilesPerTrigger=batch_size)
+    arrivals = reader.load(folder)
     below_folder = F.substr("path", F.lit(len(landing.folder.qualified) + 1))
     tables = shred_stream(arrivals.withColumn("path", F.concat(F.lit(landing.name), below_folder)), target)
 

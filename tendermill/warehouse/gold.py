@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import clamp
@@ -90,12 +90,17 @@ def award_summary(lots_enriched: DataFrame) -> DataFrame:
     )
 
 
+def is_it() -> Column:
+    """Whether a lot belongs to an IT division. As a test on the stored code, it reaches the Parquet scan."""
+    return F.expr(" OR ".join(f"cpv_code LIKE '{division}%'" for division in IT_DIVISIONS))
+
+
 def open_it_lots(lots_enriched: DataFrame, prior_scores: DataFrame) -> DataFrame:
     """The IT lots of tenders, with the scores of the previous scoring run where it has seen them.
 
     ``value_proxy_score`` ranks the others: it grows with the logarithm of the euro value, from 0 to 10.
     """
-    lots = lots_enriched.where((F.col("notice_type") == TENDER) & F.col("cpv_division").isin(*IT_DIVISIONS))
+    lots = lots_enriched.where((F.col("notice_type") == TENDER) & is_it())
     proxy = 10 * F.ln(clamp(F.col("lot_value_eur"), 1.0, FULL_SCORE_VALUE)) / math.log(FULL_SCORE_VALUE)
     return look_up(lots, prior_scores.select(*LOT_KEY, "expected_value", "p_low_competition"), LOT_KEY).select(
         *LOT_KEY,

@@ -88,11 +88,15 @@ def check_relations(source: Source, relations: Sequence[Relation] = RELATIONS) -
     """One row per relation: the rows that state it, and how many of them, in how many notices, lead nowhere."""
 
     def check(relation: Relation) -> DataFrame:
-        targets = source(relation.parent).select(*relation.parent_columns).toDF(*relation.columns).distinct()
-        stated = source(relation.table).dropna(subset=list(relation.columns))
-        followed = look_up(stated, targets.withColumn("found", F.lit(True)), relation.columns)
-        # All sound rows collapse into the one null group before the shuffle.
-        per_notice = followed.groupBy(F.when(F.isnull("found"), F.col(NOTICE_ID)).alias("broken_notice")).count()
+        keys = list(relation.columns)
+        targets = source(relation.parent).select(*relation.parent_columns).toDF(*keys).distinct()
+        targets = targets.withColumn("found", F.lit(True))
+        stated = source(relation.table).dropna(subset=keys).groupBy(*dict.fromkeys([*keys, NOTICE_ID])).count()
+        # Links within a notice now have one row per key; a key shared by many notices can still be hot.
+        followed = stated.join(targets, keys, "left") if NOTICE_ID in keys else look_up(stated, targets, keys)
+
+        broken_notice = F.when(F.isnull("found"), F.col(NOTICE_ID)).alias("broken_notice")
+        per_notice = followed.groupBy(broken_notice).agg(F.sum("count").alias("count"))
         broken_rows = F.when(F.col("broken_notice").isNotNull(), F.col("count"))
         return per_notice.agg(
             F.lit(relation.name).alias("relation"),

@@ -40,8 +40,9 @@ def canonical_organizations(organizations: DataFrame) -> DataFrame:
     """
     keys = KEYS["organizations"]
     details = [name for name in organizations.columns if name not in (*keys, "name")]
-    record = F.min_by(F.struct("name", *details), F.struct("name", ascending_key(*details)))
-    return organizations.groupBy(*keys).agg(record.alias("record")).select(*keys, "record.*")
+    record = F.struct("name", ascending_key(*details).alias("details"))
+    lowest = organizations.groupBy(*keys).agg(F.min(record).alias("record"))
+    return lowest.select(*keys, "record.name", *(f"record.details.{name}" for name in details))
 
 
 def _parties(organizations: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def enrich_notices(
     clean_lots: DataFrame, clean_notices: DataFrame, organizations: DataFrame, cpv_codes: DataFrame
 ) -> DataFrame:
     """Each current notice with its buyer and, as its primary category, that of its most valuable lot."""
-    most_valuable = F.struct(ascending_key(-F.col("value")), "lot_id", ascending_key("cpv_code"))
+    most_valuable = F.struct(F.isnull("value"), -F.col("value"), "lot_id", ascending_key("cpv_code"))
     categories = clean_lots.groupBy(NOTICE_ID).agg(F.min_by("cpv_code", most_valuable).alias("cpv_code"))
     notices = latest_notices(clean_notices).join(categories, NOTICE_ID, "left")
     return _with_category(_with_buyer(notices, _parties(organizations)), cpv_codes).select(

@@ -179,12 +179,14 @@ def unpacked(data_dir: str) -> Rows:
     """The files that the packages of editions not yet landed give."""
     landed = {folder for file in read_rows(data_dir, "notice_files") for folder in file["path"].split("/")[:-1]}
     written = {}
-    for package in sorted(read_rows(data_dir, "edition_packages"), key=lambda row: (row["fetched_at"], row["package_id"])):
+    packages = read_rows(data_dir, "edition_packages")
+    for package in sorted(packages, key=lambda row: (row["fetched_at"], row["package_id"])):
         folder = f"ojs={package['edition']}"
         for member, content in _archived(package["archive_bytes"]):
             if member.endswith(".xml") and folder not in landed:
                 path = f"landing/{folder}/{member.split('/')[-1]}"
-                written[path] = dict(path=path, edition=package["edition"], package_id=package["package_id"], content=content)
+                origin = {"edition": package["edition"], "package_id": package["package_id"]}
+                written[path] = {"path": path, "content": content, **origin}
     return list(written.values())
 
 

@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         # The tests' jobs are too short for the optimizing compiler to pay off.

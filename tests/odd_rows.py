@@ -11,13 +11,15 @@ _NEVER_NULL = ("notice_publication_id", "notice_type", "source_file", "criterion
 
 
 def notice_xml(notice_id: str, body: str = "", issued: str = "2026-05-20Z", root: str = "ContractNotice") -> str:
-    return f"<{root}><IssueDate>{issued}</IssueDate><NoticePublicationID>{notice_id}</NoticePublicationID>{body}</{root}>"
+    header = f"<IssueDate>{issued}</IssueDate><NoticePublicationID>{notice_id}</NoticePublicationID>"
+    return f"<{root}>{header}{body}</{root}>"
 
 
 def lot_xml(lot_id: str, name: str = "", amount: str = "", terms: str = "") -> str:
     return f"""<ProcurementProjectLot><ID>{lot_id}</ID>{terms}<ProcurementProject><Name>{name}</Name><Name>other</Name>
-        <MainCommodityClassification><ItemClassificationCode>72200000</ItemClassificationCode></MainCommodityClassification>
-        <RequestedTenderTotal><EstimatedOverallContractAmount currencyID=" EUR ">{amount}</EstimatedOverallContractAmount>
+        <MainCommodityClassification><ItemClassificationCode>72200000</ItemClassificationCode>
+        </MainCommodityClassification><RequestedTenderTotal>
+        <EstimatedOverallContractAmount currencyID=" EUR ">{amount}</EstimatedOverallContractAmount>
         </RequestedTenderTotal></ProcurementProject></ProcurementProjectLot>"""
 
 
@@ -43,7 +45,8 @@ def _link(element: str, own_id: str, child: str, *targets: str) -> str:
 
 
 def _organization(org_ref: str, name: str) -> str:
-    identity = f"<PartyIdentification><ID>{org_ref}</ID></PartyIdentification><PartyName><Name>{name}</Name></PartyName>"
+    identity = f"<PartyIdentification><ID>{org_ref}</ID></PartyIdentification>"
+    identity += f"<PartyName><Name>{name}</Name></PartyName>"
     return f"<Organization><Company>{identity}</Company></Organization>"
 
 
@@ -81,7 +84,7 @@ _TANGLED_AWARD = "".join(
 ODD_FILES = {
     "landing/ojs=202600100/tangled.xml": notice_xml("odd-award", _TANGLED_AWARD, root="ContractAwardNotice"),
     "landing/ojs=202600100/marked.xml": "﻿<?xml version='1.0' encoding='UTF-8'?>" + notice_xml("odd-marked"),
-    "landing/ojs=202600100/prefixed.xml": "<a:Form xmlns:a='urn:a'><a:NoticePublicationID> p </a:NoticePublicationID></a:Form>",
+    "landing/prefixed.xml": "<a:Form xmlns:a='urn:a'><a:NoticePublicationID> p </a:NoticePublicationID></a:Form>",
     "landing/ojs=202600100/empty.xml": "",
     "landing/ojs=202600100/two_roots.xml": notice_xml("odd-1") + "<More/>",
     "landing/ojs=202600100/trailing.xml": notice_xml("odd-2") + " and more",
@@ -105,7 +108,8 @@ def files(contents: dict[str, str]) -> Rows:
 
 
 def _borderline() -> dict[str, Rows]:
-    dates = ["2026-05-01Z", "2026-05-01-5:00", "2026-02-30", " 2026-05-01", "2026-05-01\n", "2026-5-1", "", None, "1500-03-01"]
+    dates = ["2026-05-01Z", "2026-05-01-5:00", "2026-02-30", " 2026-05-01", "2026-05-01\n", "2026-5-1"]
+    dates += ["", None, "1500-03-01"]
     times = ["12:00:00Z", "23:59:59-18:00", "24:00:00Z", "12:00:00+18:01", "12:00:00", "12:00:00.5Z", "12:00:00+1:00"]
     values = [0.0, -1.0, 0.5, 50_000.0, 200_000.0, 500_000.0, 1e6, 5e6, 1_235_000.0, 900_000_002.5, None]
     codes = ["72", "7", "", "48600000", "72200000", "30", None]
@@ -116,9 +120,10 @@ def _borderline() -> dict[str, Rows]:
         notice = {"notice_publication_id": f"edge-{number}"}
         tables["notices"].append(
             notice
-            | {"notice_type": kinds[number % 3], "issue_date": dates[number // 3 % 9], "publication_date": dates[number % 9]}
+            | {"notice_type": kinds[number % 3], "estimated_value": values[number % 11]}
+            | {"issue_date": dates[number // 3 % 9], "publication_date": dates[number % 9]}
             | {"buyer_org_ref": f"B{number % 4}", "buyer_legal_type": ["", "la"][number % 2], "source_file": "edge.xml"}
-            | {"procurement_procedure": ["OPEN", "open ", "open", None][number % 4], "estimated_value": values[number % 11]}
+            | {"procurement_procedure": ["OPEN", "open ", "open", None][number % 4]}
         )
         for org_ref, turn in ((f"B{number % 4}", number), ("W", number + 3)):
             body = {"name": names[turn % 8], "country_code": ["AAA", "AAA", "", None][turn // 8 % 4]}
@@ -130,7 +135,8 @@ def _borderline() -> dict[str, Rows]:
                 | {"lot_id": [None, "L1", "L1", "L2"][turn % 4], "name": [None, "Lot 1"][turn % 2], "currency": "EUR"}
                 | {"cpv_code": codes[turn % 7], "value": values[turn % 11], "tenderer_org_ref": "W"}
                 | {"submission_deadline_date": dates[turn % 9], "submission_deadline_time": times[turn % 7]}
-                | {"nb_tenders_received": [0, 2, 3, 7, 8][turn % 5], "procurement_type": ["services", "", "mixed Goods"][turn % 3]}
+                | {"nb_tenders_received": [0, 2, 3, 7, 8][turn % 5]}
+                | {"procurement_type": ["services", "", "mixed Goods"][turn % 3]}
             )
     tables["lots"].append({"notice_publication_id": "edge-orphan", "cpv_code": "72000000", "tenderer_org_ref": "W"})
     tables["organizations"].append({"notice_publication_id": "edge-orphan", "org_ref": "W", "name": "Orphan's Winner"})
@@ -150,5 +156,6 @@ def odd_tables(data_dir: str) -> dict[str, Rows]:
         rows += _borderline().get(name, [])
         chance.shuffle(rows)
     tables["notice_files"] += files(ODD_FILES)
-    tables["run_status"] += [{"run_time": "2026-13-01T00:00:00", "task": "t", "status": "FAILED", "message": "é\n" * 200}] * 2
+    undatable_failure = {"run_time": "2026-13-01T00:00:00", "task": "t", "status": "FAILED", "message": "é\n" * 200}
+    tables["run_status"] += [undatable_failure] * 2
     return tables

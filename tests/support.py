@@ -113,7 +113,8 @@ def assert_scores_add_up(rows: Rows) -> None:
     assert rows
     for row in rows:
         assert 0 <= row["p_low_competition"] <= 1
-        assert _same(row["p_win"], 0.5 * row["p_low_competition"] + 0.3 * row["affinity_score"] + 0.2 * row["cpv_relevance"])
+        blend = 0.5 * row["p_low_competition"] + 0.3 * row["affinity_score"] + 0.2 * row["cpv_relevance"]
+        assert _same(row["p_win"], blend)
         assert _same(row["expected_value"], (row["value_eur"] or 0) * row["p_win"])
 
 

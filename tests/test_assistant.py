@@ -6,7 +6,7 @@ import pytest
 from tendermill.assistant import calls, queries
 from tendermill.assistant.catalogue import REPORTS, TOOLS, describe_tools
 from tendermill.warehouse.models import Warehouse
-from tests.support import assert_same_rows, frame, read_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, frame, only, read_rows, rows_of, sql_rows
 
 # The requests in this file are made up for the tests.
 LIMITS = {
@@ -68,13 +68,14 @@ def test_every_call_gets_its_reports_records_in_order(spark, request, medium, da
     limits = {row.call_id: row.row_limit for row in resolved.collect()}
     reports = {name: _as_json(sql_rows(data_dir, name)) for name in REPORTS}
     reports["top_buyers"] = _as_json(sql_rows(data_dir, "buyer_ranking"))
-    assert sorted(answer["call_id"] for answer in answers) == sorted(call["call_id"] for call in read_rows(medium, "tool_calls"))
+    assert_same_rows(only(answers, "call_id"), only(read_rows(medium, "tool_calls"), "call_id"))
 
     for answer in answers:
         if answer["error"]:
             assert (answer["record_count"], answer["records"]) == (None, None)
             continue
-        records, expected, limit = json.loads(answer["records"]), reports[answer["query_name"]], limits[answer["call_id"]]
+        records = json.loads(answer["records"])
+        expected, limit = reports[answer["query_name"]], limits[answer["call_id"]]
         assert len(records) == answer["record_count"]
         if limit:
             assert [record["rank"] for record in records] == list(range(1, limit + 1))[: len(records)]
@@ -87,7 +88,8 @@ def test_every_call_gets_its_reports_records_in_order(spark, request, medium, da
 def test_a_single_call_is_answered_or_refused(spark, small):
     warehouse = Warehouse.over(spark, small)
     expected = [row for row in sql_rows(small, "top_countries_by_award_value") if row["rank"] <= 2]
-    assert_same_rows(json.loads(calls.ask(warehouse, "top_countries", {"metric": "award_value", "limit": "2"})), expected)
+    answer = calls.ask(warehouse, "top_countries", {"metric": "award_value", "limit": "2"})
+    assert_same_rows(json.loads(answer), expected)
     assert json.loads(calls.ask(warehouse, "DROP TABLE lots")) == {"error": "Unknown tool: DROP TABLE lots"}
 
 

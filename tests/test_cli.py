@@ -5,7 +5,7 @@ from tests.support import assert_same_rows, sql_rows
 
 
 def test_commands_lead_from_packages_to_an_answer(spark, small, tmp_path, capsys):
-    data, landing, target = ["--data", small], ["--landing", str(tmp_path / "landing")], ["--target", str(tmp_path / "out")]
+    data, landing, target = ["--data", small], ["--landing", f"{tmp_path}/landing"], ["--target", f"{tmp_path}/out"]
 
     def run(*arguments):
         assert main(arguments, spark) == 0
@@ -14,10 +14,12 @@ def test_commands_lead_from_packages_to_an_answer(spark, small, tmp_path, capsys
     assert "files written" in run("backfill", *data, *landing, *target)
     assert json.loads(run("ingest", *landing, *target))["lots"] > 0
     assert "lots_enriched" in run("build", "market_kpis", *data, *target)
-    assert [record["rank"] for record in json.loads(run("ask", "top_countries", '{"limit": 2}', *data, *target))] == [1, 2]
+    answer = json.loads(run("ask", "top_countries", '{"limit": 2}', *data, *target))
+    assert [record["rank"] for record in answer] == [1, 2]
     assert "hours_old" in run("status", *target)
 
 
 def test_a_named_query_takes_parameters_and_writes_its_result(spark, small, tmp_path):
     main(["query", "recent_runs", "--data", small, "--set", "limit=2", "--output", str(tmp_path / "out")], spark)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [row for row in sql_rows(small, "recent_runs") if row["rank"] <= 2])
+    expected = [row for row in sql_rows(small, "recent_runs") if row["rank"] <= 2]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)

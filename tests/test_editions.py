@@ -35,7 +35,7 @@ def _zip(*members: tuple[str, bytes]) -> bytes:
 
 def _packages(*packages: tuple[str, int, bytes], year: int = 2026) -> list[dict]:
     return [
-        {"package_id": number, "edition": edition, "fetched_at": datetime(year, 6, day, tzinfo=UTC), "archive_bytes": data}
+        dict(package_id=number, edition=edition, fetched_at=datetime(year, 6, day, tzinfo=UTC), archive_bytes=data)
         for number, (edition, day, data) in enumerate(packages)
     ]
 
@@ -50,7 +50,9 @@ def _on_disk(root) -> dict[str, bytes]:
 
 def test_backfill_equals_brute_force_on_disk_and_in_its_log(spark, medium, tmp_path):
     expected = brute_force.unpacked(medium)
-    described = [row | {"size": len(row["content"]), "sha256": hashlib.sha256(row["content"]).hexdigest()} for row in expected]
+    described = [
+        row | {"size": len(row["content"]), "sha256": hashlib.sha256(row["content"]).hexdigest()} for row in expected
+    ]
     assert_same_rows(queries.unpack_edition_packages(spark, medium, str(tmp_path)), without(described, "content"))
     assert _on_disk(tmp_path) == {row["path"]: row["content"] for row in expected}
     assert queries.unpack_edition_packages(spark, medium, str(tmp_path)).isEmpty()
@@ -59,16 +61,18 @@ def test_backfill_equals_brute_force_on_disk_and_in_its_log(spark, medium, tmp_p
 def test_the_last_fetched_copy_wins_and_damaged_packages_are_recorded(spark, tmp_path):
     # The damaged archives and the error page are made up for the test.
     whole = _tar(("lost.xml", b"x"), ("lost_too.xml", b"y"))
-    damaged = [whole[:1024], whole[:1100], gzip.compress(whole)[:-4], _zip(("lost.xml", b"x"))[:-5], b"", b"<html>404</html>"]
+    cut_off = [whole[:1024], whole[:1100], gzip.compress(whole)[:-4], _zip(("lost.xml", b"x"))[:-5]]
+    damaged = [*cut_off, b"", b"<html>404</html>"]
     packages = _packages(
-        ("202600002", 9, _zip(("x/late.xml", b"fetched last"), ("note.txt", b""), ("LOUD.XML", b""), ("dir.xml/", b""))),
+        ("202600002", 9, _zip(("x/late.xml", b"fetched last"), ("a.txt", b""), ("LOUD.XML", b""), ("dir.xml/", b""))),
         ("202600002", 1, _tar(("late.xml", b"fetched first"), ("tie.xml", b"lower id"), ("folder.xml", None))),
         ("202600002", 1, gzip.compress(_tar(("a/tie.xml", b"first"), ("../../tie.xml", b"last"), ("é 1%.xml", b"")))),
         ("202600001", 1, whole),
         ("../outside", 1, whole),
         *(("202600003", 1, data) for data in damaged),
     )
-    data = Dataset(spark, write_dataset(tmp_path, edition_packages=packages, notice_files=files({"ojs=202600001/a/b": ""})))
+    landed = files({"ojs=202600001/a/b": ""})
+    data = Dataset(spark, write_dataset(tmp_path, edition_packages=packages, notice_files=landed))
     root = tmp_path / "with space"
     landing = Landing(spark, str(root / "landing"), data.read("notice_files"))
     done = editions.backfill(data.read("edition_packages"), landing, str(tmp_path / "log"))
@@ -105,7 +109,8 @@ def test_a_restart_completes_a_half_written_range_of_editions(spark, tmp_path, m
     ],
 )
 def test_catch_up_resumes_and_stops_at_the_right_edition(spark, tmp_path, landed, offered, first, last):
-    data = Dataset(spark, write_dataset(tmp_path, edition_packages=_one_file_each(*offered), notice_files=files({landed: ""})))
+    tables = {"edition_packages": _one_file_each(*offered), "notice_files": files({landed: ""})}
+    data = Dataset(spark, write_dataset(tmp_path, **tables))
     tried = editions.editions_to_try(data.read("edition_packages"), data.read("notice_files"))
     names = [str(number) for number in range(int(first), int(last) + 1)]
     assert sorted(map(tuple, tried.collect())) == [(name, at, name in offered) for at, name in enumerate(names, 1)]
@@ -113,9 +118,10 @@ def test_catch_up_resumes_and_stops_at_the_right_edition(spark, tmp_path, landed
 
 def test_catch_up_counts_files_and_a_second_run_writes_nothing(spark, medium, tmp_path):
     tried = rows_of(queries.catch_up_editions(spark, medium, str(tmp_path)).orderBy("attempt"))
-    expected = [row for row in brute_force.unpacked(medium) if tried[0]["edition"] <= row["edition"] <= tried[-1]["edition"]]
+    first, last = tried[0]["edition"], tried[-1]["edition"]
+    expected = [row for row in brute_force.unpacked(medium) if first <= row["edition"] <= last]
     assert expected and _on_disk(tmp_path).keys() == {row["path"] for row in expected}
-    assert [row["files"] for row in tried] == [sum(file["edition"] == row["edition"] for file in expected) for row in tried]
+    assert all(row["files"] == sum(file["edition"] == row["edition"] for file in expected) for row in tried)
     assert [row["status"] for row in tried[-11:]] == ["ingested"] + ["missing"] * 10
 
     again = rows_of(queries.catch_up_editions(spark, medium, str(tmp_path)))

@@ -27,8 +27,9 @@ def test_reach_is_within_five_percent(spark, enriched):
             groups[place].append(lot)
 
     reach = {(row["dimension"], row["category"]): row for row in rows_of(queries.approx_market_reach(spark, data_dir))}
-    assert {place: row["lots"] for place, row in reach.items()} == {place: len(group) for place, group in groups.items()}
+    assert reach.keys() == groups.keys()
     for place, group in groups.items():
+        assert reach[place]["lots"] == len(group)
         exact = {"notices": {lot["notice_publication_id"] for lot in group}}
         for column, role in (("buyers", "buyer"), ("winners", "tenderer")):
             pairs = ((lot[f"{role}_name"], lot[f"{role}_country_code"]) for lot in group)
@@ -49,14 +50,16 @@ def test_quantiles_are_values_near_their_position(spark, enriched):
         values = sorted(groups[row["notice_type"], row["cpv_division"]])
         assert (row["lots"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
         for name, share in QUANTILES.items():
-            first, last, slack = bisect_left(values, row[name]) + 1, bisect_right(values, row[name]), len(values) / 100 + 1
+            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
+            slack = len(values) / 100 + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
 @pytest.mark.parametrize("dataset", ["small", "medium", "large"])
 def test_the_backtest_keeps_up_with_a_weekday_baseline(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
-    volume = defaultdict(int, {row["issue_date"]: row["notices"] for row in sql_rows(data_dir, "notice_volume_by_date")})
+    series = sql_rows(data_dir, "notice_volume_by_date")
+    volume = defaultdict(int, {row["issue_date"]: row["notices"] for row in series})
     latest = max(volume)
     rows = rows_of(queries.notice_volume_forecast(spark, data_dir).orderBy("issue_date"))
     assert [row["issue_date"] for row in rows] == [latest + timedelta(days) for days in range(-29, 91)]

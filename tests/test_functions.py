@@ -33,7 +33,8 @@ def test_the_year_of_a_moment_is_taken_in_utc(spark):
 
 def test_only_finite_decimals_are_numbers(spark):
     unreadable = ["12,5", "60%", "1 000", "NaN", "Infinity", "1e999", "0x10", "1d", ".", "", None]
-    _assert_maps(spark, numbers.finite_number, {"5": 5.0, "-.5": -0.5, "+5.": 5.0, "1.5E3": 1500.0} | dict.fromkeys(unreadable))
+    readable = {"5": 5.0, "-.5": -0.5, "+5.": 5.0, "1.5E3": 1500.0}
+    _assert_maps(spark, numbers.finite_number, readable | dict.fromkeys(unreadable))
 
 
 def test_whole_numbers_are_cut_toward_zero(spark):

@@ -19,7 +19,8 @@ def _nulls_last(*values):
 def all_pairs(odd):
     """Each open lot's suppliers and scores, best first, from comparing every lot with every supplier."""
     lots = [lot | {"cpv_group": lot["cpv_code"] and lot["cpv_code"][:3]} for lot in sql_rows(odd, "lots_enriched")]
-    tenders, awards = ([lot for lot in lots if lot["notice_type"] == kind] for kind in ("ContractNotice", "ContractAwardNotice"))
+    tenders = [lot for lot in lots if lot["notice_type"] == "ContractNotice"]
+    awards = [lot for lot in lots if lot["notice_type"] == "ContractAwardNotice"]
     today = max(lot["issue_date"] for lot in tenders + awards if lot["issue_date"])
     records = defaultdict(list)
     for award in (award for award in awards if award["tenderer_name"] is not None):
@@ -30,7 +31,7 @@ def all_pairs(odd):
         return closes and closes >= today
 
     def evidence(lot, record, ceiling, shared):
-        alike = [award for award in record if all(lot[name] is not None and lot[name] == award[name] for name in shared)]
+        alike = [win for win in record if all(lot[name] is not None and lot[name] == win[name] for name in shared)]
         issued = {award["notice_publication_id"]: award["issue_date"] for award in alike}.values()
         weight = sum(0.5 ** ((today - day).days / 365) if day else 0.5 for day in issued)
         return round(ceiling * weight / (weight + 1) + 1e-9, 2) if alike else -1
@@ -38,7 +39,10 @@ def all_pairs(odd):
     ranked = {}
     candidates = sorted(filter(is_open, tenders), key=lambda lot: _nulls_last(lot["cpv_code"], lot["lot_name"]))
     for lot in first_per_key(candidates, LOT):
-        scores = [(*who, max(evidence(lot, record, *kind) for kind in SEGMENTS.values())) for who, record in records.items()]
+        scores = [
+            (*supplier, max(evidence(lot, record, *kind) for kind in SEGMENTS.values()))
+            for supplier, record in records.items()
+        ]
         related = [score for score in scores if score[2] >= 0]
         ranked[lot[LOT[0]], lot[LOT[1]]] = sorted(related, key=lambda score: (-score[2], _nulls_last(*score[:2])))
     return ranked
@@ -58,5 +62,6 @@ def test_the_best_suppliers_equal_those_of_an_all_pairs_search(spark, odd, all_p
 
 def test_one_supplier_is_scored_against_every_open_lot(spark, odd, all_pairs):
     name = max(all_pairs.values(), key=len)[5][0]
-    expected = {lot: own for lot, scores in all_pairs.items() if (own := [score for score in scores if score[0] == name])}
+    own_scores = {lot: [score for score in scores if score[0] == name] for lot, scores in all_pairs.items()}
+    expected = {lot: scores for lot, scores in own_scores.items() if scores}
     assert _by_lot(supplier_match_scores(spark, odd, supplier=name)) == expected

@@ -21,7 +21,8 @@ def test_a_profile_is_looked_up_by_exact_name(spark, odd, name):
 
 
 def test_without_model_scores_the_radar_shows_the_value_proxy(spark, odd, tmp_path):
-    unscored = write_dataset(tmp_path, **{name: read_rows(odd, name) for name in SOURCE_TABLES if name != "prior_scores"})
+    tables = {name: read_rows(odd, name) for name in SOURCE_TABLES if name != "prior_scores"}
+    unscored = write_dataset(tmp_path, **tables)
     table = queries.it_tender_table(spark, unscored, least_value=None, procurement_type=None).collect()
     ranking = sql_rows(unscored, "it_tender_ranking")
     assert {row.notice_publication_id: (row.display_score, row.value_text == "—") for row in table} == {
@@ -31,14 +32,16 @@ def test_without_model_scores_the_radar_shows_the_value_proxy(spark, odd, tmp_pa
 
 
 def test_signals_can_be_narrowed_to_countries(spark, odd):
-    chosen = [row for row in sql_rows(odd, "pin_value_breakdown") if row["dimension"] == "country" and row["category"]][:2]
+    breakdown = sql_rows(odd, "pin_value_breakdown")
+    chosen = [row for row in breakdown if row["dimension"] == "country" and row["category"]][:2]
     narrowed = queries.pin_value_breakdown(spark, odd, countries=[row["category"] for row in chosen])
     shown = narrowed.where("dimension = 'country'").collect()
     assert {row.category: row.pin_ev_m for row in shown} == {row["category"]: row["pin_ev_m"] for row in chosen}
 
 
 @pytest.mark.parametrize(
-    ("status", "hours", "state"), [("SUCCESS", 48, "ok"), ("SKIPPED", 48.5, "stale"), ("SUCCESS", -1, "ok"), ("FAILED", 1, "failed")]
+    ("status", "hours", "state"),
+    [("SUCCESS", 48, "ok"), ("SKIPPED", 48.5, "stale"), ("SUCCESS", -1, "ok"), ("FAILED", 1, "failed")],
 )
 def test_scores_go_stale_after_two_days(spark, status, hours, state):
     log = frame(spark, run_time=["2026-01-01T00:00:00"], task=["scoring"], status=[status], message=["why"])
@@ -50,7 +53,8 @@ def test_scores_go_stale_after_two_days(spark, status, hours, state):
 def test_priority_signals_get_a_win_probability(spark, odd, trained, no_training):
     listed = rows_of(queries.priority_pins(spark, odd, model_location=trained.location))
     fixed = [name for name in listed[0] if name != "p_win"]
-    assert_same_rows(only(listed, *fixed), only((row for row in sql_rows(odd, "pin_ranking") if row["priority"]), *fixed))
+    expected = [row for row in sql_rows(odd, "pin_ranking") if row["priority"]]
+    assert_same_rows(only(listed, *fixed), only(expected, *fixed))
     pins = {(pin["notice_publication_id"], pin["lot_id"]): pin for pin in sql_rows(odd, "pin_monitor")}
     for row in listed:
         pin = pins[row["notice_publication_id"], row["lot_id"]]

@@ -36,7 +36,8 @@ def _new_entries(spark, target: str, data_dir: str) -> list[dict]:
 def test_a_run_publishes_three_tables_a_summary_and_a_log_entry(spark, odd, tmp_path):
     summary = queries.scoring_run_summary(spark, odd, str(tmp_path))
     opportunities, affinity, pins = (
-        rows_of(published_table(spark, str(tmp_path), name).read()) for name in ("opportunities", "buyer_affinity", "pins")
+        rows_of(published_table(spark, str(tmp_path), name).read())
+        for name in ("opportunities", "buyer_affinity", "pins")
     )
     assert_same_rows(without(opportunities, *MODEL_COLUMNS), sql_rows(odd, "live_it_lots"))
     assert_same_rows(without(pins, *MODEL_COLUMNS), sql_rows(odd, "pin_monitor"))
@@ -44,7 +45,8 @@ def test_a_run_publishes_three_tables_a_summary_and_a_log_entry(spark, odd, tmp_
     assert_scores_add_up(opportunities + pins)
 
     it_lots = sql_rows(odd, "it_lots")
-    best = min(opportunities, key=lambda row: (-row["expected_value"], row["notice_publication_id"], row["lot_id"] or "~"))
+    by_ids = sorted(opportunities, key=lambda row: (row["notice_publication_id"], row["lot_id"] is None, row["lot_id"]))
+    best = max(by_ids, key=lambda row: row["expected_value"])
     expected = {
         "status": "SUCCESS",
         "it_lots": len(it_lots),
@@ -81,7 +83,8 @@ def test_a_failed_retraining_is_logged_and_still_fails(spark, empty, trained, tm
 
 def test_lots_without_bid_counts_skip_the_run(spark, tmp_path):
     data_dir, target = write_dataset(tmp_path), str(tmp_path / "scores")
-    pq.write_table(pq.read_table(tmp_path / "lots.parquet").drop_columns("nb_tenders_received"), tmp_path / "lots.parquet")
+    lots = tmp_path / "lots.parquet"
+    pq.write_table(pq.read_table(lots).drop_columns("nb_tenders_received"), lots)
     assert queries.opportunity_scoring_run(spark, data_dir, target).isEmpty()
     assert [entry["status"] for entry in _new_entries(spark, target, data_dir)] == ["SKIPPED"]
 

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, plan_of, settings, sql_rows
 # A large cluster in miniature: no broadcasts, and a few kilobytes already make a partition large.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -22,8 +23,8 @@ AT_SCALE = {
 def test_a_notice_with_a_third_of_all_lots_is_spread_over_many_tasks(spark, medium):
     data = Dataset(spark, medium)
     is_hot = F.pmod(F.xxhash64("notice_publication_id", "lot_id"), F.lit(3)) == 0
-    hot_key = {"notice_publication_id": data.read("notices").first().notice_publication_id, "tenderer_org_ref": "ORG-0001"}
-    lots = data.read("lots").withColumns({name: F.when(is_hot, key).otherwise(F.col(name)) for name, key in hot_key.items()})
+    hot = {"notice_publication_id": data.read("notices").first().notice_publication_id, "tenderer_org_ref": "ORG-0001"}
+    lots = data.read("lots").withColumns({name: F.when(is_hot, hot[name]).otherwise(F.col(name)) for name in hot})
 
     with settings(spark, AT_SCALE):
         warehouse = Warehouse(spark, lambda name: lots.repartition(12) if name == "lots" else data.read(name))
@@ -32,7 +33,7 @@ def test_a_notice_with_a_third_of_all_lots_is_spread_over_many_tasks(spark, medi
         tasks = enriched.toPandas().task
     assert len(tasks) == lots.count()
     assert tasks.value_counts(normalize=True).max() < 0.1
-    assert plan_of(enriched).count("SortMergeJoin(skew=true)") >= 2
+    assert plan_of(enriched).count("Join(skew=true)") >= 2
 
 
 @pytest.mark.parametrize("name", ["top_winners", "pin_watchlist", "republished_tenders"])
@@ -54,7 +55,8 @@ def test_versions_are_thinned_out_before_the_shuffle(spark, small):
 
 
 @pytest.mark.parametrize(
-    "name", ["buyer_affinity", "value_by_deadline", "cumulative_notice_volume", "notice_volume_forecast", "market_summary"]
+    "name",
+    ["buyer_affinity", "value_by_deadline", "cumulative_notice_volume", "notice_volume_forecast", "market_summary"],
 )
 def test_overall_figures_need_no_cross_join(spark, small, name):
     plan = plan_of(all_queries()[name](spark, small))

@@ -64,6 +64,7 @@ def test_parse_report_counts_files_and_rows_per_folder(spark, landed, caplog):
 
 
 def test_all_tables_come_from_one_parse_without_a_shuffle(spark, small):
-    plan = plan_of(shredding.tagged_records(shredding.shred(Dataset(spark, small).read("notice_files"), *STORED_TABLES)))
-    assert plan.count("MapInArrow") == 1
+    shredded = shredding.shred(Dataset(spark, small).read("notice_files"), *STORED_TABLES)
+    plan = plan_of(shredding.tagged_records(shredded))
+    assert plan.count(") MapInArrow") == 1
     assert "Exchange" not in plan

@@ -96,7 +96,8 @@ def _outcomes(landed: list[dict]) -> list[dict]:
     children = {"lot_rows": "lots", "criterion_rows": "award_criteria", "organization_rows": "organizations"}
     counts = {column: Counter(row["path"] for row in tables[table]) for column, table in children.items()}
     return [
-        {"path": row["path"], "outcome": row.get("reason", "stored"), "notice_publication_id": row.get("notice_publication_id")}
+        {"path": row["path"], "outcome": row.get("reason", "stored")}
+        | {"notice_publication_id": row.get("notice_publication_id")}
         | {column: counts[column][row["path"]] for column in counts}
         for row in tables["notices"] + tables["rejected_files"]
     ]

@@ -25,7 +25,8 @@ from tests.support import (
 
 
 def test_a_selection_includes_its_ancestors():
-    assert with_ancestors(["market_kpis"]) == {"market_kpis", "lots_enriched", "clean_lots", "clean_notices", "organizations"}
+    cleaned = {"clean_lots", "clean_notices", "organizations"}
+    assert with_ancestors(["market_kpis"]) == {"market_kpis", "lots_enriched", *cleaned}
     assert with_ancestors(["bronze"]) == {"clean_notices", "clean_lots", "award_criteria", "organizations"}
     with pytest.raises(ValueError, match="platinum"):
         with_ancestors(["platinum"])
@@ -55,15 +56,18 @@ def test_a_failed_model_stops_its_dependents(spark, small, tmp_path, monkeypatch
 def test_absent_scores_and_an_absent_run_log_count_as_empty(spark, small, tmp_path):
     for name in ("lots", "notices", "organizations", "cpv_codes"):
         write_rows(tmp_path / f"{name}.parquet", name, read_rows(small, name))
-    unscored = [row | {"opportunity_score": None, "predicted_competition": None} for row in sql_rows(small, "open_it_lots")]
+    no_scores = {"opportunity_score": None, "predicted_competition": None}
+    unscored = [row | no_scores for row in sql_rows(small, "open_it_lots")]
     assert_same_rows(queries.open_it_lots(spark, str(tmp_path)), unscored)
     assert reports.recent_runs(spark, str(tmp_path)).collect() == []
 
 
 def test_checks_tell_nulls_repeats_and_empty_text_apart(spark, tmp_path):
-    data = Dataset(spark, write_dataset(tmp_path, lots=[{"lot_id": value} for value in ("a", "a", "a", "A", "", None, None)]))
+    lots = [{"lot_id": value} for value in ("a", "a", "a", "A", "", None, None)]
+    data = Dataset(spark, write_dataset(tmp_path, lots=lots))
     results = run_checks(data.read, [Check("lots", "lot_id", "unique"), Check("lots", "lot_id", "not_null")])
-    assert sorted(tuple(row)[2:] for row in results.collect()) == [("not_null", 7, 2, 2, False), ("unique", 7, 1, 3, False)]
+    outcomes = sorted(tuple(row)[2:] for row in results.collect())
+    assert outcomes == [("not_null", 7, 2, 2, False), ("unique", 7, 1, 3, False)]
 
 
 @pytest.mark.parametrize("dataset", ["odd", "medium"])
@@ -104,7 +108,8 @@ def test_a_moved_notice_empties_its_old_day_and_other_days_stay_untouched(spark,
     ]
     correction = files({"new.xml": notice_xml("moves", issued="2026-01-03")})
     data = Dataset(spark, write_dataset(tmp_path, notices=notices, lots=notices, notice_files=correction))
-    stored = loading.adopt_tables(spark, {name: data.read(name) for name in ("notices", "lots")}, str(tmp_path / "stored"))
+    existing = {name: data.read(name) for name in ("notices", "lots")}
+    stored = loading.adopt_tables(spark, existing, str(tmp_path / "stored"))
     kpis = upkeep.kpi_table(spark, str(tmp_path / "kpis"))
 
     upkeep.refresh_kpis(stored, data.read("cpv_codes"), kpis)
