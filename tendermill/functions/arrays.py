@@ -1,6 +1,8 @@
 """Keyed access to the arrays of one row.
 
 Links between the parts of a notice never leave its file, so they are followed in place, without a shuffle.
+Spark searches maps and arrays item by item, so these helpers sort instead: a notice with a hundred times the
+lots takes about a hundred times as long, not ten thousand.
 """
 
 from collections.abc import Callable
@@ -8,33 +10,58 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Key = Callable[[Column], Column]
+
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once per row even if ``use`` reads it for each array item."""
+    """``use(value)``, with ``value`` evaluated once even if ``use`` reads it for each item of an array."""
     return F.transform(F.array(value), use)[0]
 
 
-def first_of_each(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The first item of each key, in their order. ``key`` must not give null."""
+def _sorted_entries(items: Column, key: Key, value: Key) -> Column:
+    """``key`` and ``value`` of each item, sorted by key. Items with equal keys keep their order."""
+
+    def entry(item: Column, position: Column) -> Column:
+        return F.struct(key(item).alias("key"), position.alias("position"), value(item).alias("value"))
+
+    return F.sort_array(F.transform(items, entry))
+
+
+def first_of_each(items: Column, *fields: str) -> Column:
+    """From an array of structs, the first one for each combination of ``fields``. Null is a value like any other."""
+
+    def firsts(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, at: ~entry["key"].eqNullSafe(F.get(entries, at - 1)["key"]))["value"]
 
-    def firsts(known: Column) -> Column:
-        return computed_once(
-            F.transform(known, key),
-            lambda keys: F.when(F.size(F.array_distinct(keys)) == F.size(keys), known).otherwise(
-                F.filter(known, lambda item, position: F.array_position(keys, key(item)) == position + 1)
-            ),
-        )
+    def key(item: Column) -> Column:
+        return F.struct(*(item[field].alias(field) for field in fields))
 
-    return computed_once(items, firsts)
+    return computed_once(_sorted_entries(items, key, lambda item: item), firsts)
 
 
 def index_by(items: Column, key: str, value: str, skip_nulls: bool = True) -> Column:
     """Index an array of structs for :func:`last_value`, by default leaving out items that lack the value."""
-    if skip_nulls:
-        items = F.filter(items, lambda item: item[value].isNotNull())
-    return computed_once(F.reverse(items), lambda back: F.struct(back[key].alias("keys"), back[value].alias("values")))
+
+    def is_usable(item: Column) -> Column:
+        return item[key].isNotNull() & item[value].isNotNull() if skip_nulls else item[key].isNotNull()
+
+    return _sorted_entries(F.filter(items, is_usable), lambda item: item[key], lambda item: item[value])
 
 
 def last_value(index: Column, key: Column) -> Column:
     """The value of the last indexed item with this key; null if there is none or the key is null."""
-    return F.get(index["values"], (F.array_position(index["keys"], key) - 1).cast("int"))
+
+    def search(wanted: Column) -> Column:
+        def advance(at: Column, bit: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(index, further)["key"] <= wanted, further).otherwise(at)
+
+        def value_at(at: Column) -> Column:
+            entry = F.get(index, at)
+            return F.when(entry["key"] == wanted, entry["value"])
+
+        # A binary search, which settles the position one bit at a time from the highest.
+        bits = F.sequence(F.log2(F.size(index)).cast("int"), F.lit(0))
+        return F.aggregate(bits, F.lit(0), advance, value_at)
+
+    return computed_once(key, search)

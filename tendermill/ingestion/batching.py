@@ -1,5 +1,6 @@
 """Cutting a backlog of files into batches of bounded size."""
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tendermill.sources.folders import scratch_folder
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BATCH_SIZE = 500
 
 # At about 10 KB a notice, this many files make a task of ordinary size.
@@ -30,13 +33,14 @@ def write_bundles(files: DataFrame, path: str, batch_size: int) -> None:
     files.write.option("maxRecordsPerFile", bundle_size(files.sparkSession, batch_size)).parquet(path)
 
 
-def in_batches(files: DataFrame, batch_size: int) -> Iterator[DataFrame]:
-    """Yield the rows of ``files`` in ascending ranges of ``path``, at most ``batch_size`` at a time.
+def in_batches(files: DataFrame, backlog: int, batch_size: int) -> Iterator[DataFrame]:
+    """Yield the ``backlog`` rows of ``files`` in ascending ranges of ``path``, at most ``batch_size`` at a time.
 
     A backlog of several batches is sorted and bundled once. Each batch then scans only its own bundles, so the
     total work doesn't depend on the number of batches.
     """
-    spark, backlog = files.sparkSession, files.count()
+    log.info("%d files to process in batches of up to %d", backlog, batch_size)
+    spark = files.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if backlog <= batch_size:
         if backlog:

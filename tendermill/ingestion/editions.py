@@ -1,7 +1,6 @@
 """Unpacking downloaded edition packages into the landing folder."""
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -44,6 +43,11 @@ class Unpacked:
     unreadable: DataFrame
 
 
+def _names_a_folder(edition: str) -> bool:
+    """An edition's name becomes a folder name, so one with a slash could place files anywhere."""
+    return "/" not in edition
+
+
 def _write_members(packages: DataFrame, landing: Landing) -> DataFrame:
     """In one pass: a row for each file written to the landing folder, and one with a ``fault`` per bad package."""
     members = open_archives(packages, NOTICE_SUFFIX).withColumns(
@@ -57,28 +61,19 @@ def _write_members(packages: DataFrame, landing: Landing) -> DataFrame:
     return landing.store(latest.select("path", "edition", "package_id", "fault", "content").withColumns(described))
 
 
-def _unpack(packages: DataFrame, landing: Landing, target: str, only: Collection[str] | None) -> Unpacked:
-    if only is not None:
-        packages = packages.where(F.col("edition").isin(list(only)))
-
-    # A gazette appears once a weekday, so the list of editions stays short however large they get.
-    landed = inventory.landed_editions(landing.listing()).distinct().withColumn("landed", F.lit(True))
-    editions = packages.select("edition").distinct().join(landed, "edition", "left").collect()
-    skipped = sorted(row.edition for row in editions if row.landed)
-    wanted = sorted(row.edition for row in editions if not row.landed and "/" not in row.edition)
-
-    # An edition's name becomes a folder name, so one with a slash could place files anywhere.
-    misnamed = packages.where(F.col("edition").contains("/"))
-    misnamed = misnamed.select("package_id", "edition", F.lit("edition name has a slash").alias("reason"))
-
-    logs = BatchTables(landing.spark, target, UNPACK_LOGS)
-    work = _write_members(packages.where(F.col("edition").isin(wanted)), landing).withColumnRenamed("fault", "reason")
-    with landing.unpacking(wanted), materialized(work, "unpacked") as outcome:
-        written = outcome.where("reason IS NULL").select(*UNPACK_LOGS["unpacked_files"].names)
-        unreadable = outcome.where("reason IS NOT NULL").select(*misnamed.columns).union(misnamed)
-        batch = logs.append({"unpacked_files": written, "unreadable_packages": unreadable})
-    log.info("editions ingested: %s; skipped as already landed: %s", wanted, skipped)
-    return Unpacked(wanted, skipped, logs.read("unpacked_files", [batch]), logs.read("unreadable_packages", [batch]))
+def _unpack(packages: DataFrame, editions: list[str], landing: Landing, target: str) -> tuple[DataFrame, DataFrame]:
+    """Unpack the given editions, and return the new rows of the two logs."""
+    logs, batches = BatchTables(landing.spark, target, UNPACK_LOGS), []
+    usable = list(filter(_names_a_folder, editions))
+    if editions:
+        misnamed = packages.where(F.col("edition").isin([name for name in editions if name not in usable]))
+        misnamed = misnamed.select("package_id", "edition", F.lit("edition name has a slash").alias("reason"))
+        work = _write_members(packages.where(F.col("edition").isin(usable)), landing)
+        with landing.unpacking(usable), materialized(work, "unpacked") as outcome:
+            written = outcome.where("fault IS NULL").select(*UNPACK_LOGS["unpacked_files"].names)
+            unreadable = misnamed.union(outcome.where("fault IS NOT NULL").select("package_id", "edition", "fault"))
+            batches.append(logs.append({"unpacked_files": written, "unreadable_packages": unreadable}))
+    return logs.read("unpacked_files", batches), logs.read("unreadable_packages", batches)
 
 
 def backfill(
@@ -90,8 +85,21 @@ def backfill(
     wins. Written files and unreadable packages are logged under ``target``. An edition counts as landed only
     once it is whole, so a restart completes whatever a stopped run began.
     """
-    only = None if year is None else [EDITION_FORMAT % (year, number) for number in range(first, first + count)]
-    return _unpack(packages, landing, target, only)
+    offered = packages.select("edition").distinct()
+    if year is not None:
+        numbers = range(first, first + count)
+        offered = offered.where(F.col("edition").isin([EDITION_FORMAT % (year, number) for number in numbers]))
+
+    # A gazette appears once a weekday, so the list of editions stays short however large they get.
+    landed = inventory.landed_editions(landing.listing()).distinct().withColumn("landed", F.lit(True))
+    editions = offered.join(landed, "edition", "left").collect()
+    wanted = sorted(row.edition for row in editions if not row.landed)
+    skipped = sorted(row.edition for row in editions if row.landed)
+
+    files, unreadable = _unpack(packages, wanted, landing, target)
+    ingested = list(filter(_names_a_folder, wanted))
+    log.info("editions ingested: %s; skipped as already landed: %s", ingested, skipped)
+    return Unpacked(ingested, skipped, files, unreadable)
 
 
 def editions_to_try(packages: DataFrame, listing: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def catch_up(packages: DataFrame, landing: Landing, target: str) -> DataFrame:
     """
     tried = landing.spark.createDataFrame(editions_to_try(packages, landing.listing()).toArrow())
     published = [row.edition for row in tried.where("published").collect()]
-    files = _unpack(packages, landing, target, published).files
+    files, _ = _unpack(packages, published, landing, target)
     log.info("caught up on %d editions with %d notices", len(published), files.count())
     return tried.join(files.groupBy("edition").count(), "edition", "left").select(
         "edition",

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.ordering import ascending
-from tendermill.functions.paths import is_notice_file
+from tendermill.functions.paths import file_name, is_notice_file
 from tendermill.ingestion import shredding
 from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, in_batches
 from tendermill.ingestion.inventory import pending_files
 from tendermill.operators.joins import not_yet_stored
 from tendermill.operators.ranking import first_per_key
 from tendermill.operators.reshaping import row_counts
-from tendermill.sources.folders import materialized
+from tendermill.sources.folders import materialize, materialized
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import KEYS, STORED_TABLES, TEXT, extended
 from tendermill.sources.tables import BatchTables
@@ -99,10 +99,11 @@ def ingest_new_files(landing: Landing, target: str, batch_size: int = DEFAULT_BA
     neither the batch size nor a stop and restart changes the outcome.
     """
     tables, batches = stored_tables(landing.spark, target), []
-    pending = pending_files(landing.listing(), tables.read("notices"))
-    for files in in_batches(pending, batch_size):
+    pending = materialize(pending_files(landing.listing().drop("content"), tables.read("notices")), "pending")
+    for files in in_batches(landing.narrowed_to(pending), pending.count(), batch_size):
         if batches:
-            files = not_yet_stored(files, tables.read("notices", batches), ["source_file"])
+            named = files.withColumn("source_file", file_name())
+            files = not_yet_stored(named, tables.read("notices", batches), ["source_file"])
         shredded = _without_namesakes(shredding.shred(landing.load(files), *STORED_TABLES))
         batches.append(_store(tables, shredded, lambda _table, rows: rows.drop("path")))
     return _finish(tables, batches)
@@ -135,8 +136,9 @@ def insert_unseen_keys(landing: Landing, target: str, batch_size: int = DEFAULT_
     def unseen(table: str, offered: DataFrame) -> DataFrame:
         return _one_per_key(not_yet_stored(offered, tables.read(table), KEYS[table]), table, ["path"], "inserted")
 
+    landed = landing.listing().where(is_notice_file())
     batches = [
         _store(tables, shredding.shred(landing.load(files), *STORED_TABLES), unseen)
-        for files in in_batches(landing.listing().where(is_notice_file()), batch_size)
+        for files in in_batches(landed, landed.count(), batch_size)
     ]
     return _finish(tables, batches)

@@ -103,11 +103,6 @@ def _row(schema: StructType, text_of: Callable[[str], Column], **derived: Column
     return F.struct(*(value(name).alias(name) for name in schema.names))
 
 
-def _key(*fields: str) -> Callable[[Column], Column]:
-    """A never-null key of an array item. Blank text is read as null, so null can't collide with a value."""
-    return lambda item: F.concat_ws(" ", *(item[field] for field in fields))
-
-
 def _outcome_indexes() -> Column:
     """The document's results, tenders and parties by id. Of repeated entries, later ones correct earlier ones."""
 
@@ -145,7 +140,7 @@ def _with_outcomes(lots: Column, schema: StructType) -> Column:
     return computed_once(
         _outcome_indexes(),
         lambda indexes: F.transform(
-            first_of_each(lots, _key("lot_id")),
+            first_of_each(lots, "lot_id"),
             lambda lot: _row(schema, lot.getField, **_outcome(indexes, lot["lot_id"])),
         ),
     )
@@ -175,12 +170,12 @@ def _award_criteria() -> Column:
             ),
         )
 
-    return first_of_each(F.flatten(F.transform("lot_terms", numbered)), _key("criterion_index", "lot_id"))
+    return first_of_each(F.flatten(F.transform("lot_terms", numbered)), "lot_id", "criterion_index")
 
 
 def _organizations() -> Column:
     return F.transform(
-        first_of_each(F.col("organization_elements"), _key("org_ref")),
+        first_of_each(F.col("organization_elements"), "org_ref"),
         lambda organization: _row(STORED_TABLES["organizations"], organization.getField),
     )
 

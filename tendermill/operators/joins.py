@@ -1,10 +1,13 @@
 """Joins whose hot keys Spark can split."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_JOINS = count()
+
 
 def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -14,12 +17,13 @@ def look_up(
     Spark broadcasts the lookup if it measures it as small. Beyond that size, adaptive execution spreads a
     hot key over many tasks, but only if both sides are shuffled for this very join and nothing downstream
     relies on its partitioning. A lookup that was just deduplicated by the same key breaks the first
-    condition, and a following aggregation by that key breaks the second. Joining on the keys' hash as well
-    matches the same rows and gives the join a partitioning of its own, so both conditions always hold.
+    condition, and a following aggregation or join by that key breaks the second. Joining on a freshly seeded
+    hash of the keys as well matches the same rows but gives the join a partitioning of its own, so both hold.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
-    conditions = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(aliases.values())})"]
+    seed = f"'join {next(_JOINS)}'"
+    conditions = [f"xxhash64({seed}, {', '.join(keys)}) = xxhash64({seed}, {', '.join(aliases.values())})"]
     conditions += [f"{key} {equals} {alias}" for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
 

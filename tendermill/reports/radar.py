@@ -10,6 +10,7 @@ from tendermill.operators.ranking import first_per_key, running_total, top
 from tendermill.operators.reshaping import by_dimension
 from tendermill.reports.tenders import distinct_tenders
 from tendermill.scoring.features import latest_issue_date
+from tendermill.sources.folders import materialize
 from tendermill.vocabulary import NOTICE_ID
 
 NOT_AVAILABLE = "—"
@@ -127,10 +128,16 @@ def value_breakdown(tenders: DataFrame, limit: int = 10) -> DataFrame:
 def value_by_deadline(open_it_lots: DataFrame) -> DataFrame:
     """Lots, notices and value that close in each coming week, per division."""
     deadline = F.col("submission_deadline_date")
-    ahead = open_it_lots.where(deadline >= latest_issue_date(open_it_lots))
-    return ahead.groupBy(F.date_sub(deadline, F.weekday(deadline)).alias("week_start"), "cpv_division").agg(
+    subtotals = open_it_lots.groupBy(NOTICE_ID, "issue_date", deadline, "cpv_division").agg(
         F.count("*").alias("lots"),
-        F.count_distinct(NOTICE_ID).alias("notices"),
         F.sum("lot_value_eur").alias("value_eur"),
         F.sum("opportunity_score").alias("expected_value"),
     )
+    subtotals = materialize(subtotals, "deadlines")
+    ahead = subtotals.where(deadline >= latest_issue_date(subtotals))
+    return ahead.groupBy(F.date_sub(deadline, F.weekday(deadline)).alias("week_start"), "cpv_division").agg(
+        F.sum("lots").alias("lots"),
+        F.count_distinct(NOTICE_ID).alias("notices"),
+        F.sum("value_eur").alias("value_eur"),
+        F.sum("expected_value").alias("expected_value"),
+    )

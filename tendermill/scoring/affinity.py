@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.numbers import clamp
 from tendermill.operators.joins import look_up
 from tendermill.scoring.features import PRODUCT_LINE_LABELS, latest_issue_date
+from tendermill.sources.folders import materialize
 from tendermill.vocabulary import NOTICE_ID
 
 # A reference is unique only within its notice, so unrelated buyers can share one; names keep them apart.
@@ -21,28 +22,44 @@ RELEVANCE_SHARE = 0.7
 OPENNESS_SHARE = 0.3
 AFFINITY_IF_UNKNOWN = 0.3
 
+# Sorted, so that the first of equally common lines is the smallest.
+_PRODUCT_LINES = sorted(PRODUCT_LINE_LABELS)
+
+
+def _notice_purchases(lots: DataFrame) -> DataFrame:
+    """Add the IT lots up per notice. Buyer, date and procedure belong to the notice, so it has one row."""
+    per_line = [F.count_if(F.col("product_line") == line) for line in _PRODUCT_LINES]
+    return lots.groupBy(NOTICE_ID, *BY_REFERENCE, *BY_NAME, "issue_date", "procurement_procedure").agg(
+        F.count("*").alias("lots"),
+        F.sum("value_eur").alias("spend"),
+        F.sum("cpv_relevance").alias("relevance"),
+        F.array(*per_line).alias("lots_per_line"),
+    )
+
 
 def buyer_affinity(lots: DataFrame, buyer: Sequence[str] = BY_REFERENCE) -> DataFrame:
-    """Score each ``buyer`` of the IT lots from 0 to 1, by how relevant and how openly tendered its purchases are."""
-    lots = lots.where(F.col(buyer[0]).isNotNull())
+    """Score each ``buyer`` of the IT lots from 0 to 1, by how relevant and how openly tendered its purchases are.
+
+    Ages need the latest date first, so the notices' subtotals are written down rather than derived twice.
+    """
+    notices = materialize(_notice_purchases(lots.where(F.col(buyer[0]).isNotNull())), "purchases")
     labels = [name for name in BY_NAME if name not in buyer]
-    age = F.coalesce(F.datediff(latest_issue_date(lots), "issue_date"), F.lit(AGE_IF_UNDATED))
-    relevance = F.try_divide(F.sum(F.col("weight") * F.col("cpv_relevance")), F.sum("weight"))
-    is_open = F.col("procurement_procedure").rlike(r"(?i)\Aopen\z")
-    commonest_first = [
-        F.struct((-F.count_if(F.col("product_line") == line)).alias("lots"), F.lit(line).alias("line"))
-        for line in PRODUCT_LINE_LABELS
-    ]
+    age = F.coalesce(F.datediff(latest_issue_date(notices), "issue_date"), F.lit(AGE_IF_UNDATED))
+    weight = F.col("weight")
+    relevance = F.try_divide(F.sum(weight * F.col("relevance")), F.sum(weight * F.col("lots")))
+    open_lots = F.when(F.col("procurement_procedure").rlike(r"(?i)\Aopen\z"), F.col("lots")).otherwise(0)
+    lots_per_line = F.array(*(F.sum(F.get("lots_per_line", at)) for at in range(len(_PRODUCT_LINES))))
+    commonest = F.array_position(lots_per_line, F.array_max(lots_per_line)).cast("int")
     buyers = (
-        lots.withColumn("weight", F.exp(-age / DECAY_DAYS))
+        notices.withColumn("weight", F.exp(-age / DECAY_DAYS))
         .groupBy(*buyer)
         .agg(
             *(F.min(name).alias(name) for name in labels),
-            F.count_distinct(NOTICE_ID).alias("total_contracts"),
-            F.coalesce(F.sum("value_eur"), F.lit(0.0)).alias("total_it_spend"),
+            F.count("*").alias("total_contracts"),
+            F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_it_spend"),
             F.coalesce(relevance, F.lit(0.0)).alias("cpv_relevance_score"),
-            (F.count_if(is_open) / F.count("*")).alias("open_procedure_pct"),
-            F.least(*commonest_first)["line"].alias("top_product_line"),
+            (F.sum(open_lots) / F.sum("lots")).alias("open_procedure_pct"),
+            F.element_at(F.lit(_PRODUCT_LINES), commonest).alias("top_product_line"),
         )
     )
     blend = RELEVANCE_SHARE * F.col("cpv_relevance_score") + OPENNESS_SHARE * F.col("open_procedure_pct")

@@ -15,8 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Notices compress so well that file sizes say little, so joins are chosen by measured sizes only.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Notices compress so well that only tiny files are broadcast unseen; larger sides are measured first.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tendermill.functions.paths import EDITION_PREFIX
 from tendermill.operators.reshaping import stack
@@ -49,10 +48,22 @@ class Landing:
         return list_files(self.spark, self._parent_uri, entries)
 
     def listing(self) -> DataFrame:
-        """``path`` and ``content`` of all files. No single file is opened: its content is null until :meth:`load`."""
-        parts = [] if self.packed is None else [self.packed.select("path", "content")]
-        if self.folder is not None:
-            parts.append(self.single_files().select("path", F.lit(None).cast("string").alias("content")))
+        """``path``, ``content`` and ``packed`` of all files. A single file's content is null until :meth:`load`."""
+        return self._combine(self.packed, self.folder and self.single_files())
+
+    def narrowed_to(self, chosen: DataFrame) -> DataFrame:
+        """The listing's rows for some of its ``path`` and ``packed`` pairs, without listing the folder again.
+
+        Files can so be chosen by path alone, and the contents of all the others are never shuffled.
+        """
+        packed = None if self.packed is None else self.packed.join(chosen, "path", "left_semi")
+        return self._combine(packed, self.folder and chosen.where("NOT packed"))
+
+    @staticmethod
+    def _combine(packed: DataFrame | None, single: DataFrame | None) -> DataFrame:
+        parts = [] if packed is None else [packed.selectExpr("path", "content", "true AS packed")]
+        if single is not None:
+            parts.append(single.selectExpr("path", "CAST(NULL AS string) AS content", "false AS packed"))
         return stack(parts)
 
     def load(self, listed: DataFrame) -> DataFrame:

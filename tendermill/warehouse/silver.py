@@ -61,7 +61,7 @@ def _with_buyer(notices: DataFrame, parties: DataFrame) -> DataFrame:
 def _with_category(rows: DataFrame, cpv_codes: DataFrame) -> DataFrame:
     """Grouping tells Spark that codes are unique, so it drops the join if no name is asked for."""
     names = cpv_codes.groupBy("code").agg(F.min("name")).toDF("cpv_code", "cpv_name")
-    return rows.withColumn("cpv_division", F.substring("cpv_code", 1, 2)).join(names, "cpv_code", "left")
+    return look_up(rows, names, ["cpv_code"]).withColumn("cpv_division", F.substring("cpv_code", 1, 2))
 
 
 @dataclass(frozen=True)

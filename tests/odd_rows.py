@@ -81,6 +81,19 @@ _TANGLED_AWARD = "".join(
     ]
 )
 
+
+def huge_award(lots: int) -> str:
+    """An award in which lot ``Ln`` drew ``n`` bids and was won by ``ORG-n``."""
+    results = "".join(
+        _result(f"L{n}", "selec-w", (f"T{n}",), ("tenders", str(n)))
+        + _link("LotTender", f"T{n}", "TenderingParty", f"P{n}")
+        + _link("TenderingParty", f"P{n}", "Tenderer", f"ORG-{n}")
+        for n in range(lots)
+    )
+    body = f"<NoticeResult>{results}</NoticeResult>" + "".join(lot_xml(f"L{n}") for n in range(lots))
+    return notice_xml("huge", body, root="ContractAwardNotice")
+
+
 ODD_FILES = {
     "landing/ojs=202600100/tangled.xml": notice_xml("odd-award", _TANGLED_AWARD, root="ContractAwardNotice"),
     "landing/ojs=202600100/marked.xml": "﻿<?xml version='1.0' encoding='UTF-8'?>" + notice_xml("odd-marked"),

@@ -13,7 +13,7 @@ from tests.support import Stopped, assert_same_rows, frame, stop_before_marker,
 
 def test_batches_are_bounded_ascending_and_complete(spark):
     paths = [f"file-{number * 37 % 100:02d}" for number in range(100)]
-    batches = [sorted(row.path for row in batch.collect()) for batch in in_batches(frame(spark, path=paths), 30)]
+    batches = [sorted(row.path for row in batch.collect()) for batch in in_batches(frame(spark, path=paths), 100, 30)]
     assert max(map(len, batches)) <= 30
     assert [path for batch in batches for path in batch] == sorted(paths)
 

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tendermill.operators.joins import having_keys, look_up
 from tendermill.queries import all_queries
 from tendermill.reports import queries as reports
 from tendermill.sources.dataset import Dataset
+from tendermill.vocabulary import NOTICE_ID
 from tendermill.warehouse.models import Warehouse
 from tests.support import assert_same_rows, plan_of, settings, sql_rows
 
@@ -20,22 +22,34 @@ AT_SCALE = {
 }
 
 
-def test_a_notice_with_a_third_of_all_lots_is_spread_over_many_tasks(spark, medium):
+@pytest.fixture(scope="module")
+def skewed(spark, medium):
+    """The sources, with a third of all lots moved to one notice and one winner."""
     data = Dataset(spark, medium)
-    is_hot = F.pmod(F.xxhash64("notice_publication_id", "lot_id"), F.lit(3)) == 0
-    hot = {"notice_publication_id": data.read("notices").first().notice_publication_id, "tenderer_org_ref": "ORG-0001"}
+    is_hot = F.pmod(F.xxhash64(NOTICE_ID, "lot_id"), F.lit(3)) == 0
+    hot = {NOTICE_ID: data.read("notices").first()[NOTICE_ID], "tenderer_org_ref": "ORG-0001"}
     lots = data.read("lots").withColumns({name: F.when(is_hot, hot[name]).otherwise(F.col(name)) for name in hot})
+    return lambda name: lots.repartition(12) if name == "lots" else data.read(name)
 
+
+def test_a_notice_with_a_third_of_all_lots_is_spread_over_many_tasks(spark, skewed):
     with settings(spark, AT_SCALE):
-        warehouse = Warehouse(spark, lambda name: lots.repartition(12) if name == "lots" else data.read(name))
         # Without the category's name, the last join is one on the hot key, so the tasks seen here are its tasks.
-        enriched = warehouse["lots_enriched"].drop("cpv_name").withColumn("task", F.spark_partition_id())
+        enriched = Warehouse(spark, skewed)["lots_enriched"].drop("cpv_name").withColumn("task", F.spark_partition_id())
         tasks = enriched.toPandas().task
-    assert len(tasks) == lots.count()
+    assert len(tasks) == skewed("lots").count()
     assert tasks.value_counts(normalize=True).max() < 0.1
     assert plan_of(enriched).count("Join(skew=true)") >= 2
 
 
+def test_successive_joins_on_the_same_hot_key_are_each_split(spark, skewed):
+    with settings(spark, AT_SCALE):
+        known = having_keys(skewed("lots"), skewed("notices"), [NOTICE_ID])
+        joined = look_up(known, skewed("notices").groupBy(NOTICE_ID).count(), [NOTICE_ID])
+        joined.collect()
+    assert plan_of(joined).count("Join(skew=true)") == 2
+
+
 @pytest.mark.parametrize("name", ["top_winners", "pin_watchlist", "republished_tenders"])
 def test_results_are_the_same_without_broadcasts(spark, odd, name):
     with settings(spark, AT_SCALE):

@@ -7,7 +7,8 @@ from tendermill.ingestion import queries, shredding
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.schemas import STORED_TABLES
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, read_rows, rows_of, without
+from tests.odd_rows import huge_award
+from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of, without
 
 TANGLED = "landing/ojs=202600100/tangled.xml"
 
@@ -41,6 +42,13 @@ def test_later_entries_correct_earlier_ones_along_the_winner_chain(spark, odd):
     ]
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 8, 9, 30_000])
+def test_every_lot_finds_its_winner_however_large_the_notice(spark, size):
+    lots = shredding.rows_of(shredding.shred(frame(spark, path=["a.xml"], content=[huge_award(size)]), "lots"), "lots")
+    found = {lot["lot_id"]: (lot["nb_tenders_received"], lot["tenderer_org_ref"]) for lot in rows_of(lots)}
+    assert found == {f"L{n}": (n, f"ORG-{n}") for n in range(size)}
+
+
 def test_tagged_records_hold_every_row_and_error(spark, landed):
     data_dir, expected = landed
     records = queries.tagged_records(spark, data_dir)
