@@ -18,8 +18,7 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_TASK))))
     last = F.least("_copies", F.col("_first") + _COPIES_PER_TASK - 1)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = chunks.repartition(tasks, *chunks.columns).withColumn("_copy", F.explode(F.sequence("_first", last)))
+    copies = chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(F.sequence("_first", last)))
     # The hash passes over nulls, so they are hashed by position as well.
     nulls = F.array(*map(F.isnull, rows.columns))
     return copies.select(*rows.columns, F.xxhash64(F.lit(seed), *rows.columns, nulls, "_copy").alias("_draw"))

@@ -6,16 +6,16 @@ import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.ordering import ascending, descending
 from tendermill.operators.ranking import top
 from tendermill.operators.sampling import stratified_split
 from tendermill.scoring.features import log_value
-from tendermill.scoring.learners import FEATURE_VECTOR, LABEL, LEARNERS, PROBABILITIES
+from tendermill.scoring.learners import LABEL, LEARNERS, PROBABILITIES, Training
 from tendermill.sources.tables import Versions
 from tendermill.vocabulary import AWARD, LOT_KEY, LOW_COMPETITION_BIDS, MEDIUM_COMPETITION_BIDS
 
@@ -37,12 +37,19 @@ class TooFewExamples(ValueError):
     """There are not enough awards with a bid count to learn from."""
 
 
-def _features() -> dict:
+def _features() -> dict[str, Column]:
     """The model's inputs, none of them null, from IT lots that have their buyer's affinity."""
     numbers = {name: F.col(name) for name in NUMERIC_FEATURES} | {"log_value": F.coalesce(log_value(), F.lit(0.0))}
     return numbers | {name: F.coalesce(name, F.lit("UNKNOWN")) for name in CATEGORY_FEATURES}
 
 
+def _inputs(features: dict[str, Column] | None = None) -> dict[str, Column]:
+    """The features as the stages' own columns. Categories are spelt ``name=value``, as Spark ML rejects empty text."""
+    values = features or {name: F.col(name) for name in FEATURES}
+    categories = {name: F.concat(F.lit(f"{name}="), values[name]) for name in CATEGORY_FEATURES}
+    return {f"_{name}": value for name, value in (values | categories).items()}
+
+
 def training_examples(lots: DataFrame) -> DataFrame:
     """The awarded IT lots that drew bids, with their features and a ``label`` for the number of bids."""
     bids = F.col(BID_COUNT)
@@ -93,44 +100,40 @@ class Metrics:
 
 @dataclass(frozen=True)
 class CompetitionModel:
-    """Fitted trees with the category codes of their training. A label's code is its position in ``labels``."""
+    """A fitted learner with the category codes of its training. A label's code is its position in ``labels``."""
 
     stages: PipelineModel
     labels: tuple[str, ...] = LABELS
     metrics: Metrics | None = None
 
     @classmethod
-    def train(cls, examples: DataFrame, learner: str = "forest", **settings) -> CompetitionModel:
+    def train(cls, examples: DataFrame, learner: str = "logistic", **settings) -> CompetitionModel:
         """Learn from the 'train' rows of :func:`split_examples` and measure the result on the 'test' rows.
 
-        ``learner`` is 'forest' or 'boosted'; ``settings`` replace its default Spark ML parameters.
+        ``learner`` is 'logistic' or 'boosted'; ``settings`` replace its default Spark ML parameters.
         """
         count = examples.count()
         if count < FEWEST_EXAMPLES:
             raise TooFewExamples(f"training needs {FEWEST_EXAMPLES} awarded IT lots with a bid count; found {count}")
         label_code = (F.array_position(F.lit(list(LABELS)), F.col("label")) - 1).cast("double")
-        training = examples.where(F.col("split") == "train").select(
-            label_code.alias(LABEL, metadata={"ml_attr": {"type": "nominal", "vals": list(LABELS)}}),
-            *(F.col(name).alias(f"_{name}") for name in FEATURES),
-        )
+        training = examples.where(F.col("split") == "train").withColumns(_inputs())
+        label_column = label_code.alias(LABEL, metadata={"ml_attr": {"type": "nominal", "vals": list(LABELS)}})
+        training = training.select("*", label_column)
         coder = StringIndexer(
             inputCols=[f"_{name}" for name in CATEGORY_FEATURES],
             outputCols=[f"_{name}_code" for name in CATEGORY_FEATURES],
             stringOrderType="alphabetAsc",
             handleInvalid="keep",
         ).fit(training)
-        inputs = [*(f"_{name}" for name in NUMERIC_FEATURES), *coder.getOutputCols()]
-        assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURE_VECTOR)
-
-        # Every category needs a bin of its own, and so does the code for those unseen in training.
-        bins = max(_VALUE_BINS, *(len(values) + 1 for values in coder.labelsArray))
-        vectors = assembler.transform(coder.transform(training))
-        trees, shares = LEARNERS[learner](vectors, len(LABELS), {"maxBins": bins, "seed": SEED, **settings})
-        stages = PipelineModel([coder, assembler, *trees])
+        # One more code than there are values stands for those that training hasn't seen.
+        sizes = {name: len(values) + 1 for name, values in zip(coder.getOutputCols(), coder.labelsArray)}
+        numbers = [f"_{name}" for name in NUMERIC_FEATURES]
+        fitted = LEARNERS[learner](Training(coder.transform(training), numbers, sizes, len(LABELS)), settings)
+        stages = PipelineModel([coder, *fitted.stages])
 
         by_label = {row.label: row.asDict() for row in label_report(cls(stages).predict(examples)).collect()}
         report = [by_label[label] for label in LABELS]
-        metrics = Metrics(count, report[0]["accuracy"], report, dict(zip(FEATURES, shares.tolist())))
+        metrics = Metrics(count, report[0]["accuracy"], report, dict(zip(FEATURES, fitted.shares)))
         log.info("trained on %d examples, held-out accuracy %.3f", count, metrics.accuracy)
         return cls(stages, LABELS, metrics)
 
@@ -158,14 +161,14 @@ class CompetitionModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``p_low_competition`` to rows that have the features."""
-        return self._apply(examples, {name: F.col(name) for name in FEATURES})
+        return self._apply(examples, _inputs())
 
     def predict_lots(self, lots: DataFrame) -> DataFrame:
         """Add the same to IT lots that have their buyer's affinity, leaving their own columns as they are."""
-        return self._apply(lots, _features())
+        return self._apply(lots, _inputs(_features()))
 
     def feature_ranking(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the impurity that the trees' splits remove, greatest first."""
+        """Each feature's share of what the model gains from its features, greatest first."""
         shares = [
             F.struct(F.lit(feature).alias("feature"), F.lit(share).alias("importance"))
             for feature, share in self.metrics.importance.items()
@@ -173,8 +176,8 @@ class CompetitionModel:
         features = spark.range(1, numPartitions=1).select(F.inline(F.array(*shares)))
         return top(features, descending("importance") + ascending("feature"), len(shares))
 
-    def _apply(self, rows: DataFrame, features: dict) -> DataFrame:
-        scored = self.stages.transform(rows.withColumns({f"_{name}": value for name, value in features.items()}))
+    def _apply(self, rows: DataFrame, inputs: dict[str, Column]) -> DataFrame:
+        scored = self.stages.transform(rows.withColumns(inputs))
         chances = F.col(PROBABILITIES)
         likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
         return scored.withColumn(PROBABILITIES, vector_to_array(chances)).select(

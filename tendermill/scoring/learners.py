@@ -1,61 +1,101 @@
-"""Tree learners that give a probability per label and a share of importance per feature."""
+"""Learners that give a probability per label and a share of importance per feature."""
+
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Normalizer, VectorAssembler, VectorSlicer
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import Normalizer, OneHotEncoder, VectorAssembler, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.session import side_by_side
 
-# A learner reads the first two columns, and the stages that it returns add the third.
-FEATURE_VECTOR, LABEL, PROBABILITIES = "_features", "_label", "_probabilities"
+# A learner reads the label's code from the first column, and the stages that it returns add the second.
+LABEL, PROBABILITIES = "_label", "_probabilities"
+_VECTOR = "_features"
 
-FOREST_DEFAULTS = {
-    "numTrees": 30,
-    "maxDepth": 8,
-    "minInstancesPerNode": 5,
-    "subsamplingRate": 0.8,
-    "featureSubsetStrategy": "0.5",
-}
+LOGISTIC_DEFAULTS = {"maxIter": 100, "tol": 1e-3, "regParam": 1e-3}
 BOOSTING_DEFAULTS = {
     "maxIter": 300,
     "maxDepth": 6,
     "stepSize": 0.05,
     "subsamplingRate": 0.8,
     "featureSubsetStrategy": "0.8",
+    "seed": 42,
 }
+_VALUE_BINS = 32
+
+
+@dataclass(frozen=True)
+class Training:
+    """Rows to learn from: their numeric columns, their coded columns with the number of codes, and the labels."""
+
+    rows: DataFrame
+    numbers: list[str]
+    categories: dict[str, int]
+    labels: int
+
 
-Fitted = tuple[list[Transformer], np.ndarray]
+@dataclass(frozen=True)
+class Fitted:
+    """The stages that predict, and what they gain from each numeric and then each coded column."""
+
+    stages: list[Transformer]
+    gains: np.ndarray
+
+    @property
+    def shares(self) -> list[float]:
+        return (self.gains / (self.gains.sum() or 1)).tolist()
+
+
+def logistic(training: Training, settings: dict) -> Fitted:
+    """Multinomial logistic regression with a weight per category. A pass over the data costs one sparse product a row.
+
+    A feature's gain is the variance that it adds to the labels' scores over the training rows.
+    """
+    flags = [f"{name}_flags" for name in training.categories]
+    encoder = OneHotEncoder(inputCols=list(training.categories), outputCols=flags, dropLast=False).fit(training.rows)
+    assembler = VectorAssembler(inputCols=[*training.numbers, *flags], outputCol=_VECTOR)
+    vectors = assembler.transform(encoder.transform(training.rows))
 
+    learner = LogisticRegression(family="multinomial", **LOGISTIC_DEFAULTS | settings)
+    learner.setFeaturesCol(_VECTOR).setLabelCol(LABEL)
+    model = learner.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol("").fit(vectors)
 
-def forest(training: DataFrame, _labels: int, settings: dict) -> Fitted:
-    """A random forest. All its trees grow together, in one pass over the data per level."""
-    learner = RandomForestClassifier(featuresCol=FEATURE_VECTOR, labelCol=LABEL, **FOREST_DEFAULTS | settings)
-    trees = learner.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol("").fit(training)
-    return [trees], trees.featureImportances.toArray()
+    (moments,) = vectors.select(Summarizer.metrics("mean", "variance").summary(F.col(_VECTOR))).first()
+    weights, start = model.coefficientMatrix.toArray(), len(training.numbers)
+    gains = list((weights[:, :start] ** 2).sum(axis=0) * moments.variance[:start])
+    for size in training.categories.values():
+        effects, frequencies = weights[:, start : start + size], moments.mean[start : start + size]
+        gains.append((((effects.T - effects @ frequencies).T ** 2) @ frequencies).sum())
+        start += size
+    return Fitted([encoder, assembler, model], np.array(gains))
 
 
-def boosted(training: DataFrame, labels: int, settings: dict) -> Fitted:
-    """Gradient-boosted trees, which take a pass over the data for every level of every tree.
+def boosted(training: Training, settings: dict) -> Fitted:
+    """Gradient-boosted trees. They can find interactions, but take a pass over the data per level of every tree.
 
-    Spark boosts only two classes, so each label is told from the rest and the probabilities are scaled to add up to 1.
+    Spark boosts only two classes, so each label is told from the rest and the probabilities are scaled to add up
+    to 1. A feature's gain is the impurity that its splits remove.
     """
+    assembler = VectorAssembler(inputCols=[*training.numbers, *training.categories], outputCol=_VECTOR)
+    vectors = assembler.transform(training.rows)
+    settings = {**BOOSTING_DEFAULTS, "maxBins": max(_VALUE_BINS, *training.categories.values()), **settings}
 
     def against_the_rest(code: int) -> Transformer:
-        learner = GBTClassifier(featuresCol=FEATURE_VECTOR, labelCol="_is_label", **BOOSTING_DEFAULTS | settings)
+        learner = GBTClassifier(featuresCol=_VECTOR, labelCol="_is_label", **settings)
         learner.setProbabilityCol(f"_no_yes_{code}").setRawPredictionCol("").setPredictionCol("")
-        return learner.fit(training.withColumn("_is_label", (F.col(LABEL) == code).cast("double")))
+        return learner.fit(vectors.withColumn("_is_label", (F.col(LABEL) == code).cast("double")))
 
-    models = side_by_side(training.sparkSession, against_the_rest, range(labels))
+    models = side_by_side(vectors.sparkSession, against_the_rest, range(training.labels))
     combine = [
         VectorAssembler(inputCols=[model.getProbabilityCol() for model in models], outputCol="_no_yes"),
-        VectorSlicer(inputCol="_no_yes", indices=list(range(1, 2 * labels, 2)), outputCol="_yes"),
+        VectorSlicer(inputCol="_no_yes", indices=list(range(1, 2 * training.labels, 2)), outputCol="_yes"),
         Normalizer(inputCol="_yes", p=1.0, outputCol=PROBABILITIES),
     ]
-    gains = sum(model.featureImportances.toArray() for model in models)
-    return [*models, *combine], gains / (gains.sum() or 1)
+    return Fitted([assembler, *models, *combine], sum(model.featureImportances.toArray() for model in models))
 
 
-LEARNERS = {"forest": forest, "boosted": boosted}
+LEARNERS = {"logistic": logistic, "boosted": boosted}

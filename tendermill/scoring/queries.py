@@ -96,7 +96,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_competition_model(
-    spark: SparkSession, data_dir: str, model_location: str | None = None, learner: str = "forest", **settings
+    spark: SparkSession, data_dir: str, model_location: str | None = None, learner: str = "logistic", **settings
 ) -> DataFrame:
     """Train the competition model and save it with its metrics; returns every example with its prediction."""
     examples = _split_examples(spark, data_dir)
