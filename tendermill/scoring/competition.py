@@ -27,10 +27,15 @@ NUMERIC_FEATURES = ("log_value", "cpv_relevance", "affinity_score")
 CATEGORY_FEATURES = ("cpv_division", "cpv_group", "buyer_country_code", "procurement_procedure", "buyer_legal_type")
 FEATURES = (*NUMERIC_FEATURES, *CATEGORY_FEATURES)
 
+# An unknown value has a log_value of 0, far off any straight line, so log_value is learned in whole steps like a
+# category. The last step holds everything from about 24 million euros up.
+_CODED = ("log_value", *CATEGORY_FEATURES)
+_UNCODED = tuple(name for name in FEATURES if name not in _CODED)
+_HIGHEST_VALUE_STEP = 17
+
 FEWEST_EXAMPLES = 100
 TEST_SHARE = 0.2
 SEED = 42
-_VALUE_BINS = 32
 
 
 class TooFewExamples(ValueError):
@@ -44,10 +49,11 @@ def _features() -> dict[str, Column]:
 
 
 def _inputs(features: dict[str, Column] | None = None) -> dict[str, Column]:
-    """The features as the stages' own columns. Categories are spelt ``name=value``, as Spark ML rejects empty text."""
+    """The features as the stages' own columns. Codes are spelt ``name=value``, as Spark ML rejects empty text."""
     values = features or {name: F.col(name) for name in FEATURES}
-    categories = {name: F.concat(F.lit(f"{name}="), values[name]) for name in CATEGORY_FEATURES}
-    return {f"_{name}": value for name, value in (values | categories).items()}
+    values = values | {"log_value": F.least(F.floor(values["log_value"]), F.lit(_HIGHEST_VALUE_STEP))}
+    codes = {name: F.concat_ws("=", F.lit(name), values[name].cast("string")) for name in _CODED}
+    return {f"_{name}": value for name, value in (values | codes).items()}
 
 
 def training_examples(lots: DataFrame) -> DataFrame:
@@ -88,6 +94,25 @@ def label_report(predictions: DataFrame) -> DataFrame:
     return counts.withColumns(ratios).fillna(0.0, list(ratios))
 
 
+def _fit(examples: DataFrame, learner: str, settings: dict) -> tuple[PipelineModel, dict[str, float]]:
+    """The stages that code the categories and predict, and each feature's importance to them."""
+    label_code = (F.array_position(F.lit(list(LABELS)), F.col("label")) - 1).cast("double")
+    rows = examples.withColumns({**_inputs(), LABEL: label_code})
+    rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "vals": list(LABELS)}})
+    coder = StringIndexer(
+        inputCols=[f"_{name}" for name in _CODED],
+        outputCols=[f"_{name}_code" for name in _CODED],
+        stringOrderType="alphabetAsc",
+        handleInvalid="keep",
+    ).fit(rows)
+
+    # One more code than there are values stands for those that training hasn't seen.
+    sizes = {name: len(values) + 1 for name, values in zip(coder.getOutputCols(), coder.labelsArray)}
+    training = Training(coder.transform(rows), [f"_{name}" for name in _UNCODED], sizes, len(LABELS))
+    fitted = LEARNERS[learner](training, settings)
+    return PipelineModel([coder, *fitted.stages]), dict(zip((*_UNCODED, *_CODED), fitted.shares))
+
+
 @dataclass(frozen=True)
 class Metrics:
     """How the model did when it was trained. ``report`` holds the rows of :func:`label_report`."""
@@ -115,25 +140,10 @@ class CompetitionModel:
         count = examples.count()
         if count < FEWEST_EXAMPLES:
             raise TooFewExamples(f"training needs {FEWEST_EXAMPLES} awarded IT lots with a bid count; found {count}")
-        label_code = (F.array_position(F.lit(list(LABELS)), F.col("label")) - 1).cast("double")
-        training = examples.where(F.col("split") == "train").withColumns(_inputs())
-        label_column = label_code.alias(LABEL, metadata={"ml_attr": {"type": "nominal", "vals": list(LABELS)}})
-        training = training.select("*", label_column)
-        coder = StringIndexer(
-            inputCols=[f"_{name}" for name in CATEGORY_FEATURES],
-            outputCols=[f"_{name}_code" for name in CATEGORY_FEATURES],
-            stringOrderType="alphabetAsc",
-            handleInvalid="keep",
-        ).fit(training)
-        # One more code than there are values stands for those that training hasn't seen.
-        sizes = {name: len(values) + 1 for name, values in zip(coder.getOutputCols(), coder.labelsArray)}
-        numbers = [f"_{name}" for name in NUMERIC_FEATURES]
-        fitted = LEARNERS[learner](Training(coder.transform(training), numbers, sizes, len(LABELS)), settings)
-        stages = PipelineModel([coder, *fitted.stages])
-
+        stages, importance = _fit(examples.where(F.col("split") == "train"), learner, settings)
         by_label = {row.label: row.asDict() for row in label_report(cls(stages).predict(examples)).collect()}
         report = [by_label[label] for label in LABELS]
-        metrics = Metrics(count, report[0]["accuracy"], report, dict(zip(FEATURES, fitted.shares)))
+        metrics = Metrics(count, report[0]["accuracy"], report, importance)
         log.info("trained on %d examples, held-out accuracy %.3f", count, metrics.accuracy)
         return cls(stages, LABELS, metrics)
 
