@@ -53,6 +53,11 @@ def catch_up_editions(spark: SparkSession, data_dir: str, target: str | None = N
     return editions.catch_up(*_unpacking(spark, data_dir, target))
 
 
+def unreadable_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded packages that are cut off or no archive at all, each with its reason."""
+    return editions.unreadable_packages(Dataset(spark, data_dir).read_on_all_cores("edition_packages"))
+
+
 def latest_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year and number of the highest landed edition, where a catch-up resumes."""
     return inventory.latest_edition(Dataset(spark, data_dir).read("notice_files"))

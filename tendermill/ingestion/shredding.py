@@ -5,6 +5,7 @@ and parties are array expressions on that row, so shredding needs no shuffle how
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,7 @@ def _row(schema: StructType, text_of: Callable[[str], Column], **derived: Column
     return F.struct(*(value(name).alias(name) for name in schema.names))
 
 
+@cache
 def _outcome_indexes() -> Column:
     """The document's results, tenders and parties by id. Of repeated entries, later ones correct earlier ones."""
 
@@ -146,18 +148,22 @@ def _with_outcomes(lots: Column, schema: StructType) -> Column:
     )
 
 
+@cache
 def _notices() -> Column:
     return F.array(_row(STORED_TABLES["notices"], F.col, notice_type=F.col("root"), source_file=file_name()))
 
 
+@cache
 def _lots() -> Column:
     return _with_outcomes(F.col("lot_elements"), STORED_TABLES["lots"])
 
 
+@cache
 def _lot_results() -> Column:
     return _with_outcomes(F.filter("results", lambda result: result["lot_id"].isNotNull()), _LOT_RESULTS)
 
 
+@cache
 def _award_criteria() -> Column:
     def numbered(lot: Column) -> Column:
         return F.transform(
@@ -173,6 +179,7 @@ def _award_criteria() -> Column:
     return first_of_each(F.flatten(F.transform("lot_terms", numbered)), "lot_id", "criterion_index")
 
 
+@cache
 def _organizations() -> Column:
     return F.transform(
         first_of_each(F.col("organization_elements"), "org_ref"),
@@ -180,7 +187,8 @@ def _organizations() -> Column:
     )
 
 
-# For each table, what it needs from the document and the array of rows that it makes of it.
+# For each table, what it needs from the document and the array of rows that it makes of it. The expressions are
+# large, so each is built once and reused for every batch.
 _TABLES: Mapping[str, tuple[Layout, Callable[[], Column]]] = {
     "notices": (_NOTICE, _notices),
     "lots": ({"lot_elements": Each("//ProcurementProjectLot", _LOT), **_OUTCOME}, _lots),

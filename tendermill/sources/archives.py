@@ -40,10 +40,10 @@ def _tar_files(package: bytes) -> Iterator[tuple[str, bytes]]:
         raise tarfile.ReadError("archive breaks off before its end marker")
 
 
-def _members(package: bytes, suffix: str) -> list[tuple]:
+def _members(package: bytes, suffixes: tuple[str, ...]) -> list[tuple]:
     files = _zip_files if package.startswith(_ZIP_STARTS) else _tar_files
     try:
-        return [(place, name, data, None) for place, (name, data) in enumerate(files(package)) if name.endswith(suffix)]
+        return [(at, name, data, None) for at, (name, data) in enumerate(files(package)) if name.endswith(suffixes)]
     except MemoryError:
         raise
     except Exception as fault:
@@ -51,8 +51,8 @@ def _members(package: bytes, suffix: str) -> list[tuple]:
         return [(None, None, b"", f"not a readable tar or zip archive ({fault})")]
 
 
-def open_archives(packages: DataFrame, suffix: str) -> DataFrame:
-    """Replace ``archive_bytes`` (tar, gzipped tar or zip) by one row per regular file whose name ends in ``suffix``.
+def open_archives(packages: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
+    """Replace ``archive_bytes`` (tar, gzipped tar or zip) by one row per regular file with one of the ``suffixes``.
 
     The rows have the file's ``position`` in the archive, its name as ``member``, and its ``content``. A package
     that can't be read to its end gives no files but a single row with a ``fault``.
@@ -65,7 +65,7 @@ def open_archives(packages: DataFrame, suffix: str) -> DataFrame:
         for batch in batches:
             owners, members, size = [], [], 0
             for row, package in enumerate(batch["archive_bytes"]):
-                found = _members(package.as_py(), suffix)
+                found = _members(package.as_py(), suffixes)
                 owners += [row] * len(found)
                 members += found
                 size += sum(len(content) for _, _, content, _ in found)

@@ -51,8 +51,12 @@ def _finder(path: str) -> Callable[[Element], list[Element]]:
 
     def find(node: Element) -> list[Element]:
         found = [below for below in node.iter(first) if below is not node] if anywhere else node.findall(first)
+        may_nest = anywhere and len(found) > 1
         for name in further:
             found = [child for parent in found for child in parent.findall(name)]
+        if may_nest and further:
+            # Matches below elements that contain one another have to be put back in document order.
+            return list(filter(set(found).__contains__, node.iter(further[-1])))
         return found
 
     return find

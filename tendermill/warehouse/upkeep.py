@@ -51,7 +51,7 @@ class CurrentNotices:
             return self.read().select(NOTICE_ID, F.lit("inserted").alias("action"))
 
         changes = materialize(self._changes(materialize(offered, "offered"), settle_ties), "changes")
-        if days := self.table.days_of(changes, "issue_date", "replaced_issue_date"):
+        if days := self.table.days_of(changes, "issue_date", "former_issue_date"):
             kept = self.read().where(self.table.on(days)).join(changes, NOTICE_ID, "left_anti")
             self.table.replace(kept.unionByName(changes.select(*kept.columns)), days)
         return changes.select(NOTICE_ID, "action")
@@ -69,7 +69,7 @@ class CurrentNotices:
             .select(
                 *offered.columns,
                 F.when(is_new, "inserted").otherwise("updated").alias("action"),
-                F.col("held_recency.issue_date").alias("replaced_issue_date"),
+                F.when(is_new, recency).otherwise(F.col("held_recency"))["issue_date"].alias("former_issue_date"),
             )
         )
 

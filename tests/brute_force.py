@@ -7,6 +7,7 @@ import tarfile
 import zipfile
 from collections import defaultdict
 from functools import cache
+from itertools import takewhile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -34,7 +35,8 @@ class Scope:
     def __getitem__(self, path):
         path, _, attribute = path.partition("@")
         for element in self.elements(path)[:1]:
-            text = "".join(node.data for node in element.childNodes if isinstance(node, minidom.Text))
+            leading = takewhile(lambda node: node.nodeType != node.ELEMENT_NODE, element.childNodes)
+            text = "".join(node.data for node in leading if isinstance(node, minidom.Text))
             return (element.getAttribute(attribute) if attribute else text).strip() or None
         return None
 

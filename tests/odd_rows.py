@@ -94,6 +94,38 @@ def huge_award(lots: int) -> str:
     return notice_xml("huge", body, root="ContractAwardNotice")
 
 
+_PARTS = ("NoticeResult", "ProcurementProjectLot", "Organizations", "NoticeSubType", "Wrapper")
+_CHILDREN = {
+    "Wrapper": _PARTS,
+    "NoticeSubType": ("SubTypeCode", "NoticeSubType"),
+    "NoticeResult": ("LotResult", "LotResult", "LotTender", "TenderingParty", "TotalAmount", "NoticeResult"),
+    "LotResult": ("TenderLot", "TenderLot", "LotTender", "TenderResultCode", "ReceivedSubmissionsStatistics"),
+    "ReceivedSubmissionsStatistics": ("StatisticsCode", "StatisticsNumeric"),
+    "LotTender": ("ID", "TenderingParty"),
+    "TenderingParty": ("ID", "Tenderer"),
+    "ProcurementProjectLot": ("ID", "SubordinateAwardingCriterion", "ProcurementProject", "Wrapper"),
+    "ProcurementProject": ("Name", "Description"),
+    "SubordinateAwardingCriterion": ("Description", "ParameterNumeric", "SubordinateAwardingCriterion"),
+    "Organizations": ("Organization", "Organization", "Organizations"),
+    "Organization": ("Company",),
+    "Company": ("PartyIdentification", "WebsiteURI"),
+    **dict.fromkeys(("TenderLot", "Tenderer", "PartyIdentification"), ("ID",)),
+}
+
+
+def jumbled_notice(seed: int) -> str:
+    """A notice whose parts repeat, nest and go missing at random, with so few ids that they often collide."""
+    chance = random.Random(seed)
+
+    def element(name: str, depth: int) -> str:
+        if name in _CHILDREN and depth:
+            children = chance.choices(_CHILDREN[name], k=chance.randint(0, 5))
+            return f"<{name}>{''.join(element(child, depth - 1) for child in children)}</{name}>"
+        return f"<{name}>{chance.choice(['1', '1', ' 2.5 ', 'tenders', ''])}</{name}>"
+
+    return notice_xml(f"jumbled-{seed}", "".join(element(part, 5) for part in chance.choices(_PARTS, k=8)))
+
+
 ODD_FILES = {
     "landing/ojs=202600100/tangled.xml": notice_xml("odd-award", _TANGLED_AWARD, root="ContractAwardNotice"),
     "landing/ojs=202600100/marked.xml": "﻿<?xml version='1.0' encoding='UTF-8'?>" + notice_xml("odd-marked"),

@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 
 import pytest
@@ -53,6 +54,20 @@ def test_tools_and_their_variants_match_exactly(spark):
     assert _resolve(spark, list(expected)) == list(expected.values())
 
 
+def test_logged_calls_get_the_limit_that_a_json_parser_reads(spark, large):
+    def limit_of(arguments):
+        try:
+            limit = json.loads(arguments)["limit"]
+        except (TypeError, ValueError, KeyError):
+            return 10
+        readable = re.fullmatch(r"\s*[+-]?[0-9]+\s*", limit) if isinstance(limit, str) else type(limit) in (int, float)
+        return sorted((1, int(limit), 50))[1] if readable else 10
+
+    expected = {call["call_id"]: limit_of(call["arguments"]) for call in read_rows(large, "tool_calls")}
+    limited = queries.resolve_tool_calls(spark, large).where("row_limit IS NOT NULL").collect()
+    assert limited and all(row.row_limit == expected[row.call_id] for row in limited)
+
+
 def _as_json(rows: list[dict]) -> list[dict]:
     return json.loads(json.dumps(rows, default=date.isoformat))
 

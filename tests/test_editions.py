@@ -83,6 +83,7 @@ def test_the_last_fetched_copy_wins_and_damaged_packages_are_recorded(spark, tmp
     }
     assert (done.ingested, done.skipped) == (["202600002", "202600003"], ["202600001"])
     assert sorted(row["package_id"] for row in rows_of(done.unreadable) if row["reason"]) == list(range(4, 11))
+    assert_same_rows(queries.unreadable_packages(spark, str(tmp_path)), done.unreadable.where("package_id > 4"))
 
 
 def test_a_restart_completes_a_half_written_range_of_editions(spark, tmp_path, monkeypatch):

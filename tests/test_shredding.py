@@ -7,13 +7,19 @@ from tendermill.ingestion import queries, shredding
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.schemas import STORED_TABLES
 from tests import brute_force
-from tests.odd_rows import huge_award
-from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of, without
+from tests.odd_rows import files, huge_award, jumbled_notice
+from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of, without, write_dataset
 
 TANGLED = "landing/ojs=202600100/tangled.xml"
 
 
-@pytest.fixture(scope="module", params=["odd", "medium"])
+@pytest.fixture(scope="module")
+def jumbled(tmp_path_factory):
+    contents = {f"folder-{seed % 3}/{seed}.xml": jumbled_notice(seed) for seed in range(200)}
+    return write_dataset(tmp_path_factory.mktemp("jumbled"), notice_files=files(contents | {"empty.xml": ""}))
+
+
+@pytest.fixture(scope="module", params=["odd", "jumbled", "medium"])
 def landed(request):
     data_dir = request.getfixturevalue(request.param)
     return data_dir, brute_force.shredded(read_rows(data_dir, "notice_files"))
