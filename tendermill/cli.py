@@ -13,7 +13,7 @@ from tendermill.ingestion import editions, loading
 from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE
 from tendermill.plans.daily import Layout, run_daily_refresh
 from tendermill.plans.run_log import RunLog
-from tendermill.plans.scoring_run import run_scoring
+from tendermill.plans.scoring_run import PUBLISHED, published_table, run_scoring
 from tendermill.queries import all_queries
 from tendermill.reports import runs
 from tendermill.scoring.opportunities import LOOKBACK_DAYS
@@ -53,6 +53,7 @@ _OPTIONS = {
     "--set": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "models": {"nargs": "*", "help": "models or layers; all by default"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "statement": {"help": "a Spark SQL query"},
     "tool": {"help": "a tool of the assistant's catalogue"},
     "arguments": {"nargs": "?", "help": "a JSON object"},
 }
@@ -62,6 +63,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=60)
 
 
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
 def _packages(spark: SparkSession, options: Options) -> DataFrame:
     return Dataset(spark, options.data).read_on_all_cores("edition_packages")
 
@@ -142,13 +150,20 @@ def ask(spark: SparkSession, options: Options) -> None:
     print(calls.ask(_warehouse(spark, options), options.tool, options.arguments))
 
 
+def sql(spark: SparkSession, options: Options) -> None:
+    """Run SQL on the warehouse's models (such as gold_market_kpis), the published scores and run_status."""
+    scores = Layout(options.target).scores
+    _warehouse(spark, options).register()
+    RunLog(spark, scores).read().createOrReplaceTempView("run_status")
+    for name in PUBLISHED:
+        if (table := published_table(spark, scores, name)).exists():
+            table.read().createOrReplaceTempView(f"gold_{name}")
+    _deliver(spark.sql(options.statement), options)
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a folder of source tables."""
-    rows = all_queries()[options.name](spark, options.data, **dict(options.set))
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    _deliver(all_queries()[options.name](spark, options.data, **dict(options.set)), options)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Options], int | None], tuple[str, ...]] = {
@@ -163,6 +178,7 @@ _COMMANDS: dict[Callable[[SparkSession, Options], int | None], tuple[str, ...]]
     refresh: ("--data", "--landing", "--target", "--model", "--batch-size"),
     status: ("--target",),
     ask: ("tool", "arguments", "--data", "--target"),
+    sql: ("statement", "--data", "--target", "--output"),
     query: ("name", "--data", "--set", "--output"),
 }
 

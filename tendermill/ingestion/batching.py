@@ -28,11 +28,6 @@ def bundle_size(spark: SparkSession, batch_size: int) -> int:
     return max(1, batch_size // spark.sparkContext.defaultParallelism)
 
 
-def write_bundles(files: DataFrame, path: str, batch_size: int) -> None:
-    """Write rows as Parquet files of at most one task's share of a batch each."""
-    files.write.option("maxRecordsPerFile", bundle_size(files.sparkSession, batch_size)).parquet(path)
-
-
 def in_batches(files: DataFrame, backlog: int, batch_size: int) -> Iterator[DataFrame]:
     """Yield the ``backlog`` rows of ``files`` in ascending ranges of ``path``, at most ``batch_size`` at a time.
 
@@ -52,7 +47,8 @@ def in_batches(files: DataFrame, backlog: int, batch_size: int) -> Iterator[Data
 
     with scratch_folder(spark, "backlog") as folder:
         spool = folder / "bundles"
-        write_bundles(files.repartitionByRange(cores, "path").sortWithinPartitions("path"), spool.path, batch_size)
+        in_order = files.repartitionByRange(cores, "path").sortWithinPartitions("path")
+        in_order.write.option("maxRecordsPerFile", bundle_size(spark, batch_size)).parquet(spool.path)
         bundles = scan(spool.path).groupBy("_metadata.file_name").agg(F.min("path").alias("start"), F.count("*"))
         batch, room = [], batch_size
         for name, _, size in bundles.orderBy("start").toLocalIterator():

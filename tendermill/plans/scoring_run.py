@@ -19,6 +19,7 @@ from tendermill.vocabulary import LOT_KEY
 log = logging.getLogger(__name__)
 
 TASK = "run_ml_scoring"
+PUBLISHED = ("opportunities", "buyer_affinity", "pins")
 _SUCCESS_MESSAGE = "{opportunities:,} live lots, expected value €{total_expected_value:,.0f}; {pins:,} announced lots"
 
 OPPORTUNITIES = columns(
@@ -68,7 +69,7 @@ class ScoringRun:
 
 
 def published_table(spark: SparkSession, target: str, name: str) -> SnapshotTable:
-    """One of the tables that a run publishes: 'opportunities', 'buyer_affinity' or 'pins'."""
+    """One of the ``PUBLISHED`` tables."""
     return SnapshotTable(spark, f"{target}/{name}")
 
 

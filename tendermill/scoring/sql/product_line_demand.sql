@@ -1,11 +1,12 @@
 SELECT
     product_line, notice_type,
-    product_line || CASE product_line
-        WHEN 'Azure' THEN ' — Cloud, Data, Infrastructure'
-        WHEN 'M365' THEN ' — Productivity & Collaboration'
-        WHEN 'Security' THEN ' — Cybersecurity & Identity'
-        WHEN 'Dynamics' THEN ' — ERP, CRM & Business Apps'
-        ELSE ''
+    -- The display label of each product line.
+    CASE product_line
+        WHEN 'Azure' THEN 'Azure — Cloud, Data, Infrastructure'
+        WHEN 'M365' THEN 'M365 — Productivity & Collaboration'
+        WHEN 'Security' THEN 'Security — Cybersecurity & Identity'
+        WHEN 'Dynamics' THEN 'Dynamics — ERP, CRM & Business Apps'
+        WHEN 'General IT' THEN 'General IT'
     END AS label,
     count(*) AS lots, fsum(lot_value_eur) AS value_eur, favg(cpv_relevance) AS avg_relevance
 FROM it_lots

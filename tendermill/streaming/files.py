@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.paths import NOTICE_SUFFIX
 from tendermill.ingestion import shredding
-from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, bundle_size, write_bundles
+from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, bundle_size
 from tendermill.ingestion.loading import QUARANTINE, commit_batch
 from tendermill.operators.joins import not_yet_stored
 from tendermill.operators.reshaping import stack
 from tendermill.sources.folders import materialized
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import STORED_TABLES, TEXT, extended
-from tendermill.sources.tables import BatchTables, Versions
-from tendermill.streaming.runner import drain_in_batches
+from tendermill.sources.tables import BatchTables
+from tendermill.streaming.runner import drain, drain_in_batches
 from tendermill.vocabulary import NOTICE_ID
 
 _CHILD_COUNTS = {"lots": "lot_rows", "award_criteria": "criterion_rows", "organizations": "organization_rows"}
@@ -58,15 +58,16 @@ def follow_folder(spark: SparkSession, folder: str, target: str, batch_size: int
 
 
 def follow_packed(files: DataFrame, target: str, batch_size: int = DEFAULT_BATCH_SIZE) -> BatchTables:
-    """Shred a table of packed files as a stream. It is first cut into bundles, which bound each batch."""
-    spark, inbox = files.sparkSession, Versions(files.sparkSession, f"{target}/_inbox")
-    if inbox.current() is None:
-        bundles = inbox.next()
-        write_bundles(files, bundles.path, batch_size)
-        inbox.commit(bundles, files_per_bundle=bundle_size(spark, batch_size))
-    bundles_per_batch = max(1, batch_size // inbox.details()["files_per_bundle"])
-    reader = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", bundles_per_batch)
-    return shred_stream(reader.parquet(inbox.current().path), target)
+    """Shred a stream of packed files.
+
+    Spark bounds a batch by its Parquet files, and one of those can pack any number of notices. A first stream
+    therefore copies what has arrived into bundles of known size, and the second takes a batch of them at a time.
+    """
+    spark, inbox = files.sparkSession, f"{target}/_inbox"
+    per_bundle = bundle_size(spark, batch_size)
+    drain(files.writeStream.format("parquet").options(path=f"{inbox}/bundles", maxRecordsPerFile=per_bundle), inbox)
+    reader = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", batch_size // per_bundle)
+    return shred_stream(reader.parquet(f"{inbox}/bundles"), target)
 
 
 def file_outcomes(tables: BatchTables) -> DataFrame:

@@ -88,14 +88,15 @@ class Warehouse:
     def build(self, *selection: str) -> Warehouse:
         """Build the chosen models or layers (all by default) after their ancestors.
 
-        Tables are replaced, and every built model is registered for SQL as ``<layer>_<model>``. The models of
-        one layer are built side by side; if one fails, no later layer is started.
+        Tables are replaced, and all built models are registered for SQL. The models of one layer are built side
+        by side; if one fails, no later layer is started.
         """
         chosen = with_ancestors(selection or LAYERS)
         self.location = self.location or output_folder(self.spark, "warehouse")
         self._known.clear()
         for layer in LAYERS:
             side_by_side(self.spark, self._build_one, [name for name in chosen if MODELS[name].layer == layer])
+        self.register(*selection)
         return self
 
     def rebuild(self, name: str) -> DataFrame:
@@ -104,6 +105,11 @@ class Warehouse:
         self._known = {name: self._table(name).replace(Warehouse(self.spark, self.source)[name])}
         return self._known[name]
 
+    def register(self, *selection: str) -> None:
+        """Make the chosen models or layers (all by default) available to SQL as ``<layer>_<model>``."""
+        for name in with_ancestors(selection or LAYERS):
+            self[name].createOrReplaceTempView(f"{MODELS[name].layer}_{name}")
+
     def summary(self, *selection: str) -> DataFrame:
         """Row count and euro total of each model, to reconcile the layers with each other."""
         chosen = with_ancestors(selection or LAYERS)
@@ -120,7 +126,6 @@ class Warehouse:
         model, rows = MODELS[name], self._define(name)
         if model.materialized == "table":
             rows = self._table(name).replace(rows)
-        rows.createOrReplaceTempView(f"{model.layer}_{name}")
         self._known[name] = rows
         log.info("built %s %s %s", model.layer, model.materialized, name)
 

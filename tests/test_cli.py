@@ -16,6 +16,7 @@ def test_commands_lead_from_packages_to_an_answer(spark, small, tmp_path, capsys
     assert "lots_enriched" in run("build", "market_kpis", *data, *target)
     answer = json.loads(run("ask", "top_countries", '{"limit": 2}', *data, *target))
     assert [record["rank"] for record in answer] == [1, 2]
+    assert "ContractNotice" in run("sql", "SELECT DISTINCT notice_type FROM gold_market_kpis", *data, *target)
     assert "hours_old" in run("status", *target)
 
 

@@ -104,10 +104,15 @@ def _outcomes(landed: list[dict]) -> list[dict]:
 
 
 def test_packed_files_are_stored_once_despite_a_stop(spark, odd, tmp_path, monkeypatch):
+    feed, target = Feed(spark, odd, "notice_files", tmp_path), str(tmp_path / "target")
+    feed.deliver(2, 0)
     stop_before_marker(monkeypatch, "_committed/stream", skip=1)
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        queries.stream_notice_files(spark, odd, str(tmp_path), batch_size=16)
-    outcomes = queries.stream_notice_files(spark, odd, str(tmp_path), batch_size=40)
+        queries.stream_notice_files(spark, str(tmp_path), target, batch_size=16)
+    assert 0 < files.file_outcomes(files.file_tables(spark, target)).count() <= 16
+
+    feed.deliver(1)
+    outcomes = queries.stream_notice_files(spark, str(tmp_path), target, batch_size=40)
     assert_same_rows(outcomes, _outcomes(read_rows(odd, "notice_files")))
 
 
