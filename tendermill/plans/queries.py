@@ -24,7 +24,7 @@ def _scoring_run(spark: SparkSession, data_dir: str, target: str | None, **optio
     data, target = Dataset(spark, data_dir), target or output_folder(spark, "scoring")
     RunLog(spark, target).adopt(data.read("run_status"))
     lots = Warehouse(spark, data.read)["lots_enriched"]
-    if BID_COUNT in data.missing_columns("lots"):
+    if not data.has_column("lots", BID_COUNT):
         lots = lots.drop(BID_COUNT)
     return run_scoring(lots, f"{target}/model", target, **options)
 

@@ -56,7 +56,8 @@ class Dataset:
         reader = self.spark.readStream.schema(SOURCE_TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(pattern.path)
 
-    def missing_columns(self, name: str) -> list[str]:
-        """Declared columns that none of the table's files has, and that :meth:`read` fills with nulls."""
-        stored = self.spark.read.option("mergeSchema", True).parquet(self._location(name).path).columns
-        return [column for column in SOURCE_TABLES[name].names if column not in stored]
+    def has_column(self, name: str, column: str) -> bool:
+        """Whether any of the table's files stores the column, which :meth:`read` would otherwise fill with nulls."""
+        path = self._location(name).path
+        # One file usually settles it; only otherwise are all footers read.
+        return any(column in self.spark.read.parquet(path, mergeSchema=every).columns for every in (False, True))

@@ -92,8 +92,9 @@ class LotContext:
         return replace(self, notices=materialize(self.notices.where(wanted), "notice-context"))
 
     def enrich(self, clean_lots: DataFrame) -> DataFrame:
-        lots = look_up(clean_lots, self.notices, [NOTICE_ID])
-        lots = look_up(lots, _in_role(self.parties, "tenderer"), [NOTICE_ID, "tenderer_org_ref"])
+        # The winner adds few columns and the notice many, so in this order the rows are shuffled while narrow.
+        lots = look_up(clean_lots, _in_role(self.parties, "tenderer"), [NOTICE_ID, "tenderer_org_ref"])
+        lots = look_up(lots, self.notices, [NOTICE_ID])
         return _with_category(lots, self.cpv_codes).select(
             NOTICE_ID,
             "lot_id",
