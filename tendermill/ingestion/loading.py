@@ -25,6 +25,13 @@ log = logging.getLogger(__name__)
 QUARANTINE = "rejected_files"
 FAILURES_SHOWN = 10
 
+ROW_COUNT_COLUMNS = {
+    "notices": "notice_rows",
+    "lots": "lot_rows",
+    "award_criteria": "criterion_rows",
+    "organizations": "organization_rows",
+}
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -53,6 +60,12 @@ def commit_batch(tables: BatchTables, rows: Mapping[str, DataFrame], once: str |
     return tables.append(children, {"notices": rows["notices"]}, once=once)
 
 
+def rows_per_table(rows: DataFrame, *keys: str) -> DataFrame:
+    """For rows that name their stored ``table``: how many each key has in each of the four."""
+    counts = [F.count_if(F.col("table") == name).alias(column) for name, column in ROW_COUNT_COLUMNS.items()]
+    return rows.groupBy(*keys).agg(*counts)
+
+
 def log_failures(rejected: DataFrame) -> None:
     """Log how many files were rejected, and the first few with their reasons."""
     if failures := rejected.count():

@@ -21,13 +21,6 @@ from tendermill.vocabulary import NOTICE_ID
 
 log = logging.getLogger(__name__)
 
-ROW_COUNT_COLUMNS = {
-    "notices": "notice_rows",
-    "lots": "lot_rows",
-    "award_criteria": "criterion_rows",
-    "organizations": "organization_rows",
-}
-
 
 def _shred(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     return shredding.shred(Dataset(spark, data_dir).read_on_all_cores("notice_files"), *tables)
@@ -131,8 +124,7 @@ def ingest_new_notices(
     loading.ingest_new_files(landing, target, batch_size or backlog_batch_size(spark))
 
     rows = stack(tables.read(name).select(NOTICE_ID, F.lit(name).alias("table")) for name in STORED_TABLES)
-    counts = [F.count_if(F.col("table") == name).alias(column) for name, column in ROW_COUNT_COLUMNS.items()]
-    return rows.groupBy(NOTICE_ID).agg(*counts)
+    return loading.rows_per_table(rows, NOTICE_ID)
 
 
 def load_notices_keyed(

@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tendermill.sources.folders import Location
@@ -26,6 +27,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_trigger: int) -> DataStreamReader:
+    """A reader of bounded batches of files. By default Spark would ignore a file that is dated over a week back."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
+
+
 class Dataset:
     """Source tables stored as ``<folder>/<table>.parquet``, each one file or a folder of files."""
 
@@ -53,8 +59,7 @@ class Dataset:
         """Follow a table as files are added to it."""
         # As a pattern, the name is accepted whether it stands for one file or for a folder.
         pattern = self.folder / f"{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SOURCE_TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(pattern.path)
+        return file_stream(self.spark, SOURCE_TABLES[name], files_per_trigger).parquet(pattern.path)
 
     def has_column(self, name: str, column: str) -> bool:
         """Whether any of the table's files stores the column, which :meth:`read` would otherwise fill with nulls."""

@@ -1,7 +1,8 @@
 """The landing folder: one XML file per notice, in a folder per edition."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,11 @@ from tendermill.sources.files import list_files, read_files, write_files
 from tendermill.sources.folders import Location
 
 _PROGRESS = "_unpacking"
-_STARTED, _FINISHED = ".started", ".finished"
+
+
+def _mark(edition_folder: str, state: str) -> str:
+    """The name of the file that notes how far an edition's unpacking has come."""
+    return f"{quote(edition_folder, safe='=')}.{state}"
 
 
 class Landing:
@@ -40,11 +45,11 @@ class Landing:
     def single_files(self) -> DataFrame:
         """``path`` and ``size`` of the files below the folder."""
         marks = set((self.folder / _PROGRESS).names())
-        entries = [
-            f"{self.name}/{entry}"
-            for entry in self.folder.names()
-            if entry != _PROGRESS and (entry + _STARTED not in marks or entry + _FINISHED in marks)
-        ]
+
+        def has_landed(entry: str) -> bool:
+            return entry != _PROGRESS and (_mark(entry, "started") not in marks or _mark(entry, "finished") in marks)
+
+        entries = [f"{self.name}/{entry}" for entry in self.folder.names() if has_landed(entry)]
         return list_files(self.spark, self._parent_uri, entries)
 
     def listing(self) -> DataFrame:
@@ -54,7 +59,7 @@ class Landing:
     def narrowed_to(self, chosen: DataFrame) -> DataFrame:
         """The listing's rows for some of its ``path`` and ``packed`` pairs, without listing the folder again.
 
-        Files can so be chosen by path alone, and the contents of all the others are never shuffled.
+        This way files are chosen by path alone, and the contents of all the others are never shuffled.
         """
         packed = None if self.packed is None else self.packed.join(chosen, "path", "left_semi")
         return self._combine(packed, self.folder and chosen.where("NOT packed"))
@@ -75,16 +80,16 @@ class Landing:
         return write_files(files, self._parent_uri)
 
     @contextmanager
-    def unpacking(self, editions: Iterable[str]) -> Iterator[None]:
+    def unpacking(self, editions: Collection[str]) -> Iterator[None]:
         """Hide editions while their files are written, and release them, oldest first, if that succeeds."""
         if self.folder is None:
             raise ValueError("editions can only be unpacked into a landing that has a folder")
-        progress = self.folder / _PROGRESS
-        marks, folders = set(progress.names()), sorted(EDITION_PREFIX + edition for edition in editions)
-        for folder in folders:
-            if folder + _STARTED not in marks:
-                (progress / (folder + _STARTED)).write_text()
+        self._set_marks(editions, "started")
         yield
-        for folder in folders:
-            if folder + _FINISHED not in marks:
-                (progress / (folder + _FINISHED)).write_text()
+        self._set_marks(editions, "finished")
+
+    def _set_marks(self, editions: Collection[str], state: str) -> None:
+        progress = self.folder / _PROGRESS
+        wanted = {_mark(EDITION_PREFIX + edition, state) for edition in editions}
+        for mark in sorted(wanted - set(progress.names())):
+            (progress / mark).write_text()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.functions.paths import NOTICE_SUFFIX
+from tendermill.functions.paths import NOTICE_SUFFIX, is_notice_file
 from tendermill.ingestion import shredding
 from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, bundle_size
-from tendermill.ingestion.loading import QUARANTINE, commit_batch
+from tendermill.ingestion.loading import QUARANTINE, commit_batch, rows_per_table
 from tendermill.operators.joins import not_yet_stored
 from tendermill.operators.reshaping import stack
+from tendermill.sources.dataset import file_stream
 from tendermill.sources.folders import materialized
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import STORED_TABLES, TEXT, extended
@@ -16,8 +17,6 @@ from tendermill.sources.tables import BatchTables
 from tendermill.streaming.runner import drain, drain_in_batches
 from tendermill.vocabulary import NOTICE_ID
 
-_CHILD_COUNTS = {"lots": "lot_rows", "award_criteria": "criterion_rows", "organizations": "organization_rows"}
-
 
 def file_tables(spark: SparkSession, target: str) -> BatchTables:
     """The four tables with each row's ``path``, and the quarantine."""
@@ -42,15 +41,13 @@ def shred_stream(files: DataFrame, target: str) -> BatchTables:
 def follow_folder(spark: SparkSession, folder: str, target: str, batch_size: int = DEFAULT_BATCH_SIZE) -> BatchTables:
     """Shred the XML files that have appeared below a landing folder since the last run."""
     landing = Landing(spark, folder)
-    reader = spark.readStream.format("binaryFile")
-    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{NOTICE_SUFFIX}", maxFilesPerTrigger=batch_size)
-    arrivals = reader.load(folder)
+    reader = file_stream(spark, "path string, modificationTime timestamp, length long, content binary", batch_size)
+    arrivals = reader.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{NOTICE_SUFFIX}")
     below_folder = F.substr("path", F.lit(len(landing.folder.qualified) + 1))
     tables = shred_stream(arrivals.withColumn("path", F.concat(F.lit(landing.name), below_folder)), target)
 
     # Spark's file source passes over empty files, which belong in the quarantine.
-    empty = landing.single_files().where((F.col("size") == 0) & F.col("path").endswith(NOTICE_SUFFIX))
+    empty = landing.single_files().where((F.col("size") == 0) & is_notice_file())
     unreported = not_yet_stored(empty, tables.read(QUARANTINE), ["path"])
     if not unreported.isEmpty():
         _store(tables, unreported.withColumn("content", F.lit("")), label=None)
@@ -66,8 +63,7 @@ def follow_packed(files: DataFrame, target: str, batch_size: int = DEFAULT_BATCH
     spark, inbox = files.sparkSession, f"{target}/_inbox"
     per_bundle = bundle_size(spark, batch_size)
     drain(files.writeStream.format("parquet").options(path=f"{inbox}/bundles", maxRecordsPerFile=per_bundle), inbox)
-    reader = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", batch_size // per_bundle)
-    return shred_stream(reader.parquet(f"{inbox}/bundles"), target)
+    return shred_stream(file_stream(spark, files.schema, batch_size // per_bundle).parquet(f"{inbox}/bundles"), target)
 
 
 def file_outcomes(tables: BatchTables) -> DataFrame:
@@ -77,5 +73,4 @@ def file_outcomes(tables: BatchTables) -> DataFrame:
         for name in STORED_TABLES
     ]
     rejections = tables.read(QUARANTINE).select("path", "reason", F.lit(None), F.lit(QUARANTINE))
-    counts = [F.count_if(F.col("table") == name).alias(column) for name, column in _CHILD_COUNTS.items()]
-    return stack(rows).union(rejections).groupBy("path", "outcome", NOTICE_ID).agg(*counts)
+    return rows_per_table(stack(rows).union(rejections), "path", "outcome", NOTICE_ID).drop("notice_rows")

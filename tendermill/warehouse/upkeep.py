@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.ordering import ascending_key
 from tendermill.operators.joins import having_keys, look_up
-from tendermill.sources.folders import materialize
+from tendermill.sources.folders import materialize, materialized
 from tendermill.sources.schemas import DATE, INTEGER, NUMBER, STORED_TABLES, TEXT, columns, extended
 from tendermill.sources.tables import BatchTables, DailyTable
 from tendermill.vocabulary import NOTICE_ID
@@ -50,7 +50,8 @@ class CurrentNotices:
             self.table.replace(offered)
             return self.read().select(NOTICE_ID, F.lit("inserted").alias("action"))
 
-        changes = materialize(self._changes(materialize(offered, "offered"), settle_ties), "changes")
+        with materialized(offered, "offered") as newest:
+            changes = materialize(self._changes(newest, settle_ties), "changes")
         if days := self.table.days_of(changes, "issue_date", "former_issue_date"):
             kept = self.read().where(self.table.on(days)).join(changes, NOTICE_ID, "left_anti")
             self.table.replace(kept.unionByName(changes.select(*kept.columns)), days)
@@ -99,7 +100,8 @@ def refresh_kpis(stored: BatchTables, cpv_codes: DataFrame, kpis: DailyTable) ->
         log.info("%d days of the KPI table are affected", len(days))
         if not days:
             return
-        concerned = issued(tables["notices"]).where(kpis.on(days))
+        # Once written, the ids have a known size; if they are few, the large tables are filtered without a shuffle.
+        concerned = materialize(issued(tables["notices"]).where(kpis.on(days)).select(NOTICE_ID), "concerned")
         tables = {name: having_keys(rows, concerned, [NOTICE_ID]) for name, rows in tables.items()}
 
     lots = silver.enrich_lots(

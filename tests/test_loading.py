@@ -22,7 +22,7 @@ def test_ingest_counts_each_notices_rows_in_the_grown_tables(spark, medium):
     grown = brute_force.after_ingest(medium)
     counts = {
         column: Counter(row["notice_publication_id"] for row in grown[table])
-        for table, column in queries.ROW_COUNT_COLUMNS.items()
+        for table, column in loading.ROW_COUNT_COLUMNS.items()
     }
     expected = [
         {"notice_publication_id": notice, **{column: counts[column][notice] for column in counts}}

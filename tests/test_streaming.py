@@ -1,5 +1,6 @@
 """Streams fed in several batches, stopped in the middle and resumed, must end where the batch jobs do."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -15,6 +16,8 @@ from tests import brute_force, odd_rows
 from tests.support import Stopped, assert_same_rows, read_rows, sql_rows, stop_before_marker, write_files, write_rows
 
 PARTS = 3
+# This part is delivered last, with a modification time years before the others.
+LATE_PART, LONG_AGO = 1, 1_000_000_000
 
 
 class Feed:
@@ -26,7 +29,10 @@ class Feed:
 
     def deliver(self, *parts):
         for part in parts:
-            write_rows(self.folder / f"{self.table}.parquet" / f"{part}.parquet", self.table, self.rows[part::PARTS])
+            file = self.folder / f"{self.table}.parquet" / f"{part}.parquet"
+            write_rows(file, self.table, self.rows[part::PARTS])
+            if part == LATE_PART:
+                os.utime(file, (LONG_AGO, LONG_AGO))
         return self.data.stream(self.table, files_per_trigger=1)
 
 
