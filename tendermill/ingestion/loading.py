@@ -117,7 +117,7 @@ def ingest_new_files(landing: Landing, target: str, batch_size: int = DEFAULT_BA
         if batches:
             named = files.withColumn("source_file", file_name())
             files = not_yet_stored(named, tables.read("notices", batches), ["source_file"])
-        shredded = _without_namesakes(shredding.shred(landing.load(files), *STORED_TABLES))
+        shredded = _without_namesakes(shredding.shred(files, *STORED_TABLES, fetch=landing.reader()))
         batches.append(_store(tables, shredded, lambda _table, rows: rows.drop("path")))
     return _finish(tables, batches)
 
@@ -151,7 +151,7 @@ def insert_unseen_keys(landing: Landing, target: str, batch_size: int = DEFAULT_
 
     landed = landing.listing().where(is_notice_file())
     batches = [
-        _store(tables, shredding.shred(landing.load(files), *STORED_TABLES), unseen)
+        _store(tables, shredding.shred(files, *STORED_TABLES, fetch=landing.reader()), unseen)
         for files in in_batches(landed, landed.count(), batch_size)
     ]
     return _finish(tables, batches)

@@ -15,7 +15,7 @@ from tendermill.functions.arrays import computed_once, first_of_each, index_by,
 from tendermill.functions.numbers import finite_number, whole_number
 from tendermill.functions.paths import file_name, is_notice_file, parent_folder
 from tendermill.functions.records import json_record
-from tendermill.sources.documents import Each, Layout, read_xml
+from tendermill.sources.documents import Each, Fetch, Layout, read_xml
 from tendermill.sources.schemas import INTEGER, NUMBER, STORED_TABLES, TEXT, columns
 from tendermill.vocabulary import NOTICE_ID
 
@@ -206,18 +206,19 @@ _TABLES: Mapping[str, tuple[Layout, Callable[[], Column]]] = {
 }
 
 
-def shred(files: DataFrame, *tables: str) -> DataFrame:
+def shred(files: DataFrame, *tables: str, fetch: Fetch | None = None) -> DataFrame:
     """One row per XML file of ``files``, with an array of rows for each of the named tables.
 
     Besides the stored tables there is ``lot_results``, which shows each step from a lot to its winner.
     A file that can't give a notice has a ``reason`` and a ``detail``, and its arrays are null.
+    ``fetch`` reads the files that are listed without their content.
     """
     layout = {NOTICE_ID: _PUBLICATION_ID}
     for table in tables:
         layout |= _TABLES[table][0]
     malformed, accepted = F.col("fault").isNotNull(), F.col(NOTICE_ID).isNotNull()
     lacking = F.format_string("<%s> has no NoticePublicationID with a value", "root")
-    return read_xml(files.where(is_notice_file()), layout).select(
+    return read_xml(files.where(is_notice_file()), layout, fetch).select(
         "path",
         file_name().alias("source_file"),
         F.when(malformed, MALFORMED).when(~accepted, WITHOUT_ID).alias("reason"),

@@ -1,5 +1,7 @@
 """A reproducible, exact stratified split that never sorts a stratum."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ _COPIES_PER_TASK = 100_000
 _BITS_PER_PASS = 16
 
 
-def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Give each row a pseudo-random 64-bit ``_draw`` that depends on nothing but its values.
+def _with_draws(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
+    """Give each row a pseudo-random 64-bit ``_draw`` that depends on nothing but its ``identity`` columns.
 
     Identical rows are counted and numbered first, so that each copy gets a draw of its own. A very large group
     of copies is dealt out in chunks before it is expanded again.
@@ -20,8 +22,8 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     last = F.least("_copies", F.col("_first") + _COPIES_PER_TASK - 1)
     copies = chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(F.sequence("_first", last)))
     # The hash passes over nulls, so they are hashed by position as well.
-    nulls = F.array(*map(F.isnull, rows.columns))
-    return copies.select(*rows.columns, F.xxhash64(F.lit(seed), *rows.columns, nulls, "_copy").alias("_draw"))
+    nulls = F.array(*map(F.isnull, identity))
+    return copies.select(*rows.columns, F.xxhash64(F.lit(seed), *identity, nulls, "_copy").alias("_draw"))
 
 
 def _cut_offs(drawn: DataFrame, stratum: str, share: float) -> dict:
@@ -46,12 +48,17 @@ def _cut_offs(drawn: DataFrame, stratum: str, share: float) -> dict:
     return {value[0]: draw for value, draw in cut_offs.collect()}
 
 
-def stratified_split(rows: DataFrame, stratum: str, test_share: float, seed: int) -> DataFrame:
+def stratified_split(
+    rows: DataFrame, stratum: str, test_share: float, seed: int, derived: Sequence[str] = ()
+) -> DataFrame:
     """Add ``split``: 'test' for ``test_share`` of each stratum's rows, to the nearest row, and 'train' for the rest.
 
     The outcome doesn't depend on row order or partitioning. ``stratum`` must be a class label with few values.
+    ``derived`` columns follow from the others and play no part in the draw; name any sum of doubles here, as its
+    last digits do depend on the order.
     """
-    drawn = materialize(_with_draws(rows, seed), "draws")
+    identity = [name for name in rows.columns if name not in derived]
+    drawn = materialize(_with_draws(rows, identity, seed), "draws")
     held_out = F.lit(False)
     for value, cut_off in _cut_offs(drawn, stratum, test_share).items():
         held_out |= F.col(stratum).eqNullSafe(value) & (F.col("_draw") <= cut_off)

@@ -67,7 +67,7 @@ def training_examples(lots: DataFrame) -> DataFrame:
 
 def split_examples(examples: DataFrame) -> DataFrame:
     """Hold a fifth of each label's examples out for testing."""
-    return stratified_split(examples, "label", TEST_SHARE, SEED)
+    return stratified_split(examples, "label", TEST_SHARE, SEED, derived=["affinity_score"])
 
 
 def label_report(predictions: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ class Each(NamedTuple):
 # gives the trimmed text of its first match, and ``A/B@name`` that element's attribute. Blank text gives null.
 Layout = Mapping[str, str | Each]
 
+Fetch = Callable[[str], bytes]
+
 
 def _schema(layout: Layout) -> StructType:
     return StructType(
@@ -77,16 +79,19 @@ def _reader(source: str | Each) -> Callable[[Element], str | list | None]:
     return read_text
 
 
-def read_xml(files: DataFrame, layout: Layout) -> DataFrame:
+def read_xml(files: DataFrame, layout: Layout, fetch: Fetch | None = None) -> DataFrame:
     """One row per file (``path``, and ``content`` as text or bytes) with the columns of ``layout``.
 
     ``root`` is the root element's local name. A file that isn't well-formed has only its ``fault`` set.
+    Where the content is null, the task gets it from ``fetch(path)``.
     """
     schema = _schema({"path": "", "fault": "", "root": "", **layout})
     row_type = to_arrow_type(schema)
     readers = [_reader(source) for source in layout.values()]
 
-    def read_file(path: str, content: str | bytes) -> tuple:
+    def read_file(path: str, content: str | bytes | None) -> tuple:
+        if content is None:
+            content = fetch(path) if fetch else ""
         try:
             root = ElementTree.fromstring(content)
         except (ElementTree.ParseError, ValueError, LookupError) as fault:

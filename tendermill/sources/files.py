@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,22 +40,17 @@ def list_files(spark: SparkSession, uri: str, entries: Sequence[str]) -> DataFra
     return starts.mapInArrow(walk, "path string, size bigint")
 
 
-def read_files(files: DataFrame, uri: str) -> DataFrame:
-    """``path`` and binary ``content``, read from below ``uri`` for the rows where it is null."""
+class FileReader:
+    """Gives the bytes at a path below ``uri``. It connects on first use, so it can be sent along with a task."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = _connect(uri)
-
-        def content_of(path: str) -> bytes:
-            with system.open_input_stream(path, compression=None) as stream:
-                return stream.read()
-
-        for batch in batches:
-            pairs = zip(batch["path"].to_pylist(), batch["content"].to_pylist())
-            contents = [content_of(path) if content is None else content for path, content in pairs]
-            yield pa.record_batch({"path": batch["path"], "content": pa.array(contents, pa.binary())})
+    def __init__(self, uri: str):
+        self.uri = uri
+        self._system: fs.FileSystem | None = None
 
-    return files.select("path", F.col("content").cast("binary")).mapInArrow(read, "path string, content binary")
+    def __call__(self, path: str) -> bytes:
+        self._system = self._system or _connect(self.uri)
+        with self._system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
 
 
 def write_files(files: DataFrame, uri: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.functions.paths import EDITION_PREFIX
 from tendermill.operators.reshaping import stack
-from tendermill.sources.files import list_files, read_files, write_files
+from tendermill.sources.files import FileReader, list_files, write_files
 from tendermill.sources.folders import Location
 
 _PROGRESS = "_unpacking"
@@ -53,8 +53,8 @@ class Landing:
         return list_files(self.spark, self._parent_uri, entries)
 
     def listing(self) -> DataFrame:
-        """``path``, ``content`` and ``packed`` of all files. A single file's content is null until :meth:`load`."""
-        return self._combine(self.packed, self.folder and self.single_files())
+        """``path``, ``content`` and ``packed`` of all files. No single file is opened, so their content is null."""
+        return self._combine(self.packed, None if self.folder is None else self.single_files())
 
     def narrowed_to(self, chosen: DataFrame) -> DataFrame:
         """The listing's rows for some of its ``path`` and ``packed`` pairs, without listing the folder again.
@@ -62,7 +62,7 @@ class Landing:
         This way files are chosen by path alone, and the contents of all the others are never shuffled.
         """
         packed = None if self.packed is None else self.packed.join(chosen, "path", "left_semi")
-        return self._combine(packed, self.folder and chosen.where("NOT packed"))
+        return self._combine(packed, None if self.folder is None else chosen.where("NOT packed"))
 
     @staticmethod
     def _combine(packed: DataFrame | None, single: DataFrame | None) -> DataFrame:
@@ -71,9 +71,9 @@ class Landing:
             parts.append(single.selectExpr("path", "CAST(NULL AS string) AS content", "false AS packed"))
         return stack(parts)
 
-    def load(self, listed: DataFrame) -> DataFrame:
-        """Fill in the content of some rows of :meth:`listing`."""
-        return listed if self.folder is None else read_files(listed, self._parent_uri)
+    def reader(self) -> FileReader | None:
+        """What a task needs to read single files by their path."""
+        return None if self.folder is None else FileReader(self._parent_uri)
 
     def store(self, files: DataFrame) -> DataFrame:
         """Write files into the folder as the returned rows are computed."""
