@@ -95,10 +95,10 @@ class LotContext:
         # The winner adds few columns and the notice many, so in this order the rows are shuffled while narrow.
         lots = look_up(clean_lots, _in_role(self.parties, "tenderer"), [NOTICE_ID, "tenderer_org_ref"])
         lots = look_up(lots, self.notices, [NOTICE_ID])
-        return _with_category(lots, self.cpv_codes).select(
+        return _with_category(lots, self.cpv_codes).selectExpr(
             NOTICE_ID,
             "lot_id",
-            F.col("name").alias("lot_name"),
+            "name AS lot_name",
             "description",
             "notice_type",
             "subtype_code",
@@ -111,9 +111,9 @@ class LotContext:
             "cpv_code",
             "cpv_name",
             "cpv_division",
-            F.col("value").alias("lot_value"),
-            F.col("currency").alias("lot_currency"),
-            F.when(F.col("currency") == "EUR", F.col("value")).alias("lot_value_eur"),
+            "value AS lot_value",
+            "currency AS lot_currency",
+            "if(currency = 'EUR', value, NULL) AS lot_value_eur",
             *_AMOUNTS,
             "buyer_org_ref",
             "buyer_name",
@@ -142,7 +142,7 @@ def enrich_notices(
     most_valuable = F.struct(F.isnull("value"), -F.col("value"), "lot_id", ascending_key("cpv_code"))
     categories = clean_lots.groupBy(NOTICE_ID).agg(F.min_by("cpv_code", most_valuable).alias("cpv_code"))
     notices = latest_notices(clean_notices).join(categories, NOTICE_ID, "left")
-    return _with_category(_with_buyer(notices, _parties(organizations)), cpv_codes).select(
+    return _with_category(_with_buyer(notices, _parties(organizations)), cpv_codes).selectExpr(
         NOTICE_ID,
         "notice_type",
         "subtype_code",
@@ -157,5 +157,5 @@ def enrich_notices(
         "buyer_country_code",
         "buyer_city",
         *_AMOUNTS,
-        *(F.col(name).alias(f"primary_{name}") for name in ("cpv_code", "cpv_name", "cpv_division")),
+        *(f"{name} AS primary_{name}" for name in ("cpv_code", "cpv_name", "cpv_division")),
     )
