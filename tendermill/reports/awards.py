@@ -25,9 +25,9 @@ def top_winners(award_summary: DataFrame, limit: int = 15) -> DataFrame:
     )
 
 
-def winners_by_country(top_winners: DataFrame, limit: int = 12) -> DataFrame:
-    """The home countries of the listed winners, ranked by their awards."""
-    countries = top_winners.groupBy("country").agg(F.count("*").alias("winners"), F.sum("awards").alias("awards"))
+def winners_by_country(listed: DataFrame, limit: int = 12) -> DataFrame:
+    """The home countries of the rows of :func:`top_winners`, ranked by their awards."""
+    countries = listed.groupBy("country").agg(F.count("*").alias("winners"), F.sum("awards").alias("awards"))
     countries = countries.withColumn("winners_shown", F.sum("winners").over(Window.partitionBy()))
     return top(countries, descending("awards") + ascending("country"), limit)
 

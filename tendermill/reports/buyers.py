@@ -31,9 +31,9 @@ def top_buyers(lots_enriched: DataFrame, limit: int = 20) -> DataFrame:
     return top(_spending(lots_enriched), _biggest_first(), limit)
 
 
-def top_buyer_kpis(top_buyers: DataFrame) -> DataFrame:
-    """How many buyers are listed, what they spend together, and their mean number of tenders."""
-    return top_buyers.agg(
+def top_buyer_kpis(listed: DataFrame) -> DataFrame:
+    """The number, combined spend and mean tender count of the rows of :func:`top_buyers`."""
+    return listed.agg(
         F.count("*").alias("buyers_shown"),
         F.round(F.sum("total_spend_m"), 2).alias("combined_spend_m"),
         F.avg("tenders").alias("avg_tenders"),

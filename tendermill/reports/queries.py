@@ -217,19 +217,19 @@ def _it_market(spark: SparkSession, data_dir: str, built: str | None) -> ItMarke
 
 def pin_watchlist(spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 1_000) -> DataFrame:
     """Early buying signals ranked by priority and expected value, each listed once."""
-    return signals.watchlist(signals.signals(_it_market(spark, data_dir, built).pins()), limit)
+    return signals.watchlist(signals.from_pins(_it_market(spark, data_dir, built).pins()), limit)
 
 
 def pin_kpis(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Count, priority count, expected value and median age of the early signals."""
-    return signals.kpis(signals.signals(_it_market(spark, data_dir, built).pins()))
+    return signals.kpis(signals.from_pins(_it_market(spark, data_dir, built).pins()))
 
 
 def pin_value_breakdown(
     spark: SparkSession, data_dir: str, built: str | None = None, countries: Sequence[str] = ()
 ) -> DataFrame:
     """The expected value of the early signals by country and by product line."""
-    announced = signals.signals(_it_market(spark, data_dir, built).pins())
+    announced = signals.from_pins(_it_market(spark, data_dir, built).pins())
     return signals.value_breakdown(signals.filtered(announced, countries))
 
 
@@ -244,7 +244,7 @@ def priority_pins(
     """The early signals worth an approach, with their win probability. A model is trained if none is stored."""
     it_market = _it_market(spark, data_dir, built)
     model = current_model(it_market.lots, model_location or output_folder(spark, "model"))
-    chosen = signals.filtered(signals.signals(with_scores(it_market.pins(), model)), countries, priority_only)
+    chosen = signals.filtered(signals.from_pins(with_scores(it_market.pins(), model)), countries, priority_only)
     return chosen.select(
         *LOT_KEY, "title", "buyer_name", "country", "product_line", "value_m", "pin_ev_m", "p_win", "days_since_pin"
     )

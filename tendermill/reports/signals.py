@@ -11,7 +11,6 @@ from tendermill.operators.joins import look_up
 from tendermill.operators.ranking import top
 from tendermill.operators.reshaping import by_dimension
 from tendermill.reports.tenders import distinct_tenders
-from tendermill.scoring.features import PRODUCT_LINE_LABELS
 from tendermill.sources.folders import materialize
 from tendermill.vocabulary import ANNOUNCEMENT, LOT_KEY, NOTICE_ID, TENDER
 
@@ -24,8 +23,8 @@ def _most_urgent_first() -> list[Column]:
     return descending("priority", "exact_ev_m")
 
 
-def signals(pins: DataFrame) -> DataFrame:
-    """One row per announced tender, represented by its most urgent lot, with amounts in millions."""
+def from_pins(pins: DataFrame) -> DataFrame:
+    """One signal per announced tender, represented by its most urgent lot, with amounts in millions."""
     announced = distinct_tenders(
         pins.withColumn("exact_ev_m", _millions("pin_ev")), _most_urgent_first() + ascending("lot_id")
     )
@@ -77,7 +76,6 @@ def value_breakdown(signals: DataFrame, countries_shown: int = 12) -> DataFrame:
     totals = groups.agg(F.round(F.sum("pin_ev_m"), 2).alias("pin_ev_m"))
     rank = F.row_number().over(Window.partitionBy("dimension").orderBy(*descending("pin_ev_m"), *ascending("category")))
     ranked = totals.select("dimension", rank.alias("rank"), "category", "pin_ev_m")
-    ranked = ranked.where(F.col("rank") <= max(countries_shown, len(PRODUCT_LINE_LABELS)))
     return ranked.where((F.col("dimension") != "country") | (F.col("rank") <= countries_shown))
 
 
