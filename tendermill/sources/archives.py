@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GZIP_START = b"\x1f\x8b"
 _ZIP_STARTS = (b"PK\x03\x04", b"PK\x05\x06")
+_LONGEST_FILE_NAME = 255
 _BYTES_PER_BATCH = 32 << 20
 _MEMBER = pa.struct({"position": pa.int64(), "member": pa.string(), "content": pa.binary(), "fault": pa.string()})
 
@@ -40,22 +41,30 @@ def _tar_files(package: bytes) -> Iterator[tuple[str, bytes]]:
         raise tarfile.ReadError("archive breaks off before its end marker")
 
 
+def _is_storable(member: str) -> bool:
+    name = member.rpartition("/")[2].encode()
+    return len(name) <= _LONGEST_FILE_NAME and b"\0" not in name
+
+
 def _members(package: bytes, suffixes: tuple[str, ...]) -> list[tuple]:
     files = _zip_files if package.startswith(_ZIP_STARTS) else _tar_files
     try:
-        return [(at, name, data, None) for at, (name, data) in enumerate(files(package)) if name.endswith(suffixes)]
+        found = [(at, name, data, None) for at, (name, data) in enumerate(files(package)) if name.endswith(suffixes)]
     except MemoryError:
         raise
     except Exception as fault:
         # Damaged bytes surface as many different exception types, depending on the codec.
         return [(None, None, b"", f"not a readable tar or zip archive ({fault})")]
+    if all(_is_storable(name) for _, name, _, _ in found):
+        return found
+    return [(None, None, b"", "a member has a name that no file can have")]
 
 
 def open_archives(packages: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
     """Replace ``archive_bytes`` (tar, gzipped tar or zip) by one row per regular file with one of the ``suffixes``.
 
     The rows have the file's ``position`` in the archive, its name as ``member``, and its ``content``. A package
-    that can't be read to its end gives no files but a single row with a ``fault``.
+    that can't be read to its end, or stored as files, gives no files but a single row with a ``fault``.
     """
     labels = packages.drop("archive_bytes").schema
     schema = StructType(list(labels)).add("position", LongType()).add("member", StringType())

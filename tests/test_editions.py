@@ -62,7 +62,7 @@ def test_the_last_fetched_copy_wins_and_damaged_packages_are_recorded(spark, tmp
     # The damaged archives and the error page are made up for the test.
     whole = _tar(("lost.xml", b"x"), ("lost_too.xml", b"y"))
     cut_off = [whole[:1024], whole[:1100], gzip.compress(whole)[:-4], _zip(("lost.xml", b"x"))[:-5]]
-    damaged = [*cut_off, b"", b"<html>404</html>"]
+    damaged = [*cut_off, b"", b"<html>404</html>", _tar(("long" * 70 + ".xml", b"x"))]
     packages = _packages(
         ("202600002", 9, _zip(("x/late.xml", b"fetched last"), ("a.txt", b""), ("LOUD.XML", b""), ("dir.xml/", b""))),
         ("202600002", 1, _tar(("late.xml", b"fetched first"), ("tie.xml", b"lower id"), ("folder.xml", None))),
@@ -82,7 +82,7 @@ def test_the_last_fetched_copy_wins_and_damaged_packages_are_recorded(spark, tmp
         "landing/ojs=202600002/é 1%.xml": b"",
     }
     assert (done.ingested, done.skipped) == (["202600002", "202600003"], ["202600001"])
-    assert sorted(row["package_id"] for row in rows_of(done.unreadable) if row["reason"]) == list(range(4, 11))
+    assert sorted(row["package_id"] for row in rows_of(done.unreadable) if row["reason"]) == list(range(4, 12))
     assert_same_rows(queries.unreadable_packages(spark, str(tmp_path)), done.unreadable.where("package_id > 4"))
 
 
