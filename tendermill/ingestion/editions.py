@@ -50,7 +50,7 @@ def _names_a_folder(edition: str) -> bool:
 
 def _write_members(packages: DataFrame, landing: Landing) -> DataFrame:
     """In one pass: a row for each file written to the landing folder, and one with a ``fault`` per bad package."""
-    members = open_archives(packages, (NOTICE_SUFFIX,)).withColumns(
+    members = open_archives(packages, NOTICE_SUFFIX).withColumns(
         {
             "path": F.concat(F.lit(f"{landing.name}/{EDITION_PREFIX}"), "edition", F.lit("/"), file_name("member")),
             "faulty_package": F.when(F.col("fault").isNotNull(), F.col("package_id")),
@@ -104,7 +104,7 @@ def backfill(
 
 def unreadable_packages(packages: DataFrame) -> DataFrame:
     """The packages that aren't a whole archive and have to be fetched again, found without writing anything."""
-    faulty = open_archives(packages.drop("fetched_at"), suffixes=()).where("fault IS NOT NULL")
+    faulty = open_archives(packages.drop("fetched_at"), NOTICE_SUFFIX).where("fault IS NOT NULL")
     return faulty.select("package_id", "edition", F.col("fault").alias("reason"))
 
 

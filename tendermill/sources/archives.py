@@ -46,10 +46,10 @@ def _is_storable(member: str) -> bool:
     return len(name) <= _LONGEST_FILE_NAME and b"\0" not in name
 
 
-def _members(package: bytes, suffixes: tuple[str, ...]) -> list[tuple]:
+def _members(package: bytes, suffix: str) -> list[tuple]:
     files = _zip_files if package.startswith(_ZIP_STARTS) else _tar_files
     try:
-        found = [(at, name, data, None) for at, (name, data) in enumerate(files(package)) if name.endswith(suffixes)]
+        found = [(at, name, data, None) for at, (name, data) in enumerate(files(package)) if name.endswith(suffix)]
     except MemoryError:
         raise
     except Exception as fault:
@@ -60,8 +60,8 @@ def _members(package: bytes, suffixes: tuple[str, ...]) -> list[tuple]:
     return [(None, None, b"", "a member has a name that no file can have")]
 
 
-def open_archives(packages: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
-    """Replace ``archive_bytes`` (tar, gzipped tar or zip) by one row per regular file with one of the ``suffixes``.
+def open_archives(packages: DataFrame, suffix: str) -> DataFrame:
+    """Replace ``archive_bytes`` (tar, gzipped tar or zip) by one row per regular file whose name ends in ``suffix``.
 
     The rows have the file's ``position`` in the archive, its name as ``member``, and its ``content``. A package
     that can't be read to its end, or stored as files, gives no files but a single row with a ``fault``.
@@ -74,7 +74,7 @@ def open_archives(packages: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
         for batch in batches:
             owners, members, size = [], [], 0
             for row, package in enumerate(batch["archive_bytes"]):
-                found = _members(package.as_py(), suffixes)
+                found = _members(package.as_py(), suffix)
                 owners += [row] * len(found)
                 members += found
                 size += sum(len(content) for _, _, content, _ in found)
