@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _connect(uri: str) -> fs.FileSystem:
+def connect(uri: str) -> fs.FileSystem:
     """The file system below ``uri``. Arrow's name for Hadoop's ``s3a`` scheme is ``s3``."""
     scheme, _, rest = uri.partition(":")
     system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
@@ -28,7 +28,7 @@ def list_files(spark: SparkSession, uri: str, entries: Sequence[str]) -> DataFra
     """``path`` and ``size`` of every file at or below the given entries. All paths are relative to ``uri``."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = _connect(uri)
+        system = connect(uri)
         for batch in batches:
             for entry in system.get_file_info(batch["entry"].to_pylist()):
                 is_folder = entry.type == fs.FileType.Directory
@@ -48,7 +48,7 @@ class FileReader:
         self._system: fs.FileSystem | None = None
 
     def __call__(self, path: str) -> bytes:
-        self._system = self._system or _connect(self.uri)
+        self._system = self._system or connect(self.uri)
         with self._system.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
@@ -62,7 +62,7 @@ def write_files(files: DataFrame, uri: str) -> DataFrame:
     written = files.drop("content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folders = _connect(uri), set()
+        system, folders = connect(uri), set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if path is None:
