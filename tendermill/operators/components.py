@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.joins import look_up
-from tendermill.sources.folders import materialize
+from tendermill.sources.folders import Succession
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -40,8 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other))
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    passes = Succession("components")
     while True:
-        links = materialize(links.distinct(), "components")
+        links = passes.materialize(links.distinct())
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(_large_star(links))

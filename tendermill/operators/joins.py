@@ -19,7 +19,11 @@ def look_up(
     relies on its partitioning. A lookup that was just deduplicated by the same key breaks the first
     condition, and a following aggregation or join by that key breaks the second. Joining on a freshly seeded
     hash of the keys as well matches the same rows but gives the join a partitioning of its own, so both hold.
+    Equal numbers of different types hash differently, so the keys must have the same types on both sides.
     """
+    own_types, other_types = ([side.schema[key].dataType.simpleString() for key in keys] for side in (rows, lookup))
+    if own_types != other_types:
+        raise TypeError(f"the keys {list(keys)} are {own_types} in the rows but {other_types} in the lookup")
     aliases = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
     seed = f"'join {next(_JOINS)}'"

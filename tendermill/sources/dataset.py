@@ -13,7 +13,6 @@ from tendermill.sources.schemas import SOURCE_TABLES
 OPTIONAL_TABLES = ("prior_scores", "run_status")
 
 FILES_PER_TRIGGER = 1_000
-_BYTES_PER_CORE = 16 << 20
 
 
 def one_row(spark: SparkSession, schema: StructType, **values) -> DataFrame:
@@ -49,12 +48,6 @@ class Dataset:
             return no_rows(self.spark, SOURCE_TABLES[name])
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(location.path)
 
-    def read_on_all_cores(self, name: str, as_stream: bool = False) -> DataFrame:
-        """Read a table whose rows are costly to process. It is shuffled only if too small to split by itself."""
-        cores = self.spark.sparkContext.defaultParallelism
-        rows = self.stream(name) if as_stream else self.read(name)
-        return rows.repartition(cores) if self._location(name).size() < cores * _BYTES_PER_CORE else rows
-
     def stream(self, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
         """Follow a table as files are added to it."""
         # As a pattern, the name is accepted whether it stands for one file or for a folder.

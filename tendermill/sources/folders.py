@@ -27,6 +27,10 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.qualified.rpartition("/")[0] + "/")
+
     @cached_property
     def _handle(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -48,15 +52,19 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
-    def size(self) -> int:
-        """The bytes stored here, subfolders included."""
-        return self._files.getContentSummary(self._handle).getLength()
+    def has_entries(self) -> bool:
+        """Whether this is a folder with anything in it. However full it is, it isn't listed to its end."""
+        return self._files.isDirectory(self._handle) and self._files.listStatusIterator(self._handle).hasNext()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+        # Joined on the Java side, as asking for each name would cost a round trip.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._handle))
+        joined = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(joined.split(f",{self.qualified.rstrip('/')}/")[1:])
 
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
@@ -76,6 +84,16 @@ class Location:
         if not self._files.rename(draft, self._handle):
             raise OSError(f"could not create {self.path}")
 
+    def move_to(self, target: Location) -> None:
+        """Move a file to an unused location on the same file system. It is no error if someone else just did."""
+        self._files.mkdirs(target._handle.getParent())
+        if not (target.exists() or self._files.rename(self._handle, target._handle) or target.exists()):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def discard(self) -> None:
+        """Remove a file or folder. Only for what the caller has itself just made."""
+        self._files.delete(self._handle, True)
+
 
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
@@ -106,7 +124,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     try:
         yield folder
     finally:
-        folder._files.delete(folder._handle, True)
+        folder.discard()
 
 
 def write_and_read(rows: DataFrame, location: Location) -> DataFrame:
@@ -115,14 +133,29 @@ def write_and_read(rows: DataFrame, location: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
 
 
+class Succession:
+    """The intermediate tables of a loop or chain, of which each makes the one before it superfluous."""
+
+    def __init__(self, purpose: str):
+        self.purpose = purpose
+        self._folder: Location | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the rows, and then free the previous table."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, self.purpose)
+        self._folder._files.deleteOnExit(self._folder._handle)
+        written = write_and_read(rows, self._folder / "rows")
+        if previous:
+            previous.discard()
+        return written
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     They are written to a new shared folder, so they outlive any executor. It is removed when Spark exits.
     """
-    folder = _new_folder(rows.sparkSession, purpose)
-    folder._files.deleteOnExit(folder._handle)
-    return write_and_read(rows, folder / "rows")
+    return Succession(purpose).materialize(rows)
 
 
 @contextmanager

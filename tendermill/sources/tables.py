@@ -1,193 +1,182 @@
 """Parquet tables that a stopped job never leaves half changed.
 
-Every write goes to a new folder and counts only once a small marker file follows it. Nothing is overwritten
-or deleted, so readers keep a consistent view and a restart simply writes again. A table has one writer at a time.
+A table is a plain folder of Parquet files, which any reader can scan. New rows are first written beside it, and
+count once a small marker file follows them; only then do they enter the folder. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from tendermill.operators.reshaping import stack
 from tendermill.session import side_by_side
 from tendermill.sources.dataset import no_rows
-from tendermill.sources.folders import Location, write_and_read
+from tendermill.sources.folders import Location
 
-_COMMITTED = "_committed"
+# The column that tells :meth:`BatchTables.append_batches` which batch a row belongs to.
+BATCH = "_batch"
 
-Day = str | None
+_COMMITTED = "_committed"
+_MOVING = ".moving"
 
 
 class BatchTables:
-    """Append-only tables, stored as ``<table>/batch=<id>``, that take a batch all together or not at all."""
+    """Append-only tables, each a folder below ``location``, that take a batch all together or not at all."""
 
     def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, StructType]):
         self.spark = spark
         self.location = Location(spark, location)
         self.schemas = schemas
+        self._markers = self.location / _COMMITTED
 
     def create(self) -> None:
         """Write the tables that don't exist yet, empty and with their declared schemas."""
-        absent = {name: no_rows(self.spark, schema) for name, schema in self.schemas.items() if not self._folders(name)}
-        if absent:
-            self.append(absent)
+        if absent := [name for name in self.schemas if not (self.location / name).exists()]:
+            self.append({name: no_rows(self.spark, self.schema(name)) for name in absent})
 
     def batches(self) -> list[str]:
-        """The ids of all committed batches."""
-        return [name for name in (self.location / _COMMITTED).names() if not name.startswith(".")]
-
-    def append(self, *steps: Mapping[str, DataFrame], once: str | None = None) -> str:
-        """Add rows by table name and return the batch's id. Steps run in order, the tables of one step together.
+        """The sorted ids of all committed batches."""
+        return [name.removesuffix(_MOVING) for name in self._markers.names() if not name.startswith(".")]
+
+    def schema(self, name: str) -> StructType:
+        """A table's declared columns, and then those that were added to it."""
+        added = self.location / "_columns" / name
+        notes = [json.loads((added / note).read_text()) for note in added.names() if not note.startswith(".")]
+        fields = [StructField.fromJson(note) for note in notes if note["name"] not in self.schemas[name].names]
+        return StructType([*self.schemas[name], *fields])
+
+    def widen(self, name: str, schema: StructType) -> None:
+        """Add the columns that a table lacks. They are null in the rows that it has, which stay untouched."""
+        known = self.schema(name).names
+        for place, field in enumerate((field for field in schema if field.name not in known), len(known)):
+            (self.location / "_columns" / name / f"{place:05d}").write_text(field.json())
 
-        A batch labelled with ``once`` is skipped if that label was committed before, which makes a replay harmless.
+    def read(self, name: str, batches: Collection[str] | None = None) -> DataFrame:
+        """A table as it is now, or only the rows of the given batches."""
+        self._finish_moves()
+        folder, schema = self.location / name, self.schema(name)
+        if not folder.exists() or (batches is not None and not batches):
+            return no_rows(self.spark, schema)
+        pattern = None if batches is None else f"{{{','.join(batches)}}}.*"
+        return self.spark.read.schema(schema).parquet(folder.path, pathGlobFilter=pattern)
+
+    def append(self, rows: Mapping[str, DataFrame], once: str | None = None) -> str:
+        """Add rows by table name as one batch and return its id. They enter the tables in the order given.
+
+        With ``once``, that is the id, and the batch is skipped if it was committed before; so a replay is harmless.
         """
-        if once is not None:
-            for batch in self.batches():
-                if batch.rpartition(".")[0] == once:
-                    return batch
-        batch = f"{once}.{uuid4().hex}" if once else uuid4().hex
-
-        def write(table: tuple[str, DataFrame]) -> None:
-            name, rows = table
-            rows.write.parquet((self.location / name / f"batch={batch}").path)
-
-        for tables in steps:
-            side_by_side(self.spark, write, tables.items())
-        (self.location / _COMMITTED / batch).write_text()
+        batch = once or uuid4().hex
+        if batch not in self.batches():
+            with self._draft(rows) as draft:
+                side_by_side(self.spark, lambda name: rows[name].write.parquet((draft / name).path), rows)
+                self._commit(batch, {name: f"{draft.name}/{name}" for name in rows})
         return batch
 
-    def read(self, name: str, batches: Collection[str] | None = None) -> DataFrame:
-        """The declared columns of a table, from all committed batches or from the given ones."""
-        folders = self._folders(name, batches)
-        if not folders:
-            return no_rows(self.spark, self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
+    def append_batches(self, rows: Mapping[str, DataFrame]) -> list[str]:
+        """:meth:`append` one batch for each value of the rows' ``BATCH`` column, and return their ids.
 
-    def read_all_columns(self, name: str) -> DataFrame:
-        """A table with every column that any batch has added; those are null in the other batches."""
-        folders = self._folders(name)
-        return self.spark.read.option("mergeSchema", True).parquet(*folders) if folders else self.read(name)
+        Each table is written by a single job, so the work doesn't depend on the number of batches.
+        """
+
+        def write(name: str) -> None:
+            rows[name].hint("rebalance", BATCH).write.partitionBy(BATCH).parquet((draft / name).path)
+
+        with self._draft({name: table.drop(BATCH) for name, table in rows.items()}) as draft:
+            side_by_side(self.spark, write, rows)
+            parts = sorted({part for name in rows for part in (draft / name).names() if part.startswith(BATCH)})
+            batches = {f"{draft.name}-{number}": part for number, part in enumerate(parts)}
+            for batch, part in batches.items():
+                self._commit(batch, {name: f"{draft.name}/{name}/{part}" for name in rows})
+        return list(batches)
+
+    @contextmanager
+    def _draft(self, rows: Mapping[str, DataFrame]) -> Iterator[Location]:
+        """A new folder outside the tables for rows on their way into them. It goes unless a commit still needs it."""
+        self._finish_moves()
+        for name, table in rows.items():
+            self.widen(name, table.schema)
+        draft = self.location / "_drafts" / uuid4().hex
+        try:
+            yield draft
+        finally:
+            if not self._moving():
+                draft.discard()
+
+    def _commit(self, batch: str, drafts: Mapping[str, str]) -> None:
+        marker = self._markers / f"{batch}{_MOVING}"
+        marker.write_text(json.dumps(drafts))
+        self._move_in(marker)
+
+    def _moving(self) -> list[Location]:
+        return [self._markers / name for name in self._markers.names() if name.endswith(_MOVING)]
+
+    def _finish_moves(self) -> None:
+        """Complete a commit that was stopped after its marker."""
+        for marker in self._moving():
+            self._move_in(marker)
+
+    def _move_in(self, marker: Location) -> None:
+        batch = marker.name.removesuffix(_MOVING)
+        for name, path in json.loads(marker.read_text()).items():
+            draft = self.location / "_drafts" / path
+            for file in draft.names():
+                if file.endswith(".parquet"):
+                    (draft / file).move_to(self.location / name / f"{batch}.{file}")
+        marker.move_to(self._markers / batch)
 
-    def _folders(self, name: str, batches: Collection[str] | None = None) -> list[str]:
-        wanted = {f"batch={batch}" for batch in (self.batches() if batches is None else batches)}
-        table = self.location / name
-        return [(table / folder).path for folder in table.names() if folder in wanted]
 
+class SnapshotTable:
+    """A table that is replaced as a whole, schema included, by Spark's overwrite mode.
 
-class Versions:
-    """Numbered folders ``version=<n>``, of which the highest committed one is current."""
+    Overwriting isn't atomic, so the new rows of an existing table are written beside it first. That copy serves
+    :meth:`read` until the table is whole again, and is then given up.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.location = Location(spark, location)
+        beside = self.location.parent / f"_{self.location.name}"
+        self._claim, self._next = beside / "claimed", beside / "next"
 
-    def _names(self) -> list[str]:
-        return [name for name in self.location.names() if name.startswith("version=")]
+    def _current(self) -> Location | None:
+        return next((folder for folder in (self._next, self.location) if (folder / _COMMITTED).exists()), None)
 
-    def current(self) -> Location | None:
-        newest_first = (self.location / name for name in reversed(self._names()))
-        return next((folder for folder in newest_first if (folder / _COMMITTED).exists()), None)
+    def exists(self) -> bool:
+        return self._current() is not None
 
     def details(self) -> dict:
-        """What was noted when the current version was committed."""
-        current = self.current()
+        """What was noted when the table was last replaced."""
+        current = self._current()
         return json.loads((current / _COMMITTED).read_text()) if current else {}
 
-    def next(self) -> Location:
-        """The folder for a new version, beyond any that a stopped job left unfinished."""
-        highest = max((int(name.partition("=")[2]) for name in self._names()), default=0)
-        return self.location / f"version={highest + 1:09d}"
-
-    def commit(self, version: Location, **details) -> None:
-        (version / _COMMITTED).write_text(json.dumps(details))
-
-
-class SnapshotTable:
-    """A table that is replaced as a whole, schema included."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.versions = Versions(spark, location)
-
-    def exists(self) -> bool:
-        return self.versions.current() is not None
-
     def read(self) -> DataFrame:
-        current = self.versions.current()
+        current = self._current()
         if current is None:
-            raise FileNotFoundError(f"no table has been written to {self.versions.location.path}")
+            raise FileNotFoundError(f"no table has been written to {self.location.path}")
         return self.spark.read.parquet(current.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's contents and return them as written."""
-        version = self.versions.next()
-        written = write_and_read(rows, version)
-        self.versions.commit(version)
-        return written
-
-
-class DailyTable:
-    """A table whose days are replaced separately, so that a change writes only the days that it touches.
-
-    A version holds the new rows of its days, and its marker notes which version each replaced day is read from.
-    Days are ISO texts, with ``None`` for rows without a date; the calendar bounds their number, not the data.
-    """
-
-    # Beyond this, the versions in use are folded into one, so that reading stays a few plain scans.
-    MOST_VERSIONS_READ = 32
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, date: str):
-        self.spark = spark
-        self.versions = Versions(spark, location)
-        self.schema = schema
-        self.date = date
-
-    def exists(self) -> bool:
-        return self.versions.current() is not None
-
-    def source_batches(self) -> list[str]:
-        """The input batches that the table reflects, as its last writer stated them."""
-        return self.versions.details().get("source_batches", [])
-
-    def days_of(self, rows: DataFrame, *dates: str) -> list[Day]:
-        """The distinct days in the rows' date column, or in the given ones."""
-        days = rows.select(F.explode(F.array(*dates or [self.date])).alias("day")).distinct()
-        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
-
-    def on(self, days: Collection[Day]) -> Column:
-        """Whether a row's date is one of the days."""
-        listed = ", ".join(f"DATE'{day}'" for day in days if day)
-        is_listed = F.expr(f"{self.date} IS NOT NULL AND {self.date} IN ({listed})") if listed else F.lit(False)
-        return is_listed | F.isnull(self.date) if None in days else is_listed
-
-    def read(self) -> DataFrame:
-        details = self.versions.details()
-        if not details:
-            return no_rows(self.spark, self.schema)
-
-        def scan(version: str) -> DataFrame:
-            return self.spark.read.schema(self.schema).parquet((self.versions.location / version).path)
-
-        replaced = details["replaced"]
-        untouched = scan(details["base"]).where(~self.on([day for days in replaced.values() for day in days]))
-        return stack([untouched, *(scan(version).where(self.on(days)) for version, days in replaced.items())])
-
-    def replace(
-        self, rows: DataFrame, days: Collection[Day] | None = None, source_batches: Collection[str] = ()
-    ) -> None:
-        """Make ``rows`` the contents of the given days, or of the whole table. A day without rows becomes empty."""
-        version = self.versions.next()
-        # Files sorted by date let scans skip other days; the hash splits a very busy day over several tasks.
-        rows.select(*self.schema.names).orderBy(self.date, F.xxhash64(*self.schema.names)).write.parquet(version.path)
-        base, replaced = version.name, {}
-        if days is not None:
-            earlier, days = self.versions.details(), set(days)
-            remaining = {name: set(held) - days for name, held in earlier.get("replaced", {}).items()}
-            replaced = {name: list(held) for name, held in (remaining | {version.name: days}).items() if held}
-            base = earlier.get("base", base)
-        self.versions.commit(version, base=base, replaced=replaced, source_batches=sorted(source_batches))
-        if len(replaced) > self.MOST_VERSIONS_READ:
-            self.replace(self.read(), source_batches=source_batches)
+    def replace(self, rows: DataFrame, **details) -> DataFrame:
+        """Make ``rows`` the table's contents and return them as written. A folder of other files is refused."""
+        if not self._claim.exists():
+            if self.location.names():
+                raise FileExistsError(f"{self.location.path} holds files that weren't written as this table")
+            self._claim.write_text()
+        if self._current() is self._next:
+            self._write(self.read(), self.location, self.details())
+
+        if self.exists():
+            self._write(rows, self._next, details)
+            self._write(self.read(), self.location, details)
+            (self._next / _COMMITTED).discard()
+            self._next.discard()
+        else:
+            self._write(rows, self.location, details)
+        return self.spark.read.schema(rows.schema).parquet(self.location.path)
+
+    @staticmethod
+    def _write(rows: DataFrame, folder: Location, details: dict) -> None:
+        rows.write.parquet(folder.path, mode="overwrite")
+        (folder / _COMMITTED).write_text(json.dumps(details))

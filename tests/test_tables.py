@@ -1,12 +1,14 @@
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tendermill.sources.folders import CHECKPOINT_SETTING, materialize, output_folder
-from tendermill.sources.schemas import DATE, INTEGER, columns
-from tendermill.sources.tables import BatchTables, DailyTable, SnapshotTable
+from tendermill.operators.components import connected_components
+from tendermill.sources.changes import ChangeLog, Merged
+from tendermill.sources.folders import CHECKPOINT_SETTING, Location, materialize, output_folder
+from tendermill.sources.schemas import INTEGER, columns
+from tendermill.sources.tables import BatchTables, SnapshotTable
 from tests.support import Stopped, assert_same_rows, frame, stop_before_marker
 
 
@@ -14,61 +16,89 @@ def _numbers(rows) -> list[int]:
     return sorted(row.n for row in rows.collect())
 
 
-def _dated(spark, *rows: tuple[int | None, int]):
-    return frame(spark, day=[day and date(2026, 1, day) for day, _ in rows], n=[n for _, n in rows])
+def _data_files(folder: Path) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
 def test_a_batch_reaches_all_tables_or_none_and_only_once(spark, tmp_path, monkeypatch):
     tables = BatchTables(spark, str(tmp_path), {"a": columns(n=INTEGER), "b": columns(n=INTEGER)})
-    steps = {"a": frame(spark, n=[1])}, {"b": frame(spark, n=[2])}
+    rows = {"a": frame(spark, n=[1]), "b": frame(spark, n=[2])}
     stop_before_marker(monkeypatch, "_committed")
     with pytest.raises(Stopped):
-        tables.append(*steps, once="first")
-    assert _numbers(tables.read("a")) == []
+        tables.append(rows, once="first")
+    assert _numbers(tables.read("a")) == [] and not _data_files(tmp_path)
 
-    assert tables.append(*steps, once="first") == tables.append(*steps, once="first")
+    assert tables.append(rows, once="first") == tables.append(rows, once="first")
     assert (_numbers(tables.read("a")), _numbers(tables.read("b"))) == ([1], [2])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "a")), [{"n": 1}])
 
 
-def test_a_batch_may_add_columns(spark, tmp_path):
-    tables = BatchTables(spark, str(tmp_path), {"a": columns(n=INTEGER)})
-    tables.append({"a": frame(spark, n=[1])})
-    tables.append({"a": frame(spark, n=[2], note=["new"])})
-    assert_same_rows(tables.read_all_columns("a"), [{"n": 1, "note": None}, {"n": 2, "note": "new"}])
-    assert tables.read("a").columns == ["n"]
+def test_a_batch_that_was_stopped_after_its_marker_is_completed(spark, tmp_path, monkeypatch):
+    def move_or_stop(source: Location, target: Location) -> None:
+        if "/b/" in target.path:
+            raise Stopped
+        move_to(source, target)
 
+    tables, move_to = BatchTables(spark, str(tmp_path), dict.fromkeys("ab", columns(n=INTEGER))), Location.move_to
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", move_or_stop)
+        tables.append({"a": frame(spark, n=[1]), "b": frame(spark, n=[2])}, once="first")
+    tables.append({"a": frame(spark, n=[3])}, once="first")
+    assert (_numbers(tables.read("b")), _numbers(tables.read("a")), tables.batches()) == ([2], [1], ["first"])
 
-def test_a_stopped_replacement_leaves_the_old_snapshot(spark, tmp_path, monkeypatch):
-    table = SnapshotTable(spark, str(tmp_path))
+
+def test_added_columns_reach_every_reader_and_outlast_narrower_batches(spark, tmp_path):
+    for batch in (frame(spark, n=[1]), frame(spark, note=["new"], n=[2]), frame(spark, n=[3])):
+        tables = BatchTables(spark, str(tmp_path), {"a": columns(n=INTEGER)})
+        tables.append({"a": batch})
+    assert_same_rows(tables.read("a"), [{"n": 1, "note": None}, {"n": 2, "note": "new"}, {"n": 3, "note": None}])
+
+
+@pytest.mark.parametrize(("markers_written", "served"), [(0, [3]), (1, [4])])
+def test_rebuilds_and_stops_leave_one_whole_copy_of_a_snapshot(spark, tmp_path, monkeypatch, markers_written, served):
+    table = SnapshotTable(spark, str(tmp_path / "table"))
     assert not table.exists()
-    table.replace(frame(spark, n=[1]))
-    stop_before_marker(monkeypatch, "_committed")
+    for number in (1, 2, 3):
+        table.replace(frame(spark, n=[number]))
+    stop_before_marker(monkeypatch, "_committed", skip=markers_written)
     with pytest.raises(Stopped):
-        table.replace(frame(spark, n=[2]))
-    assert _numbers(table.read()) == [1]
+        table.replace(frame(spark, n=[4]))
+    assert _numbers(table.read()) == _numbers(spark.read.parquet(table.location.path)) == served
 
     table.replace(frame(spark, other=["schema"]))
     assert_same_rows(table.read(), [{"other": "schema"}])
-
-
-def test_replacing_days_writes_only_those_days(spark, tmp_path):
-    table = DailyTable(spark, str(tmp_path), columns(day=DATE, n=INTEGER), "day")
-    table.replace(_dated(spark, (1, 1), (2, 2), (3, 3), (None, 4)))
-    table.replace(_dated(spark, (2, 20), (4, 40)), ["2026-01-02", "2026-01-03", "2026-01-04"])
-    assert _numbers(table.read()) == [1, 4, 20, 40]
-    assert _numbers(spark.read.parquet(table.versions.current().path)) == [20, 40]
-
-    table.replace(_dated(spark, (4, 41), (None, 5)), ["2026-01-04", None])
-    assert _numbers(table.read()) == [1, 5, 20, 41]
-
-
-def test_many_versions_are_folded_into_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(DailyTable, "MOST_VERSIONS_READ", 1)
-    table = DailyTable(spark, str(tmp_path), columns(day=DATE, n=INTEGER), "day")
-    for day in (1, 2):
-        table.replace(_dated(spark, (day, day)), [f"2026-01-0{day}"], source_batches=["x"])
-    assert (_numbers(table.read()), table.source_batches()) == ([1, 2], ["x"])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert [file.parent.name for file in _data_files(tmp_path)] == ["table"]
+
+
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        SnapshotTable(spark, str(tmp_path / "notes")).replace(frame(spark, n=[1]))
+    assert (tmp_path / "notes" / "mine.txt").read_text() == "keep"
+
+
+def test_forty_changes_leave_earlier_files_alone_until_compaction_is_asked_for(spark, tmp_path):
+    sums = Merged(columns(day=INTEGER, n=INTEGER), ["day"], lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
+    table = ChangeLog(spark, str(tmp_path), {"sums": sums})
+    table.append({"sums": frame(spark, day=[1, 2, None], n=[100, 200, 300])})
+    untouched = _data_files(tmp_path)
+    for _ in range(40):
+        table.append({"sums": frame(spark, day=[2], n=[1])})
+    assert _numbers(table.read("sums")) == [100, 240, 300]
+    assert untouched.items() <= _data_files(tmp_path).items() and table.log.read("sums").count() == 43
+
+    table.compact()
+    table.append({"sums": frame(spark, day=[None, 3], n=[5, 7]).coalesce(1)})
+    assert _numbers(table.read("sums")) == [7, 100, 240, 305]
+    assert sum("/changes/" in file for file in table.read("sums").inputFiles()) == 1
+
+
+def test_a_loop_keeps_only_its_last_table(spark):
+    shared_folder = Path(output_folder(spark, "test").removeprefix("file:")).parent
+    before = set(shared_folder.glob("components-*"))
+    assert connected_components(frame(spark, a=list(range(9)), b=list(range(1, 10)))).count() == 9
+    assert len(set(shared_folder.glob("components-*")) - before) == 1
 
 
 def test_intermediate_tables_go_to_the_checkpoint_directory(spark):
