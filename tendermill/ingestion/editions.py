@@ -10,10 +10,11 @@ from tendermill.functions.dates import utc_year
 from tendermill.functions.ordering import descending
 from tendermill.functions.paths import EDITION_PREFIX, NOTICE_SUFFIX, file_name
 from tendermill.ingestion import inventory
+from tendermill.operators.joins import look_up, not_yet_stored
 from tendermill.operators.ranking import first_per_key
 from tendermill.session import side_by_side
-from tendermill.sources.archives import open_archives
-from tendermill.sources.folders import materialized
+from tendermill.sources.archives import list_members
+from tendermill.sources.folders import Location, scratch_folder, write_and_read
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import INTEGER, TEXT, columns
 from tendermill.sources.tables import BatchTables
@@ -30,17 +31,19 @@ MOST_TRIES = 260
 UNPACK_LOGS = {
     "unpacked_files": columns(path=TEXT, edition=TEXT, package_id=INTEGER, size=INTEGER, sha256=TEXT),
     "unreadable_packages": columns(package_id=INTEGER, edition=TEXT, reason=TEXT),
+    "unstorable_members": columns(package_id=INTEGER, edition=TEXT, member=TEXT, reason=TEXT),
 }
 
 
 @dataclass(frozen=True)
 class Unpacked:
-    """What one run did: the editions it ingested and skipped, and its rows of the two logs."""
+    """What one run did: the editions it ingested and skipped, and its rows of the logs."""
 
     ingested: list[str]
     skipped: list[str]
     files: DataFrame
     unreadable: DataFrame
+    unstorable: DataFrame
 
 
 def _names_a_folder(edition: str) -> bool:
@@ -48,32 +51,45 @@ def _names_a_folder(edition: str) -> bool:
     return "/" not in edition
 
 
-def _write_members(packages: DataFrame, landing: Landing) -> DataFrame:
-    """In one pass: a row for each file written to the landing folder, and one with a ``fault`` per bad package."""
-    members = open_archives(packages, NOTICE_SUFFIX).withColumns(
-        {
-            "path": F.concat(F.lit(f"{landing.name}/{EDITION_PREFIX}"), "edition", F.lit("/"), file_name("member")),
-            "faulty_package": F.when(F.col("fault").isNotNull(), F.col("package_id")),
-        }
-    )
-    latest = first_per_key(members, ["path", "faulty_package"], descending("fetched_at", "package_id", "position"))
-    described = {"size": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
-    return landing.store(latest.select("path", "edition", "package_id", "fault", "content").withColumns(described))
+def _faults(members: DataFrame) -> DataFrame:
+    return members.where("fault IS NOT NULL").select("package_id", "edition", "member", F.col("fault").alias("reason"))
+
+
+def _write_members(packages: DataFrame, landing: Landing, work: Location) -> tuple[DataFrame, DataFrame]:
+    """Write the packages' files to the landing folder; returns those, and the faults of packages and members.
+
+    Name clashes are settled on the list of members. The packages then only need to learn about the few exceptions.
+    """
+    folder = F.concat(F.lit(f"{landing.name}/{EDITION_PREFIX}"), "edition")
+    members = write_and_read(list_members(packages, NOTICE_SUFFIX), work / "members")
+    files = members.where("fault IS NULL").withColumn("path", F.concat_ws("/", folder, file_name("member")))
+    latest = first_per_key(files, ["path"], descending("fetched_at", "package_id", "position"))
+
+    exceptions = F.collect_list("position").alias("passed_over"), F.bool_or(F.isnull("member")).alias("unreadable")
+    others = members.join(latest, ["package_id", "position"], "left_anti").groupBy("package_id").agg(*exceptions)
+    packages = look_up(packages, write_and_read(others, work / "exceptions"), ["package_id"])
+    landing.extract(packages.where("unreadable IS NOT TRUE").withColumn("folder", folder))
+    return latest.select(*UNPACK_LOGS["unpacked_files"].names), _faults(members)
 
 
-def _unpack(packages: DataFrame, editions: list[str], landing: Landing, target: str) -> tuple[DataFrame, DataFrame]:
-    """Unpack the given editions, and return the new rows of the two logs."""
+def _unpack(packages: DataFrame, editions: list[str], landing: Landing, target: str) -> list[DataFrame]:
+    """Unpack the given editions, and return the new rows of the logs. A package's faults are logged only once."""
     logs, batches = BatchTables(landing.spark, target, UNPACK_LOGS), []
     usable = list(filter(_names_a_folder, editions))
     if editions:
         misnamed = packages.where(F.col("edition").isin([name for name in editions if name not in usable]))
         misnamed = misnamed.select("package_id", "edition", F.lit("edition name has a slash").alias("reason"))
-        work = _write_members(packages.where(F.col("edition").isin(usable)), landing)
-        with landing.unpacking(usable), materialized(work, "unpacked") as outcome:
-            written = outcome.where("fault IS NULL").select(*UNPACK_LOGS["unpacked_files"].names)
-            unreadable = misnamed.union(outcome.where("fault IS NOT NULL").select("package_id", "edition", "fault"))
-            batches.append(logs.append({"unpacked_files": written, "unreadable_packages": unreadable}))
-    return logs.read("unpacked_files", batches), logs.read("unreadable_packages", batches)
+        with landing.unpacking(usable), scratch_folder(landing.spark, "unpacking") as work:
+            written, faults = _write_members(packages.where(F.col("edition").isin(usable)), landing, work)
+            problems = {
+                "unreadable_packages": misnamed.union(faults.where("member IS NULL").drop("member")),
+                "unstorable_members": faults.where("member IS NOT NULL"),
+            }
+            rows = {"unpacked_files": written}
+            rows |= {name: not_yet_stored(found, logs.read(name), ["package_id"]) for name, found in problems.items()}
+            if not all(table.isEmpty() for table in rows.values()):
+                batches.append(logs.append(rows))
+    return [logs.read(name, batches) for name in UNPACK_LOGS]
 
 
 def backfill(
@@ -82,8 +98,8 @@ def backfill(
     """Unpack every edition that hasn't landed, or only ``count`` editions of ``year`` from number ``first`` on.
 
     Each XML member is written unchanged into its edition's folder. Where names collide, the last one fetched
-    wins. Written files and unreadable packages are logged under ``target``. An edition counts as landed only
-    once it is whole, so a restart completes whatever a stopped run began.
+    wins. Written files, unreadable packages and members with a name that no file can have are logged under
+    ``target``. An edition counts as landed only once it is whole, so a restart completes whatever a stopped run began.
     """
     offered = packages.select("edition").distinct()
     if year is not None:
@@ -91,21 +107,20 @@ def backfill(
         offered = offered.where(F.col("edition").isin([EDITION_FORMAT % (year, number) for number in numbers]))
 
     # A gazette appears once a weekday, so the list of editions stays short however large they get.
-    landed = inventory.landed_editions(landing.listing()).distinct().withColumn("landed", F.lit(True))
+    landed = inventory.landed_editions(landing.outline()).distinct().withColumn("landed", F.lit(True))
     editions = offered.join(landed, "edition", "left").collect()
     wanted = sorted(row.edition for row in editions if not row.landed)
     skipped = sorted(row.edition for row in editions if row.landed)
 
-    files, unreadable = _unpack(packages, wanted, landing, target)
+    logged = _unpack(packages, wanted, landing, target)
     ingested = list(filter(_names_a_folder, wanted))
     log.info("editions ingested: %s; skipped as already landed: %s", ingested, skipped)
-    return Unpacked(ingested, skipped, files, unreadable)
+    return Unpacked(ingested, skipped, *logged)
 
 
 def unreadable_packages(packages: DataFrame) -> DataFrame:
     """The packages that aren't a whole archive and have to be fetched again, found without writing anything."""
-    faulty = open_archives(packages.drop("fetched_at"), NOTICE_SUFFIX).where("fault IS NOT NULL")
-    return faulty.select("package_id", "edition", F.col("fault").alias("reason"))
+    return _faults(list_members(packages.drop("fetched_at"), NOTICE_SUFFIX)).where("member IS NULL").drop("member")
 
 
 def editions_to_try(packages: DataFrame, listing: DataFrame) -> DataFrame:
@@ -139,9 +154,9 @@ def catch_up(packages: DataFrame, landing: Landing, target: str) -> DataFrame:
     Returns one row per edition tried, with its ``status`` and the number of ``files`` written. Packages before
     the resume point or beyond the gap are left for :func:`backfill`.
     """
-    tried = landing.spark.createDataFrame(editions_to_try(packages, landing.listing()).toArrow())
+    tried = landing.spark.createDataFrame(editions_to_try(packages, landing.outline()).toArrow())
     published = [row.edition for row in tried.where("published").collect()]
-    files, _ = _unpack(packages, published, landing, target)
+    files, *_ = _unpack(packages, published, landing, target)
     log.info("caught up on %d editions with %d notices", len(published), files.count())
     return tried.join(files.groupBy("edition").count(), "edition", "left").select(
         "edition",

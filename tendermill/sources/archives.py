@@ -1,17 +1,26 @@
-"""Opening edition packages inside Spark's tasks."""
+"""Opening edition packages inside Spark's tasks.
+
+A package is streamed twice: once to check it and describe its members, and once to write the chosen ones. Neither
+pass holds more than the compressed package and a buffer, and no member's content ever enters a shuffle.
+"""
 
 import gzip
+import hashlib
 import io
 import stat
 import sys
 import tarfile
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, LongType, StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
+
+from tendermill.sources.files import FileWriter, in_chunks
 
 # The code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,68 +28,95 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _GZIP_START = b"\x1f\x8b"
 _ZIP_STARTS = (b"PK\x03\x04", b"PK\x05\x06")
 _LONGEST_FILE_NAME = 255
-_BYTES_PER_BATCH = 32 << 20
-_MEMBER = pa.struct({"position": pa.int64(), "member": pa.string(), "content": pa.binary(), "fault": pa.string()})
+_MEMBER = pa.struct(
+    {"position": pa.int64(), "member": pa.string(), "size": pa.int64(), "sha256": pa.string(), "fault": pa.string()}
+)
 
 
-def _zip_files(package: bytes) -> Iterator[tuple[str, bytes]]:
+def _zip_files(package: bytes) -> Iterator[tuple[str, int, BinaryIO]]:
     archive = zipfile.ZipFile(io.BytesIO(package))
     for entry in archive.infolist():
         if not entry.is_dir() and stat.S_IFMT(entry.external_attr >> 16) in (0, stat.S_IFREG):
-            yield entry.filename, archive.read(entry)
+            yield entry.filename, entry.file_size, archive.open(entry)
 
 
-def _tar_files(package: bytes) -> Iterator[tuple[str, bytes]]:
-    blocks = gzip.decompress(package) if package.startswith(_GZIP_START) else package
-    archive = tarfile.TarFile(fileobj=io.BytesIO(blocks), encoding="utf-8", errors="replace")
+def _tar_files(package: bytes) -> Iterator[tuple[str, int, BinaryIO]]:
+    blocks = gzip.open(io.BytesIO(package)) if package.startswith(_GZIP_START) else io.BytesIO(package)
+    archive = tarfile.TarFile(fileobj=blocks, encoding="utf-8", errors="replace")
     for entry in archive:
         if entry.isreg():
-            yield entry.name, archive.extractfile(entry).read()
+            yield entry.name, entry.size, archive.extractfile(entry)
     # tarfile takes a cut-off or damaged header for the end of the archive; the real end is a block of zeros.
-    if blocks[archive.offset : archive.offset + tarfile.BLOCKSIZE] != bytes(tarfile.BLOCKSIZE):
+    blocks.seek(archive.offset)
+    if blocks.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
         raise tarfile.ReadError("archive breaks off before its end marker")
+    # Only at the end of its stream does gzip verify the checksum.
+    blocks.seek(0, io.SEEK_END)
 
 
-def _is_storable(member: str) -> bool:
+def _files(package: bytes, suffix: str) -> Iterator[tuple[int, str, int, BinaryIO]]:
+    """Position, name, size and content of the regular files with this suffix. The others are only read for damage."""
+    files = _zip_files if package.startswith(_ZIP_STARTS) else _tar_files
+    for position, (name, size, content) in enumerate(files(package)):
+        if name.endswith(suffix):
+            yield position, name, size, content
+        while content.read(io.DEFAULT_BUFFER_SIZE):
+            pass
+
+
+def _name_fault(member: str) -> str | None:
     name = member.rpartition("/")[2].encode()
-    return len(name) <= _LONGEST_FILE_NAME and b"\0" not in name
+    return "no file can have this name" if len(name) > _LONGEST_FILE_NAME or b"\0" in name else None
 
 
-def _members(package: bytes, suffix: str) -> list[tuple]:
-    files = _zip_files if package.startswith(_ZIP_STARTS) else _tar_files
+def describe_package(package: bytes, suffix: str) -> list[tuple]:
+    """The rows that :func:`list_members` gives for one package."""
     try:
-        found = [(at, name, data, None) for at, (name, data) in enumerate(files(package)) if name.endswith(suffix)]
-    except MemoryError:
-        raise
+        return [
+            (position, name, size, hashlib.file_digest(content, "sha256").hexdigest(), _name_fault(name))
+            for position, name, size, content in _files(package, suffix)
+        ]
     except Exception as fault:
         # Damaged bytes surface as many different exception types, depending on the codec.
-        return [(None, None, b"", f"not a readable tar or zip archive ({fault})")]
-    if all(_is_storable(name) for _, name, _, _ in found):
-        return found
-    return [(None, None, b"", "a member has a name that no file can have")]
+        return [(None, None, None, None, f"not a readable tar or zip archive ({fault})")]
 
 
-def open_archives(packages: DataFrame, suffix: str) -> DataFrame:
+def list_members(packages: DataFrame, suffix: str) -> DataFrame:
     """Replace ``archive_bytes`` (tar, gzipped tar or zip) by one row per regular file whose name ends in ``suffix``.
 
-    The rows have the file's ``position`` in the archive, its name as ``member``, and its ``content``. A package
-    that can't be read to its end, or stored as files, gives no files but a single row with a ``fault``.
+    The rows have the file's ``position`` in the archive, its name as ``member``, its ``size`` and ``sha256``, and a
+    ``fault`` if no file system would take its name. A package that can't be read to its end gives no files but a
+    single row that has only a ``fault``.
     """
     labels = packages.drop("archive_bytes").schema
-    schema = StructType(list(labels)).add("position", LongType()).add("member", StringType())
-    schema = schema.add("content", BinaryType()).add("fault", StringType())
+    schema = StructType([*labels, *from_arrow_type(_MEMBER)])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            described = (describe_package(package.as_py(), suffix) for package in batch["archive_bytes"])
+            for chunk in in_chunks((row, member) for row, members in enumerate(described) for member in members):
+                owners, members = map(list, zip(*chunk))
+                columns = batch.select(labels.names).take(owners).columns + pa.array(members, _MEMBER).flatten()
+                yield pa.record_batch(columns, names=schema.names)
+
+    return packages.mapInArrow(describe, schema)
+
+
+def extract_members(packages: DataFrame, suffix: str, uri: str) -> None:
+    """Write the files that :func:`list_members` finds in readable packages, without their own folders.
+
+    They go to the package's ``folder`` below ``uri``, except those whose positions are among its ``passed_over``.
+    """
 
-    def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write = FileWriter(uri)
         for batch in batches:
-            owners, members, size = [], [], 0
-            for row, package in enumerate(batch["archive_bytes"]):
-                found = _members(package.as_py(), suffix)
-                owners += [row] * len(found)
-                members += found
-                size += sum(len(content) for _, _, content, _ in found)
-                if members and (size >= _BYTES_PER_BATCH or row == batch.num_rows - 1):
-                    columns = batch.select(labels.names).take(owners).columns + pa.array(members, _MEMBER).flatten()
-                    yield pa.record_batch(columns, names=schema.names)
-                    owners, members, size = [], [], 0
-
-    return packages.mapInArrow(open_batches, schema)
+            for package, folder, passed_over in zip(*batch.columns):
+                unwanted = set(passed_over.as_py() or ())
+                for position, name, _, content in _files(package.as_py(), suffix):
+                    if position not in unwanted:
+                        write(f"{folder}/{name.rpartition('/')[2]}", content)
+            yield batch.select(["folder"])
+
+    work = packages.select("archive_bytes", "folder", "passed_over").mapInArrow(extract, "folder string")
+    work.write.format("noop").mode("append").save()

@@ -4,8 +4,12 @@ Spark's ``binaryFile`` source keeps the whole listing in one process, passes ove
 A landing folder holds one file per notice, and the empty ones must be reported, so tasks do this work.
 """
 
+import os
+import shutil
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,28 +20,50 @@ from pyspark.sql import DataFrame, SparkSession
 # The code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_CHUNK = 10_000
 
-def connect(uri: str) -> fs.FileSystem:
+
+def in_chunks(rows: Iterable) -> Iterator[list]:
+    """The rows in lists of bounded length, so that a task can hand them on as it finds them."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, _ROWS_PER_CHUNK)):
+        yield chunk
+
+
+def connect(uri: str) -> fs.SubTreeFileSystem:
     """The file system below ``uri``. Arrow's name for Hadoop's ``s3a`` scheme is ``s3``."""
     scheme, _, rest = uri.partition(":")
     system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
     return fs.SubTreeFileSystem(root, system)
 
 
+def _entries(system: fs.SubTreeFileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder. Arrow only gives whole lists, so a mounted folder is walked without it."""
+    if isinstance(system.base_fs, fs.LocalFileSystem):
+        with os.scandir(system.base_path + folder) as entries:
+            yield from (system.get_file_info(f"{folder}/{entry.name}") for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))
+
+
+def _files_at(system: fs.SubTreeFileSystem, entry: fs.FileInfo) -> Iterator[dict]:
+    if entry.is_file:
+        yield {"path": entry.path, "size": entry.size, "modified_at": entry.mtime}
+    elif entry.type == fs.FileType.Directory:
+        for below in _entries(system, entry.path):
+            yield from _files_at(system, below)
+
+
 def list_files(spark: SparkSession, uri: str, entries: Sequence[str]) -> DataFrame:
-    """``path`` and ``size`` of every file at or below the given entries. All paths are relative to ``uri``."""
+    """``path``, ``size`` and ``modified_at`` of every file at or below the entries. Paths are relative to ``uri``."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system = connect(uri)
-        for batch in batches:
-            for entry in system.get_file_info(batch["entry"].to_pylist()):
-                is_folder = entry.type == fs.FileType.Directory
-                below = system.get_file_info(fs.FileSelector(entry.path, recursive=True)) if is_folder else [entry]
-                if found := [{"path": info.path, "size": info.size} for info in below if info.is_file]:
-                    yield pa.RecordBatch.from_pylist(found)
+        starts = (entry for batch in batches for entry in system.get_file_info(batch["entry"].to_pylist()))
+        return map(pa.RecordBatch.from_pylist, in_chunks(file for start in starts for file in _files_at(system, start)))
 
-    starts = spark.createDataFrame(pa.table({"entry": pa.array(entries, pa.string())}))
-    return starts.mapInArrow(walk, "path string, size bigint")
+    named = spark.createDataFrame(pa.table({"entry": pa.array(entries, pa.string())}))
+    return named.mapInArrow(walk, "path string, size bigint, modified_at timestamp")
 
 
 class FileReader:
@@ -53,28 +79,22 @@ class FileReader:
             return stream.read()
 
 
-def write_files(files: DataFrame, uri: str) -> DataFrame:
-    """Store each row's ``content`` at its ``path`` below ``uri`` as the returned rows (less content) are computed.
+class FileWriter:
+    """Copies a stream to a path below ``uri``.
 
     A file is written under a draft name and then renamed, so a retried or killed task never leaves half of one.
-    Rows without a path only pass through.
     """
-    written = files.drop("content").schema
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folders = connect(uri), set()
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if path is None:
-                    continue
-                folder = path.rpartition("/")[0]
-                if folder not in folders:
-                    system.create_dir(folder)
-                    folders.add(folder)
-                draft = f"{folder}/.draft-{uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                system.move(draft, path)
-            yield batch.select(written.names)
-
-    return files.mapInArrow(write, written)
+
+    def __init__(self, uri: str):
+        self._system = connect(uri)
+        self._folders: set[str] = set()
+
+    def __call__(self, path: str, content: BinaryIO) -> None:
+        folder = path.rpartition("/")[0]
+        if folder not in self._folders:
+            self._system.create_dir(folder)
+            self._folders.add(folder)
+        draft = f"{folder}/.draft-{uuid4().hex}"
+        with self._system.open_output_stream(draft, compression=None) as stream:
+            shutil.copyfileobj(content, stream)
+        self._system.move(draft, path)

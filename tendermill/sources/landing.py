@@ -4,11 +4,13 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.functions.paths import EDITION_PREFIX
+from tendermill.functions.paths import EDITION_PREFIX, NOTICE_SUFFIX
 from tendermill.operators.reshaping import stack
-from tendermill.sources.files import FileReader, list_files, write_files
+from tendermill.sources.archives import extract_members
+from tendermill.sources.files import FileReader, list_files
 from tendermill.sources.folders import Location
 
 _PROGRESS = "_unpacking"
@@ -20,7 +22,7 @@ def _mark(edition_folder: str, state: str) -> str:
 
 
 class Landing:
-    """Landed files: single files below ``folder``, rows of a ``packed`` table (``path``, ``content``), or both.
+    """Landed files: single files below ``folder``, rows of a ``packed`` table like ``notice_files``, or both.
 
     A single file's path starts with the folder's own name, as in ``landing/ojs=202600118/00300232_2026.xml``.
     An edition whose unpacking was started but not finished doesn't count as landed.
@@ -42,42 +44,57 @@ class Landing:
     def _parent_uri(self) -> str:
         return self.folder.uri.rpartition("/")[0] + "/"
 
-    def single_files(self) -> DataFrame:
-        """``path`` and ``size`` of the files below the folder."""
+    def _landed_entries(self) -> list[str]:
         marks = set((self.folder / _PROGRESS).names())
 
         def has_landed(entry: str) -> bool:
             return entry != _PROGRESS and (_mark(entry, "started") not in marks or _mark(entry, "finished") in marks)
 
-        entries = [f"{self.name}/{entry}" for entry in self.folder.names() if has_landed(entry)]
-        return list_files(self.spark, self._parent_uri, entries)
+        return list(filter(has_landed, self.folder.names()))
+
+    def _files_at(self, entries: Collection[str]) -> DataFrame:
+        return list_files(self.spark, self._parent_uri, [f"{self.name}/{entry}" for entry in entries])
+
+    def single_files(self) -> DataFrame:
+        """``path``, ``size`` and ``modified_at`` of the files below the folder."""
+        return self._files_at(self._landed_entries())
+
+    def outline(self) -> DataFrame:
+        """A ``path`` within every edition that has landed. An edition's folder stands for its files, unlisted."""
+        parts = [] if self.packed is None else [self.packed.select("path")]
+        if self.folder is not None:
+            entries = set(self._landed_entries())
+            editions = {entry for entry in entries if entry.startswith(EDITION_PREFIX)}
+            filled = [f"{self.name}/{edition}/" for edition in editions if (self.folder / edition).has_entries()]
+            parts.append(self.spark.createDataFrame(pa.table({"path": pa.array(filled, pa.string())})))
+            parts.append(self._files_at(entries - editions).select("path"))
+        return stack(parts)
 
     def listing(self) -> DataFrame:
-        """``path``, ``content`` and ``packed`` of all files. No single file is opened, so their content is null."""
-        return self._combine(self.packed, None if self.folder is None else self.single_files())
+        """``path`` and ``modified_at`` of all files, and whether they are ``packed``, which wins if both are there."""
+        parts = [] if self.packed is None else [self.packed.selectExpr("path", "modified_at", "true AS packed")]
+        if self.folder is not None:
+            single = self.single_files().selectExpr("path", "modified_at", "false AS packed")
+            parts.append(single.join(parts[0], "path", "left_anti") if parts else single)
+        return stack(parts)
 
-    def narrowed_to(self, chosen: DataFrame) -> DataFrame:
-        """The listing's rows for some of its ``path`` and ``packed`` pairs, without listing the folder again.
+    def contents(self, chosen: DataFrame) -> DataFrame:
+        """``path`` and ``content`` for some rows of the listing. A single file's is null, and left to :meth:`reader`.
 
         This way files are chosen by path alone, and the contents of all the others are never shuffled.
         """
-        packed = None if self.packed is None else self.packed.join(chosen, "path", "left_semi")
-        return self._combine(packed, None if self.folder is None else chosen.where("NOT packed"))
-
-    @staticmethod
-    def _combine(packed: DataFrame | None, single: DataFrame | None) -> DataFrame:
-        parts = [] if packed is None else [packed.selectExpr("path", "content", "true AS packed")]
-        if single is not None:
-            parts.append(single.selectExpr("path", "CAST(NULL AS string) AS content", "false AS packed"))
+        parts = [] if self.packed is None else [self.packed.join(chosen, "path", "left_semi").select("path", "content")]
+        if self.folder is not None:
+            parts.append(chosen.where("NOT packed").selectExpr("path", "CAST(NULL AS string) AS content"))
         return stack(parts)
 
     def reader(self) -> FileReader | None:
         """What a task needs to read single files by their path."""
         return None if self.folder is None else FileReader(self._parent_uri)
 
-    def store(self, files: DataFrame) -> DataFrame:
-        """Write files into the folder as the returned rows are computed."""
-        return write_files(files, self._parent_uri)
+    def extract(self, packages: DataFrame) -> None:
+        """Write the XML members of readable packages into their ``folder``, except those that are ``passed_over``."""
+        extract_members(packages, NOTICE_SUFFIX, self._parent_uri)
 
     @contextmanager
     def unpacking(self, editions: Collection[str]) -> Iterator[None]:

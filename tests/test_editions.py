@@ -2,17 +2,20 @@ import gzip
 import hashlib
 import io
 import tarfile
+import tracemalloc
 import zipfile
 from datetime import UTC, datetime
 
 import pytest
 
 from tendermill.ingestion import editions, queries
+from tendermill.sources import files as single_files
+from tendermill.sources.archives import describe_package
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.landing import Landing
 from tests import brute_force
 from tests.odd_rows import files
-from tests.support import Stopped, assert_same_rows, rows_of, stop_before_marker, without, write_dataset
+from tests.support import Stopped, assert_same_rows, rows_of, stop_before_marker, without, write_dataset, write_files
 
 
 def _tar(*members: tuple[str, bytes | None]) -> bytes:
@@ -62,7 +65,8 @@ def test_the_last_fetched_copy_wins_and_damaged_packages_are_recorded(spark, tmp
     # The damaged archives and the error page are made up for the test.
     whole = _tar(("lost.xml", b"x"), ("lost_too.xml", b"y"))
     cut_off = [whole[:1024], whole[:1100], gzip.compress(whole)[:-4], _zip(("lost.xml", b"x"))[:-5]]
-    damaged = [*cut_off, b"", b"<html>404</html>", _tar(("long" * 70 + ".xml", b"x"))]
+    altered = _zip(("lost.xml", b"x"), ("a.txt", b"good")).replace(b"good", b"evil")
+    damaged = [*cut_off, b"", b"<html>404</html>", altered]
     packages = _packages(
         ("202600002", 9, _zip(("x/late.xml", b"fetched last"), ("a.txt", b""), ("LOUD.XML", b""), ("dir.xml/", b""))),
         ("202600002", 1, _tar(("late.xml", b"fetched first"), ("tie.xml", b"lower id"), ("folder.xml", None))),
@@ -131,3 +135,43 @@ def test_catch_up_counts_files_and_a_second_run_writes_nothing(spark, medium, tm
 
 def test_without_packages_nothing_is_tried(spark, empty):
     assert queries.catch_up_editions(spark, empty).isEmpty()
+
+
+def test_a_member_with_an_impossible_name_is_logged_and_the_others_are_written(spark, tmp_path):
+    too_long = "long" * 70 + ".xml"
+    packages = _packages(("202600001", 1, _tar(("a.xml", b"a"), (too_long, b"x"), ("b.xml", b"b"))))
+    data = Dataset(spark, write_dataset(tmp_path, edition_packages=packages))
+    done = editions.backfill(data.read("edition_packages"), Landing(spark, f"{tmp_path}/landing"), f"{tmp_path}/log")
+    assert _on_disk(tmp_path) == {"landing/ojs=202600001/a.xml": b"a", "landing/ojs=202600001/b.xml": b"b"}
+    assert [row["member"] for row in rows_of(done.unstorable)] == [too_long]
+    assert done.unreadable.isEmpty() and queries.unreadable_packages(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_second_catch_up_over_an_unreadable_last_edition_writes_nothing(spark, tmp_path):
+    # The error page is made up for the test.
+    data_dir = write_dataset(tmp_path / "data", edition_packages=_packages(("202600001", 1, b"<html>404</html>")))
+    written = []
+    for _ in range(2):
+        queries.catch_up_editions(spark, data_dir, str(tmp_path / "target"))
+        written.append(set(tmp_path.rglob("*")))
+    assert written[0] == written[1]
+    assert spark.read.parquet(str(tmp_path / "target/unpack_log/unreadable_packages")).count() == 1
+
+
+def test_a_package_is_checked_without_holding_its_contents():
+    package = gzip.compress(_tar(*((f"{number}.xml", bytes(8 << 20)) for number in range(5))), 1)
+    tracemalloc.start()
+    sizes = [member[2] for member in describe_package(package, ".xml")]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [8 << 20] * 5 and peak < 4 << 20
+
+
+def test_editions_are_found_by_their_folders_and_listed_in_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(single_files, "_ROWS_PER_CHUNK", 3)
+    paths = [f"landing/ojs=202600007/{number % 2}/{number}.xml" for number in range(10)] + ["landing/old/ojs=1/a.xml"]
+    write_files(tmp_path, dict.fromkeys(paths, ""))
+    (tmp_path / "landing/ojs=202600008").mkdir()
+    landing = Landing(spark, str(tmp_path / "landing"))
+    assert sorted(row.path for row in landing.outline().collect()) == ["landing/ojs=202600007/", paths[-1]]
+    assert sorted(row.path for row in landing.listing().collect()) == sorted(paths)
