@@ -1,24 +1,22 @@
-"""Cutting a backlog of files into batches of bounded size."""
+"""Cutting a backlog of files into tasks and batches of bounded size."""
 
-import logging
-from collections.abc import Iterator
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.sources.folders import scratch_folder
-
-log = logging.getLogger(__name__)
-
 DEFAULT_BATCH_SIZE = 500
 
 # At about 10 KB a notice, this many files make a task of ordinary size.
-_FILES_PER_TASK = 10_000
+FILES_PER_TASK = 10_000
+
+# Spark's increasing ids count a partition's rows in their lower bits.
+_ROW_BITS = 33
 
 
 def backlog_batch_size(spark: SparkSession) -> int:
     """A batch size for large backlogs, which gives every core of the cluster a full task."""
-    return _FILES_PER_TASK * spark.sparkContext.defaultParallelism
+    return FILES_PER_TASK * spark.sparkContext.defaultParallelism
 
 
 def bundle_size(spark: SparkSession, batch_size: int) -> int:
@@ -28,33 +26,14 @@ def bundle_size(spark: SparkSession, batch_size: int) -> int:
     return max(1, batch_size // spark.sparkContext.defaultParallelism)
 
 
-def in_batches(files: DataFrame, backlog: int, batch_size: int) -> Iterator[DataFrame]:
-    """Yield the ``backlog`` rows of ``files`` in ascending ranges of ``path``, at most ``batch_size`` at a time.
-
-    A backlog of several batches is sorted and bundled once. Each batch then scans only its own bundles, so the
-    total work doesn't depend on the number of batches.
-    """
-    log.info("%d files to process in batches of up to %d", backlog, batch_size)
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if backlog <= batch_size:
-        if backlog:
-            yield files.repartition(min(cores, backlog), "path")
-        return
-
-    def scan(*paths: str) -> DataFrame:
-        return spark.read.schema(files.schema).parquet(*paths)
-
-    with scratch_folder(spark, "backlog") as folder:
-        spool = folder / "bundles"
-        in_order = files.repartitionByRange(cores, "path").sortWithinPartitions("path")
-        in_order.write.option("maxRecordsPerFile", bundle_size(spark, batch_size)).parquet(spool.path)
-        bundles = scan(spool.path).groupBy("_metadata.file_name").agg(F.min("path").alias("start"), F.count("*"))
-        batch, room = [], batch_size
-        for name, _, size in bundles.orderBy("start").toLocalIterator():
-            if size > room:
-                yield scan(*batch)
-                batch, room = [], batch_size
-            batch.append((spool / name).path)
-            room -= size
-        yield scan(*batch)
+def in_tasks(files: DataFrame, backlog: int) -> DataFrame:
+    """Spread a backlog of this many files over all cores, and over more tasks the larger it is."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, ceil(backlog / FILES_PER_TASK)), "path")
+
+
+def batch_name(spark: SparkSession, batch_size: int) -> Column:
+    """A name that at most ``batch_size`` rows share, made without a shuffle. Write it down before using it twice."""
+    per_task = bundle_size(spark, batch_size)
+    row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    return F.concat_ws("-", F.floor(F.spark_partition_id() / (batch_size // per_task)), F.floor(row / per_task))

@@ -1,24 +1,25 @@
 """Loading landed files into the four stored tables: as new versions, or by key."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.ordering import ascending
-from tendermill.functions.paths import file_name, is_notice_file
+from tendermill.functions.paths import is_notice_file
 from tendermill.ingestion import shredding
-from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, in_batches
+from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, batch_name, in_tasks
 from tendermill.ingestion.inventory import pending_files
-from tendermill.operators.joins import not_yet_stored
+from tendermill.operators.joins import look_up, not_yet_stored
 from tendermill.operators.ranking import first_per_key
 from tendermill.operators.reshaping import row_counts
-from tendermill.sources.folders import materialize, materialized
+from tendermill.sources.folders import materialized
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import KEYS, STORED_TABLES, TEXT, extended
-from tendermill.sources.tables import BatchTables
+from tendermill.sources.tables import BATCH, BatchTables
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +55,9 @@ def keyed_tables(spark: SparkSession, target: str) -> BatchTables:
     return BatchTables(spark, target, {**schemas, QUARANTINE: shredding.REJECTED_FILES})
 
 
-def commit_batch(tables: BatchTables, rows: Mapping[str, DataFrame], once: str | None = None) -> str:
-    """Append one batch. A notice marks its file as done, so it is written after everything else."""
-    children = {name: table for name, table in rows.items() if name != "notices"}
-    return tables.append(children, {"notices": rows["notices"]}, once=once)
+def notices_last(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """A notice marks its file as done, so it must enter the tables after everything else."""
+    return dict(sorted(rows.items(), key=lambda table: table[0] == "notices"))
 
 
 def rows_per_table(rows: DataFrame, *keys: str) -> DataFrame:
@@ -73,17 +73,26 @@ def log_failures(rejected: DataFrame) -> None:
         log.warning("%d files rejected: %s", failures, "; ".join(f"{row.source_file} ({row.reason})" for row in shown))
 
 
-def _store(tables: BatchTables, shredded: DataFrame, new_rows: Callable[[str, DataFrame], DataFrame]) -> str:
-    """Parse a batch once, and append ``new_rows(table, its shredded rows)`` and the newly rejected files."""
-    with materialized(shredded, "batch") as parsed:
-        rows = {name: new_rows(name, shredding.rows_of(parsed, name)) for name in STORED_TABLES}
-        rejected = shredding.rejected(parsed).join(tables.read(QUARANTINE), "path", "left_anti")
-        return commit_batch(tables, {**rows, QUARANTINE: rejected})
+@contextmanager
+def _parsed(landing: Landing, backlog: DataFrame, tables: Iterable[str], batch_size: int) -> Iterator[DataFrame]:
+    """The files of a written listing, each parsed once for the given tables and assigned to a batch."""
+    n_files = backlog.count()
+    log.info("%d files to process in batches of up to %d", n_files, batch_size)
+    shredded = shredding.shred(in_tasks(landing.contents(backlog), n_files), *tables, fetch=landing.reader())
+    with materialized(shredded.withColumn(BATCH, batch_name(landing.spark, batch_size)), "parsed") as parsed:
+        yield parsed
 
 
-def _finish(tables: BatchTables, batches: list[str]) -> Loaded:
-    """Create the tables that no batch has written to, and count what the batches added."""
+def _store(tables: BatchTables, parsed: DataFrame, rows: Mapping[str, DataFrame]) -> Loaded:
+    """Commit the rows and the newly rejected files batch by batch, and count what that added.
+
+    All that depends on the stored tables or on other files has been settled for the whole backlog, so no batch
+    reads anything.
+    """
+    rejected = not_yet_stored(shredding.rejected(parsed, BATCH), tables.read(QUARANTINE), ["path"])
+    batches = tables.append_batches(notices_last({**rows, QUARANTINE: rejected}))
     tables.create()
+
     failures, reasons = tables.read(QUARANTINE, batches), (shredding.MALFORMED, shredding.WITHOUT_ID)
     added = {name: tables.read(name, batches) for name in STORED_TABLES}
     counts = row_counts(added | {reason: failures.where(F.col("reason") == reason) for reason in reasons})
@@ -98,33 +107,42 @@ def adopt_tables(spark: SparkSession, existing: Mapping[str, DataFrame], target:
     return tables
 
 
-def _without_namesakes(shredded: DataFrame) -> DataFrame:
-    """Keep all rejected files, and of the usable ones the smallest path per file name."""
-    marked = shredded.withColumn("rejected_path", F.when(F.col("reason").isNotNull(), F.col("path")))
-    return first_per_key(marked, ["source_file", "rejected_path"], ascending("path")).drop("rejected_path")
+def _later_namesakes(parsed: DataFrame) -> DataFrame:
+    """The ``path`` of each usable file whose name a usable file with a smaller path has too."""
+    usable = parsed.where("reason IS NULL").select("source_file", "path")
+    firsts = usable.groupBy("source_file").agg(F.min("path").alias("first"))
+    return look_up(usable, firsts, ["source_file"]).where("path != first").select("path")
 
 
-def ingest_new_files(landing: Landing, target: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Loaded:
+def ingest_new_files(
+    landing: Landing, target: str, batch_size: int = DEFAULT_BATCH_SIZE, lot_details: bool = False
+) -> Loaded:
     """Append the landed XML files whose name isn't stored yet to the tables at ``target``.
 
     Of usable files with one name, the smallest path is taken. A known notice under a new file name becomes
     another version. Unusable files go to the quarantine, once each. A batch reaches all tables or none, so
     neither the batch size nor a stop and restart changes the outcome.
+
+    With ``lot_details``, the lots gain ``additional_cpv_code`` and the time their file ``landed_at``. These columns
+    then reach every reader, and are null in the rows that were or will be stored without them.
     """
-    tables, batches = stored_tables(landing.spark, target), []
-    pending = materialize(pending_files(landing.listing().drop("content"), tables.read("notices")), "pending")
-    for files in in_batches(landing.narrowed_to(pending), pending.count(), batch_size):
-        if batches:
-            named = files.withColumn("source_file", file_name())
-            files = not_yet_stored(named, tables.read("notices", batches), ["source_file"])
-        shredded = _without_namesakes(shredding.shred(files, *STORED_TABLES, fetch=landing.reader()))
-        batches.append(_store(tables, shredded, lambda _table, rows: rows.drop("path")))
-    return _finish(tables, batches)
+    tables = stored_tables(landing.spark, target)
+    sources = {name: name for name in STORED_TABLES} | ({"lots": "detailed_lots"} if lot_details else {})
+    with (
+        materialized(pending_files(landing.listing(), tables.read("notices")), "pending") as pending,
+        _parsed(landing, pending, sources.values(), batch_size) as parsed,
+        materialized(_later_namesakes(parsed), "namesakes") as namesakes,
+    ):
+        taken = parsed.join(namesakes, "path", "left_anti")
+        rows = {name: shredding.rows_of(taken, source, BATCH) for name, source in sources.items()}
+        if lot_details:
+            rows["lots"] = look_up(rows["lots"], pending.selectExpr("path", "modified_at AS landed_at"), ["path"])
+        return _store(tables, parsed, {name: table.drop("path") for name, table in rows.items()})
 
 
 def _one_per_key(rows: DataFrame, table: str, preference: list[str], origin: str) -> DataFrame:
     keyed = first_per_key(rows.dropna(subset=list(KEYS[table])), KEYS[table], ascending(*preference))
-    return keyed.select(*STORED_TABLES[table].names, F.lit(origin).alias("origin"))
+    return keyed.withColumn("origin", F.lit(origin))
 
 
 def adopt_keyed(spark: SparkSession, existing: Mapping[str, DataFrame], target: str) -> BatchTables:
@@ -146,12 +164,12 @@ def insert_unseen_keys(landing: Landing, target: str, batch_size: int = DEFAULT_
     """
     tables = keyed_tables(landing.spark, target)
 
-    def unseen(table: str, offered: DataFrame) -> DataFrame:
-        return _one_per_key(not_yet_stored(offered, tables.read(table), KEYS[table]), table, ["path"], "inserted")
+    def unseen(table: str) -> DataFrame:
+        offered = not_yet_stored(shredding.rows_of(parsed, table, BATCH), tables.read(table), KEYS[table])
+        return _one_per_key(offered, table, ["path"], "inserted").drop("path")
 
-    landed = landing.listing().where(is_notice_file())
-    batches = [
-        _store(tables, shredding.shred(files, *STORED_TABLES, fetch=landing.reader()), unseen)
-        for files in in_batches(landed, landed.count(), batch_size)
-    ]
-    return _finish(tables, batches)
+    with (
+        materialized(landing.listing().where(is_notice_file()), "landed") as landed,
+        _parsed(landing, landed, STORED_TABLES, batch_size) as parsed,
+    ):
+        return _store(tables, parsed, {name: unseen(name) for name in STORED_TABLES})

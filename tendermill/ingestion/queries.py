@@ -16,14 +16,14 @@ from tendermill.sources.dataset import Dataset
 from tendermill.sources.folders import materialize, output_folder
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import STORED_TABLES
-from tendermill.sources.tables import SnapshotTable
+from tendermill.sources.tables import BatchTables, SnapshotTable
 from tendermill.vocabulary import NOTICE_ID
 
 log = logging.getLogger(__name__)
 
 
 def _shred(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    return shredding.shred(Dataset(spark, data_dir).read_on_all_cores("notice_files"), *tables)
+    return shredding.shred(Dataset(spark, data_dir).read("notice_files"), *tables)
 
 
 def _shredded_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,7 +33,7 @@ def _shredded_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def _unpacking(spark: SparkSession, data_dir: str, target: str | None) -> tuple[DataFrame, Landing, str]:
     data, target = Dataset(spark, data_dir), target or output_folder(spark, "editions")
     landing = Landing(spark, f"{target}/landing", packed=data.read("notice_files"))
-    return data.read_on_all_cores("edition_packages"), landing, f"{target}/unpack_log"
+    return data.read("edition_packages"), landing, f"{target}/unpack_log"
 
 
 def unpack_edition_packages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def catch_up_editions(spark: SparkSession, data_dir: str, target: str | None = N
 
 def unreadable_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded packages that are cut off or no archive at all, each with its reason."""
-    return editions.unreadable_packages(Dataset(spark, data_dir).read_on_all_cores("edition_packages"))
+    return editions.unreadable_packages(Dataset(spark, data_dir).read("edition_packages"))
 
 
 def latest_edition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,8 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the XML files that can't give a notice to a quarantine table, each with its reason."""
-    quarantine = SnapshotTable(spark, target or output_folder(spark, "quarantine"))
-    return quarantine.replace(shredding.rejected(_shred(spark, data_dir)))
+    target = target or output_folder(spark, "quarantine")
+    return SnapshotTable(spark, f"{target}/{loading.QUARANTINE}").replace(shredding.rejected(_shred(spark, data_dir)))
 
 
 def shred_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +114,29 @@ def parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return shredding.folder_report(counted)
 
 
+def _ingest(spark: SparkSession, data_dir: str, target: str | None, batch_size: int | None, **options) -> BatchTables:
+    data, target = Dataset(spark, data_dir), target or output_folder(spark, "stored")
+    loading.adopt_tables(spark, {name: data.read(name, missing_ok=True) for name in STORED_TABLES}, target)
+    landing = Landing(spark, packed=data.read("notice_files"))
+    return loading.ingest_new_files(landing, target, batch_size or backlog_batch_size(spark), **options).tables
+
+
 def ingest_new_notices(
     spark: SparkSession, data_dir: str, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
     """Append the pending files to copies of the stored tables; one row per notice with its rows in each table."""
-    data, target = Dataset(spark, data_dir), target or output_folder(spark, "stored")
-    tables = loading.adopt_tables(spark, {name: data.read(name, missing_ok=True) for name in STORED_TABLES}, target)
-    landing = Landing(spark, packed=data.read("notice_files"))
-    loading.ingest_new_files(landing, target, batch_size or backlog_batch_size(spark))
-
+    tables = _ingest(spark, data_dir, target, batch_size)
     rows = stack(tables.read(name).select(NOTICE_ID, F.lit(name).alias("table")) for name in STORED_TABLES)
     return loading.rows_per_table(rows, NOTICE_ID)
 
 
+def ingest_added_columns(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Ingest the pending files with two more columns for their lots; returns the widened lots table."""
+    return _ingest(spark, data_dir, target, batch_size, lot_details=True).read("lots")
+
+
 def load_notices_keyed(
     spark: SparkSession, data_dir: str, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from tendermill.functions.numbers import finite_number, whole_number
 from tendermill.functions.paths import file_name, is_notice_file, parent_folder
 from tendermill.functions.records import json_record
 from tendermill.sources.documents import Each, Fetch, Layout, read_xml
-from tendermill.sources.schemas import INTEGER, NUMBER, STORED_TABLES, TEXT, columns
+from tendermill.sources.schemas import INTEGER, NUMBER, STORED_TABLES, TEXT, columns, extended
 from tendermill.vocabulary import NOTICE_ID
 
 MALFORMED = "malformed xml"
@@ -64,6 +64,9 @@ _LOT: Layout = {
     "submission_deadline_date": "TenderingProcess/TenderSubmissionDeadlinePeriod/EndDate",
     "submission_deadline_time": "TenderingProcess/TenderSubmissionDeadlinePeriod/EndTime",
 }
+_LOT_DETAILS: Layout = {
+    "additional_cpv_code": "ProcurementProject/AdditionalCommodityClassification/ItemClassificationCode",
+}
 _CRITERION: Layout = {
     "criterion_type": "AwardingCriterionTypeCode",
     "description": "Description",
@@ -158,6 +161,11 @@ def _lots() -> Column:
     return _with_outcomes(F.col("lot_elements"), STORED_TABLES["lots"])
 
 
+@cache
+def _detailed_lots() -> Column:
+    return _with_outcomes(F.col("lot_elements"), extended(STORED_TABLES["lots"], **dict.fromkeys(_LOT_DETAILS, TEXT)))
+
+
 @cache
 def _lot_results() -> Column:
     return _with_outcomes(F.filter("results", lambda result: result["lot_id"].isNotNull()), _LOT_RESULTS)
@@ -192,6 +200,10 @@ def _organizations() -> Column:
 _TABLES: Mapping[str, tuple[Layout, Callable[[], Column]]] = {
     "notices": (_NOTICE, _notices),
     "lots": ({"lot_elements": Each("//ProcurementProjectLot", _LOT), **_OUTCOME}, _lots),
+    "detailed_lots": (
+        {"lot_elements": Each("//ProcurementProjectLot", {**_LOT, **_LOT_DETAILS}), **_OUTCOME},
+        _detailed_lots,
+    ),
     "lot_results": (_OUTCOME, _lot_results),
     "award_criteria": (
         {
@@ -209,7 +221,8 @@ _TABLES: Mapping[str, tuple[Layout, Callable[[], Column]]] = {
 def shred(files: DataFrame, *tables: str, fetch: Fetch | None = None) -> DataFrame:
     """One row per XML file of ``files``, with an array of rows for each of the named tables.
 
-    Besides the stored tables there is ``lot_results``, which shows each step from a lot to its winner.
+    Besides the stored tables there is ``lot_results``, which shows each step from a lot to its winner, and
+    ``detailed_lots``, to be named instead of ``lots`` for their additional category as well.
     A file that can't give a notice has a ``reason`` and a ``detail``, and its arrays are null.
     ``fetch`` reads the files that are listed without their content.
     """
@@ -227,15 +240,15 @@ def shred(files: DataFrame, *tables: str, fetch: Fetch | None = None) -> DataFra
     )
 
 
-def rows_of(shredded: DataFrame, table: str) -> DataFrame:
-    """One table's rows, each with the ``path`` of its file."""
+def rows_of(shredded: DataFrame, table: str, *carried: str) -> DataFrame:
+    """One table's rows, each with the ``path`` and the ``carried`` columns of its file."""
     # With a plain ``inline``, Spark would build each array twice more just to see whether it is empty.
-    return shredded.select("path", F.inline_outer(table)).where(F.col(NOTICE_ID).isNotNull())
+    return shredded.select("path", *carried, F.inline_outer(table)).where(F.col(NOTICE_ID).isNotNull())
 
 
-def rejected(shredded: DataFrame) -> DataFrame:
+def rejected(shredded: DataFrame, *carried: str) -> DataFrame:
     """The files that gave no notice, and why."""
-    return shredded.where(F.col("reason").isNotNull()).select(*REJECTED_FILES.names)
+    return shredded.where(F.col("reason").isNotNull()).select(*REJECTED_FILES.names, *carried)
 
 
 def tagged_records(shredded: DataFrame) -> DataFrame:

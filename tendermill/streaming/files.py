@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.paths import NOTICE_SUFFIX, is_notice_file
 from tendermill.ingestion import shredding
 from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE, bundle_size
-from tendermill.ingestion.loading import QUARANTINE, commit_batch, rows_per_table
+from tendermill.ingestion.loading import QUARANTINE, notices_last, rows_per_table
 from tendermill.operators.joins import not_yet_stored
 from tendermill.operators.reshaping import stack
 from tendermill.sources.dataset import file_stream
@@ -27,7 +27,7 @@ def file_tables(spark: SparkSession, target: str) -> BatchTables:
 def _store(tables: BatchTables, files: DataFrame, label: str | None) -> None:
     with materialized(shredding.shred(files, *STORED_TABLES), "batch") as shredded:
         rows = {name: shredding.rows_of(shredded, name) for name in STORED_TABLES}
-        commit_batch(tables, {**rows, QUARANTINE: shredding.rejected(shredded)}, once=label)
+        tables.append(notices_last({**rows, QUARANTINE: shredding.rejected(shredded)}), once=label)
 
 
 def shred_stream(files: DataFrame, target: str) -> BatchTables:

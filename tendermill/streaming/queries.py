@@ -30,7 +30,7 @@ def stream_notice_files(
     spark: SparkSession, data_dir: str, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
     """Shred the landed files in batches into four tables and a quarantine; one row per file with its outcome."""
-    landed = Dataset(spark, data_dir).read_on_all_cores("notice_files", as_stream=True).where(is_notice_file())
+    landed = Dataset(spark, data_dir).stream("notice_files").where(is_notice_file())
     target = target or output_folder(spark, "file-stream")
     return files.file_outcomes(files.follow_packed(landed, target, batch_size or backlog_batch_size(spark)))
 

@@ -1,21 +1,67 @@
+import os
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 
-from tendermill.ingestion import loading, queries
-from tendermill.ingestion.batching import in_batches
+from tendermill.ingestion import batching, loading, queries
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import STORED_TABLES
+from tendermill.sources.tables import BatchTables
 from tests import brute_force
-from tests.odd_rows import ODD_FILES, files
-from tests.support import Stopped, assert_same_rows, frame, stop_before_marker, write_dataset, write_files
-
-
-def test_batches_are_bounded_ascending_and_complete(spark):
-    paths = [f"file-{number * 37 % 100:02d}" for number in range(100)]
-    batches = [sorted(row.path for row in batch.collect()) for batch in in_batches(frame(spark, path=paths), 100, 30)]
-    assert max(map(len, batches)) <= 30
-    assert [path for batch in batches for path in batch] == sorted(paths)
+from tests.odd_rows import ODD_FILES, files, notice_xml
+from tests.support import Stopped, assert_same_rows, frame, rows_of, stop_before_marker, write_dataset, write_files
+
+
+@pytest.mark.parametrize("batch_size", [1, 5, 30, 1_000])
+def test_batches_are_bounded_and_tasks_follow_the_backlog(spark, monkeypatch, batch_size):
+    monkeypatch.setattr(batching, "FILES_PER_TASK", 2)
+    backlog = batching.in_tasks(frame(spark, path=[f"file-{number}" for number in range(200)]), 200)
+    assert backlog.rdd.getNumPartitions() == max(100, spark.sparkContext.defaultParallelism)
+    sizes = Counter(name for (name,) in backlog.select(batching.batch_name(spark, batch_size)).collect())
+    assert max(sizes.values()) <= batch_size and sizes.total() == 200
+
+
+@pytest.mark.parametrize("load", [loading.ingest_new_files, loading.insert_unseen_keys])
+def test_more_batches_do_not_read_the_stored_tables_more_often(spark, tmp_path, monkeypatch, load):
+    def counted(tables, name, batches=None):
+        reads[tables.location.name] += 1
+        return read(tables, name, batches)
+
+    read, reads = BatchTables.read, Counter()
+    monkeypatch.setattr(BatchTables, "read", counted)
+    write_files(tmp_path, {f"landing/{number}.xml": notice_xml(f"notice {number}") for number in range(12)})
+    many = load(Landing(spark, str(tmp_path / "landing")), str(tmp_path / "many"), batch_size=1)
+    one = load(Landing(spark, str(tmp_path / "landing")), str(tmp_path / "one"), batch_size=10_000)
+    assert len(many.tables.batches()) - len(one.tables.batches()) == 11
+    assert reads["many"] == reads["one"] and many.new_rows == one.new_rows
+
+
+def test_lot_details_widen_the_table_and_survive_a_later_plain_ingest(spark, tmp_path):
+    def ingest(name: str, **options):
+        codes = "".join(
+            f"<AdditionalCommodityClassification><ItemClassificationCode>{code}</ItemClassificationCode>"
+            "</AdditionalCommodityClassification>"
+            for code in (" 48 ", "72")
+        )
+        lot = f"<ProcurementProjectLot><ProcurementProject>{codes}</ProcurementProject></ProcurementProjectLot>"
+        write_files(tmp_path, {f"landing/{name}.xml": f"<N><NoticePublicationID>{name}</NoticePublicationID>{lot}</N>"})
+        os.utime(tmp_path / f"landing/{name}.xml", (0, landed_at.timestamp()))
+        return loading.ingest_new_files(Landing(spark, str(tmp_path / "landing")), str(tmp_path / "stored"), **options)
+
+    landed_at = datetime(2026, 5, 1, 12, tzinfo=UTC)
+    ingest("a")
+    ingest("b", lot_details=True)
+    lots = rows_of(ingest("c").tables.read("lots").orderBy("notice_publication_id"))
+    added = [(lot["additional_cpv_code"], lot["landed_at"]) for lot in lots]
+    assert added == [(None, None), ("48", landed_at), (None, None)]
+
+
+def test_added_columns_leave_all_other_values_as_a_plain_ingest_stores_them(spark, odd):
+    lots, expected = queries.ingest_added_columns(spark, odd), brute_force.after_ingest(odd)["lots"]
+    assert lots.columns[-2:] == ["additional_cpv_code", "landed_at"]
+    assert_same_rows(lots.drop(*lots.columns[-2:]), expected)
+    assert 0 < lots.where("landed_at IS NOT NULL").count() < len(expected)
 
 
 def test_ingest_counts_each_notices_rows_in_the_grown_tables(spark, medium):
@@ -67,7 +113,7 @@ def test_namesakes_in_different_batches_are_stored_once(spark, tmp_path):
 def test_an_empty_landing_still_gives_tables_with_their_schemas(spark, tmp_path):
     loaded = loading.ingest_new_files(Landing(spark, str(tmp_path / "landing")), str(tmp_path / "target"))
     assert loaded.new_rows == dict.fromkeys(STORED_TABLES, 0)
-    assert spark.read.parquet(str(tmp_path / "target" / "lots")).drop("batch").schema == STORED_TABLES["lots"]
+    assert spark.read.parquet(str(tmp_path / "target" / "lots")).schema == STORED_TABLES["lots"]
 
 
 def test_keyed_load_equals_brute_force(spark, medium):
