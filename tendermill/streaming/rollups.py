@@ -1,62 +1,91 @@
 """Aggregates with exact distinct counts, kept current while their input arrives in batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tendermill.sources.dataset import no_rows
-from tendermill.sources.tables import BatchTables, DailyTable
+from tendermill.operators.joins import not_yet_stored
+from tendermill.sources.changes import ChangeLog, Merged
+from tendermill.sources.folders import materialized
+from tendermill.sources.schemas import DATE, INTEGER, TEXT, columns, extended
 from tendermill.streaming.runner import drain_in_batches
 from tendermill.vocabulary import NOTICE_ID
 from tendermill.warehouse import bronze, gold
 from tendermill.warehouse.silver import LotContext
 
-Step = Callable[[DataFrame], DataFrame]
+_DELIVERIES = columns(publication_date=DATE, notice_type=TEXT, notice_publication_id=TEXT, deliveries=INTEGER)
+_DAY_AND_TYPE = ("publication_date", "notice_type")
 
 
-def _roll_up(stream: DataFrame, target: str, subtotal: Step, total: Step, date: str) -> DataFrame:
-    """Keep ``total(subtotal(all rows so far))`` stored under ``target``, and return that table.
+class Rollup:
+    """Stored totals per ``group`` of ``subtotals`` per notice, with the exact number of distinct ``notices``.
 
-    Distinct counts can't be added up, so each batch appends its subtotals per notice, and the days that the
-    batch touches are totalled again from all their subtotals. Both steps are harmless to repeat.
+    ``measures`` says how each other column adds up. Distinct counts don't, so the pairs of group and notice that have
+    been counted are stored as well. A batch appends only its own increments: it aggregates nothing of earlier batches,
+    and probes their pairs only within the range of its own notice ids.
     """
-    spark = stream.sparkSession
-    shape = subtotal(no_rows(spark, stream.schema))
-    subtotals = BatchTables(spark, target, {"subtotals": shape.schema})
-    totals = DailyTable(spark, f"{target}/totals", total(shape).schema, date)
 
-    def apply(rows: DataFrame, label: str) -> None:
-        batch = subtotals.append({"subtotals": subtotal(rows)}, once=label)
-        if not totals.exists():
-            totals.replace(total(subtotals.read("subtotals")))
-        elif days := totals.days_of(subtotals.read("subtotals", [batch])):
-            totals.replace(total(subtotals.read("subtotals").where(totals.on(days))), days)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        subtotals: StructType,
+        group: Sequence[str],
+        measures: Mapping[str, Callable[[str], Column]],
+    ):
+        self.group, self.pair, self.measures = group, [*group, NOTICE_ID], {"notices": F.sum, **measures}
+        fields = extended(subtotals, notices=INTEGER)
+        totals = Merged(StructType([fields[name] for name in (*group, *self.measures)]), group, self._added_up)
+        counted = StructType([fields[name] for name in self.pair])
+        self.changes = ChangeLog(spark, location, {"totals": totals}, counted=counted)
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.group).agg(*(add(name).alias(name) for name, add in self.measures.items()))
+
+    def read(self) -> DataFrame:
+        return self.changes.read("totals")
+
+    def add(self, subtotals: DataFrame, label: str) -> None:
+        """Add one batch, unless a batch with this label was added before."""
+        with materialized(subtotals, "subtotals") as batch:
+            lowest, highest = batch.agg(F.min(NOTICE_ID), F.max(NOTICE_ID)).first()
+            counted = self.changes.log.read("counted").where(F.col(NOTICE_ID).between(lowest, highest))
+            pairs = batch.select(*self.pair).dropna(subset=[NOTICE_ID])
+            unseen = not_yet_stored(pairs, counted, self.pair, match_nulls=True)
+            with materialized(unseen, "pairs") as new:
+                increments = batch.unionByName(new.withColumn("notices", F.lit(1)), allowMissingColumns=True)
+                totals = self._added_up(increments.fillna({"notices": 0}))
+                self.changes.append({"counted": new.orderBy(NOTICE_ID), "totals": totals}, label)
+
 
-    drain_in_batches(stream, target, apply)
-    return totals.read()
+def kpi_rollup(spark: SparkSession, location: str) -> Rollup:
+    return Rollup(spark, location, gold.NOTICE_SUBTOTALS, gold.KPI_KEYS, gold.KPI_MEASURES)
+
+
+def volume_rollup(spark: SparkSession, location: str) -> Rollup:
+    return Rollup(spark, location, _DELIVERIES, _DAY_AND_TYPE, {"deliveries": F.sum})
 
 
 def market_kpis(lots: DataFrame, context: LotContext, target: str) -> DataFrame:
     """Keep the market KPIs current from a stream of lots."""
-    dated = context.prepared_for(F.col("issue_date").isNotNull())
+    kpis, dated = kpi_rollup(lots.sparkSession, target), context.prepared_for(F.col("issue_date").isNotNull())
 
-    def subtotal(rows: DataFrame) -> DataFrame:
-        return gold.notice_subtotals(dated.enrich(bronze.clean_lots(rows)))
+    def apply(rows: DataFrame, label: str) -> None:
+        kpis.add(gold.notice_subtotals(dated.enrich(bronze.clean_lots(rows))), label)
 
-    return _roll_up(lots, target, subtotal, gold.kpis_from_subtotals, "issue_date")
+    drain_in_batches(lots, target, apply)
+    return gold.kpis_from_totals(kpis.read())
 
 
 def notice_volume(notices: DataFrame, target: str) -> DataFrame:
     """Keep the distinct ``notices`` and the ``deliveries`` per publication day and type current."""
-    group = ("publication_date", "notice_type")
+    volume = volume_rollup(notices.sparkSession, target)
 
-    def subtotal(rows: DataFrame) -> DataFrame:
-        return bronze.clean_notices(rows).groupBy(*group, NOTICE_ID).agg(F.count("*").alias("deliveries"))
-
-    def total(subtotals: DataFrame) -> DataFrame:
-        return subtotals.groupBy(*group).agg(
-            F.count_distinct(NOTICE_ID).alias("notices"), F.sum("deliveries").alias("deliveries")
-        )
+    def apply(rows: DataFrame, label: str) -> None:
+        deliveries = bronze.clean_notices(rows).groupBy(*_DAY_AND_TYPE, NOTICE_ID).agg(F.count("*").alias("deliveries"))
+        volume.add(deliveries, label)
 
-    return _roll_up(notices, target, subtotal, total, "publication_date")
+    drain_in_batches(notices, target, apply)
+    return volume.read()

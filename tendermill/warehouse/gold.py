@@ -7,9 +7,36 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import clamp
 from tendermill.operators.joins import look_up
+from tendermill.sources.schemas import DATE, INTEGER, NUMBER, TEXT, columns, extended
 from tendermill.vocabulary import AWARD, IT_DIVISIONS, LOT_KEY, NOTICE_ID, TENDER
 
 KPI_KEYS = ("issue_date", "notice_type", "buyer_country_code", "cpv_division", "procurement_type")
+KPI_GROUP = columns(
+    issue_date=DATE, notice_type=TEXT, buyer_country_code=TEXT, cpv_division=TEXT, cpv_name=TEXT, procurement_type=TEXT
+)
+NOTICE_SUBTOTALS = extended(KPI_GROUP, notice_publication_id=TEXT, lots=INTEGER, valued_lots=INTEGER, value_eur=NUMBER)
+# How the subtotals of a group add up.
+KPI_MEASURES = {"cpv_name": F.max, "lots": F.sum, "valued_lots": F.sum, "value_eur": F.sum}
+
+# As SQL, so that the catalog can hold it as a view. A notice has one buyer country, so distinct notices per country
+# add up to the distinct notices overall.
+AWARD_SUMMARY = f"""
+    SELECT
+        tenderer_name, tenderer_country_code, sum(awards) AS awards, count(buyer_country_code) AS buyer_countries,
+        sum(won_eur) AS total_won_eur, try_divide(sum(won_eur), sum(valued_lots)) AS avg_contract_eur,
+        max(largest_eur) AS largest_contract_eur,
+        sort_array(array_distinct(flatten(collect_set(divisions)))) AS cpv_divisions
+    FROM (
+        SELECT
+            tenderer_name, tenderer_country_code, buyer_country_code, count(DISTINCT {NOTICE_ID}) AS awards,
+            count(lot_value_eur) AS valued_lots, sum(lot_value_eur) AS won_eur, max(lot_value_eur) AS largest_eur,
+            collect_set(cpv_division) AS divisions
+        FROM {{lots_enriched}}
+        WHERE notice_type = '{AWARD}' AND tenderer_name IS NOT NULL
+        GROUP BY tenderer_name, tenderer_country_code, buyer_country_code
+    )
+    GROUP BY tenderer_name, tenderer_country_code
+"""
 
 # A lot of this many euros gets the full proxy score of 10.
 FULL_SCORE_VALUE = 50_000_000.0
@@ -29,27 +56,16 @@ def notice_subtotals(lots_enriched: DataFrame) -> DataFrame:
     )
 
 
+def kpis_from_totals(totals: DataFrame) -> DataFrame:
+    """The KPI rows for each group's ``KPI_MEASURES`` and its number of distinct ``notices``."""
+    mean = F.try_divide("value_eur", "valued_lots").alias("avg_lot_value_eur")
+    return totals.select(*KPI_GROUP.names, "notices", "lots", F.col("value_eur").alias("total_value_eur"), mean)
+
+
 def kpis_from_subtotals(subtotals: DataFrame) -> DataFrame:
     """Add :func:`notice_subtotals` up to KPI rows."""
-    kpis = subtotals.groupBy(*KPI_KEYS).agg(
-        F.max("cpv_name").alias("cpv_name"),
-        F.count_distinct(NOTICE_ID).alias("notices"),
-        F.sum("lots").alias("lots"),
-        F.sum("value_eur").alias("total_value_eur"),
-        F.try_divide(F.sum("value_eur"), F.sum("valued_lots")).alias("avg_lot_value_eur"),
-    )
-    return kpis.select(
-        "issue_date",
-        "notice_type",
-        "buyer_country_code",
-        "cpv_division",
-        "cpv_name",
-        "procurement_type",
-        "notices",
-        "lots",
-        "total_value_eur",
-        "avg_lot_value_eur",
-    )
+    measures = (add(name).alias(name) for name, add in KPI_MEASURES.items())
+    return kpis_from_totals(subtotals.groupBy(*KPI_KEYS).agg(F.count_distinct(NOTICE_ID).alias("notices"), *measures))
 
 
 def market_kpis(lots_enriched: DataFrame) -> DataFrame:
@@ -67,27 +83,7 @@ def won_lots(lots_enriched: DataFrame) -> DataFrame:
 
 def award_summary(lots_enriched: DataFrame) -> DataFrame:
     """Per winner, as its name is spelt: awards, buyer countries, euro value and the divisions it won in."""
-    winner = ("tenderer_name", "tenderer_country_code")
-    # A notice has one buyer country, so distinct notices per country add up to the distinct notices overall.
-    per_country = (
-        won_lots(lots_enriched)
-        .groupBy(*winner, "buyer_country_code")
-        .agg(
-            F.count_distinct(NOTICE_ID).alias("awards"),
-            F.count("lot_value_eur").alias("valued_lots"),
-            F.sum("lot_value_eur").alias("won_eur"),
-            F.max("lot_value_eur").alias("largest_eur"),
-            F.collect_set("cpv_division").alias("divisions"),
-        )
-    )
-    return per_country.groupBy(*winner).agg(
-        F.sum("awards").alias("awards"),
-        F.count("buyer_country_code").alias("buyer_countries"),
-        F.sum("won_eur").alias("total_won_eur"),
-        F.try_divide(F.sum("won_eur"), F.sum("valued_lots")).alias("avg_contract_eur"),
-        F.max("largest_eur").alias("largest_contract_eur"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("divisions")))).alias("cpv_divisions"),
-    )
+    return lots_enriched.sparkSession.sql(AWARD_SUMMARY, lots_enriched=lots_enriched)
 
 
 def is_it() -> Column:

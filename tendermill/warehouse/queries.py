@@ -90,21 +90,21 @@ def organization_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_notice_corrections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the landed notices into a table of current notices; returns it with each row's ``action``."""
     current = upkeep.CurrentNotices(spark, target or output_folder(spark, "current-notices"))
-    if not current.table.exists():
+    if not current.changes.n_changes():
         current.merge(clean_notices(spark, data_dir))
     actions = current.merge(bronze.clean_notices(shred_notices(spark, data_dir).drop("path")))
     return look_up(current.read(), actions, [NOTICE_ID]).fillna({"action": "unchanged"})
 
 
 def refresh_market_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the KPIs, ingest the pending files, and recompute only the days that they change."""
+    """Store the KPIs, ingest the pending files, and recompute only the groups that they change."""
     data, target = Dataset(spark, data_dir), target or output_folder(spark, "kpi-refresh")
     existing = {name: data.read(name) for name in ("notices", "lots", "organizations")}
     stored = loading.adopt_tables(spark, existing, f"{target}/stored")
-    kpis = upkeep.kpi_table(spark, f"{target}/market_kpis")
-    upkeep.refresh_kpis(stored, data.read("cpv_codes"), kpis)
+    kpis = upkeep.MarketKpis(spark, f"{target}/market_kpis")
+    kpis.refresh(stored, data.read("cpv_codes"))
 
     landing = Landing(spark, packed=data.read("notice_files"))
     loading.ingest_new_files(landing, f"{target}/stored", backlog_batch_size(spark))
-    upkeep.refresh_kpis(stored, data.read("cpv_codes"), kpis)
+    kpis.refresh(stored, data.read("cpv_codes"))
     return kpis.read()

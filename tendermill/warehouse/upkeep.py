@@ -1,112 +1,112 @@
-"""Tables that are kept current by rewriting only the days that new notices touch."""
+"""Tables that are kept current at a cost that follows the new notices, not the history."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendermill.functions.ordering import ascending_key
-from tendermill.operators.joins import having_keys, look_up
-from tendermill.sources.folders import materialize, materialized
+from tendermill.operators.joins import having_keys, look_up, without_keys
+from tendermill.operators.reshaping import stack
+from tendermill.sources.changes import ChangeLog, Merged
+from tendermill.sources.folders import materialized, scratch_folder, write_and_read
 from tendermill.sources.schemas import DATE, INTEGER, NUMBER, STORED_TABLES, TEXT, columns, extended
-from tendermill.sources.tables import BatchTables, DailyTable
+from tendermill.sources.tables import BatchTables
 from tendermill.vocabulary import NOTICE_ID
 from tendermill.warehouse import bronze, gold, silver
 
 log = logging.getLogger(__name__)
 
-CURRENT_NOTICES = extended(STORED_TABLES["notices"], issue_date=DATE, publication_date=DATE)
-MARKET_KPIS = columns(
-    issue_date=DATE,
-    notice_type=TEXT,
-    buyer_country_code=TEXT,
-    cpv_division=TEXT,
-    cpv_name=TEXT,
-    procurement_type=TEXT,
-    notices=INTEGER,
-    lots=INTEGER,
-    total_value_eur=NUMBER,
-    avg_lot_value_eur=NUMBER,
-)
+_NOTICE_CHANGES = extended(STORED_TABLES["notices"], issue_date=DATE, publication_date=DATE, action=TEXT)
+_KPIS = extended(gold.KPI_GROUP, notices=INTEGER, lots=INTEGER, total_value_eur=NUMBER, avg_lot_value_eur=NUMBER)
+_KPI_SOURCES = ("lots", "notices", "organizations")
 
 
 class CurrentNotices:
     """A stored table with the newest version of each notice."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DailyTable(spark, location, CURRENT_NOTICES, "issue_date")
+        notices = Merged(_NOTICE_CHANGES, [NOTICE_ID], silver.latest_notices)
+        self.changes = ChangeLog(spark, location, {"notices": notices})
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.changes.read("notices").drop("action")
 
     def merge(self, clean_notices: DataFrame, settle_ties: bool = False) -> DataFrame:
         """Insert unknown notices and replace older versions; returns each changed id with its ``action``.
 
-        A version that is exactly as new as the stored one is ignored. With ``settle_ties`` the smaller of the two
-        rows stays instead, which makes the table independent of the order in which versions arrive.
+        Only the changed notices are written. A version that is exactly as new as the stored one is ignored. With
+        ``settle_ties`` the smaller of the two rows stays instead, which makes the table independent of the order in
+        which versions arrive.
         """
-        offered = silver.latest_notices(clean_notices)
-        if not self.table.exists():
-            self.table.replace(offered)
-            return self.read().select(NOTICE_ID, F.lit("inserted").alias("action"))
-
-        with materialized(offered, "offered") as newest:
-            changes = materialize(self._changes(newest, settle_ties), "changes")
-        if days := self.table.days_of(changes, "issue_date", "former_issue_date"):
-            kept = self.read().where(self.table.on(days)).join(changes, NOTICE_ID, "left_anti")
-            self.table.replace(kept.unionByName(changes.select(*kept.columns)), days)
-        return changes.select(NOTICE_ID, "action")
+        with materialized(silver.latest_notices(clean_notices), "offered") as offered:
+            with materialized(self._changes(offered, settle_ties), "changes") as changed:
+                batches = [] if changed.isEmpty() else [self.changes.append({"notices": changed})]
+        return self.changes.log.read("notices", batches).select(NOTICE_ID, "action")
 
     def _changes(self, offered: DataFrame, settle_ties: bool) -> DataFrame:
         recency, rest = F.struct(*silver.RECENCY), ascending_key(*silver.tie_breakers())
-        held = having_keys(self.read(), offered, [NOTICE_ID])
+        held = self.changes.read("notices", among=offered)
         held = held.select(NOTICE_ID, recency.alias("held_recency"), rest.alias("held_rest"))
         is_new, wins = F.isnull("held_recency"), recency > F.col("held_recency")
         if settle_ties:
             wins |= (recency == F.col("held_recency")) & (rest < F.col("held_rest"))
-        return (
-            look_up(offered, held, [NOTICE_ID])
-            .where(is_new | wins)
-            .select(
-                *offered.columns,
-                F.when(is_new, "inserted").otherwise("updated").alias("action"),
-                F.when(is_new, recency).otherwise(F.col("held_recency"))["issue_date"].alias("former_issue_date"),
-            )
-        )
-
-
-def kpi_table(spark: SparkSession, location: str) -> DailyTable:
-    """The stored market KPIs, replaceable by day of issue."""
-    return DailyTable(spark, location, MARKET_KPIS, "issue_date")
-
-
-def refresh_kpis(stored: BatchTables, cpv_codes: DataFrame, kpis: DailyTable) -> None:
-    """Bring ``kpis`` up to date with the batches that ``stored`` has gained since its last refresh.
-
-    A new version can move all of a notice's lots to another day, so a day is affected if any version of a newly
-    stored notice was issued on it. Only those days are recomputed, from the notices that can count on them.
-    The table remembers which batches it reflects, so a stop between ingest and refresh loses nothing.
-    """
-    batches = stored.batches()
-    tables = {name: stored.read(name, batches) for name in ("lots", "notices", "organizations")}
-    days = None
-
-    def issued(notices: DataFrame) -> DataFrame:
-        return bronze.clean_notices(notices).select(NOTICE_ID, "issue_date").dropna()
-
-    if kpis.exists():
-        arrived = stored.read("notices", set(batches) - set(kpis.source_batches()))
-        days = kpis.days_of(issued(having_keys(tables["notices"], arrived, [NOTICE_ID])))
-        log.info("%d days of the KPI table are affected", len(days))
-        if not days:
+        action = F.when(is_new, "inserted").otherwise("updated").alias("action")
+        return look_up(offered, held, [NOTICE_ID]).where(is_new | wins).select(*offered.columns, action)
+
+
+def _replaced_by_key(schema: StructType, key: Sequence[str]) -> Merged:
+    """A table in which the rows of a key's latest ``change`` take the place of all its earlier ones."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("change")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    return Merged(extended(schema, change=INTEGER), key, merge)
+
+
+class MarketKpis:
+    """The stored market KPIs, beside what each notice adds to them."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        tables = {
+            "subtotals": _replaced_by_key(gold.NOTICE_SUBTOTALS, [NOTICE_ID]),
+            "kpis": _replaced_by_key(_KPIS, gold.KPI_KEYS),
+        }
+        self.changes = ChangeLog(spark, location, tables, reflected=columns(batch=TEXT))
+
+    def read(self) -> DataFrame:
+        """The current KPIs. A group that became empty is stored as a row without figures."""
+        return self.changes.read("kpis").where("lots IS NOT NULL").drop("change")
+
+    def refresh(self, stored: BatchTables, cpv_codes: DataFrame) -> None:
+        """Catch up with the batches that ``stored`` has gained since the last refresh.
+
+        Only the lots of notices with new rows are enriched again, and only the groups that those notices enter or
+        leave are added up again. The table remembers which batches it reflects, so a stop loses nothing.
+        """
+        reflected = {row.batch for row in self.changes.log.read("reflected").collect()}
+        if not (arrived := sorted(set(stored.batches()) - reflected)):
             return
-        # Once written, the ids have a known size; if they are few, the large tables are filtered without a shuffle.
-        concerned = materialize(issued(tables["notices"]).where(kpis.on(days)).select(NOTICE_ID), "concerned")
-        tables = {name: having_keys(rows, concerned, [NOTICE_ID]) for name, rows in tables.items()}
-
-    lots = silver.enrich_lots(
-        bronze.clean_lots(tables["lots"]), bronze.clean_notices(tables["notices"]), tables["organizations"], cpv_codes
-    )
-    if days is not None:
-        lots = lots.where(kpis.on(days))
-    kpis.replace(gold.market_kpis(lots), days, source_batches=batches)
+        log.info("refreshing the KPIs with %d batches", len(arrived))
+        with scratch_folder(self.spark, "kpi-refresh") as work:
+            # Once written, ids and groups have a known size; if they are few, no large table is shuffled.
+            changed = stack(stored.read(name, arrived).select(NOTICE_ID) for name in _KPI_SOURCES)
+            changed = write_and_read(changed.distinct(), work / "notices")
+            lots, notices, parties = (having_keys(stored.read(name), changed, [NOTICE_ID]) for name in _KPI_SOURCES)
+            context = silver.LotContext.of(bronze.clean_notices(notices), parties, cpv_codes)
+            fresh = write_and_read(gold.notice_subtotals(context.enrich(bronze.clean_lots(lots))), work / "subtotals")
+
+            groups = fresh.unionByName(self.changes.read("subtotals", among=changed).drop("change"))
+            groups = write_and_read(groups.select(*gold.KPI_KEYS).distinct(), work / "groups")
+            others = having_keys(self.changes.read("subtotals").drop("change"), groups, gold.KPI_KEYS, match_nulls=True)
+            totals = gold.kpis_from_subtotals(without_keys(others, changed, [NOTICE_ID]).unionByName(fresh))
+
+            rows = {"subtotals": fresh, "kpis": look_up(groups, totals, gold.KPI_KEYS, match_nulls=True)}
+            change = F.lit(self.changes.n_changes()).cast("long")
+            rows = {name: table.withColumn("change", change) for name, table in rows.items()}
+            self.changes.append(rows | {"reflected": self.spark.createDataFrame(pa.table({"batch": arrived}))})

@@ -2,16 +2,13 @@ from dataclasses import replace
 
 import pytest
 
-from tendermill.ingestion import loading
 from tendermill.reports import queries as reports
 from tendermill.sources.dataset import Dataset
-from tendermill.sources.landing import Landing
 from tendermill.warehouse import queries, upkeep
 from tendermill.warehouse.models import MODELS, Warehouse, with_ancestors
 from tendermill.warehouse.quality import Check, run_checks
 from tendermill.warehouse.silver import RECENCY
 from tests import brute_force
-from tests.odd_rows import files, notice_xml
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -99,24 +96,3 @@ def test_refreshed_kpis_equal_those_of_the_grown_tables(spark, request, dataset,
     data_dir = request.getfixturevalue(dataset)
     grown = write_dataset(tmp_path, **brute_force.after_ingest(data_dir))
     assert_same_rows(queries.refresh_market_kpis(spark, data_dir), sql_rows(grown, "market_kpis"))
-
-
-def test_a_moved_notice_empties_its_old_day_and_other_days_stay_untouched(spark, tmp_path):
-    notices = [
-        {"notice_publication_id": name, "notice_type": "ContractNotice", "issue_date": day, "source_file": name}
-        for name, day in (("moves", "2026-01-01"), ("stays", "2026-01-02"))
-    ]
-    correction = files({"new.xml": notice_xml("moves", issued="2026-01-03")})
-    data = Dataset(spark, write_dataset(tmp_path, notices=notices, lots=notices, notice_files=correction))
-    existing = {name: data.read(name) for name in ("notices", "lots")}
-    stored = loading.adopt_tables(spark, existing, str(tmp_path / "stored"))
-    kpis = upkeep.kpi_table(spark, str(tmp_path / "kpis"))
-
-    upkeep.refresh_kpis(stored, data.read("cpv_codes"), kpis)
-    loading.ingest_new_files(Landing(spark, packed=data.read("notice_files")), str(tmp_path / "stored"))
-    for _ in range(2):
-        upkeep.refresh_kpis(stored, data.read("cpv_codes"), kpis)
-
-    assert sorted(kpis.days_of(kpis.read())) == ["2026-01-02", "2026-01-03"]
-    assert kpis.days_of(spark.read.parquet(kpis.versions.current().path)) == ["2026-01-03"]
-    assert len(list((tmp_path / "kpis").iterdir())) == 2
