@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.operators.reshaping import stack
@@ -30,9 +30,11 @@ class Model:
     define: Callable[..., DataFrame]
     parents: tuple[str, ...] = ()
     sources: tuple[str, ...] = ()
+    ignores_winners: bool = False
 
 
 _CLEANED = ("clean_lots", "clean_notices", "organizations")
+_ENRICHED = ("lots_enriched",)
 
 MODELS = {
     "clean_notices": Model("bronze", "view", bronze.clean_notices, sources=("notices",)),
@@ -42,14 +44,19 @@ MODELS = {
     "staged_notices": Model("silver", "view", bronze.unchanged, sources=("notices",)),
     "lots_enriched": Model("silver", "table", silver.enrich_lots, _CLEANED, ("cpv_codes",)),
     "notices_enriched": Model("silver", "table", silver.enrich_notices, _CLEANED, ("cpv_codes",)),
-    "market_kpis": Model("gold", "table", gold.market_kpis, ("lots_enriched",)),
-    "open_it_lots": Model("gold", "table", gold.open_it_lots, ("lots_enriched",), ("prior_scores",)),
-    "award_summary": Model("gold", "view", gold.award_summary, ("lots_enriched",)),
+    "market_kpis": Model("gold", "table", gold.market_kpis, _ENRICHED, ignores_winners=True),
+    "open_it_lots": Model("gold", "table", gold.open_it_lots, _ENRICHED, ("prior_scores",), ignores_winners=True),
+    "award_summary": Model("gold", "view", gold.award_summary, _ENRICHED),
 }
 
 _EURO_COLUMNS = ("lot_value_eur", "total_value_eur", "total_won_eur")
 
 
+def euro_total(rows: DataFrame) -> Column:
+    """The sum of a model's euro column; null if it has none."""
+    return F.sum(next((F.col(name) for name in _EURO_COLUMNS if name in rows.columns), F.lit(None)).cast("double"))
+
+
 def with_ancestors(selection: Iterable[str]) -> set[str]:
     """The models named directly or by their layer, and all models that they are made from."""
     chosen = set()
@@ -81,10 +88,20 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:
-            built = self.location and MODELS[name].materialized == "table" and self._table(name).exists()
-            self._known[name] = self._table(name).read() if built else self._define(name)
+            self._known[name] = self.table(name).read() if self._is_built(name) else self._define(name)
         return self._known[name]
 
+    def lots_without_winners(self) -> DataFrame:
+        """``lots_enriched`` for a reader that needs no winner. Unless it is built, that saves a scan of the lots."""
+        if self._is_built("lots_enriched"):
+            return self["lots_enriched"].drop(*silver.WINNER_COLUMNS)
+        context = silver.LotContext.of(self["clean_notices"], self["organizations"], self.source("cpv_codes"))
+        return context.enrich(self["clean_lots"])
+
+    def table(self, name: str) -> SnapshotTable:
+        """Where a model is stored once it is built."""
+        return SnapshotTable(self.spark, f"{self.location}/{MODELS[name].layer}/{name}")
+
     def build(self, *selection: str) -> Warehouse:
         """Build the chosen models or layers (all by default) after their ancestors.
 
@@ -102,7 +119,7 @@ class Warehouse:
     def rebuild(self, name: str) -> DataFrame:
         """Replace one model's table straight from the sources, without writing its ancestors."""
         self.location = self.location or output_folder(self.spark, "warehouse")
-        self._known = {name: self._table(name).replace(Warehouse(self.spark, self.source)[name])}
+        self._known = {name: self.table(name).replace(Warehouse(self.spark, self.source)[name])}
         return self._known[name]
 
     def register(self, *selection: str) -> None:
@@ -117,25 +134,25 @@ class Warehouse:
 
     def _define(self, name: str) -> DataFrame:
         model = MODELS[name]
-        return model.define(*(self[parent] for parent in model.parents), *map(self.source, model.sources))
+        parents = [self.lots_without_winners()] if model.ignores_winners else map(self.__getitem__, model.parents)
+        return model.define(*parents, *map(self.source, model.sources))
 
-    def _table(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.location}/{MODELS[name].layer}/{name}")
+    def _is_built(self, name: str) -> bool:
+        return bool(self.location) and MODELS[name].materialized == "table" and self.table(name).exists()
 
     def _build_one(self, name: str) -> None:
         model, rows = MODELS[name], self._define(name)
         if model.materialized == "table":
-            rows = self._table(name).replace(rows)
+            rows = self.table(name).replace(rows)
         self._known[name] = rows
         log.info("built %s %s %s", model.layer, model.materialized, name)
 
     def _summary_of(self, name: str) -> DataFrame:
         model, rows = MODELS[name], self[name]
-        euros = next((F.col(column) for column in _EURO_COLUMNS if column in rows.columns), F.lit(None))
         return rows.agg(
             F.lit(name).alias("model"),
             F.lit(model.layer).alias("layer"),
             F.lit(model.materialized).alias("materialized"),
             F.count("*").alias("row_count"),
-            F.sum(euros.cast("double")).alias("value_eur"),
+            euro_total(rows).alias("value_eur"),
         )

@@ -21,6 +21,7 @@ RECENCY = ("issue_date", "publication_date", "source_file")
 _RECENCY_FOR_LOTS = ("issue_date", "source_file")
 
 _AMOUNTS = ("estimated_value", "estimated_currency", "total_value", "total_currency")
+WINNER_COLUMNS = ("tenderer_org_ref", "tenderer_name", "tenderer_country_code")
 
 
 def tie_breakers(recency: Sequence[str] = RECENCY) -> list[str]:
@@ -91,10 +92,16 @@ class LotContext:
         """Compute the ``wanted`` notices once, for use with many batches. Lots of other notices become orphans."""
         return replace(self, notices=materialize(self.notices.where(wanted), "notice-context"))
 
-    def enrich(self, clean_lots: DataFrame) -> DataFrame:
+    def _with_winners(self, lots: DataFrame) -> DataFrame:
+        """Most lots name no winner, and go around the join and its shuffle."""
+        has_winner = F.col("tenderer_org_ref").isNotNull()
+        won = look_up(lots.where(has_winner), _in_role(self.parties, "tenderer"), [NOTICE_ID, "tenderer_org_ref"])
+        return won.unionByName(lots.where(~has_winner), allowMissingColumns=True)
+
+    def enrich(self, clean_lots: DataFrame, winners: bool = False) -> DataFrame:
+        """Add each lot's notice, buyer and category and, at the cost of a second scan of the lots, its winner."""
         # The winner adds few columns and the notice many, so in this order the rows are shuffled while narrow.
-        lots = look_up(clean_lots, _in_role(self.parties, "tenderer"), [NOTICE_ID, "tenderer_org_ref"])
-        lots = look_up(lots, self.notices, [NOTICE_ID])
+        lots = look_up(self._with_winners(clean_lots) if winners else clean_lots, self.notices, [NOTICE_ID])
         return _with_category(lots, self.cpv_codes).selectExpr(
             NOTICE_ID,
             "lot_id",
@@ -118,9 +125,7 @@ class LotContext:
             "buyer_org_ref",
             "buyer_name",
             "buyer_country_code",
-            "tenderer_org_ref",
-            "tenderer_name",
-            "tenderer_country_code",
+            *(WINNER_COLUMNS if winners else ()),
             "nb_tenders_received",
         )
 
@@ -132,7 +137,7 @@ def enrich_lots(
 
     Only amounts stated in euros become ``lot_value_eur``; there are no exchange rates to convert the others.
     """
-    return LotContext.of(clean_notices, organizations, cpv_codes).enrich(clean_lots)
+    return LotContext.of(clean_notices, organizations, cpv_codes).enrich(clean_lots, winners=True)
 
 
 def enrich_notices(

@@ -75,3 +75,20 @@ def test_versions_are_thinned_out_before_the_shuffle(spark, small):
 def test_overall_figures_need_no_cross_join(spark, small, name):
     plan = plan_of(all_queries()[name](spark, small))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_lots_without_a_winner_are_shuffled_once(spark, small):
+    def shuffles_of_lots(node, above=0):
+        if node.nodeName().startswith("Scan") and "lots.parquet" in str(node.relation().location().rootPaths()):
+            yield above, "isnull(tenderer_org_ref" in str(node.dataFilters())
+        for place in range(node.children().size()):
+            yield from shuffles_of_lots(node.children().apply(place), above + (node.nodeName() == "Exchange"))
+
+    with settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false"}):
+        plan = Warehouse.over(spark, small)["lots_enriched"].drop("cpv_name")._jdf.queryExecution().executedPlan()
+    assert sorted(shuffles_of_lots(plan)) == [(1, True), (2, False)]
+
+
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="bigint"):
+        look_up(spark.range(1), spark.range(1).selectExpr("CAST(id AS int) AS id"), ["id"])
