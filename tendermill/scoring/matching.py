@@ -8,15 +8,15 @@ Because the score is a maximum over segments, a lot's best suppliers are always
 segments. Ranking each segment once therefore gives the exact answer without pairing all suppliers with all lots.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendermill.functions.numbers import settled
+from tendermill.functions.numbers import clamp, settled
 from tendermill.functions.ordering import ascending, descending
 from tendermill.operators.joins import look_up
 from tendermill.operators.ranking import first_per_key
-from tendermill.scoring.features import latest_issue_date
-from tendermill.scoring.opportunities import LOOKBACK_DAYS
 from tendermill.sources.folders import materialize
 from tendermill.vocabulary import AWARD, LOT_KEY, NOTICE_ID, TENDER
 from tendermill.warehouse.gold import won_lots
@@ -33,6 +33,8 @@ SEGMENTS = {
 }
 # A win counts half after this many days, which is also the age assumed for an undated one.
 HALF_LIFE_DAYS = 365
+# Unless a day is given, wins count in full from the day by which this share of all notices had been issued.
+RECENT_FROM_SHARE = 0.95
 
 _SUPPLIER = ("supplier_name", "supplier_country")
 _SEGMENT = ("matched_on", "segment")
@@ -49,29 +51,40 @@ def _in_segments(lots: DataFrame) -> DataFrame:
     return placed.where(F.array_size(F.array_compact("segment")) == F.array_size("segment"))
 
 
-def _open_lots(lots: DataFrame) -> DataFrame:
-    """Tender lots whose deadline hasn't passed or, if they state none, that were issued recently."""
-    closes = F.coalesce("submission_deadline_date", F.date_add("issue_date", LOOKBACK_DAYS))
-    still_open = lots.where((F.col("notice_type") == TENDER) & (closes >= latest_issue_date(lots)))
-    return first_per_key(still_open, LOT_KEY, ascending("cpv_code", "lot_name"))
+def _tendered_lots(lots: DataFrame, as_of: date | None) -> DataFrame:
+    tenders = lots.where(F.col("notice_type") == TENDER)
+    if as_of:
+        tenders = tenders.where(F.coalesce("submission_deadline_date", F.lit(as_of)) >= as_of)
+    return first_per_key(tenders, LOT_KEY, ascending("cpv_code", "lot_name"))
+
+
+def _recent_from(lots: DataFrame) -> Column:
+    """A late issue date that no misdated notice can pull away, as it could the latest one."""
+    days = lots.dropna(subset=["issue_date"]).groupBy("issue_date").agg(F.count_distinct(NOTICE_ID).alias("notices"))
+    earlier = F.sum("notices").over(Window.orderBy("issue_date")) - F.col("notices")
+    in_reach = earlier <= (F.sum("notices").over(Window.partitionBy()) - 1) * RECENT_FROM_SHARE
+    return days.withColumn("in_reach", in_reach).where("in_reach").agg(F.max("issue_date")).scalar()
 
 
-def _evidence(lots: DataFrame) -> DataFrame:
+def _evidence(lots: DataFrame, today: Column) -> DataFrame:
     """Each supplier's score in each segment where it has won. A notice counts once, however many lots it has."""
     as_supplier = {"tenderer_name": "supplier_name", "tenderer_country_code": "supplier_country"}
     wins = _in_segments(won_lots(lots)).withColumnsRenamed(as_supplier)
     notices = wins.select(*_SUPPLIER, *_SEGMENT, "ceiling", NOTICE_ID, "issue_date").distinct()
-    age = F.coalesce(F.datediff(latest_issue_date(lots), "issue_date"), F.lit(HALF_LIFE_DAYS))
+    age = F.coalesce(clamp(F.datediff(today, "issue_date"), 0), F.lit(HALF_LIFE_DAYS))
     records = notices.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS)).groupBy(*_SUPPLIER, *_SEGMENT, "ceiling")
     score = F.col("ceiling") * F.sum("weight") / (F.sum("weight") + 1)
     return records.agg(F.round(settled(score), 2).alias("match_score"), F.count("*").alias("past_awards"))
 
 
-def supplier_matches(lots_enriched: DataFrame, per_lot: int = 5, supplier: str | None = None) -> DataFrame:
-    """The ``per_lot`` best-matching suppliers of every open tender lot, each with the evidence behind its score.
+def supplier_matches(
+    lots_enriched: DataFrame, per_lot: int = 5, supplier: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """The ``per_lot`` best-matching suppliers of every tender lot, each with the evidence behind its score.
 
-    With ``supplier``, only suppliers of that name are considered, which scores all open lots for it.
-    Pairs that share no segment score 0 and are not listed.
+    With ``supplier``, only suppliers of that name are considered, which scores all lots for it. With ``as_of``,
+    lots whose deadline lies before that day are left out and wins age from it. Pairs that share no segment score 0
+    and are not listed.
     """
     columns = [*_TENDER_COLUMNS, "notice_type", "issue_date", "submission_deadline_date", "cpv_division"]
     relevant = lots_enriched.where(F.col("notice_type").isin(TENDER, AWARD))
@@ -81,13 +94,13 @@ def supplier_matches(lots_enriched: DataFrame, per_lot: int = 5, supplier: str |
         order = Window.partitionBy(*group).orderBy(*descending("match_score"), *ascending(*_SUPPLIER))
         return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_lot)
 
-    evidence = _evidence(lots)
+    evidence = _evidence(lots, F.lit(as_of) if as_of else _recent_from(lots))
     if supplier is not None:
         evidence = evidence.where(F.col("supplier_name") == supplier)
     leader = F.struct(*_SUPPLIER, "match_score", "past_awards")
     leaders = best(evidence, _SEGMENT).groupBy(*_SEGMENT).agg(F.collect_list(leader).alias("leaders"))
 
-    candidates = look_up(_in_segments(_open_lots(lots)), leaders, _SEGMENT, "inner")
+    candidates = look_up(_in_segments(_tendered_lots(lots, as_of)), leaders, _SEGMENT, "inner")
     candidates = candidates.select(*_TENDER_COLUMNS, "matched_on", "ceiling", F.inline("leaders"))
     strongest = first_per_key(candidates, [*LOT_KEY, *_SUPPLIER], descending("match_score", "ceiling"))
     matches = best(strongest, LOT_KEY)

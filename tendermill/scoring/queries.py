@@ -3,6 +3,8 @@
 ``model_location`` is where the model is stored; by default a new folder in the session's checkpoint directory.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,11 @@ from tendermill.warehouse.models import Warehouse
 
 
 def _it_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.it_lots(Warehouse.over(spark, data_dir)["lots_enriched"])
+    return features.it_lots(Warehouse.over(spark, data_dir).lots_without_winners())
 
 
 def _it_market(spark: SparkSession, data_dir: str) -> ItMarket:
-    return ItMarket.of(Warehouse.over(spark, data_dir)["lots_enriched"])
+    return ItMarket.of(Warehouse.over(spark, data_dir).lots_without_winners())
 
 
 def it_lot_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,11 @@ def score_lots_saved_model(
 
 
 def supplier_match_scores(
-    spark: SparkSession, data_dir: str, per_lot: int = 5, supplier: str | None = None
+    spark: SparkSession, data_dir: str, per_lot: int = 5, supplier: str | None = None, as_of: str | None = None
 ) -> DataFrame:
-    """For every open tender lot, the suppliers whose past awards match it best, scored from 0 to 100."""
-    return matching.supplier_matches(Warehouse.over(spark, data_dir)["lots_enriched"], per_lot, supplier)
+    """For every tender lot, the suppliers whose past awards match it best, scored from 0 to 100.
+
+    ``as_of``, an ISO date, leaves out the lots that had closed by then.
+    """
+    lots = Warehouse.over(spark, data_dir)["lots_enriched"]
+    return matching.supplier_matches(lots, per_lot, supplier, as_of and date.fromisoformat(as_of))

@@ -1,12 +1,12 @@
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date
 
 import pytest
 
 from tendermill.scoring.matching import SEGMENTS
 from tendermill.scoring.queries import supplier_match_scores
 from tests.brute_force import first_per_key
-from tests.support import sql_rows
+from tests.support import read_rows, sql_rows, write_dataset
 
 LOT = ("notice_publication_id", "lot_id")
 
@@ -17,27 +17,24 @@ def _nulls_last(*values):
 
 @pytest.fixture(scope="module")
 def all_pairs(odd):
-    """Each open lot's suppliers and scores, best first, from comparing every lot with every supplier."""
+    """Each tender lot's suppliers and scores, best first, from comparing every lot with every supplier."""
     lots = [lot | {"cpv_group": lot["cpv_code"] and lot["cpv_code"][:3]} for lot in sql_rows(odd, "lots_enriched")]
     tenders = [lot for lot in lots if lot["notice_type"] == "ContractNotice"]
     awards = [lot for lot in lots if lot["notice_type"] == "ContractAwardNotice"]
-    today = max(lot["issue_date"] for lot in tenders + awards if lot["issue_date"])
+    issued = sorted({lot[LOT[0]]: lot["issue_date"] for lot in tenders + awards if lot["issue_date"]}.values())
+    today = issued[int((len(issued) - 1) * 0.95)]
     records = defaultdict(list)
     for award in (award for award in awards if award["tenderer_name"] is not None):
         records[award["tenderer_name"], award["tenderer_country_code"]].append(award)
 
-    def is_open(lot):
-        closes = lot["submission_deadline_date"] or (lot["issue_date"] and lot["issue_date"] + timedelta(90))
-        return closes and closes >= today
-
     def evidence(lot, record, ceiling, shared):
         alike = [win for win in record if all(lot[name] is not None and lot[name] == win[name] for name in shared)]
         issued = {award["notice_publication_id"]: award["issue_date"] for award in alike}.values()
-        weight = sum(0.5 ** ((today - day).days / 365) if day else 0.5 for day in issued)
+        weight = sum(0.5 ** (max((today - day).days, 0) / 365) if day else 0.5 for day in issued)
         return round(ceiling * weight / (weight + 1) + 1e-9, 2) if alike else -1
 
     ranked = {}
-    candidates = sorted(filter(is_open, tenders), key=lambda lot: _nulls_last(lot["cpv_code"], lot["lot_name"]))
+    candidates = sorted(tenders, key=lambda lot: _nulls_last(lot["cpv_code"], lot["lot_name"]))
     for lot in first_per_key(candidates, LOT):
         scores = [
             (*supplier, max(evidence(lot, record, *kind) for kind in SEGMENTS.values()))
@@ -65,3 +62,19 @@ def test_one_supplier_is_scored_against_every_open_lot(spark, odd, all_pairs):
     own_scores = {lot: [score for score in scores if score[0] == name] for lot, scores in all_pairs.items()}
     expected = {lot: scores for lot, scores in own_scores.items() if scores}
     assert _by_lot(supplier_match_scores(spark, odd, supplier=name)) == expected
+
+
+def test_a_misdated_notice_neither_drops_lots_nor_fades_scores(spark, odd, all_pairs, tmp_path):
+    tables = {name: read_rows(odd, name) for name in ("notices", "lots", "organizations", "cpv_codes")}
+    for name in ("notices", "lots"):
+        tables[name].append({LOT[0]: "misdated", "notice_type": "ContractNotice", "issue_date": "2062-01-01"})
+    found = _by_lot(supplier_match_scores(spark, write_dataset(tmp_path, **tables), per_lot=1))
+    expected = {lot: scores[0][2] for lot, scores in all_pairs.items() if scores}
+    assert {lot: scores[0][2] for lot, scores in found.items()} == pytest.approx(expected, rel=0.02)
+
+
+def test_only_a_given_day_leaves_closed_lots_out(spark, odd, all_pairs):
+    day = date(2026, 1, 1)
+    lots = [lot for lot in sql_rows(odd, "lots_enriched") if (lot["submission_deadline_date"] or day) >= day]
+    still_open = {key for lot in lots if all_pairs.get(key := (lot[LOT[0]], lot[LOT[1]]))}
+    assert _by_lot(supplier_match_scores(spark, odd, as_of=day.isoformat())).keys() == still_open
