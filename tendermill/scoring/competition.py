@@ -16,7 +16,7 @@ from tendermill.operators.ranking import top
 from tendermill.operators.sampling import stratified_split
 from tendermill.scoring.features import log_value
 from tendermill.scoring.learners import LABEL, LEARNERS, PROBABILITIES, Training
-from tendermill.sources.tables import Versions
+from tendermill.sources.versions import Versions
 from tendermill.vocabulary import AWARD, LOT_KEY, LOW_COMPETITION_BIDS, MEDIUM_COMPETITION_BIDS
 
 log = logging.getLogger(__name__)
@@ -27,11 +27,9 @@ NUMERIC_FEATURES = ("log_value", "cpv_relevance", "affinity_score")
 CATEGORY_FEATURES = ("cpv_division", "cpv_group", "buyer_country_code", "procurement_procedure", "buyer_legal_type")
 FEATURES = (*NUMERIC_FEATURES, *CATEGORY_FEATURES)
 
-# An unknown value has a log_value of 0, far off any straight line, so log_value is learned in whole steps like a
-# category. The last step holds everything from about 24 million euros up.
-_CODED = ("log_value", *CATEGORY_FEATURES)
-_UNCODED = tuple(name for name in FEATURES if name not in _CODED)
-_HIGHEST_VALUE_STEP = 17
+# An unknown value has a log_value of 0, far off any straight line, so a flag lets the learner treat it apart.
+_UNKNOWN_VALUE = "value_is_unknown"
+_NUMBERS = (*NUMERIC_FEATURES, _UNKNOWN_VALUE)
 
 FEWEST_EXAMPLES = 100
 TEST_SHARE = 0.2
@@ -51,8 +49,8 @@ def _features() -> dict[str, Column]:
 def _inputs(features: dict[str, Column] | None = None) -> dict[str, Column]:
     """The features as the stages' own columns. Codes are spelt ``name=value``, as Spark ML rejects empty text."""
     values = features or {name: F.col(name) for name in FEATURES}
-    values = values | {"log_value": F.least(F.floor(values["log_value"]), F.lit(_HIGHEST_VALUE_STEP))}
-    codes = {name: F.concat_ws("=", F.lit(name), values[name].cast("string")) for name in _CODED}
+    values = values | {_UNKNOWN_VALUE: (values["log_value"] == 0).cast("double")}
+    codes = {name: F.concat_ws("=", F.lit(name), values[name]) for name in CATEGORY_FEATURES}
     return {f"_{name}": value for name, value in (values | codes).items()}
 
 
@@ -100,17 +98,19 @@ def _fit(examples: DataFrame, learner: str, settings: dict) -> tuple[PipelineMod
     rows = examples.withColumns({**_inputs(), LABEL: label_code})
     rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "vals": list(LABELS)}})
     coder = StringIndexer(
-        inputCols=[f"_{name}" for name in _CODED],
-        outputCols=[f"_{name}_code" for name in _CODED],
+        inputCols=[f"_{name}" for name in CATEGORY_FEATURES],
+        outputCols=[f"_{name}_code" for name in CATEGORY_FEATURES],
         stringOrderType="alphabetAsc",
         handleInvalid="keep",
     ).fit(rows)
 
     # One more code than there are values stands for those that training hasn't seen.
     sizes = {name: len(values) + 1 for name, values in zip(coder.getOutputCols(), coder.labelsArray)}
-    training = Training(coder.transform(rows), [f"_{name}" for name in _UNCODED], sizes, len(LABELS))
+    training = Training(coder.transform(rows), [f"_{name}" for name in _NUMBERS], sizes, len(LABELS))
     fitted = LEARNERS[learner](training, settings)
-    return PipelineModel([coder, *fitted.stages]), dict(zip((*_UNCODED, *_CODED), fitted.shares))
+    importance = dict(zip((*_NUMBERS, *CATEGORY_FEATURES), fitted.shares))
+    importance["log_value"] += importance.pop(_UNKNOWN_VALUE)
+    return PipelineModel([coder, *fitted.stages]), importance
 
 
 @dataclass(frozen=True)
