@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from tendermill.functions.ordering import ascending_key
 from tendermill.plans.run_log import FAILED, SKIPPED, SUCCESS, RunLog
 from tendermill.scoring.competition import BID_COUNT, Metrics, current_model
-from tendermill.scoring.opportunities import LOOKBACK_DAYS, PIN_COLUMNS, ItMarket, with_scores
+from tendermill.scoring.opportunities import LOOKBACK_DAYS, ItMarket, with_scores
+from tendermill.scoring.published import published_table
 from tendermill.session import side_by_side
 from tendermill.sources.dataset import no_rows, one_row
 from tendermill.sources.schemas import DATE, INTEGER, NUMBER, TEXT, columns
-from tendermill.sources.tables import SnapshotTable
 from tendermill.vocabulary import LOT_KEY
 
 log = logging.getLogger(__name__)
 
 TASK = "run_ml_scoring"
-PUBLISHED = ("opportunities", "buyer_affinity", "pins")
 _SUCCESS_MESSAGE = "{opportunities:,} live lots, expected value €{total_expected_value:,.0f}; {pins:,} announced lots"
 
 OPPORTUNITIES = columns(
@@ -68,9 +67,11 @@ class ScoringRun:
     metrics: Metrics | None = None
 
 
-def published_table(spark: SparkSession, target: str, name: str) -> SnapshotTable:
-    """One of the ``PUBLISHED`` tables."""
-    return SnapshotTable(spark, f"{target}/{name}")
+def publish_pins(lots_enriched: DataFrame, model_location: str, target: str, retrain: bool = False) -> DataFrame:
+    """Replace only the table of scored announcements under ``target``, as a whole run would, and return it."""
+    market = ItMarket.of(lots_enriched)
+    pins = market.scored_pins(current_model(market.lots, model_location, retrain))
+    return published_table(lots_enriched.sparkSession, target, "pins").replace(pins)
 
 
 def _figures(it_lots: DataFrame, opportunities: DataFrame, buyer_affinity: DataFrame, pins: DataFrame) -> dict:
@@ -103,7 +104,7 @@ def _score(
     tables = {
         "opportunities": with_scores(market.live_lots(lookback_days), model).select(*OPPORTUNITIES.names),
         "buyer_affinity": market.affinity,
-        "pins": with_scores(market.pins(), model).select(*PIN_COLUMNS, "p_low_competition", "p_win", "expected_value"),
+        "pins": market.scored_pins(model),
     }
     if target is not None:
         written = side_by_side(spark, lambda name: published_table(spark, target, name).replace(tables[name]), tables)

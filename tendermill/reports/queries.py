@@ -1,7 +1,8 @@
 """The reports, computed from a folder of source tables.
 
 With ``built``, the location of a built warehouse, a report scans the written silver and gold tables instead
-of deriving them from the sources.
+of deriving them from the sources. With ``published``, the target of a scoring run, the reports on early signals scan
+nothing but the table that it published, and neither write nor train anything.
 """
 
 import logging
@@ -10,9 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.reports import awards, buyers, market, radar, runs, signals, tenders, trends
+from tendermill.reports import awards, buyers, market, outcomes, radar, runs, signals, tenders, trends
 from tendermill.scoring.competition import current_model
-from tendermill.scoring.opportunities import ItMarket, with_scores
+from tendermill.scoring.opportunities import ItMarket
+from tendermill.scoring.published import published_table
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.folders import materialize, output_folder
 from tendermill.vocabulary import LOT_KEY
@@ -52,7 +54,7 @@ def procurement_type_distribution(spark: SparkSession, data_dir: str, built: str
 
 def exact_notice_counts(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Distinct notices per type and country, and by how much summed KPIs over-count them."""
-    return market.exact_notice_counts(Warehouse.over(spark, data_dir, built)["lots_enriched"])
+    return market.exact_notice_counts(Warehouse.over(spark, data_dir, built).lots_without_winners())
 
 
 def approx_market_reach(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
@@ -62,7 +64,7 @@ def approx_market_reach(spark: SparkSession, data_dir: str, built: str | None =
 
 def approx_lot_value_quantiles(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Typical and high lot values per notice type and division."""
-    return market.lot_value_quantiles(Warehouse.over(spark, data_dir, built)["lots_enriched"])
+    return market.lot_value_quantiles(Warehouse.over(spark, data_dir, built).lots_without_winners())
 
 
 def notice_volume_by_date(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
@@ -92,7 +94,7 @@ def segment_growth(spark: SparkSession, data_dir: str, built: str | None = None)
 
 def largest_open_lots(spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 10) -> DataFrame:
     """The most valuable tenders, each listed once."""
-    return tenders.largest_open_lots(Warehouse.over(spark, data_dir, built)["lots_enriched"], limit)
+    return tenders.largest_open_lots(Warehouse.over(spark, data_dir, built).lots_without_winners(), limit)
 
 
 def largest_awarded_lots(spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 10) -> DataFrame:
@@ -102,7 +104,7 @@ def largest_awarded_lots(spark: SparkSession, data_dir: str, built: str | None =
 
 def republished_tenders(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Notices whose tender appeared again under a new id, with the version that now stands."""
-    return tenders.republished_tenders(Warehouse.over(spark, data_dir, built)["lots_enriched"])
+    return tenders.republished_tenders(Warehouse.over(spark, data_dir, built).lots_without_winners())
 
 
 def top_winners(spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 15) -> DataFrame:
@@ -121,9 +123,21 @@ def resolved_winner_totals(spark: SparkSession, data_dir: str, built: str | None
     return awards.resolved_winner_totals(warehouse["lots_enriched"], warehouse["organizations"])
 
 
+def tender_outcomes(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
+    """Every tendered lot with its award, if one followed: when it came, who won and how many bid."""
+    warehouse = Warehouse.over(spark, data_dir, built)
+    return outcomes.tender_outcomes(warehouse["lots_enriched"], warehouse["organizations"])
+
+
+def buyer_supplier_concentration(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
+    """How each buyer's awarded value spreads over its suppliers, and which of them holds the largest share."""
+    warehouse = Warehouse.over(spark, data_dir, built)
+    return outcomes.supplier_concentration(warehouse["lots_enriched"], warehouse["organizations"])
+
+
 def award_success_rates(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """How often lots find a winner and how many bids they draw, per country and division."""
-    return awards.success_rates(Warehouse.over(spark, data_dir, built)["lots_enriched"])
+    return awards.success_rates(Warehouse.over(spark, data_dir, built).lots_without_winners())
 
 
 def award_criteria_breakdown(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
@@ -134,7 +148,7 @@ def award_criteria_breakdown(spark: SparkSession, data_dir: str, built: str | No
 
 def top_buyers(spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 20) -> DataFrame:
     """Buyers ranked by the euro value of their lots."""
-    return buyers.top_buyers(Warehouse.over(spark, data_dir, built)["lots_enriched"], limit)
+    return buyers.top_buyers(Warehouse.over(spark, data_dir, built).lots_without_winners(), limit)
 
 
 def top_buyer_kpis(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
@@ -144,7 +158,7 @@ def top_buyer_kpis(spark: SparkSession, data_dir: str, built: str | None = None)
 
 def buyer_profiles(spark: SparkSession, data_dir: str, built: str | None = None, name: str | None = None) -> DataFrame:
     """The profile of every buyer, or of the one called ``name``."""
-    return buyers.profiles(Warehouse.over(spark, data_dir, built)["lots_enriched"], name)
+    return buyers.profiles(Warehouse.over(spark, data_dir, built).lots_without_winners(), name)
 
 
 def buyer_type_distribution(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
@@ -212,25 +226,35 @@ def value_by_deadline(spark: SparkSession, data_dir: str, built: str | None = No
 
 
 def _it_market(spark: SparkSession, data_dir: str, built: str | None) -> ItMarket:
-    return ItMarket.of(Warehouse.over(spark, data_dir, built)["lots_enriched"])
+    return ItMarket.of(Warehouse.over(spark, data_dir, built).lots_without_winners())
+
 
+def _signals(spark: SparkSession, data_dir: str, built: str | None, published: str | None) -> DataFrame:
+    pins = published_table(spark, published, "pins").read() if published else _it_market(spark, data_dir, built).pins()
+    return signals.from_pins(pins)
 
-def pin_watchlist(spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 1_000) -> DataFrame:
+
+def pin_watchlist(
+    spark: SparkSession, data_dir: str, built: str | None = None, limit: int = 1_000, published: str | None = None
+) -> DataFrame:
     """Early buying signals ranked by priority and expected value, each listed once."""
-    return signals.watchlist(signals.from_pins(_it_market(spark, data_dir, built).pins()), limit)
+    return signals.watchlist(_signals(spark, data_dir, built, published), limit)
 
 
-def pin_kpis(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
+def pin_kpis(spark: SparkSession, data_dir: str, built: str | None = None, published: str | None = None) -> DataFrame:
     """Count, priority count, expected value and median age of the early signals."""
-    return signals.kpis(signals.from_pins(_it_market(spark, data_dir, built).pins()))
+    return signals.kpis(_signals(spark, data_dir, built, published))
 
 
 def pin_value_breakdown(
-    spark: SparkSession, data_dir: str, built: str | None = None, countries: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    built: str | None = None,
+    countries: Sequence[str] = (),
+    published: str | None = None,
 ) -> DataFrame:
     """The expected value of the early signals by country and by product line."""
-    announced = signals.from_pins(_it_market(spark, data_dir, built).pins())
-    return signals.value_breakdown(signals.filtered(announced, countries))
+    return signals.value_breakdown(signals.filtered(_signals(spark, data_dir, built, published), countries))
 
 
 def priority_pins(
@@ -240,12 +264,18 @@ def priority_pins(
     countries: Sequence[str] = (),
     priority_only: bool = True,
     model_location: str | None = None,
+    published: str | None = None,
 ) -> DataFrame:
-    """The early signals worth an approach, with their win probability. A model is trained if none is stored."""
-    it_market = _it_market(spark, data_dir, built)
-    model = current_model(it_market.lots, model_location or output_folder(spark, "model"))
-    chosen = signals.filtered(signals.from_pins(with_scores(it_market.pins(), model)), countries, priority_only)
-    return chosen.select(
+    """The early signals worth an approach, with their win probability.
+
+    Unless they are ``published``, they are scored here, by a model that is trained if none is stored.
+    """
+    if published:
+        pins = published_table(spark, published, "pins").read()
+    else:
+        it_market = _it_market(spark, data_dir, built)
+        pins = it_market.scored_pins(current_model(it_market.lots, model_location or output_folder(spark, "model")))
+    return signals.filtered(signals.from_pins(pins, "p_win"), countries, priority_only).select(
         *LOT_KEY, "title", "buyer_name", "country", "product_line", "value_m", "pin_ev_m", "p_win", "days_since_pin"
     )
 

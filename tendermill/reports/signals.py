@@ -11,6 +11,7 @@ from tendermill.operators.joins import look_up
 from tendermill.operators.ranking import top
 from tendermill.operators.reshaping import by_dimension
 from tendermill.reports.tenders import distinct_tenders
+from tendermill.scoring.opportunities import PIN_COLUMNS
 from tendermill.sources.folders import materialize
 from tendermill.vocabulary import ANNOUNCEMENT, LOT_KEY, NOTICE_ID, TENDER
 
@@ -23,11 +24,13 @@ def _most_urgent_first() -> list[Column]:
     return descending("priority", "exact_ev_m")
 
 
-def from_pins(pins: DataFrame) -> DataFrame:
-    """One signal per announced tender, represented by its most urgent lot, with amounts in millions."""
-    announced = distinct_tenders(
-        pins.withColumn("exact_ev_m", _millions("pin_ev")), _most_urgent_first() + ascending("lot_id")
-    )
+def from_pins(pins: DataFrame, *more: str) -> DataFrame:
+    """One signal per announced tender, represented by its most urgent lot, with amounts in millions.
+
+    Beyond the columns that every report on signals needs, only those named in ``more`` are read.
+    """
+    lots = pins.select(*PIN_COLUMNS, *more, _millions("pin_ev").alias("exact_ev_m"))
+    announced = distinct_tenders(lots, _most_urgent_first() + ascending("lot_id"))
     amounts = {"value_m": F.bround(_millions("value_eur"), 2), "pin_ev_m": F.bround("exact_ev_m", 2)}
     return announced.withColumns(amounts)
 

@@ -54,6 +54,13 @@ PIN_COLUMNS = (
     "days_since_pin",
     "priority",
 )
+PUBLISHED_PIN_COLUMNS = (
+    *(*LOT_KEY, "lot_name", "description", "notice_type", "issue_date"),
+    *("buyer_name", "buyer_org_ref", "buyer_country_code", "buyer_legal_type"),
+    *("lot_value_eur", "value_eur", "submission_deadline_date", "procurement_type"),
+    *("cpv_code", "cpv_name", "cpv_division", "product_line", "cpv_relevance"),
+    *("affinity_score", "pin_ev", "days_since_pin", "priority", "p_low_competition", "p_win", "expected_value"),
+)
 
 
 def _blend(shares: dict[str, float]) -> Column:
@@ -75,6 +82,7 @@ def with_scores(lots: DataFrame, model: CompetitionModel) -> DataFrame:
 
 def _one_row_per_valued_lot(lots: DataFrame) -> DataFrame:
     order = descending("value_eur") + ascending("cpv_code", "lot_name", "lot_value_eur")
+    order += ascending("description", "submission_deadline_date", "procurement_type")
     return first_per_key(lots.where(F.col("value_eur") > 0), LOT_KEY, order)
 
 
@@ -87,8 +95,9 @@ class ItMarket:
 
     @classmethod
     def of(cls, lots_enriched: DataFrame) -> ItMarket:
-        """Both tables are read many times over, so they are computed once, without the lots' long texts."""
-        lots = materialize(it_lots(lots_enriched), "it-lots")
+        """Both tables are read many times, so they are computed once. Only announcements keep their long text."""
+        description = F.when(F.col("notice_type") == ANNOUNCEMENT, F.col("description")).alias("description")
+        lots = materialize(it_lots(lots_enriched, description, "submission_deadline_date", "cpv_name"), "it-lots")
         return cls(lots, materialize(buyer_affinity(lots), "affinity"))
 
     @property
@@ -112,3 +121,7 @@ class ItMarket:
                 "priority": is_priority(),
             }
         )
+
+    def scored_pins(self, model: CompetitionModel) -> DataFrame:
+        """The :meth:`pins` as they are published: with the model's scores and all that their reports show."""
+        return with_scores(self.pins(), model).select(*PUBLISHED_PIN_COLUMNS)

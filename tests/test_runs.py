@@ -2,12 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tendermill.plans import queries
 from tendermill.plans.daily import Layout
 from tendermill.plans.run_log import RunLog
-from tendermill.plans.scoring_run import published_table, run_scoring
+from tendermill.plans.scoring_run import run_scoring
+from tendermill.reports import queries as reports
 from tendermill.scoring.competition import TooFewExamples
+from tendermill.scoring.published import published_table
 from tendermill.warehouse.models import Warehouse
 from tests import brute_force
 from tests.support import (
@@ -40,7 +44,7 @@ def test_a_run_publishes_three_tables_a_summary_and_a_log_entry(spark, odd, tmp_
         for name in ("opportunities", "buyer_affinity", "pins")
     )
     assert_same_rows(without(opportunities, *MODEL_COLUMNS), sql_rows(odd, "live_it_lots"))
-    assert_same_rows(without(pins, *MODEL_COLUMNS), sql_rows(odd, "pin_monitor"))
+    assert_same_rows(without(pins, *MODEL_COLUMNS), sql_rows(odd, "published_pins"))
     assert_same_rows(affinity, sql_rows(odd, "buyer_affinity"))
     assert_scores_add_up(opportunities + pins)
 
@@ -64,6 +68,25 @@ def test_a_run_publishes_three_tables_a_summary_and_a_log_entry(spark, odd, tmp_
     assert entry["message"].startswith(f"{len(opportunities)} live lots")
 
 
+def test_the_pin_reports_are_served_from_the_published_table_alone(spark, odd, trained, no_training, tmp_path, monkeypatch):
+    target = str(tmp_path)
+    with pytest.raises(FileNotFoundError, match="pins"):
+        reports.pin_kpis(spark, odd, published=target)
+    pins = queries.publish_pin_table(spark, odd, target, trained.location)
+    assert_same_rows(pins.drop(*MODEL_COLUMNS), sql_rows(odd, "published_pins"))
+    pins = published_table(spark, target, "pins").replace(pins.withColumns({"title": F.lit(1), "country": F.lit(2)}))
+    from_sources = rows_of(reports.priority_pins(spark, odd, model_location=trained.location))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda *_, **__: pytest.fail("serving should write nothing"))
+        for name in ("pin_watchlist", "pin_kpis", "pin_value_breakdown"):
+            assert_same_rows(getattr(reports, name)(spark, "nowhere", published=target), sql_rows(odd, name))
+        assert_same_rows(reports.priority_pins(spark, "nowhere", published=target), from_sources)
+
+    published_table(spark, target, "pins").replace(pins.limit(0))
+    assert reports.pin_kpis(spark, "nowhere", published=target).first().pins == 0
+
+
 def test_a_dry_run_reuses_the_model_and_outlives_a_broken_log(spark, odd, trained, no_training, tmp_path, monkeypatch):
     stop_before_marker(monkeypatch, "_committed")
     lots = Warehouse.over(spark, odd)["lots_enriched"]
