@@ -11,22 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tendermill.assistant import calls
 from tendermill.ingestion import editions, loading
 from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE
-from tendermill.plans.daily import Layout, run_daily_refresh
+from tendermill.plans.daily import Layout, build_warehouse, ingest_and_build, run_daily_refresh
 from tendermill.plans.run_log import RunLog
-from tendermill.plans.scoring_run import PUBLISHED, published_table, run_scoring
+from tendermill.plans.scoring_run import run_scoring
 from tendermill.queries import all_queries
 from tendermill.reports import runs
 from tendermill.scoring.opportunities import LOOKBACK_DAYS
+from tendermill.scoring.published import PUBLISHED, published_table
 from tendermill.session import open_session
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.landing import Landing
+from tendermill.streaming import rollups
 from tendermill.streaming.files import follow_folder
-from tendermill.warehouse import quality
+from tendermill.warehouse import quality, upkeep
 from tendermill.warehouse.models import Warehouse
 
 Options = argparse.Namespace
 
 _ROWS_SHOWN = 50
+_KEPT_CURRENT = {
+    "notices": upkeep.CurrentNotices,
+    "kpis": upkeep.MarketKpis,
+    "streamed-kpis": rollups.kpi_rollup,
+    "streamed-volume": rollups.volume_rollup,
+}
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -43,6 +51,8 @@ _OPTIONS = {
     "--target": {"required": True, "help": "folder for the stored tables, the warehouse and the scores"},
     "--model": {"required": True, "help": "folder where the competition model is kept"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "files per batch; raise it on a cluster"},
+    "--schema": {"help": "also name the tables in this schema of the session's catalog"},
+    "--lot-details": {"action": "store_true", "help": "also store each lot's additional category and landing time"},
     "--year": {"type": int, "help": "take only editions of this year"},
     "--first": {"type": int, "default": 1, "help": "number of the first edition of that year"},
     "--count": {"type": int, "default": editions.MOST_TRIES, "help": "how many editions of that year"},
@@ -53,6 +63,8 @@ _OPTIONS = {
     "--set": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "models": {"nargs": "*", "help": "models or layers; all by default"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "kind": {"choices": sorted(_KEPT_CURRENT), "help": "what the table holds"},
+    "location": {"help": "the table's folder"},
     "statement": {"help": "a Spark SQL query"},
     "tool": {"help": "a tool of the assistant's catalogue"},
     "arguments": {"nargs": "?", "help": "a JSON object"},
@@ -71,7 +83,7 @@ def _deliver(rows: DataFrame, options: Options) -> None:
 
 
 def _packages(spark: SparkSession, options: Options) -> DataFrame:
-    return Dataset(spark, options.data).read_on_all_cores("edition_packages")
+    return Dataset(spark, options.data).read("edition_packages")
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
@@ -95,7 +107,7 @@ def catch_up(spark: SparkSession, options: Options) -> None:
 def ingest(spark: SparkSession, options: Options) -> None:
     """Append the landed files that aren't stored yet to the stored tables."""
     landing, stored = Landing(spark, options.landing), Layout(options.target).stored
-    print(json.dumps(loading.ingest_new_files(landing, stored, options.batch_size).new_rows))
+    print(json.dumps(loading.ingest_new_files(landing, stored, options.batch_size, options.lot_details).new_rows))
 
 
 def load_keyed(spark: SparkSession, options: Options) -> None:
@@ -119,12 +131,24 @@ def check(spark: SparkSession, options: Options) -> int:
 
 def build(spark: SparkSession, options: Options) -> None:
     """Build warehouse models from the stored tables."""
-    _show(_warehouse(spark, options).build(*options.models).summary(*options.models))
+    cpv_codes = Dataset(spark, options.data).read("cpv_codes")
+    _show(build_warehouse(cpv_codes, options.target, *options.models, schema=options.schema).summary(*options.models))
+
+
+def update(spark: SparkSession, options: Options) -> None:
+    """Run ingest and build, one after the other."""
+    cpv_codes, landing = Dataset(spark, options.data).read("cpv_codes"), Landing(spark, options.landing)
+    _show(ingest_and_build(cpv_codes, landing, options.target, None, options.batch_size, options.schema).summary())
+
+
+def compact(spark: SparkSession, options: Options) -> None:
+    """Fold the changes of a table that is kept current, so that it is quick to read again."""
+    _KEPT_CURRENT[options.kind](spark, options.location).changes.compact()
 
 
 def score(spark: SparkSession, options: Options) -> None:
     """Score the IT lots and publish opportunities, buyer affinities and announcements."""
-    lots, scores = _warehouse(spark, options)["lots_enriched"], Layout(options.target).scores
+    lots, scores = _warehouse(spark, options).lots_without_winners(), Layout(options.target).scores
     run = run_scoring(lots, options.model, scores, options.lookback_days, options.retrain, write=not options.no_write)
     print(run.status, run.message)
 
@@ -132,9 +156,8 @@ def score(spark: SparkSession, options: Options) -> None:
 def refresh(spark: SparkSession, options: Options) -> None:
     """Run catch-up, ingest, build and score, one after the other."""
     cpv_codes, landing = Dataset(spark, options.data).read("cpv_codes"), Landing(spark, options.landing)
-    run = run_daily_refresh(
-        _packages(spark, options), cpv_codes, landing, options.target, options.model, batch_size=options.batch_size
-    )
+    settings = {"batch_size": options.batch_size, "schema": options.schema}
+    run = run_daily_refresh(_packages(spark, options), cpv_codes, landing, options.target, options.model, **settings)
     print(run.status, run.message)
 
 
@@ -169,13 +192,15 @@ def query(spark: SparkSession, options: Options) -> None:
 _COMMANDS: dict[Callable[[SparkSession, Options], int | None], tuple[str, ...]] = {
     backfill: ("--data", "--landing", "--target", "--year", "--first", "--count"),
     catch_up: ("--data", "--landing", "--target"),
-    ingest: ("--landing", "--target", "--batch-size"),
+    ingest: ("--landing", "--target", "--batch-size", "--lot-details"),
     load_keyed: ("--landing", "--target", "--batch-size"),
     follow: ("--landing", "--target", "--batch-size"),
     check: ("--target",),
-    build: ("models", "--data", "--target"),
+    build: ("models", "--data", "--target", "--schema"),
+    update: ("--data", "--landing", "--target", "--batch-size", "--schema"),
+    compact: ("kind", "location"),
     score: ("--data", "--target", "--model", "--lookback-days", "--retrain", "--no-write"),
-    refresh: ("--data", "--landing", "--target", "--model", "--batch-size"),
+    refresh: ("--data", "--landing", "--target", "--model", "--batch-size", "--schema"),
     status: ("--target",),
     ask: ("tool", "arguments", "--data", "--target"),
     sql: ("statement", "--data", "--target", "--output"),

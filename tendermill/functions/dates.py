@@ -10,15 +10,15 @@ _ANY_OFFSET = r"(Z|[+-]\d{1,2}:\d{2})"
 _REAL_OFFSET = r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)"
 
 
-def calendar_date(text: Column) -> Column:
-    """The day in ``2026-01-15``, ``2026-01-15Z`` or ``2026-01-15-5:00``; the offset never shifts it."""
-    return F.when(text.rlike(rf"\A{_DAY}{_ANY_OFFSET}?\z"), text.substr(1, 10).try_cast("date"))
+def calendar_date(text: str) -> str:
+    """SQL for the day in ``2026-01-15``, ``2026-01-15Z`` or ``2026-01-15-5:00``; the offset never shifts it."""
+    return rf"if({text} RLIKE r'\A{_DAY}{_ANY_OFFSET}?\z', try_cast(left({text}, 10) AS date), NULL)"
 
 
-def instant(day_text: Column, time_text: Column) -> Column:
-    """The moment named by a text that starts with a day and by a time such as ``12:00:00+01:00``."""
-    readable = time_text.rlike(rf"\A{_CLOCK}{_REAL_OFFSET}\z") & day_text.rlike(rf"\A{_DAY}")
-    return F.when(readable, F.concat(day_text.substr(1, 10), F.lit("T"), time_text).try_cast("timestamp_ltz"))
+def instant(day_text: str, time_text: str) -> str:
+    """SQL for the moment named by a text that starts with a day and by a time such as ``12:00:00+01:00``."""
+    readable = rf"{time_text} RLIKE r'\A{_CLOCK}{_REAL_OFFSET}\z' AND {day_text} RLIKE r'\A{_DAY}'"
+    return f"if({readable}, try_cast(concat(left({day_text}, 10), 'T', {time_text}) AS timestamp_ltz), NULL)"
 
 
 def utc_instant(text: Column) -> Column:

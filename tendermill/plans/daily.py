@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from tendermill.ingestion import editions, loading
 from tendermill.ingestion.batching import DEFAULT_BATCH_SIZE
-from tendermill.plans.scoring_run import ScoringRun, published_table, run_scoring
+from tendermill.plans.scoring_run import ScoringRun, run_scoring
+from tendermill.scoring.published import PUBLISHED, published_table
 from tendermill.sources.dataset import no_rows
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import SOURCE_TABLES, STORED_TABLES
+from tendermill.warehouse.catalog import NamedSchema
 from tendermill.warehouse.models import Warehouse
 
 
@@ -23,6 +25,7 @@ class Layout:
         self.streamed = f"{target}/streamed"
         self.warehouse = f"{target}/warehouse"
         self.scores = f"{target}/scores"
+        self.schema = f"{target}/schema"
 
     def sources(self, cpv_codes: DataFrame, first_scores: DataFrame | None = None) -> Callable[[str], DataFrame]:
         """The warehouse's sources. Scores are those of the last scoring run or, before any, ``first_scores``."""
@@ -36,6 +39,36 @@ class Layout:
         return tables.__getitem__
 
 
+def build_warehouse(
+    cpv_codes: DataFrame,
+    target: str,
+    *selection: str,
+    first_scores: DataFrame | None = None,
+    schema: str | None = None,
+) -> Warehouse:
+    """Build the chosen models from the tables stored under ``target``, and name all of these in ``schema`` if given."""
+    spark, layout = cpv_codes.sparkSession, Layout(target)
+    warehouse = Warehouse(spark, layout.sources(cpv_codes, first_scores), layout.warehouse).build(*selection)
+    if schema:
+        names = NamedSchema(spark, schema, layout.schema)
+        names.name_stored_tables(loading.stored_tables(spark, layout.stored))
+        names.name_models(warehouse)
+    return warehouse
+
+
+def ingest_and_build(
+    cpv_codes: DataFrame,
+    landing: Landing,
+    target: str,
+    first_scores: DataFrame | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    schema: str | None = None,
+) -> Warehouse:
+    """Store the landed files that are new, and then :func:`build_warehouse` with all models."""
+    loading.ingest_new_files(landing, Layout(target).stored, batch_size)
+    return build_warehouse(cpv_codes, target, first_scores=first_scores, schema=schema)
+
+
 def run_daily_refresh(
     packages: DataFrame,
     cpv_codes: DataFrame,
@@ -44,15 +77,19 @@ def run_daily_refresh(
     model_location: str,
     first_scores: DataFrame | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    schema: str | None = None,
 ) -> ScoringRun:
     """Unpack new editions, store their notices, rebuild the warehouse and score the IT lots.
 
     Each task works on what the one before has written, and none starts after a failure. All four can be repeated
     without effect, so a stopped run is resumed by starting it again. The warehouse is built before the scoring,
-    so its gold tables show the scores of the run before.
+    so its gold tables show the scores of the run before. With ``schema``, all tables are named in the catalog.
     """
     layout = Layout(target)
     editions.catch_up(packages, landing, layout.unpack_log)
-    loading.ingest_new_files(landing, layout.stored, batch_size)
-    warehouse = Warehouse(landing.spark, layout.sources(cpv_codes, first_scores), layout.warehouse).build()
-    return run_scoring(warehouse["lots_enriched"], model_location, layout.scores)
+    warehouse = ingest_and_build(cpv_codes, landing, target, first_scores, batch_size, schema)
+    run = run_scoring(warehouse.lots_without_winners(), model_location, layout.scores)
+    if schema:
+        scores = {name: published_table(landing.spark, layout.scores, name) for name in PUBLISHED}
+        NamedSchema(landing.spark, schema, layout.schema).name_snapshots(scores)
+    return run

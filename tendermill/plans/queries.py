@@ -4,26 +4,29 @@ The source tables are never changed: the runs work on copies under ``target``, b
 session's checkpoint directory.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.ingestion.batching import backlog_batch_size
 from tendermill.ingestion.loading import adopt_tables
-from tendermill.plans.daily import Layout, run_daily_refresh
+from tendermill.plans.daily import Layout, build_warehouse, ingest_and_build, run_daily_refresh
 from tendermill.plans.run_log import RunLog
-from tendermill.plans.scoring_run import ScoringRun, run_scoring
+from tendermill.plans.scoring_run import ScoringRun, publish_pins, run_scoring
 from tendermill.scoring.competition import BID_COUNT
 from tendermill.scoring.opportunities import LOOKBACK_DAYS
 from tendermill.sources.dataset import Dataset
 from tendermill.sources.folders import output_folder
 from tendermill.sources.landing import Landing
 from tendermill.sources.schemas import STORED_TABLES
+from tendermill.warehouse.catalog import NamedSchema
 from tendermill.warehouse.models import Warehouse
 
 
 def _scoring_run(spark: SparkSession, data_dir: str, target: str | None, **options) -> ScoringRun:
     data, target = Dataset(spark, data_dir), target or output_folder(spark, "scoring")
     RunLog(spark, target).adopt(data.read("run_status"))
-    lots = Warehouse(spark, data.read)["lots_enriched"]
+    lots = Warehouse(spark, data.read).lots_without_winners()
     if not data.has_column("lots", BID_COUNT):
         lots = lots.drop(BID_COUNT)
     return run_scoring(lots, f"{target}/model", target, **options)
@@ -45,6 +48,38 @@ def scoring_run_summary(spark: SparkSession, data_dir: str, target: str | None =
     return _scoring_run(spark, data_dir, target).summary
 
 
+def publish_pin_table(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    model_location: str | None = None,
+    retrain: bool = False,
+) -> DataFrame:
+    """Publish the scored early signals, from which their reports are then served; returns the table."""
+    lots, target = Warehouse.over(spark, data_dir).lots_without_winners(), target or output_folder(spark, "pins")
+    return publish_pins(lots, model_location or f"{target}/model", target, retrain)
+
+
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Name the stored tables and models in a schema (by default a new one), then ingest and rebuild.
+
+    Returns what another session finds under each name before and after.
+    """
+    data, target = Dataset(spark, data_dir), target or output_folder(spark, "named")
+    layout, schema = Layout(target), schema or f"procurement_{uuid4().hex}"
+    cpv_codes, scores = data.read("cpv_codes"), data.read("prior_scores")
+    adopt_tables(spark, {name: data.read(name, missing_ok=True) for name in STORED_TABLES}, layout.stored)
+    build_warehouse(cpv_codes, target, first_scores=scores, schema=schema)
+    names = NamedSchema(spark, schema, layout.schema)
+    before = names.contents().selectExpr("table_name", "materialized", "rows AS rows_before")
+
+    landing = Landing(spark, packed=data.read("notice_files"))
+    ingest_and_build(cpv_codes, landing, target, scores, backlog_batch_size(spark), schema)
+    return before.join(names.contents().selectExpr("table_name", "rows AS rows_after", "value_eur"), "table_name")
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the whole daily chain, taking the source tables as yesterday's state; returns the live opportunities."""
     data, target = Dataset(spark, data_dir), target or output_folder(spark, "daily")
@@ -52,7 +87,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     adopt_tables(spark, {name: data.read(name, missing_ok=True) for name in STORED_TABLES}, layout.stored)
     RunLog(spark, layout.scores).adopt(data.read("run_status"))
     run = run_daily_refresh(
-        data.read_on_all_cores("edition_packages"),
+        data.read("edition_packages"),
         data.read("cpv_codes"),
         Landing(spark, f"{target}/landing", packed=data.read("notice_files")),
         target,

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.dates import calendar_date, instant
 
+# The cleaned columns as SQL, so that views in the catalog share them with the functions below.
+NOTICE_DATES = {name: calendar_date(name) for name in ("issue_date", "publication_date")}
+LOT_DEADLINE = {
+    "submission_deadline_date": calendar_date("submission_deadline_date"),
+    "submission_deadline_time": instant("submission_deadline_date", "submission_deadline_time"),
+}
+
 
 def clean_notices(notices: DataFrame) -> DataFrame:
     """Read the issue and publication dates, each from its own text."""
-    return notices.withColumns({name: calendar_date(F.col(name)) for name in ("issue_date", "publication_date")})
+    return notices.withColumns({name: F.expr(value) for name, value in NOTICE_DATES.items()})
 
 
 def clean_lots(lots: DataFrame) -> DataFrame:
     """Read the deadline as a date, and together with its time of day as an instant."""
-    day, time = F.col("submission_deadline_date"), F.col("submission_deadline_time")
-    return lots.withColumns(
-        {"submission_deadline_date": calendar_date(day), "submission_deadline_time": instant(day, time)}
-    )
+    return lots.withColumns({name: F.expr(value) for name, value in LOT_DEADLINE.items()})
 
 
 def unchanged(rows: DataFrame) -> DataFrame:

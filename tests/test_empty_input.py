@@ -15,6 +15,7 @@ NEED_A_MODEL = {
     "opportunity_scoring_run",
     "scoring_run_summary",
     "daily_refresh",
+    "publish_pin_table",
 }
 
 
@@ -28,4 +29,5 @@ def test_jobs_give_no_rows_or_refuse_to_train(spark, empty):
             return "refused"
 
     outcomes = dict(zip(queries, side_by_side(spark, outcome, queries)))
-    assert outcomes == {name: "refused" if name in NEED_A_MODEL else [] for name in queries}
+    assert [(row.rows_before, row.rows_after) for row in outcomes.pop("publish_named_tables")] == [(0, 0)] * 12
+    assert outcomes == {name: "refused" if name in NEED_A_MODEL else [] for name in outcomes}

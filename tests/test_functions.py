@@ -1,5 +1,7 @@
 from datetime import UTC, date, datetime
 
+from pyspark.sql import functions as F
+
 from tendermill.functions import dates, numbers, paths
 from tests.support import evaluate, frame
 
@@ -12,7 +14,7 @@ def test_only_exact_real_dates_are_read(spark):
     readable = dict.fromkeys(["2024-02-29", "2024-02-29Z", "2024-02-29+14:00", "2024-02-29-5:00"], date(2024, 2, 29))
     misshapen = ["2024-02-29ZZ", "2024-02-29\n", " 2024-02-29", "2024-2-9", "29/02/2024", "2024-02-29T10:00:00Z", ""]
     unreal = ["2025-02-29", "2025-13-01", "0000-01-01", "２０２４-02-29", None]
-    _assert_maps(spark, dates.calendar_date, readable | dict.fromkeys(misshapen + unreal))
+    _assert_maps(spark, lambda _: F.expr(dates.calendar_date("input_0")), readable | dict.fromkeys(misshapen + unreal))
 
 
 def test_a_deadline_needs_a_day_a_time_and_an_offset(spark):
@@ -24,7 +26,8 @@ def test_a_deadline_needs_a_day_a_time_and_an_offset(spark):
         (None, "12:00:00Z"): None,
     }
     cases |= {("2026-01-15", time): None for time in ("12:00:00", "24:00:00Z", "12:00:00.0Z", "12:00:00+18:30", None)}
-    assert evaluate(spark, dates.instant, *zip(*cases)) == list(cases.values())
+    moment = F.expr(dates.instant("input_0", "input_1"))
+    assert evaluate(spark, lambda *_: moment, *zip(*cases)) == list(cases.values())
 
 
 def test_the_year_of_a_moment_is_taken_in_utc(spark):
