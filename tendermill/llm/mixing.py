@@ -128,13 +128,10 @@ def _plan(rows: DataFrame, weights: Weights, share: float, max_copies: int, seed
         return materialize(planned.select(*sized.columns, "source_size", "target", "repeats", copies), "mix")
 
 
-def _chunks(rows: DataFrame, times: str) -> DataFrame:
-    """Stand for ``times`` repeats of each row by chunks of bounded length, each with its ``first`` number."""
-    firsts = F.when(F.col(times) > 0, F.sequence(F.lit(0), F.col(times) - 1, F.lit(_NUMBERS_AT_ONCE)))
-    return rows.withColumn("first", F.explode(firsts))
-
-
-def _numbered(chunks: DataFrame, times: str) -> DataFrame:
+def _repeated(plan: DataFrame, times: str) -> DataFrame:
+    """Each row ``times`` times, with a ``number`` from 0. Very many are dealt out in chunks before they are made."""
+    firsts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_NUMBERS_AT_ONCE))
+    chunks = plan.where(F.col(times) > 0).withColumn("first", F.explode_outer(firsts)).repartition("doc_key", "first")
     last = F.least(F.col(times), F.col("first") + _NUMBERS_AT_ONCE) - 1
     return chunks.withColumn("number", F.explode(F.sequence("first", last)))
 
@@ -156,8 +153,7 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
     taken; a long one is taken whole or not at all. Repeated rows each count, and share their copies evenly. Null
     ids are ids like any other, other columns are ignored, and an empty table gives no rows.
     """
-    chunks = _chunks(_plan(_keyed_by_source(docs), weights, share, max_copies, seed), "repeats")
-    rows = _numbered(chunks.repartition("doc_key", "first"), "repeats")
+    rows = _repeated(_plan(_keyed_by_source(docs), weights, share, max_copies, seed), "repeats")
     rows = rows.withColumn("copies", F.expr("(copies + number) DIV repeats"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return rows.select("doc_key.doc_id", "source", "size", "source_size", "target", "copies", taken)
@@ -166,5 +162,5 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
 def mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
     """The corpus that :func:`plan_mix` describes: each document once per copy, with ``copy`` counting from 0."""
     rows = _keyed_by_source(docs)
-    taken = _plan(rows, weights, share, max_copies, seed).where("copies > 0").select("doc_key", "copies")
-    return unpacked(_numbered(_chunks(one_row_each(rows, taken), "copies"), "copies"), copy=F.col("number"))
+    taken = _plan(rows, weights, share, max_copies, seed).select("doc_key", "copies")
+    return unpacked(one_row_each(rows, _repeated(taken, "copies")), copy=F.col("number"))
