@@ -30,31 +30,32 @@ _UP_TO_NEXT_LINE = re.compile(r"\s*+\Z|\s*\n")
 class Chunker(NamedTuple):
     """Cuts texts into chunks of ``min_lines`` to about ``max_lines`` lines, not counting blank ones.
 
-    Once a chunk is long enough, it ends where the hash of the last ``window`` lines is divisible by ``divisor``.
+    A chunk ends where the hash of the last ``window`` lines is lower than anywhere less than ``min_lines`` away. That
+    depends on no earlier boundary, and makes the average chunk one line short of twice ``min_lines``.
     """
 
     window: int = 2
-    divisor: int = 3
     min_lines: int = 2
     max_lines: int = 32
 
-    def chunks(self, text: str) -> list[tuple[int, int]]:
-        """Start and end of each chunk. Too few lines at the end join the last chunk, and alone they make none."""
-        chunks: list[tuple[int, int]] = []
-        recent, leaving = deque([0] * self.window), pow(_BASE, self.window, _MODULUS)
-        rolling = n_lines = start = end = 0
-        for line in _LINE.finditer(text):
-            start, end, n_lines = start if n_lines else line.start(), line.end(), n_lines + 1
-            recent.append(xxh3_64_intdigest(line[0].encode()))
+    def _rolling_hashes(self, lines: list[str]) -> Iterator[int]:
+        recent, leaving, rolling = deque([0] * self.window), pow(_BASE, self.window, _MODULUS), 0
+        for line in lines:
+            recent.append(xxh3_64_intdigest(line.encode()))
             rolling = (rolling * _BASE + recent[-1] - recent.popleft() * leaving) % _MODULUS
-            if n_lines >= self.min_lines and (rolling % self.divisor == 0 or n_lines >= self.max_lines):
-                chunks.append((start, end))
-                n_lines = 0
-        if n_lines >= self.min_lines:
-            chunks.append((start, end))
-        elif chunks:
-            chunks[-1] = (chunks[-1][0], end)
-        return chunks
+            yield rolling
+
+    def chunks(self, text: str) -> list[tuple[int, int]]:
+        """Start and end of each chunk. Together they cover all lines, unless those are too few for one."""
+        lines, reach = list(_LINE.finditer(text)), self.min_lines - 1
+        hashes, chunks, first = list(self._rolling_hashes([line[0] for line in lines])), [], 0
+        for last in range(reach, len(lines) - self.min_lines):
+            nearby = hashes[last - reach : last] + hashes[last + 1 : last + 1 + reach]
+            is_boundary = all(hashes[last] < other for other in nearby) or last - first + 1 >= self.max_lines
+            if is_boundary and last - first >= reach:
+                chunks.append((lines[first].start(), lines[last].end()))
+                first = last + 1
+        return [*chunks, (lines[first].start(), lines[-1].end())] if len(lines) >= self.min_lines else []
 
     def digest(self, chunk: str) -> bytes:
         return xxh3_128_digest(chunk.encode())

@@ -33,7 +33,7 @@ class Spans(NamedTuple):
 
 
 class Cut(NamedTuple):
-    """A stretch to remove, and the document in which its beginning occurred first."""
+    """A stretch to remove, and the earliest document that was seen to hold its beginning."""
 
     start: int
     end: int
