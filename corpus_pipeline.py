@@ -6,8 +6,6 @@ last, long texts are processed whole, and an empty table stays empty. Repeated r
 near-deduplication leaves one of them.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from tendermill.llm.near_dedup import drop_near_duplicates
 from tendermill.llm.quality_classifier import score_quality
 from tendermill.llm.queries import MIN_QUALITY_SCORE, SOURCE_WEIGHTS, quality_model
 from tendermill.llm.rows import WORD, read_table, unpacked
-from tendermill.sources.folders import materialize, materialized
+from tendermill.sources.folders import Succession
 
 
 def _sheltered(docs: DataFrame) -> DataFrame:
@@ -72,12 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared checkpoint folder and read again, so a lost executor repeats no
     earlier stage. It is removed once the next one is written, and the last when Spark exits.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
-    with ExitStack() as previous:
-        for name, stage in filters:
-            with ExitStack() as current:
-                docs = current.enter_context(materialized(stage(spark, docs, sf_dir), name))
-                previous.close()
-                previous.push(current.pop_all())
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    docs, results = read_table(spark, sf_dir, "documents"), Succession("corpus")
+    for _, stage in STAGES:
+        docs = results.materialize(stage(spark, docs, sf_dir))
+    return docs
