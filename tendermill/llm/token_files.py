@@ -1,8 +1,10 @@
 """Flat token files as training loops read them: little-endian ids, each document closed by a separator, no index."""
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,6 +21,9 @@ from tendermill.sources.folders import Location, materialize
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer's pattern matcher overflows on a run of about a million spaces or letters.
+_LONGEST_RUN = 100_000
+_LONG_RUN = re.compile(rf"(?<!\s)\s{{{_LONGEST_RUN},}}|(?<!\S)\S{{{_LONGEST_RUN},}}")
 
 
 class TokenFormat(NamedTuple):
@@ -47,6 +52,13 @@ class Vocabulary:
         return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
 
 
+def _digestible(text: str) -> list[str]:
+    """The text in one piece, or cut inside runs that are too long to tokenize at once."""
+    runs = _LONG_RUN.finditer(text) if len(text) > _LONGEST_RUN else ()
+    cuts = [at for run in runs for at in range(run.start() + _LONGEST_RUN, run.end(), _LONGEST_RUN)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def write_token_files(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, max_file_bytes: int = 256 << 20
 ) -> DataFrame:
@@ -54,6 +66,7 @@ def write_token_files(
 
     Gives ``doc_id``, ``path``, ``size`` (the file's) and ``position`` (among the file's documents) for every row,
     repeated or without an id as it may be. A null or empty text is a lone separator, and no text can spell one.
+    A long text is tokenized whole, but no token spans the 100,000th character of an unbroken run.
     """
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
@@ -62,8 +75,8 @@ def write_token_files(
         for batch in batches:
             for rows, texts in portions(batch["text"]):
                 for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), texts):
-                    tokens = encoding.encode_to_numpy(text, disallowed_special=())
-                    yield doc_id, tokens.astype(form.dtype).tobytes() + ending
+                    pieces = (encoding.encode_to_numpy(piece, disallowed_special=()) for piece in _digestible(text))
+                    yield doc_id, b"".join(tokens.astype(form.dtype).tobytes() for tokens in pieces) + ending
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, size, ids in write_parts(tokenized(batches), uri, ".bin", max_file_bytes):

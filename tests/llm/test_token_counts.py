@@ -41,6 +41,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, form, block_token
 def test_written_documents_are_found_again_token_for_token(spark, tmp_path):
     vocabulary, folder = Vocabulary(), tmp_path / "new folder"
     docs = odd_documents() + [(number, prose(number, 50)) for number in range(30)] + [(99, "a<|endoftext|>b")]
+    docs += [(100, " " * 1_200_000 + "a")]
     written = write_token_files(with_clashes(documents(spark, docs)), str(folder), vocabulary, max_file_bytes=2_000)
     counted = rows_of(count_tokens(written, str(folder), vocabulary.format, 50_000).join(written, ["path", "position"]))
 
