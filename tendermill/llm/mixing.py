@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.arrays import computed_once
 from tendermill.functions.ordering import ascending_key
-from tendermill.llm.rows import WORD, keyed, one_row_each, text_or_empty, unpacked
+from tendermill.llm.rows import WORD, in_stretches, keyed, numbered, one_row_each, text_or_empty, unpacked
 from tendermill.operators.joins import look_up
 from tendermill.operators.ranking import running_total
 from tendermill.sources.folders import Location, materialize, scratch_folder, write_and_read
@@ -26,7 +26,6 @@ Weights = Mapping[str | None, float] | Sequence[float]
 FAN_IN = 64
 # Words are passed in whole numbers of tiny parts, so no sum drifts and "all in" is an exact test.
 _PARTS_PER_WORD = 1 << 24
-_NUMBERS_AT_ONCE = 10_000
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -129,11 +128,8 @@ def _plan(rows: DataFrame, weights: Weights, share: float, max_copies: int, seed
 
 
 def _repeated(plan: DataFrame, times: str) -> DataFrame:
-    """Each row ``times`` times, with a ``number`` from 0. Very many are dealt out in chunks before they are made."""
-    firsts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_NUMBERS_AT_ONCE))
-    chunks = plan.where(F.col(times) > 0).withColumn("first", F.explode_outer(firsts)).repartition("doc_key", "first")
-    last = F.least(F.col(times), F.col("first") + _NUMBERS_AT_ONCE) - 1
-    return chunks.withColumn("number", F.explode(F.sequence("first", last)))
+    """Each row ``times`` times, with a ``number`` from 0. Very many are dealt out before they are made."""
+    return numbered(in_stretches(plan.where(F.col(times) > 0), times).repartition("doc_key", "stretch"), times)
 
 
 def _keyed_by_source(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tendermill.operators.ranking import first_per_key
 
 WORD = r"[^\x20\x09-\x0D]+"
+_NUMBERS_AT_ONCE = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +53,14 @@ def one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     others = F.to_json(F.col("row").dropFields("text")) if "row" in rows.columns else F.col("doc_key")
     return first_per_key(rows, ["doc_key"], [others]).join(wanted, "doc_key")
+
+
+def in_stretches(rows: DataFrame, times: str) -> DataFrame:
+    """Prepare to repeat each row a positive number of ``times``: one row per stretch of bounded length."""
+    return rows.withColumn("stretch", F.explode_outer(F.sequence(F.lit(0), F.col(times) - 1, F.lit(_NUMBERS_AT_ONCE))))
+
+
+def numbered(stretches: DataFrame, times: str) -> DataFrame:
+    """The repeats that :func:`in_stretches` stands for, each with its ``number`` from 0."""
+    last = F.least(F.col(times), F.col("stretch") + _NUMBERS_AT_ONCE) - 1
+    return stretches.withColumn("number", F.explode_outer(F.sequence("stretch", last)))

@@ -48,7 +48,7 @@ def test_the_sample_meets_its_targets_without_python(spark, medium):
 
 def test_odd_rows_and_a_deep_tree_meet_their_targets_whatever_the_order(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 8)
-    monkeypatch.setattr(mixing, "_NUMBERS_AT_ONCE", 7)
+    monkeypatch.setattr("tendermill.llm.rows._NUMBERS_AT_ONCE", 7)
     docs = odd_documents() + [(number, prose(number, 5 + number % 90), "hot") for number in range(400)]
     docs += [(1, prose("same row", 900), "twins")] * 150 + [(2, "", "wordless")]
     plan = rows_of(plan_mix(with_clashes(documents(spark, docs)), (5, 2, 1)))
