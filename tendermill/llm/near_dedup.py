@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from tendermill.llm.bloom import BlockedBloomFilter, sharing_a_key
 from tendermill.llm.chosen_paths import Forest
-from tendermill.llm.rows import keyed, one_row_each, unpacked
+from tendermill.llm.rows import in_stretches, keyed, numbered, one_row_each, unpacked
 from tendermill.llm.shingles import N_TOKENS, linked_groups, minwise_tokens, shingle_sets
 from tendermill.llm.words import portions, spaced_alphabet
 from tendermill.operators.components import connected_components
@@ -39,7 +39,7 @@ from tendermill.sources.folders import Location, materialize, scratch_folder, wr
 _LEVELS_PER_PASS = 4
 # A longer set weighs as much as several, so that tiles are bounded in bytes as well.
 _SHINGLES_PER_WEIGHT = 2_048
-_NODES_PER_TILE = 40
+_LEAVES_PER_TILE = 10
 _SETS_AT_ONCE = 1_024
 
 
@@ -114,13 +114,13 @@ def _in_open_nodes(members: DataFrame) -> DataFrame:
     return look_up(members, nodes.where("outsiders > 0"), ["node"], "inner")
 
 
-def _tiles(members: DataFrame, is_settled: Column, leaf_size: int, lanes: int) -> DataFrame:
+def _tiles(members: DataFrame, is_settled: Column, leaf_size: int, nodes_per_set: float) -> DataFrame:
     """Each ``tile`` in which a set is compared.
 
     A node's tiles form a grid. Every member lies in all tiles of one row, and every visitor also in all tiles of one
     column, where it meets each member. The visitors are the outsiders, or in a crowded node only the pivot. Tiles are
     named after the pivot, so the many nodes that the trees form around one family share them and a text travels
-    only a few times. ``lanes`` bounds how many nodes share one.
+    only a few times. Larger nodes are spread over more lanes, so that a shared tile holds a few leaves at most.
     """
 
     def slices(load: str) -> Column:
@@ -130,15 +130,15 @@ def _tiles(members: DataFrame, is_settled: Column, leaf_size: int, lanes: int) -
         return F.pmod(F.xxhash64(F.lit(count), "pivot", "set_id"), F.col(count)).cast("int")
 
     def along(sets: DataFrame, count: str, row: Column, column: Column) -> DataFrame:
-        tile = F.xxhash64("pivot", F.pmod("node", F.lit(lanes)), "rows", "columns", row, column)
-        steps = sets.withColumn("step", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
-        return steps.select(tile.alias("tile"), "set_id", "component")
+        lanes = F.ceil(F.least(F.col("load") / leaf_size, F.lit(1)) * nodes_per_set / _LEAVES_PER_TILE)
+        tile = F.xxhash64("pivot", F.pmod("node", lanes), "rows", "columns", row, column)
+        return numbered(in_stretches(sets, count), count).select(tile.alias("tile"), "set_id", "component")
 
     columns = F.when(is_settled, slices("outsiders")).otherwise(1)
     grid = members.withColumns({"rows": slices("load"), "columns": columns})
     is_visitor = F.when(is_settled, F.col("component") != F.col("main")).otherwise(F.col("set_id") == F.col("pivot"))
-    residents = along(grid, "columns", own("rows"), F.col("step"))
-    visitors = along(grid.where(is_visitor & (F.col("rows") > 1)), "rows", F.col("step"), own("columns"))
+    residents = along(grid, "columns", own("rows"), F.col("number"))
+    visitors = along(grid.where(is_visitor & (F.col("rows") > 1)), "rows", F.col("number"), own("columns"))
     return residents.union(visitors).distinct()
 
 
@@ -189,7 +189,7 @@ def _join(rows: DataFrame, sets: DataFrame, similarity: Similarity, work: Locati
         step = work / f"depth-{depth}"
         members = write_and_read(_in_open_nodes(members), step / "open")
         is_settled = (F.col("outsiders") <= similarity.leaf_size) | F.lit(depth == similarity.max_depth)
-        tiles = _tiles(members, is_settled, similarity.leaf_size, ceil(forest.nodes_per_set(depth) / _NODES_PER_TILE))
+        tiles = _tiles(members, is_settled, similarity.leaf_size, forest.nodes_per_set(depth))
         links = write_and_read(_links(tiles, candidates.select("set_id", "text"), similarity), step / "links")
         if not links.isEmpty():
             labels = connected_components(links.union(labels)).withColumnRenamed("node", "set_id")

@@ -77,7 +77,7 @@ def test_tiles_are_small_and_bring_every_outsider_to_every_member(spark):
     members = frame(spark, set_id=list(range(600)), component=[number * (number >= 560) for number in range(600)])
     members = near_dedup._in_open_nodes(members.withColumns({"node": F.lit(1), "weight": F.lit(1)}))
     tiles = defaultdict(set)
-    for row in rows_of(near_dedup._tiles(members, F.lit(True), leaf_size=16, lanes=1)):
+    for row in rows_of(near_dedup._tiles(members, F.lit(True), leaf_size=16, nodes_per_set=1)):
         tiles[row["tile"]].add(row["set_id"])
     assert max(map(len, tiles.values())) < 48
     for outsider in range(560, 600):
