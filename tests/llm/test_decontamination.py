@@ -36,7 +36,8 @@ def test_no_match_is_missed_or_invented(spark, matching):
     chance = random.Random(2)
     items = [chance.choices("abcd", k=chance.randint(3, 22)) for _ in range(20)]
     texts = [chance.choices("abcd", k=chance.randint(1, 60)) for _ in range(80)]
-    texts += [text[:9] + item[: 1 + len(text) % 30] + item[1 + len(text) % 28 :] for text, item in zip(texts, items * 3)]
+    for text, item in zip(texts, items * 3):
+        texts.append(text[:9] + item[: 1 + len(text) % 30] + item[1 + len(text) % 28 :])
     benchmark = table(spark, BENCHMARK, list(enumerate(map(" ".join, items))))
     marked = rows_of(mark_contamination(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark, matching))
 
@@ -67,7 +68,8 @@ def test_odd_rows_and_items(spark):
     item, ending = prose("item", 20), " ".join(prose("long", 60_000, 40).split()[-30:])
     items = [(1, item), (1, item), (None, ending), (3, prose("twice", 80, 10)), (4, None), (5, ""), (6, "word")]
     quoting = [(1, f"Maße: {item.upper()}"), (2, reworded(item, 0, 4)), (3, reworded(item, 0, 5))]
-    docs, benchmark = with_clashes(documents(spark, odd_documents() + quoting), "matches"), table(spark, BENCHMARK, items)
+    docs = with_clashes(documents(spark, odd_documents() + quoting), "matches")
+    benchmark = table(spark, BENCHMARK, items)
 
     marked = rows_of(mark_contamination(docs, benchmark).orderBy("doc_id"))
     found = [(row["doc_id"], match["item_id"], match["distance"]) for row in marked for match in row["matches"]]

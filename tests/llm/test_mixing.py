@@ -14,8 +14,8 @@ def _targets(sizes: dict, weights: dict) -> dict:
     full: set = set()
     while True:
         rest = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
-        open_weight = sum(weights[source] for source in sizes.keys() - full)
-        targets = {name: 3 * sizes[name] if name in full else Fraction(rest * weights[name], open_weight) for name in sizes}
+        level = Fraction(rest, sum(weights[source] for source in sizes.keys() - full))
+        targets = {source: 3 * sizes[source] if source in full else level * weights[source] for source in sizes}
         if not (above := {source for source in sizes if targets[source] > 3 * sizes[source]}):
             return targets
         full |= above

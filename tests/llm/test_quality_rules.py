@@ -34,8 +34,8 @@ def test_the_sample_is_counted_right_and_good_documents_are_kept(spark, medium):
 
 
 def test_odd_rows_are_counted_right(spark):
-    texts = ["a b", "a b c", "a a a", "a a a a", "a b c x a b c", "a b c a b C", "x\nx\nx \n\n\nx\r\n \n ", "ab c d a bc d"]
-    docs = odd_documents() + list(enumerate([*texts, "la " * 50_000, "<#*$%&|>é😀"]))
+    texts = ["a b", "a b c", "a a a", "a a a a", "a b c x a b c", "a b c a b C", "ab c d a bc d"]
+    docs = odd_documents() + list(enumerate([*texts, "x\nx\nx \n\n\nx\r\n \n ", "la " * 50_000, "<#*$%&|>é😀"]))
     rows = rows_of(apply_quality_rules(with_clashes(documents(spark, docs), "KEPT")))
     expected = [_counts(doc[0], doc[1]) for doc in docs]
     assert_same_rows(only(rows, *expected[0]), expected)

@@ -54,7 +54,8 @@ def test_odd_pages_come_back_and_each_record_can_be_sought(spark, tmp_path):
         member = (tmp_path / row["archive"]).read_bytes()[row["offset"] : row["offset"] + row["length"]]
         head, _, payload = gzip.decompress(member).removesuffix(b"\r\n\r\n").split(b"\r\n\r\n", 2)
         assert head.startswith(b"WARC/1.1\r\n") and head.count(b"\r\nWARC-Type: ") == 1
-        assert payload == b"" if row["record_type"] == "revisit" else sha256(payload).hexdigest() == row["payload_digest"]
+        is_revisit = row["record_type"] == "revisit"
+        assert payload == b"" if is_revisit else sha256(payload).hexdigest() == row["payload_digest"]
 
 
 def test_capture_times_survive_in_utc(spark, tmp_path):
