@@ -49,7 +49,7 @@ class NamedSchema:
         for name, schema in schemas.items():
             self._name_table(name, stored.location / name, schema)
         for name, (table, cleaned) in _ROW_VIEWS.items():
-            columns = (f"{cleaned.get(column, _quoted(column))} AS {_quoted(column)}" for column in schemas[table].names)
+            columns = (f"{cleaned.get(each, _quoted(each))} AS {_quoted(each)}" for each in schemas[table].names)
             self._name_view(name, f"SELECT {', '.join(columns)} FROM {self[table]}")
 
     def name_models(self, warehouse: Warehouse) -> None:

@@ -68,7 +68,7 @@ def test_a_run_publishes_three_tables_a_summary_and_a_log_entry(spark, odd, tmp_
     assert entry["message"].startswith(f"{len(opportunities)} live lots")
 
 
-def test_the_pin_reports_are_served_from_the_published_table_alone(spark, odd, trained, no_training, tmp_path, monkeypatch):
+def test_the_pin_reports_need_only_the_published_table(spark, odd, trained, no_training, tmp_path, monkeypatch):
     target = str(tmp_path)
     with pytest.raises(FileNotFoundError, match="pins"):
         reports.pin_kpis(spark, odd, published=target)

@@ -69,21 +69,19 @@ def test_the_record_of_an_organization(rows_like):
 
 def test_the_primary_category_of_a_notice(rows_like):
     lots, winners = _duels({"value": GREATEST, "lot_id": NULL_FIRST, "cpv_code": FIRST})
-    notices = rows_like("clean_notices", winners)
-    enriched = silver.enrich_notices(rows_like("clean_lots", lots), notices, *map(rows_like, ("organizations", "cpv_codes")))
+    others = rows_like("clean_notices", winners), rows_like("organizations"), rows_like("cpv_codes")
+    enriched = silver.enrich_notices(rows_like("clean_lots", lots), *others)
     _assert_winners(enriched.withColumnRenamed("primary_cpv_code", "cpv_code"), only(winners, NOTICE_ID, "cpv_code"))
 
 
-_LARGEST = {"lot_value_eur": GREATEST, "lot_id": FIRST, "lot_name": FIRST}
+_BY_VALUE = {"lot_value_eur": GREATEST, "lot_id": FIRST, "lot_name": FIRST}
+_OPEN = _BY_VALUE | {"cpv_name": FIRST, "cpv_division": FIRST}
+_WON = _BY_VALUE | {"tenderer_name": FIRST, "cpv_name": FIRST}
+_IT = {"opportunity_score": GREATEST, "lot_id": FIRST, "lot_name": FIRST, "cpv_code": FIRST, "lot_value_eur": SMALLEST}
 LISTS = {
-    "open": (tenders.largest_open_lots, "lots_enriched", TENDER, _LARGEST | {"cpv_name": FIRST, "cpv_division": FIRST}),
-    "won": (tenders.largest_awarded_lots, "lots_enriched", AWARD, _LARGEST | {"tenderer_name": FIRST, "cpv_name": FIRST}),
-    "it": (
-        radar.ranked_it_tenders,
-        "open_it_lots",
-        TENDER,
-        {"opportunity_score": GREATEST, "lot_id": FIRST, "lot_name": FIRST, "cpv_code": FIRST, "lot_value_eur": SMALLEST},
-    ),
+    "open": (tenders.largest_open_lots, "lots_enriched", TENDER, _OPEN),
+    "won": (tenders.largest_awarded_lots, "lots_enriched", AWARD, _WON),
+    "it": (radar.ranked_it_tenders, "open_it_lots", TENDER, _IT),
     "unscored it": (radar.ranked_it_tenders, "open_it_lots", TENDER, {"value_proxy_score": GREATEST, "lot_id": FIRST}),
 }
 
@@ -151,7 +149,8 @@ def test_display_scores_are_percentiles_with_shared_ties_once_any_lot_is_scored(
     ]
 
     def shown(rows) -> list:
-        return [row["display_score"] for row in rows_of(radar.display_table(radar.it_tenders(rows))[0].orderBy(NOTICE_ID))]
+        table, _ = radar.display_table(radar.it_tenders(rows))
+        return [row["display_score"] for row in rows_of(table.orderBy(NOTICE_ID))]
 
     assert shown(rows_like("open_it_lots", lots)) == [1.2, 3.8, 3.8, 3.8, 6.9, 6.9, 8.8, 10.0, None]
     unscored = rows_like("open_it_lots", lots).where(F.isnull("opportunity_score"))

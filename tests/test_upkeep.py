@@ -36,7 +36,8 @@ def test_one_correction_on_every_day_rewrites_only_those_notices_and_their_group
     data = Dataset(spark, write_dataset(tmp_path / "data", notices=first, lots=first))
     arriving = Dataset(spark, write_dataset(tmp_path / "new", notices=corrections)).read("notices")
     stored = loading.adopt_tables(spark, {name: data.read(name) for name in ("notices", "lots")}, str(tmp_path / "all"))
-    current, kpis = upkeep.CurrentNotices(spark, str(tmp_path / "now")), upkeep.MarketKpis(spark, str(tmp_path / "kpis"))
+    current = upkeep.CurrentNotices(spark, str(tmp_path / "notices"))
+    kpis = upkeep.MarketKpis(spark, str(tmp_path / "kpis"))
 
     kpis.refresh(stored, data.read("cpv_codes"))
     stored.append({"notices": arriving})
@@ -45,12 +46,12 @@ def test_one_correction_on_every_day_rewrites_only_those_notices_and_their_group
         kpis.refresh(stored, data.read("cpv_codes"))
 
     assert (current.changes.n_changes(), kpis.changes.n_changes()) == (2, 2)
-    tables = ("now/changes/notices", "kpis/changes/subtotals", "kpis/changes/kpis")
+    tables = ("notices/changes/notices", "kpis/changes/subtotals", "kpis/changes/kpis")
     assert [_written(tmp_path / table, "change-000000001") for table in tables] == [10, 10, 20]
     grown = write_dataset(tmp_path / "grown", notices=first + corrections, lots=first)
-    for kind, name, table, statement in (("kpis", "kpis", kpis, "market_kpis"), ("notices", "now", current, "latest_notices")):
+    for kind, table, statement in (("kpis", kpis, "market_kpis"), ("notices", current, "latest_notices")):
         assert_same_rows(table.read(), sql_rows(grown, statement))
-        main(["compact", kind, str(tmp_path / name)], spark)
+        main(["compact", kind, str(tmp_path / kind)], spark)
         assert all("/compacted/" in file for file in table.read().inputFiles())
         assert_same_rows(table.read(), sql_rows(grown, statement))
 
