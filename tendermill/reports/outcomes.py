@@ -27,13 +27,16 @@ def tender_outcomes(lots_enriched: DataFrame, organizations: DataFrame) -> DataF
     """Each tendered lot with the first award, from its day on, that has the same buyer, title and value.
 
     Among the awards of that day, one with the same lot id is preferred. Awards are first reduced to one per day, so
-    a title that a buyer uses over and over costs one row per calendar day and not one per pair of lots.
+    a title that a buyer uses over and over costs one row per calendar day and not one per pair of lots. A buyer
+    without a country has no identity, and so no awards.
     """
     subject = [*_BUYER, "lot_name", "lot_value"]
     lots = lots_enriched.where(F.col("notice_type").isin(TENDER, AWARD)).select(
         *LOT_KEY, "notice_type", "issue_date", "buyer_name", "buyer_country_code", "lot_name", "lot_value", *_RESULT
     )
-    lots = materialize(_identified(lots, aliases(organizations), "buyer").drop("buyer_name"), "outcomes")
+    identity = F.when(F.col("buyer_country_code").isNotNull(), F.col("buyer_identity"))
+    lots = _identified(lots, aliases(organizations), "buyer").withColumn("buyer_identity", identity)
+    lots = materialize(lots.drop("buyer_name"), "outcomes")
 
     award = F.when(F.col("notice_type") == AWARD, ascending_key("issue_date", *LOT_KEY, *_RESULT))
     comparable = lots.dropna(subset=[*_BUYER, "lot_name", "issue_date"]).withColumn("award", award)
