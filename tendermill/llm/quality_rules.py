@@ -129,7 +129,9 @@ def apply_quality_rules(
         "n_lost_words": _total(F.filter(lines, lambda line: line["broken"].isNotNull())["words"]),
         **{f"n_{rule}_lines": failing(rule) for rule in LINE_RULES},
     }
-    rows = rows.withColumns({name: number.cast("long") for name, number in counts.items()})
+    # Spark pushes no filter through a generator. Pushed further, one on the verdict would sort once per window.
+    counted = F.struct(*(number.cast("long").alias(name) for name, number in counts.items()))
+    rows = rows.select("row", "lines", counted.alias("counts")).select("*", F.inline_outer(F.array("counts")))
 
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

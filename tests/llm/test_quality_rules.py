@@ -58,5 +58,12 @@ def test_a_document_may_lose_exactly_its_allowance(spark):
     assert [(row["base_failed"], row["kept"]) for row in verdicts] == [(False, True), (False, False)]
 
 
+def test_filtering_on_the_verdict_counts_nothing_twice(spark, small):
+    kept = apply_quality_rules(with_clashes(spark.read.parquet(f"{small}/documents.parquet"))).where("kept")
+    assert plan_of(kept).count("arrays_zip") == 1
+    assert_clashes_kept(rows_of(kept))
+    assert rows_of(kept.where("source = 'src1'").select("doc_id", "clean_text"))
+
+
 def test_no_documents_give_no_rows(spark):
     assert apply_quality_rules(documents(spark, [])).isEmpty()
