@@ -45,11 +45,12 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the filter, and a few others."""
-        return rows.join(self._blocks, self._is_hit, "left_semi")
+        # A semi join would be pushed below the key's own expression, and evaluate it again for every word.
+        return rows.join(self._blocks, self._is_hit).select(*rows.columns)
 
     def certain_misses(self, rows: DataFrame) -> DataFrame:
         """The rows that :meth:`possible_hits` leaves out."""
-        return rows.join(self._blocks, self._is_hit, "left_anti")
+        return rows.join(self._blocks, self._is_hit, "left").where("_block IS NULL").select(*rows.columns)
 
 
 def sharing_a_key(rows: DataFrame, key: str, work: Location) -> DataFrame:

@@ -2,7 +2,7 @@ from tendermill.llm.bloom import BlockedBloomFilter
 from tendermill.llm.url_filter import Rule, judge_urls
 from tendermill.llm.urls import canonical_url, url_key
 from tests.llm.corpora import PAGES, assert_clashes_kept, table, with_clashes
-from tests.support import evaluate, rows_of
+from tests.support import evaluate, plan_of, rows_of
 
 RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("allow", "org", "/fr/"))
 
@@ -61,6 +61,8 @@ def test_a_filter_of_the_usual_size_lets_few_strangers_through(spark):
     bloom = BlockedBloomFilter(spark.range(20_000), "id")
     assert bloom.certain_misses(spark.range(20_000)).isEmpty()
     assert bloom.possible_hits(spark.range(20_000, 120_000)).count() < 300
+    computed = spark.range(9).selectExpr("crc32(string(id)) AS id")
+    assert [plan_of(probe(computed)).count("crc32") for probe in (bloom.possible_hits, bloom.certain_misses)] == [1, 1]
 
 
 def test_empty_tables(spark):
