@@ -9,6 +9,7 @@ from tendermill.operators import components
 from tendermill.operators.joins import look_up, not_yet_stored
 from tendermill.operators.ranking import first_per_key, running_total, top
 from tendermill.operators.sampling import stratified_split
+from tendermill.sources.folders import Succession
 from tests.support import assert_same_rows, frame, settings
 
 
@@ -54,8 +55,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch)
     chain = chance.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((499, leaf) for leaf in range(400, 500))]
     edges += [(chance.randrange(600, 800), chance.randrange(600, 800)) for _ in range(120)]
-    materialize = components.materialize
-    monkeypatch.setattr(components, "materialize", lambda *arguments: passes.append(1) or materialize(*arguments))
+    materialize = Succession.materialize
+    monkeypatch.setattr(Succession, "materialize", lambda *arguments: passes.append(1) or materialize(*arguments))
 
     one, other = zip(*edges)
     assert _tuples(components.connected_components(frame(spark, one=one, other=other))) == _smallest_reachable(edges)
