@@ -50,20 +50,24 @@ class PieceIndex:
 
     def __init__(self, items: Words, error_percent: int, min_words: int):
         self.hashes, self.first_words = items.hashes, items.first_words
-        self.lengths = np.diff(items.first_words)
-        self.budgets = self.lengths * error_percent // 100
+        lengths = np.diff(items.first_words)
+        self.budgets = lengths * error_percent // 100
 
-        counts = np.where(self.lengths >= min_words, self.budgets + 1, 0)
+        counts = np.where(lengths >= min_words, self.budgets + 1, 0)
         owners, numbers = np.repeat(np.arange(len(counts)), counts), places_within(counts)
-        offsets, ends = ((numbers + step) * self.lengths[owners] // counts[owners] for step in (0, 1))
+        offsets, ends = ((numbers + step) * lengths[owners] // counts[owners] for step in (0, 1))
         widths, probes = np.minimum(ends - offsets, _PROBE_WORDS), np.zeros(len(owners), np.uint64)
         self.widths = np.unique(widths).tolist()
         for width in self.widths:
             starts = (items.first_words[owners] + offsets)[widths == width]
             probes[widths == width] = window_hashes(items.hashes, width)[starts]
 
-        order = np.argsort(probes)
-        self.probes, self.items, self.offsets = probes[order], owners[order], offsets[order]
+        # Equal pieces of one item become one entry, with as many words to check on either side as any of them needs.
+        entries, entry_of = np.unique(np.column_stack([probes, owners.astype(np.uint64)]), axis=0, return_inverse=True)
+        self.probes, self.items = entries[:, 0].copy(), entries[:, 1].astype(np.int64)
+        self.reaches = np.zeros((len(entries), 2), np.int64)
+        reaches = np.column_stack([offsets, lengths[owners] - offsets]) + self.budgets[owners, None]
+        np.maximum.at(self.reaches, entry_of.ravel(), reaches)
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self._mesh(probes)] = True
 
@@ -89,10 +93,9 @@ class PieceIndex:
             owner = int(words.owners(position))
             floor, ceiling = words.first_words[owner : owner + 2].tolist()
             pieces = slice(self.probes.searchsorted(probe), self.probes.searchsorted(probe, side="right"))
-            items, starts = self.items[pieces], position - self.offsets[pieces]
-            firsts, lasts = starts - self.budgets[items], starts + self.lengths[items] + self.budgets[items]
-            for item, first, last in zip(items.tolist(), firsts.tolist(), lasts.tolist()):
-                stretches, first, last = suspects[owner, item], max(first, floor), min(last, ceiling)
+            for item, (before, after) in zip(self.items[pieces].tolist(), self.reaches[pieces].tolist()):
+                first, last = max(position - before, floor), min(position + after, ceiling)
+                stretches = suspects[owner, item]
                 if stretches and first <= stretches[-1][1]:
                     stretches[-1] = [min(first, stretches[-1][0]), max(last, stretches[-1][1])]
                 else:

@@ -6,7 +6,8 @@ import pytest
 
 from tendermill.llm import queries
 from tendermill.llm.decontamination import Matching, decontaminate, mark_contamination
-from tendermill.llm.edit_matching import edit_distances
+from tendermill.llm.edit_matching import PieceIndex, edit_distances
+from tendermill.llm.words import folded_alphabet, split_words
 from tests.llm.corpora import assert_clashes_kept, documents, odd_documents, prose, reworded, table, with_clashes
 from tests.support import read_rows, rows_of
 
@@ -52,6 +53,12 @@ def test_no_match_is_missed_or_invented(spark, matching):
             assert _by_table(items[match["item_id"]], quoted)[-1] == match["distance"]
 
 
+def test_an_item_of_equal_pieces_is_looked_up_once_per_hit():
+    index = PieceIndex(split_words(["la " * 304], folded_alphabet()), error_percent=20, min_words=5)
+    assert len(index.probes) == 2
+    assert list(index.search(split_words(["", "oh " + "la " * 5_000], folded_alphabet()))) == [(1, 0, 0, 1, 305)]
+
+
 def test_the_samples_quotations_are_all_found(spark, medium):
     def wording(text: str) -> str:
         return " ".join(["", *re.findall(r"[^\W_]+", text.casefold()), ""])
