@@ -2,7 +2,7 @@
 
 Each task sorts the captures that it holds into a run, and the runs are written out. The key space is then cut into
 ranges of bounded size, and one task per range merges its piece of every run with a loser tree (Knuth, "The Art of
-Computer Programming", 5.4.1). A record's address is part of the key, so a much-captured URL spans many ranges.
+Computer Programming", 5.4.1). A record's id is part of the key, so a much-captured URL spans many ranges.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -59,8 +59,7 @@ def _merged_ranges(captures: DataFrame, range_size: int) -> DataFrame:
     key = F.struct(
         F.coalesce("url_key", F.lit("")).alias("url_key"),
         F.coalesce(F.unix_micros("captured_at"), F.lit(2**63 - 1)).alias("time"),
-        F.coalesce("archive", F.lit("")).alias("archive"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
+        F.coalesce("record_id", F.lit("")).alias("record_id"),
     )
     runs = captures.select(key.alias("key"), F.struct("*").alias("row")).sortWithinPartitions("key")
     runs = runs.withColumn("key", F.col("key").withField("serial", F.monotonically_increasing_id()))
@@ -74,9 +73,10 @@ def _merged_ranges(captures: DataFrame, range_size: int) -> DataFrame:
 def capture_histories(captures: DataFrame, range_size: int = 100_000) -> DataFrame:
     """Add ``index_position`` in the order of all captures, from 0, and ``visit`` of ``n_visits`` to the URL, from 1.
 
-    The order is by ``url_key`` and ``captured_at``, and ``archive`` and ``offset`` break ties. A task holds about
-    ``range_size`` captures. A null key counts as empty, a null time comes last, and repeated rows take consecutive
-    positions. Other columns pass through unless a result has their name, and no captures give no rows.
+    The order is by ``url_key`` and ``captured_at``, and ``record_id`` breaks ties, so it doesn't depend on how the
+    records were spread over archives. A task holds about ``range_size`` captures. A null key or id counts as empty, a
+    null time comes last, and repeated rows take consecutive positions. Other columns pass through unless a result has
+    their name, and no captures give no rows.
     """
     merged = _merged_ranges(captures.drop("index_position", "visit", "n_visits"), range_size)
     sizes = merged.groupBy("range").count()

@@ -17,9 +17,7 @@ from tests.llm.corpora import PAGES, assert_clashes_kept, prose, table, with_cla
 from tests.support import assert_same_rows, only, read_rows, rows_of
 
 DIGEST_COLUMNS = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-CAPTURES = pa.schema(
-    {"url_key": pa.string(), "captured_at": pa.timestamp("us", "UTC"), "archive": pa.string(), "offset": pa.int64()}
-)
+CAPTURES = pa.schema({"url_key": pa.string(), "captured_at": pa.timestamp("us", "UTC"), "record_id": pa.string()})
 
 
 def _expected(pages: list[tuple]) -> list[dict]:
@@ -67,6 +65,14 @@ def test_capture_times_survive_in_utc(spark, tmp_path):
     assert [(row["page_id"], row["captured_at"]) for row in histories] == [(2, unknown), (1, moment)]
 
 
+def test_histories_do_not_depend_on_how_records_are_spread_over_archives(spark, tmp_path):
+    pages, histories = table(spark, PAGES, [(number, "http://a.org", str(number)) for number in range(20)]), []
+    for limit in (1, 1 << 20):
+        archives = write_archives(pages.repartition(2 + limit % 2), f"{tmp_path}/{limit}", max_archive_bytes=limit)
+        histories.append(capture_histories(read_captures(archives, f"{tmp_path}/{limit}")).select("page_id", "visit"))
+    assert_same_rows(*histories)
+
+
 def test_damage_is_reported():
     # The damaged archives are made up for the test.
     whole = encode_record({"WARC-Type": "response"}, b"block", 1)
@@ -87,13 +93,13 @@ def test_histories_are_in_global_order_although_a_url_spans_ranges(spark):
     chance = random.Random(0)
     keys = ["hot"] * 6 + ["a", "b", "é", "\uffee", "😀", "k" * 5_000, "", None]
     times = [None, *(datetime(2026, 1, day, tzinfo=UTC) for day in range(1, 9))]
-    rows = [(chance.choice(keys), chance.choice(times), chance.choice("xy"), number % 150) for number in range(400)]
-    rows += rows[:5] + [(None, None, None, None)]
+    rows = [(chance.choice(keys), chance.choice(times), str(number % 150)) for number in range(400)]
+    rows += rows[:5] + [(None, None, None)]
     histories = capture_histories(with_clashes(table(spark, CAPTURES, rows), "visit", "key"), range_size=30)
     ordered = rows_of(histories.orderBy("index_position"))
 
-    def key(url_key, time, archive, offset):
-        return url_key or "", time is None, time, archive or "", offset or 0
+    def key(url_key, time, record_id):
+        return url_key or "", time is None, time, record_id or ""
 
     assert [key(*(row[name] for name in CAPTURES.names)) for row in ordered] == sorted(key(*row) for row in rows)
     totals, so_far = Counter(row[0] or "" for row in rows), Counter()
