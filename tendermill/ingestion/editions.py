@@ -64,6 +64,7 @@ def _write_members(packages: DataFrame, landing: Landing, work: Location) -> tup
     members = write_and_read(list_members(packages, NOTICE_SUFFIX), work / "members")
     files = members.where("fault IS NULL").withColumn("path", F.concat_ws("/", folder, file_name("member")))
     latest = first_per_key(files, ["path"], descending("fetched_at", "package_id", "position"))
+    latest = write_and_read(latest, work / "files")
 
     exceptions = F.collect_list("position").alias("passed_over"), F.bool_or(F.isnull("member")).alias("unreadable")
     others = members.join(latest, ["package_id", "position"], "left_anti").groupBy("package_id").agg(*exceptions)
