@@ -36,6 +36,8 @@ def keyed(docs: DataFrame, rank_by: Sequence[str] = ()) -> DataFrame:
     ranks["doc_id"] = F.col("doc_id").cast("long")
     parts = [part for name, rank in ranks.items() for part in (rank.isNull().alias(f"no_{name}"), rank.alias(name))]
     key = F.struct(*parts, F.xxhash64(text).alias("text_hash"))
+    # A key that was written and read has nullable fields. Joined to any other type, the texts would be shuffled anew.
+    key = key.cast(docs.select(key).schema[0].dataType.simpleString())
     return docs.select(key.alias("doc_key"), text.alias("text"), F.struct("*").alias("row"))
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tendermill.sources.folders import materialize
 from tests.llm.corpora import assert_clashes_kept, documents, odd_documents, prose, reworded, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 FOOTER, ITEM = prose("footer", 150, 5), prose("item", 25)
 GOOD, JUNK = range(60), range(100, 130)
@@ -35,12 +36,15 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
+def test_each_stage_takes_effect_on_what_the_one_before_kept_and_shuffles_texts_at_most_once(spark, data_dir):
     docs = original = spark.read.parquet(f"{data_dir}/documents.parquet")
     results = [rows_of(docs)]
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == original.dtypes
-        docs = materialize(stage(spark, docs, data_dir), name)
+        result = stage(spark, docs, data_dir)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            assert len(re.findall(r"\) Exchange\nInput .*(?:row|text)#", plan_of(result.select("*")))) <= 1
+        docs = materialize(result, name)
         results.append(rows_of(docs))
         assert_clashes_kept(results[-1])
 
