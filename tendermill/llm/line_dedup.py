@@ -10,16 +10,11 @@ from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tendermill.llm.bloom import BlockedBloomFilter
-from tendermill.llm.repeats import Cut, Spans, later_occurrences, per_document, without_repeats
-from tendermill.llm.rows import keyed, one_row_each
-from tendermill.llm.words import portions
-from tendermill.operators.joins import look_up
+from tendermill.llm.repeats import Cut, Spans, later_occurrences, per_document, with_originals, without_repeats
+from tendermill.llm.rows import keyed
 from tendermill.sources.folders import materialize, scratch_folder, write_and_read
 
 _BASE, _MODULUS = 1_000_003, (1 << 61) - 1
@@ -66,21 +61,8 @@ class Chunker(NamedTuple):
         return Spans(*([chunk[field] for chunk in found] for field in range(3)), digests)
 
 
-def _originals(rows: DataFrame, later: DataFrame) -> DataFrame:
-    """The ``original`` wording of each ``first`` chunk that recurs. Only texts that may hold one are shuffled."""
-    wanted = later.groupBy(F.col("first.doc_key").alias("doc_key")).agg(F.collect_set("first").alias("firsts"))
-    texts = BlockedBloomFilter(later.select("first.doc_key"), "doc_key").possible_hits(rows.select("doc_key", "text"))
-
-    def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some, portion in portions(batch["text"]):
-                firsts = batch["firsts"][some]
-                pairs = zip(portion, firsts.to_pylist())
-                quotes = [text[chunk["start"] : chunk["end"]] for text, chunks in pairs for chunk in chunks]
-                yield pa.record_batch({"first": firsts.flatten(), "original": pa.array(quotes, pa.string())})
-
-    schema = f"first {later.schema['first'].dataType.simpleString()}, original string"
-    return one_row_each(texts, wanted).select("text", "firsts").mapInArrow(quote, schema)
+def _quote_chunks(texts: list[str], chunks: list[tuple[int, int, int]]) -> list[bytes]:
+    return [texts[owner][start:end].encode() for owner, start, end in chunks]
 
 
 def _choose_cuts(text: str, repeats: list[dict]) -> list[Cut]:
@@ -88,7 +70,7 @@ def _choose_cuts(text: str, repeats: list[dict]) -> list[Cut]:
     return [
         Cut(chunk["start"], _UP_TO_NEXT_LINE.match(text, chunk["end"]).end(), chunk["first_doc_id"])
         for chunk in repeats
-        if text[chunk["start"] : chunk["end"]] == chunk["original"]
+        if text[chunk["start"] : chunk["end"]].encode() == chunk["original"]
     ]
 
 
@@ -106,6 +88,6 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     rows = keyed(docs)
     with scratch_folder(docs.sparkSession, "chunks") as work:
         later = write_and_read(later_occurrences(rows, chunker, work), work / "later")
-        quoted = look_up(later, _originals(rows, later), ["first"], "inner")
+        quoted = with_originals(rows, later, _quote_chunks)
         repeats = materialize(per_document(quoted, "original"), "repeated-chunks")
     return without_repeats(rows, repeats, _choose_cuts)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tendermill.llm.bloom import sharing_a_key
-from tendermill.llm.rows import unpacked
+from tendermill.llm.bloom import BlockedBloomFilter, sharing_a_key
+from tendermill.llm.rows import one_row_each, unpacked
 from tendermill.llm.words import portions
 from tendermill.operators.joins import look_up
 from tendermill.sources.folders import Location
@@ -41,6 +41,8 @@ class Cut(NamedTuple):
 
 
 SpanFinder = Callable[[list[str]], Spans]
+# Given texts, and the text's number, start and end of some spans in them, what to pass on about each span.
+Quoter = Callable[[list[str], list[tuple[int, int, int]]], list[bytes]]
 
 
 def _digested(rows: DataFrame, find: SpanFinder) -> DataFrame:
@@ -72,6 +74,28 @@ def later_occurrences(rows: DataFrame, find: SpanFinder, work: Location) -> Data
     return look_up(spans, firsts, ["digest", "check"], "inner").where(is_later).drop("digest", "check")
 
 
+def with_originals(rows: DataFrame, later: DataFrame, quote: Quoter) -> DataFrame:
+    """Add ``original`` to later occurrences: what ``quote`` takes from the text of their ``first``.
+
+    Only texts that may hold a first occurrence are shuffled, and each is quoted once however often it recurs.
+    ``later`` is read more than once.
+    """
+    wanted = later.groupBy(F.col("first.doc_key").alias("doc_key")).agg(F.collect_set("first").alias("firsts"))
+    texts = BlockedBloomFilter(later.select("first.doc_key"), "doc_key").possible_hits(rows.select("doc_key", "text"))
+
+    def quote_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, portion in portions(batch["text"]):
+                firsts = batch["firsts"][some]
+                owned = enumerate(firsts.to_pylist())
+                quotes = quote(portion, [(owner, span["start"], span["end"]) for owner, own in owned for span in own])
+                yield pa.record_batch({"first": firsts.flatten(), "original": pa.array(quotes, pa.binary())})
+
+    schema = f"first {later.schema['first'].dataType.simpleString()}, original binary"
+    originals = one_row_each(texts, wanted).select("text", "firsts").mapInArrow(quote_all, schema)
+    return look_up(later, originals, ["first"], "inner")
+
+
 def per_document(occurrences: DataFrame, *details: str) -> DataFrame:
     """Gather a document's later occurrences, of which it has at most a few per word, in order as ``repeats``."""
     repeat = F.struct("start", "end", F.col("first.doc_key.doc_id").alias("first_doc_id"), *details)
