@@ -2,21 +2,24 @@
 
 A passage that was pasted into the middle of a line changes that line's hash. So besides whole units, stretches
 of fixed length inside them are hashed too. They begin where the wording dictates, at a sentence if one is near, so
-that all copies of a passage pick the same ones (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+that all copies of a passage pick the same ones (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). The outermost
+ones are then widened for as long as the words beside them agree with those beside their earliest occurrence.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tendermill.llm.repeats import Cut, Spans, later_occurrences, per_document, without_repeats
+from tendermill.llm.repeats import Cut, Spans, later_occurrences, per_document, with_originals, without_repeats
 from tendermill.llm.rows import keyed
 from tendermill.llm.words import Words, folded_alphabet, split_words, window_hashes
-from tendermill.sources.folders import materialize, scratch_folder
+from tendermill.sources.folders import Location, materialize, scratch_folder, write_and_read
 
 _UNITS = {"line": re.compile(r"[^\n]+"), "paragraph": re.compile(r"\S[^\n]*+(?:\n[^\S\n]*+\S[^\n]*+)*+")}
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。"]
@@ -33,6 +36,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _sentence_starts(words: Words) -> np.ndarray:
+    """For each word, and for the end of them all, whether a sentence or line ends just before it."""
+    is_start = np.zeros(len(words.hashes) + 1, bool)
+    is_start[np.searchsorted(words.starts, np.flatnonzero(np.isin(words.points, _SENTENCE_ENDS, kind="sort")))] = True
+    return is_start
+
+
 class _UnitFinder:
     """Digests the units of several texts that have ``min_words``, and the stretches that catch pasted passages."""
 
@@ -50,9 +60,7 @@ class _UnitFinder:
 
     def _stretches(self, words: Words) -> np.ndarray:
         """Of every ``passage_words`` words, the stretch that starts best; and those at either end of a text."""
-        is_inside_sentence = np.ones(len(words.hashes) + 1, np.uint64)
-        stops = np.flatnonzero(np.isin(words.points, _SENTENCE_ENDS, kind="sort"))
-        is_inside_sentence[np.searchsorted(words.starts, stops)] = 0
+        is_inside_sentence = (~_sentence_starts(words)).astype(np.uint64)
         pairs = window_hashes(words.hashes, 2)
         merit = is_inside_sentence[: len(pairs)] << np.uint64(31) | pairs >> np.uint64(33)
         ranked = merit << np.uint64(32) | np.arange(len(pairs), dtype=np.uint64)
@@ -113,6 +121,71 @@ def _choose_cuts(text: str, repeats: list[dict]) -> list[Cut]:
     return [_with_space(text, cut) for cut in _merged(text, repeats)]
 
 
+def _sparing_lone_words(text: str, words: Words, cuts: list[Cut]) -> Iterator[Cut]:
+    """Unrelated sentences often begin or end with the same word, so no cut takes just that word from a sentence."""
+    is_start = _sentence_starts(words)
+    for cut in cuts:
+        first, last = np.searchsorted(words.starts, [cut.start, cut.end])
+        if first > 0 and is_start[first + 1] and not is_start[first]:
+            cut = cut._replace(start=int(words.starts[first + 1]))
+        if is_start[last - 1] and not is_start[last]:
+            cut = cut._replace(end=_PUNCTUATION.match(text, words.ends[last - 2]).end())
+        if cut.start < cut.end:
+            yield cut
+
+
+class _Margins:
+    """Compares the ``reach`` words on either side of a repeat with those beside its earliest occurrence."""
+
+    def __init__(self, alphabet: np.ndarray, reach: int):
+        self.alphabet, self.reach = alphabet, reach
+
+    def _beside(self, words: Words, ranges: np.ndarray) -> np.ndarray:
+        """The hashes before and after each range of words, from the inside out, with 0 beyond its text."""
+        owners, steps = words.owners(ranges[:, 0])[:, None, None], np.arange(self.reach)
+        places = np.stack([ranges[:, :1] - 1 - steps, ranges[:, 1:] + steps], axis=1)
+        is_in_text = (words.first_words[owners] <= places) & (places < words.first_words[owners + 1])
+        return words.hashes.take(places, mode="clip") * is_in_text
+
+    def quote(self, texts: list[str], spans: list[tuple[int, int, int]]) -> list[bytes]:
+        words, found = split_words(texts, self.alphabet), np.array(spans)
+        ranges = np.searchsorted(words.starts, found[:, 1:] + words.text_starts[found[:, :1]])
+        return [margins.tobytes() for margins in self._beside(words, ranges)]
+
+    def _widened(self, words: Words, quoted: list[dict]) -> list[dict]:
+        ranges = np.searchsorted(words.starts, [(repeat["start"], repeat["end"]) for repeat in quoted])
+        own = self._beside(words, ranges)
+        originals = np.frombuffer(b"".join(repeat["original"] for repeat in quoted), np.uint64).reshape(own.shape)
+        before, after = np.logical_and.accumulate((own == originals) & (own != 0), axis=2).sum(axis=2).T
+        starts, ends = words.starts[ranges[:, 0] - before].tolist(), words.ends[ranges[:, 1] + after - 1].tolist()
+        return [{**repeat, "start": start, "end": end} for repeat, start, end in zip(quoted, starts, ends)]
+
+    def choose_cuts(self, text: str, repeats: list[dict]) -> list[Cut]:
+        """Cut the repeats, and around those that come with an ``original`` the words that agree with it."""
+        words = split_words([text], self.alphabet)
+        widened = self._widened(words, [repeat for repeat in repeats if repeat["original"]])
+        cuts = _merged(text, sorted(repeats + widened, key=itemgetter("start", "end")))
+        return [_with_space(text, cut) for cut in _sparing_lone_words(text, words, cuts)]
+
+
+def _with_margins(rows: DataFrame, later: DataFrame, margins: _Margins, work: Location) -> DataFrame:
+    """Each document's ``repeats``. Those that others don't overlap on both sides come with their ``original``."""
+
+    def is_outermost(repeat: Column, place: Column) -> Column:
+        before, after = F.get("repeats", place - 1), F.get("repeats", place + 1)
+        is_continued = (after["start"] < repeat["end"]) & (repeat["end"] <= after["end"])
+        return ~((before["end"] > repeat["start"]) & is_continued).eqNullSafe(True)
+
+    def unquoted(repeat: Column) -> Column:
+        return repeat.dropFields("first").withField("original", F.lit(None).cast("binary"))
+
+    repeats = write_and_read(per_document(later, "first"), work / "repeats")
+    outermost = repeats.select("doc_key", F.inline(F.filter("repeats", is_outermost)))
+    quoted = per_document(with_originals(rows, outermost, margins.quote), "original")
+    both = repeats.select("doc_key", F.transform("repeats", unquoted).alias("unquoted")).join(quoted, "doc_key")
+    return both.select("doc_key", F.concat("unquoted", "repeats").alias("repeats"))
+
+
 def remove_repeated_units(
     docs: DataFrame,
     unit: Literal["line", "paragraph"] = "line",
@@ -124,8 +197,9 @@ def remove_repeated_units(
 
     Units are equal if their words are, whatever the case, spacing and punctuation. Occurrences are ranked by the
     columns ``rank_by``, then ``doc_id`` (nulls last), a hash of the text, and offset. Every later copy of a passage of
-    ``passage_words`` is cut as well, wherever it lies, apart from at most ``passage_words - min_words`` words at
-    either end; pass None to hash whole units only.
+    ``passage_words`` is cut as well, wherever it lies; pass None to hash whole units only. The cut reaches to where the
+    copy stops agreeing with the earliest text that holds its outermost stretch, but takes no lone word from a sentence.
+    Should that text hold only part of the passage, up to ``passage_words - min_words`` words may stay at that end.
 
     Gives every row with its shortened ``text``, ``removed`` (``start`` and ``end`` in code points of the original,
     and ``first_doc_id``) and ``n_removed_chars``. Null and empty texts stay as they are, and long ones are searched
@@ -134,8 +208,11 @@ def remove_repeated_units(
     """
     if unit not in _UNITS or min_words < 1 or (passage_words is not None and not 1 < min_words < passage_words):
         raise ValueError("unit must be 'line' or 'paragraph', and min_words must lie between 1 and passage_words")
-    rows = keyed(docs, rank_by)
+    rows, finder = keyed(docs, rank_by), _UnitFinder(unit, min_words, passage_words)
     with scratch_folder(docs.sparkSession, "units") as work:
-        later = later_occurrences(rows, _UnitFinder(unit, min_words, passage_words), work)
-        repeats = materialize(per_document(later), "repeated-units")
-    return without_repeats(rows, repeats, _choose_cuts)
+        later = later_occurrences(rows, finder, work)
+        if passage_words is None:
+            return without_repeats(rows, materialize(per_document(later), "repeated-units"), _choose_cuts)
+        margins = _Margins(finder.alphabet, passage_words - min_words)
+        repeats = materialize(_with_margins(rows, later, margins, work), "repeated-passages")
+    return without_repeats(rows, repeats, margins.choose_cuts)

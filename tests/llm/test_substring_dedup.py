@@ -48,12 +48,26 @@ def test_every_passage_pasted_into_a_line_is_cut_and_nothing_else(spark):
     for doc_id, (before, after) in list(enumerate(hosts))[40:]:
         row = result[doc_id]
         assert row["text"].startswith(f"{before} ") and row["text"].endswith(f" {after}")
-        assert len(_wording(texts[doc_id])) - len(_wording(row["text"])) >= 30
+        assert len(_wording(texts[doc_id])) - len(_wording(row["text"])) >= (50 if doc_id % 2 else 49)
         (span,) = row["removed"]
         assert span["first_doc_id"] in range(doc_id % 40, doc_id, 40)
         assert row["text"] == cut(texts[doc_id], row["removed"])
 
 
+def test_a_cut_ends_with_its_passage_though_the_sentences_around_it_share_a_word(spark):
+    passages = [prose(f"passage {number}", 51 + 7 * number, number % 3 * 11) for number in range(20)]
+    hosts = [(f"{prose(-number - 1, 25)} for{number} it.", f"The {prose(number, 25)}") for number in range(60)]
+    texts = [f"{before} {passages[number % 20]} {after}" for number, (before, after) in enumerate(hosts)]
+    result = _by_id(remove_repeated_units(documents(spark, list(enumerate(texts)))))
+    assert [result[doc_id]["text"] for doc_id in range(60)] == texts[:20] + [" ".join(host) for host in hosts[20:]]
+
+
+def test_a_passage_that_recurs_in_its_own_document_stays_once(spark):
+    passage = prose("passage", 73).replace(".", "")
+    docs = documents(spark, [(1, f"one {passage} two {passage} {passage} three")])
+    assert rows_of(remove_repeated_units(docs))[0]["text"] == f"one {passage} two three"
+
+
 def test_the_sample_loses_what_it_repeats_and_no_more(spark, medium):
     result, seen = _by_id(queries.substring_dedup(spark, medium)), {30: set(), 50: set()}
     for doc in sorted(read_rows(medium, "documents"), key=lambda doc: doc["doc_id"]):
