@@ -61,4 +61,5 @@ def sharing_a_key(rows: DataFrame, key: str, work: Location) -> DataFrame:
     rows = write_and_read(rows, work / "all")
     shared = write_and_read(rows.groupBy(key).count().where("count > 1").select(key), work / "keys")
     suspects = BlockedBloomFilter(shared, key).possible_hits(rows)
-    return write_and_read(look_up(suspects, shared, [key], "left_semi"), work / "shared")
+    # A semi join would be pushed below the filter's own join, and every row would be shuffled after all.
+    return write_and_read(look_up(suspects, shared, [key], "inner"), work / "shared")
