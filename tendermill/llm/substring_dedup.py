@@ -8,6 +8,7 @@ ones are then widened for as long as the words beside them agree with those besi
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from operator import itemgetter
 from typing import Literal
 
@@ -19,7 +20,7 @@ from xxhash import xxh3_128_digest
 from tendermill.llm.repeats import Cut, Spans, later_occurrences, per_document, with_originals, without_repeats
 from tendermill.llm.rows import keyed
 from tendermill.llm.words import Words, folded_alphabet, split_words, window_hashes
-from tendermill.sources.folders import Location, materialize, scratch_folder, write_and_read
+from tendermill.sources.folders import materialize, scratch_folder, write_and_read
 
 _UNITS = {"line": re.compile(r"[^\n]+"), "paragraph": re.compile(r"\S[^\n]*+(?:\n[^\S\n]*+\S[^\n]*+)*+")}
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。"]
@@ -152,38 +153,35 @@ class _Margins:
         ranges = np.searchsorted(words.starts, found[:, 1:] + words.text_starts[found[:, :1]])
         return [margins.tobytes() for margins in self._beside(words, ranges)]
 
-    def _widened(self, words: Words, quoted: list[dict]) -> list[dict]:
-        ranges = np.searchsorted(words.starts, [(repeat["start"], repeat["end"]) for repeat in quoted])
+    def _widened(self, words: Words, repeats: list[dict]) -> list[dict]:
+        ranges = np.searchsorted(words.starts, [(repeat["start"], repeat["end"]) for repeat in repeats])
         own = self._beside(words, ranges)
-        originals = np.frombuffer(b"".join(repeat["original"] for repeat in quoted), np.uint64).reshape(own.shape)
+        originals = np.frombuffer(b"".join(repeat["original"] for repeat in repeats), np.uint64).reshape(own.shape)
         before, after = np.logical_and.accumulate((own == originals) & (own != 0), axis=2).sum(axis=2).T
         starts, ends = words.starts[ranges[:, 0] - before].tolist(), words.ends[ranges[:, 1] + after - 1].tolist()
-        return [{**repeat, "start": start, "end": end} for repeat, start, end in zip(quoted, starts, ends)]
+        return [{**repeat, "start": start, "end": end} for repeat, start, end in zip(repeats, starts, ends)]
 
     def choose_cuts(self, text: str, repeats: list[dict]) -> list[Cut]:
-        """Cut the repeats, and around those that come with an ``original`` the words that agree with it."""
+        """Cut the outermost repeats, the chains between them, and the words that agree with their ``original``."""
         words = split_words([text], self.alphabet)
-        widened = self._widened(words, [repeat for repeat in repeats if repeat["original"]])
-        cuts = _merged(text, sorted(repeats + widened, key=itemgetter("start", "end")))
+        chains = [{**one, "end": other["end"]} for one, other in pairwise(repeats) if other["is_chained"]]
+        cuts = _merged(text, sorted(repeats + chains + self._widened(words, repeats), key=itemgetter("start", "end")))
         return [_with_space(text, cut) for cut in _sparing_lone_words(text, words, cuts)]
 
 
-def _with_margins(rows: DataFrame, later: DataFrame, margins: _Margins, work: Location) -> DataFrame:
-    """Each document's ``repeats``. Those that others don't overlap on both sides come with their ``original``."""
+def _outermost(later: DataFrame) -> DataFrame:
+    """The later occurrences without those inside a chain of overlapping ones, which are nearly all of a long copy.
 
-    def is_outermost(repeat: Column, place: Column) -> Column:
-        before, after = F.get("repeats", place - 1), F.get("repeats", place + 1)
-        is_continued = (after["start"] < repeat["end"]) & (repeat["end"] <= after["end"])
-        return ~((before["end"] > repeat["start"]) & is_continued).eqNullSafe(True)
+    One that ``is_chained`` is reached by such a chain from the one that is left before it.
+    """
 
-    def unquoted(repeat: Column) -> Column:
-        return repeat.dropFields("first").withField("original", F.lit(None).cast("binary"))
+    def marked(repeat: Column, place: Column) -> Column:
+        before, after = F.get("repeats", place - 1), F.get("repeats", place + 1)
+        is_chained = (before["end"] > repeat["start"]).eqNullSafe(True)
+        is_continued = ((after["start"] < repeat["end"]) & (repeat["end"] <= after["end"])).eqNullSafe(True)
+        return F.when(~(is_chained & is_continued), repeat.withField("is_chained", is_chained))
 
-    repeats = write_and_read(per_document(later, "first"), work / "repeats")
-    outermost = repeats.select("doc_key", F.inline(F.filter("repeats", is_outermost)))
-    quoted = per_document(with_originals(rows, outermost, margins.quote), "original")
-    both = repeats.select("doc_key", F.transform("repeats", unquoted).alias("unquoted")).join(quoted, "doc_key")
-    return both.select("doc_key", F.concat("unquoted", "repeats").alias("repeats"))
+    return per_document(later, "first").select("doc_key", F.inline(F.array_compact(F.transform("repeats", marked))))
 
 
 def remove_repeated_units(
@@ -214,5 +212,6 @@ def remove_repeated_units(
         if passage_words is None:
             return without_repeats(rows, materialize(per_document(later), "repeated-units"), _choose_cuts)
         margins = _Margins(finder.alphabet, passage_words - min_words)
-        repeats = materialize(_with_margins(rows, later, margins, work), "repeated-passages")
+        quoted = with_originals(rows, write_and_read(_outermost(later), work / "outermost"), margins.quote)
+        repeats = materialize(per_document(quoted, "is_chained", "original"), "repeated-passages")
     return without_repeats(rows, repeats, margins.choose_cuts)

@@ -68,6 +68,14 @@ def test_a_passage_that_recurs_in_its_own_document_stays_once(spark):
     assert rows_of(remove_repeated_units(docs))[0]["text"] == f"one {passage} two three"
 
 
+def test_a_long_copy_keeps_only_its_changed_words(spark):
+    words = prose("long copy", 2_000).replace(".", "").split()
+    copy = [f"new{place}" if place % 333 == 100 else word for place, word in enumerate(words)]
+    result = _by_id(remove_repeated_units(documents(spark, [(1, " ".join(words)), (2, " ".join(copy))])))
+    assert result[1]["text"].split() == words
+    assert result[2]["text"].split() == [f"new{place}" for place in range(100, 2_000, 333)]
+
+
 def test_the_sample_loses_what_it_repeats_and_no_more(spark, medium):
     result, seen = _by_id(queries.substring_dedup(spark, medium)), {30: set(), 50: set()}
     for doc in sorted(read_rows(medium, "documents"), key=lambda doc: doc["doc_id"]):
