@@ -6,6 +6,8 @@ lots takes about a hundred times as long, not ten thousand.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,14 +31,20 @@ def _sorted_entries(items: Column, key: Key, value: Key) -> Column:
 
 def first_of_each(items: Column, *fields: str) -> Column:
     """From an array of structs, the first one for each combination of ``fields``. Null is a value like any other."""
+    keys = {f"key_{place}": field for place, field in enumerate(fields)}
+
+    def entry(item: Column, position: Column) -> Column:
+        # Spark compares plain fields far faster than a struct within a struct.
+        key = (item[field].alias(name) for name, field in keys.items())
+        return F.struct(*key, position.alias("position"), item.alias("value"))
 
     def firsts(entries: Column) -> Column:
-        return F.filter(entries, lambda entry, at: ~entry["key"].eqNullSafe(F.get(entries, at - 1)["key"]))["value"]
+        def is_first(this: Column, at: Column) -> Column:
+            return reduce(or_, (~this[name].eqNullSafe(F.get(entries, at - 1)[name]) for name in keys), at == 0)
 
-    def key(item: Column) -> Column:
-        return F.struct(*(item[field].alias(field) for field in fields))
+        return F.filter(entries, is_first)["value"]
 
-    return computed_once(_sorted_entries(items, key, lambda item: item), firsts)
+    return computed_once(F.sort_array(F.transform(items, entry)), firsts)
 
 
 def index_by(items: Column, key: str, value: str, skip_nulls: bool = True) -> Column:

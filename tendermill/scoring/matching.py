@@ -6,13 +6,16 @@ ceiling. The match score is the strongest piece of evidence.
 
 Because the score is a maximum over segments, a lot's best suppliers are always among the best suppliers of its
 segments. Ranking each segment once therefore gives the exact answer without pairing all suppliers with all lots.
+Those short lists are merged within a row, so no pair of a lot and a supplier is ever shuffled.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermill.functions.arrays import first_of_each
 from tendermill.functions.numbers import clamp, settled
 from tendermill.functions.ordering import ascending, descending
 from tendermill.operators.joins import look_up
@@ -40,15 +43,21 @@ _SUPPLIER = ("supplier_name", "supplier_country")
 _SEGMENT = ("matched_on", "segment")
 _TENDER_COLUMNS = (*LOT_KEY, "lot_name", "buyer_name", "buyer_country_code", "cpv_code")
 
+# All lots of one market share every segment but their buyer's.
+_MARKET = ("cpv_code", "cpv_group", "cpv_division", "buyer_country_code")
+_BUYER_SEGMENT = "buyer and group"
+_MARKET_SEGMENTS = [name for name in SEGMENTS if name != _BUYER_SEGMENT]
 
-def _in_segments(lots: DataFrame) -> DataFrame:
-    """Repeat each lot for every segment it belongs to. A null in a segment's columns matches nothing."""
-    segments = [
-        F.struct(F.lit(name).alias("matched_on"), F.lit(ceiling).alias("ceiling"), F.array(*shared).alias("segment"))
-        for name, (ceiling, shared) in SEGMENTS.items()
-    ]
-    placed = lots.withColumn("cpv_group", F.substring("cpv_code", 1, 3)).select("*", F.inline(F.array(*segments)))
-    return placed.where(F.array_size(F.array_compact("segment")) == F.array_size("segment"))
+
+def _segments(lot: Column, kinds: Iterable[str]) -> Column:
+    """The segments of these kinds that a lot belongs to. A null in a segment's columns matches nothing."""
+
+    def segment(name: str) -> Column:
+        ceiling, shared = SEGMENTS[name]
+        values = F.array(*(lot[column] for column in shared))
+        return F.struct(F.lit(name).alias("matched_on"), F.lit(ceiling).alias("ceiling"), values.alias("segment"))
+
+    return F.filter(F.array(*map(segment, kinds)), lambda found: ~F.exists(found["segment"], F.isnull))
 
 
 def _tendered_lots(lots: DataFrame, as_of: date | None) -> DataFrame:
@@ -69,14 +78,55 @@ def _recent_from(lots: DataFrame) -> Column:
 def _evidence(lots: DataFrame, today: Column) -> DataFrame:
     """Each supplier's score in each segment where it has won. A notice counts once, however many lots it has."""
     as_supplier = {"tenderer_name": "supplier_name", "tenderer_country_code": "supplier_country"}
-    wins = _in_segments(won_lots(lots)).withColumnsRenamed(as_supplier)
-    notices = wins.select(*_SUPPLIER, *_SEGMENT, "ceiling", NOTICE_ID, "issue_date").distinct()
+    wins = won_lots(lots).withColumnsRenamed(as_supplier).groupBy(*_SUPPLIER, NOTICE_ID, "issue_date")
+    won = wins.agg(F.collect_set(F.struct("buyer_name", *_MARKET)).alias("lots"))
+    segments = first_of_each(F.flatten(F.transform("lots", lambda lot: _segments(lot, SEGMENTS))), *_SEGMENT)
+    notices = won.select(*_SUPPLIER, "issue_date", F.inline(segments))
     age = F.coalesce(clamp(F.datediff(today, "issue_date"), 0), F.lit(HALF_LIFE_DAYS))
     records = notices.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS)).groupBy(*_SUPPLIER, *_SEGMENT, "ceiling")
     score = F.col("ceiling") * F.sum("weight") / (F.sum("weight") + 1)
     return records.agg(F.round(settled(score), 2).alias("match_score"), F.count("*").alias("past_awards"))
 
 
+def _segment_leaders(evidence: DataFrame, limit: int) -> DataFrame:
+    """Each segment's best suppliers as ``leaders``, structs that sort from the best match to the worst."""
+    order = Window.partitionBy(*_SEGMENT).orderBy(*descending("match_score"), *ascending(*_SUPPLIER))
+    leader = F.struct(
+        (-F.col("match_score")).alias("by_score"),
+        "supplier_name",
+        F.isnull("supplier_country").alias("without_country"),
+        "supplier_country",
+        (-F.col("ceiling")).alias("by_ceiling"),
+        "match_score",
+        "matched_on",
+        "past_awards",
+    )
+    best = evidence.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+    return best.groupBy(*_SEGMENT).agg(F.collect_list(leader).alias("leaders"))
+
+
+def _best_of(leaders: Column, limit: int) -> Column:
+    """The best suppliers among the leaders of several segments, in order and each with its strongest evidence."""
+    return F.slice(F.sort_array(first_of_each(F.sort_array(leaders), *_SUPPLIER)), 1, max(limit, 0))
+
+
+def _market_leaders(lots: DataFrame, leaders: DataFrame, limit: int) -> DataFrame:
+    """For each market of the lots, the best suppliers over all of its segments."""
+    markets = lots.select(*_MARKET).distinct()
+    placed = markets.select("*", F.inline(_segments(F.struct(*_MARKET), _MARKET_SEGMENTS)))
+    found = look_up(placed, leaders.where(F.col("matched_on") != _BUYER_SEGMENT), _SEGMENT, "inner")
+    return found.groupBy(*_MARKET).agg(_best_of(F.flatten(F.collect_list("leaders")), limit).alias("in_market"))
+
+
+def _with_leaders(lots: DataFrame, of_segments: DataFrame, of_markets: DataFrame) -> DataFrame:
+    """Add the ``leaders`` of each lot's market and of its buyer's segment; null if neither has any."""
+    _, shared = SEGMENTS[_BUYER_SEGMENT]
+    keys = (F.col("segment")[place].alias(name) for place, name in enumerate(shared))
+    of_buyers = of_segments.where(F.col("matched_on") == _BUYER_SEGMENT).select(*keys, "leaders")
+    found = look_up(look_up(lots, of_buyers, shared), of_markets, _MARKET, match_nulls=True)
+    return found.withColumn("leaders", F.coalesce(F.concat("leaders", "in_market"), "leaders", "in_market"))
+
+
 def supplier_matches(
     lots_enriched: DataFrame, per_lot: int = 5, supplier: str | None = None, as_of: date | None = None
 ) -> DataFrame:
@@ -89,19 +139,18 @@ def supplier_matches(
     columns = [*_TENDER_COLUMNS, "notice_type", "issue_date", "submission_deadline_date", "cpv_division"]
     relevant = lots_enriched.where(F.col("notice_type").isin(TENDER, AWARD))
     lots = materialize(relevant.select(*columns, "tenderer_name", "tenderer_country_code"), "matching")
-
-    def best(rows: DataFrame, group: tuple[str, ...]) -> DataFrame:
-        order = Window.partitionBy(*group).orderBy(*descending("match_score"), *ascending(*_SUPPLIER))
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_lot)
+    lots = lots.withColumn("cpv_group", F.substring("cpv_code", 1, 3))
 
     evidence = _evidence(lots, F.lit(as_of) if as_of else _recent_from(lots))
     if supplier is not None:
         evidence = evidence.where(F.col("supplier_name") == supplier)
-    leader = F.struct(*_SUPPLIER, "match_score", "past_awards")
-    leaders = best(evidence, _SEGMENT).groupBy(*_SEGMENT).agg(F.collect_list(leader).alias("leaders"))
-
-    candidates = look_up(_in_segments(_tendered_lots(lots, as_of)), leaders, _SEGMENT, "inner")
-    candidates = candidates.select(*_TENDER_COLUMNS, "matched_on", "ceiling", F.inline("leaders"))
-    strongest = first_per_key(candidates, [*LOT_KEY, *_SUPPLIER], descending("match_score", "ceiling"))
-    matches = best(strongest, LOT_KEY)
-    return matches.select(*_TENDER_COLUMNS, "rank", *_SUPPLIER, "match_score", "matched_on", "past_awards")
+    of_segments = materialize(_segment_leaders(evidence, per_lot), "leaders")
+    of_markets = _market_leaders(lots.where(F.col("notice_type") == TENDER), of_segments, per_lot)
+
+    tenders = _with_leaders(_tendered_lots(lots, as_of), of_segments, of_markets)
+    best = F.posexplode(_best_of(F.col("leaders"), per_lot)).alias("place", "leader")
+    return tenders.select(*_TENDER_COLUMNS, best).select(
+        *_TENDER_COLUMNS,
+        (F.col("place") + 1).alias("rank"),
+        *(f"leader.{name}" for name in (*_SUPPLIER, "match_score", "matched_on", "past_awards")),
+    )

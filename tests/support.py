@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -137,6 +139,29 @@ def settings(spark, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Shuffle(NamedTuple):
+    rows: int
+    size: int
+
+
+@contextmanager
+def shuffles(spark) -> Iterator[list[Shuffle]]:
+    """A list that, after the block, tells what each of its stages has written to a shuffle."""
+    context, tag, written = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield written
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks:
+            done = core.statusStore().lastStageAttempt(stage)
+            written.append(Shuffle(done.shuffleWriteRecords(), done.shuffleWriteBytes()))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

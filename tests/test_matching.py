@@ -3,10 +3,10 @@ from datetime import date
 
 import pytest
 
-from tendermill.scoring.matching import SEGMENTS
+from tendermill.scoring.matching import SEGMENTS, supplier_matches
 from tendermill.scoring.queries import supplier_match_scores
 from tests.brute_force import first_per_key
-from tests.support import read_rows, sql_rows, write_dataset
+from tests.support import read_rows, settings, shuffles, sql_rows, write_dataset
 
 LOT = ("notice_publication_id", "lot_id")
 
@@ -78,3 +78,24 @@ def test_only_a_given_day_leaves_closed_lots_out(spark, odd, all_pairs):
     lots = [lot for lot in sql_rows(odd, "lots_enriched") if (lot["submission_deadline_date"] or day) >= day]
     still_open = {key for lot in lots if all_pairs.get(key := (lot[LOT[0]], lot[LOT[1]]))}
     assert _by_lot(supplier_match_scores(spark, odd, as_of=day.isoformat())).keys() == still_open
+
+
+def test_no_shuffle_holds_a_row_for_each_supplier_of_a_lot(spark):
+    n_tenders, n_suppliers = 500, 6
+    lots = spark.range(n_tenders + n_suppliers).selectExpr(
+        "string(id) AS notice_publication_id",
+        f"if(id < {n_tenders}, 'ContractNotice', 'ContractAwardNotice') AS notice_type",
+        f"if(id < {n_tenders}, NULL, 'Supplier ' || id) AS tenderer_name",
+        *(f"'A' AS {name}" for name in ("lot_id", "lot_name", "buyer_name")),
+        *(f"'FRA' AS {role}_country_code" for role in ("buyer", "tenderer")),
+        *(f"DATE '2026-01-01' AS {name}" for name in ("issue_date", "submission_deadline_date")),
+        "'72000000' AS cpv_code",
+        "'72' AS cpv_division",
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as written:
+        matches = supplier_matches(lots).collect()
+    assert len(matches) == 5 * n_tenders
+    assert {(row.rank, row.supplier_name, row.match_score, row.matched_on) for row in matches} == {
+        (place + 1, f"Supplier {n_tenders + place}", 50.0, "buyer and group") for place in range(5)
+    }
+    assert max(shuffle.rows for shuffle in written) == lots.count()
