@@ -15,13 +15,21 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tendermill.functions.arrays import computed_once
+
 # The code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Spark hands a task up to 10,000 rows at a time. Files go there in pieces, so that this is little XML whatever
+# their size, and their rows are handed back whenever this much has been parsed.
+_PIECE_BYTES = 1 << 10
+_PARSED_BYTES = 1 << 21
+
 
 class Each(NamedTuple):
     """An array with one struct of ``fields`` for every element at ``path``, in document order."""
@@ -79,19 +87,51 @@ def _reader(source: str | Each) -> Callable[[Element], str | list | None]:
     return read_text
 
 
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Each file as consecutive rows of ``path``, ``piece`` and ``is_last``. Null content is a single null piece."""
+
+    def cut(content: Column) -> Column:
+        size = F.greatest(F.length(content), F.lit(1))
+
+        def piece(start: Column) -> Column:
+            is_last = size - start < _PIECE_BYTES
+            return F.struct(F.substring(content, start, _PIECE_BYTES).alias("piece"), is_last.alias("is_last"))
+
+        return F.transform(F.sequence(F.lit(1), size, F.lit(_PIECE_BYTES)), piece)
+
+    return files.select("path", F.inline_outer(computed_once(F.col("content").cast("binary"), cut)))
+
+
+def _whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes | None]]:
+    """The path and content of one file after the other, put together from :func:`_in_pieces`."""
+    pieces = []
+    for batch in batches:
+        for path, piece, is_last in zip(*batch.to_pydict().values()):
+            pieces.append(piece)
+            if is_last:
+                content, pieces = piece and b"".join(pieces), []
+                yield path, content
+
+
 def read_xml(files: DataFrame, layout: Layout, fetch: Fetch | None = None) -> DataFrame:
     """One row per file (``path``, and ``content`` as text or bytes) with the columns of ``layout``.
 
     ``root`` is the root element's local name. A file that isn't well-formed has only its ``fault`` set.
     Where the content is null, the task gets it from ``fetch(path)``.
+    Besides the file that it is parsing, a task holds only a few megabytes of others, however many it is given.
     """
     schema = _schema({"path": "", "fault": "", "root": "", **layout})
     row_type = to_arrow_type(schema)
     readers = [_reader(source) for source in layout.values()]
+    is_text = isinstance(files.schema["content"].dataType, StringType)
+
+    def content_of(path: str, given: bytes | None) -> str | bytes:
+        if given is None:
+            return fetch(path) if fetch else ""
+        # The encoding that a file declares applies to its bytes only, so text has to be parsed as text.
+        return given.decode() if is_text else given
 
-    def read_file(path: str, content: str | bytes | None) -> tuple:
-        if content is None:
-            content = fetch(path) if fetch else ""
+    def read_file(path: str, content: str | bytes) -> tuple:
         try:
             root = ElementTree.fromstring(content)
         except (ElementTree.ParseError, ValueError, LookupError) as fault:
@@ -101,8 +141,15 @@ def read_xml(files: DataFrame, layout: Layout, fetch: Fetch | None = None) -> Da
         return path, None, root.tag, *[read(root) for read in readers]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [read_file(path.as_py(), content.as_py()) for path, content in zip(*batch.columns)]
+        rows, parsed = [], 0
+        for path, given in _whole_files(batches):
+            content = content_of(path, given)
+            rows.append(read_file(path, content))
+            parsed += max(len(content), _PIECE_BYTES)
+            if parsed >= _PARSED_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                rows, parsed = [], 0
+        if rows:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return files.select("path", "content").mapInArrow(read_batches, schema)
+    return _in_pieces(files).mapInArrow(read_batches, schema)
