@@ -78,7 +78,8 @@ def _parsed(landing: Landing, backlog: DataFrame, tables: Iterable[str], batch_s
     """The files of a written listing, each parsed once for the given tables and assigned to a batch."""
     n_files = backlog.count()
     log.info("%d files to process in batches of up to %d", n_files, batch_size)
-    shredded = shredding.shred(in_tasks(landing.contents(backlog), n_files), *tables, fetch=landing.reader())
+    files = landing.contents(backlog, spread=lambda single: in_tasks(single, n_files))
+    shredded = shredding.shred(files, *tables, fetch=landing.reader())
     with materialized(shredded.withColumn(BATCH, batch_name(landing.spark, batch_size)), "parsed") as parsed:
         yield parsed
 

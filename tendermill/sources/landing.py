@@ -1,6 +1,6 @@
 """The landing folder: one XML file per notice, in a folder per edition."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -78,14 +78,18 @@ class Landing:
             parts.append(single.join(parts[0], "path", "left_anti") if parts else single)
         return stack(parts)
 
-    def contents(self, chosen: DataFrame) -> DataFrame:
+    def contents(self, chosen: DataFrame, spread: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
         """``path`` and ``content`` for some rows of the listing. A single file's is null, and left to :meth:`reader`.
 
-        This way files are chosen by path alone, and the contents of all the others are never shuffled.
+        This way files are chosen by path alone. Spark deals the packed ones out over its tasks by their size. It
+        can't see that of single files, which are dealt out by ``spread``.
         """
-        parts = [] if self.packed is None else [self.packed.join(chosen, "path", "left_semi").select("path", "content")]
+        parts = []
+        if self.packed is not None:
+            # If the join has to shuffle by path, Spark leaves the second shuffle out.
+            parts.append(self.packed.join(chosen, "path", "left_semi").select("path", "content").repartition("path"))
         if self.folder is not None:
-            parts.append(chosen.where("NOT packed").selectExpr("path", "CAST(NULL AS string) AS content"))
+            parts.append(spread(chosen.where("NOT packed").selectExpr("path", "CAST(NULL AS string) AS content")))
         return stack(parts)
 
     def reader(self) -> FileReader | None:

@@ -9,7 +9,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tendermill.session import side_by_side
@@ -21,6 +21,12 @@ BATCH = "_batch"
 
 _COMMITTED = "_committed"
 _MOVING = ".moving"
+# The tables are mostly text, which this packs much tighter than Spark's default does.
+_CODEC = "zstd"
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", _CODEC)
 
 
 class BatchTables:
@@ -71,7 +77,7 @@ class BatchTables:
         batch = once or uuid4().hex
         if batch not in self.batches():
             with self._draft(rows) as draft:
-                side_by_side(self.spark, lambda name: rows[name].write.parquet((draft / name).path), rows)
+                side_by_side(self.spark, lambda name: _writer(rows[name]).parquet((draft / name).path), rows)
                 self._commit(batch, {name: f"{draft.name}/{name}" for name in rows})
         return batch
 
@@ -82,7 +88,7 @@ class BatchTables:
         """
 
         def write(name: str) -> None:
-            rows[name].hint("rebalance", BATCH).write.partitionBy(BATCH).parquet((draft / name).path)
+            _writer(rows[name].hint("rebalance", BATCH)).partitionBy(BATCH).parquet((draft / name).path)
 
         with self._draft({name: table.drop(BATCH) for name, table in rows.items()}) as draft:
             side_by_side(self.spark, write, rows)
@@ -178,5 +184,5 @@ class SnapshotTable:
 
     @staticmethod
     def _write(rows: DataFrame, folder: Location, details: dict) -> None:
-        rows.write.parquet(folder.path, mode="overwrite")
+        _writer(rows).parquet(folder.path, mode="overwrite")
         (folder / _COMMITTED).write_text(json.dumps(details))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,7 +113,10 @@ class Warehouse:
         self.location = self.location or output_folder(self.spark, "warehouse")
         self._known.clear()
         for layer in LAYERS:
-            side_by_side(self.spark, self._build_one, [name for name in chosen if MODELS[name].layer == layer])
+            names = [name for name in chosen if MODELS[name].layer == layer]
+            share_parties = sum("organizations" in MODELS[name].parents for name in names) > 1
+            with silver.shared_parties(self["organizations"]) if share_parties else nullcontext():
+                side_by_side(self.spark, self._build_one, names)
         self.register(*selection)
         return self
 

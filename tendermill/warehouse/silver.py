@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,18 @@ def _parties(organizations: DataFrame) -> DataFrame:
     return canonical_organizations(organizations.select(*KEYS["organizations"], "name", "city", "country_code"))
 
 
+@contextmanager
+def shared_parties(organizations: DataFrame) -> Iterator[None]:
+    """Within the block, all models over these organizations use one set of parties, shuffled and settled once."""
+    parties = _parties(organizations).persist()
+    try:
+        # Spark knows how cached rows are partitioned only once they are there.
+        parties.count()
+        yield
+    finally:
+        parties.unpersist()
+
+
 def _in_role(parties: DataFrame, role: str) -> DataFrame:
     return parties.toDF(*(name if name == NOTICE_ID else f"{role}_{name}" for name in parties.columns))
 

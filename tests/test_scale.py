@@ -1,15 +1,21 @@
 """The plans must hold when nothing is small enough to broadcast and one key has a third of the rows."""
 
+import hashlib
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tendermill.ingestion.loading import ingest_new_files
 from tendermill.operators.joins import having_keys, look_up
 from tendermill.queries import all_queries
 from tendermill.reports import queries as reports
 from tendermill.sources.dataset import Dataset
+from tendermill.sources.landing import Landing
 from tendermill.vocabulary import NOTICE_ID
 from tendermill.warehouse.models import Warehouse
-from tests.support import assert_same_rows, plan_of, settings, sql_rows
+from tests.odd_rows import files
+from tests.support import assert_same_rows, plan_of, settings, shuffles, sql_rows, write_dataset
 
 # A large cluster in miniature: no broadcasts, and a few kilobytes already make a partition large.
 AT_SCALE = {
@@ -92,3 +98,32 @@ def test_lots_without_a_winner_are_shuffled_once(spark, small):
 def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
     with pytest.raises(TypeError, match="bigint"):
         look_up(spark.range(1), spark.range(1).selectExpr("CAST(id AS int) AS id"), ["id"])
+
+
+def test_an_ingest_shuffles_the_xml_once_and_packs_its_tables_tightly(spark, tmp_path):
+    def notice(number: int) -> str:
+        # Made-up filler that doesn't compress, so a shuffle of the XML stands out by its size.
+        filler = hashlib.shake_128(bytes([number])).hexdigest(10_000)
+        return f"<N><NoticePublicationID>{number}</NoticePublicationID><Note>{filler}</Note></N>"
+
+    data_dir = write_dataset(tmp_path / "data", notice_files=files({f"{n}.xml": notice(n) for n in range(50)}))
+    landing = Landing(spark, packed=Dataset(spark, data_dir).read("notice_files"))
+    with settings(spark, AT_SCALE), shuffles(spark) as written:
+        assert ingest_new_files(landing, str(tmp_path / "stored")).new_rows["notices"] == 50
+    assert [shuffle.rows for shuffle in written if shuffle.size > 400_000] == [50]
+    stored = [pq.read_metadata(file) for file in (tmp_path / "stored" / "notices").glob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def test_a_build_shuffles_the_organization_records_once_and_keeps_no_cache(spark, tmp_path):
+    notices = [{NOTICE_ID: str(n), "notice_type": "ContractNotice", "buyer_org_ref": "0"} for n in range(10)]
+    parties = [{NOTICE_ID: str(n // 7), "org_ref": str(n % 7), "name": f"Body {n}"} for n in range(70)]
+    lots = [{NOTICE_ID: str(n), "tenderer_org_ref": "1"} for n in range(10)]
+    data_dir = write_dataset(tmp_path / "data", notices=notices, organizations=parties, lots=lots)
+    with settings(spark, AT_SCALE), shuffles(spark) as written:
+        built = Warehouse.over(spark, data_dir, str(tmp_path / "built")).build("silver")
+    # Once to settle them for both models, and once more to look the winners up.
+    assert sum(shuffle.rows == len(parties) for shuffle in written) == 2
+    for name in ("lots_enriched", "notices_enriched"):
+        assert_same_rows(built[name], sql_rows(data_dir, name))
+    assert "InMemoryRelation" not in plan_of(Warehouse.over(spark, data_dir)["lots_enriched"])
