@@ -71,3 +71,8 @@ def test_only_bytes_follow_their_declared_encoding_and_only_null_is_fetched(spar
 def test_an_ingest_holds_little_xml_at_a_time(spark, bulky, assert_small_batches):
     assert ingestion.ingest_new_notices(spark, bulky).where("notice_rows = 1 AND lot_rows = 1").count() == N_FILES
     assert_small_batches()
+
+
+def test_a_parse_report_holds_little_xml_at_a_time(spark, bulky, assert_small_batches):
+    assert [(row.files, row.lots) for row in ingestion.parse_report(spark, bulky).collect()] == [(N_FILES, N_FILES)]
+    assert_small_batches()
