@@ -76,3 +76,9 @@ def test_an_ingest_holds_little_xml_at_a_time(spark, bulky, assert_small_batches
 def test_a_parse_report_holds_little_xml_at_a_time(spark, bulky, assert_small_batches):
     assert [(row.files, row.lots) for row in ingestion.parse_report(spark, bulky).collect()] == [(N_FILES, N_FILES)]
     assert_small_batches()
+
+
+def test_an_ingest_that_adds_columns_holds_little_xml_at_a_time(spark, bulky, assert_small_batches):
+    lots = ingestion.ingest_added_columns(spark, bulky)
+    assert lots.where(f"length(description) = {DESCRIPTION_BYTES} AND landed_at IS NOT NULL").count() == N_FILES
+    assert_small_batches()
