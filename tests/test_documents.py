@@ -6,6 +6,7 @@ from pyspark import AccumulatorParam
 
 from tendermill.ingestion import queries as ingestion
 from tendermill.sources.documents import read_xml
+from tendermill.streaming.queries import stream_notice_files
 from tests.odd_rows import files
 from tests.support import frame, write_dataset
 
@@ -82,3 +83,8 @@ def test_an_ingest_that_adds_columns_holds_little_xml_at_a_time(spark, bulky, as
     lots = ingestion.ingest_added_columns(spark, bulky)
     assert lots.where(f"length(description) = {DESCRIPTION_BYTES} AND landed_at IS NOT NULL").count() == N_FILES
     assert_small_batches()
+
+
+def test_a_stream_holds_little_xml_at_a_time(spark, bulky, assert_small_batches):
+    assert stream_notice_files(spark, bulky).where("outcome = 'stored' AND lot_rows = 1").count() == N_FILES
+    assert_small_batches()
