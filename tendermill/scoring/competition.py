@@ -141,7 +141,10 @@ class CompetitionModel:
         if count < FEWEST_EXAMPLES:
             raise TooFewExamples(f"training needs {FEWEST_EXAMPLES} awarded IT lots with a bid count; found {count}")
         stages, importance = _fit(examples.where(F.col("split") == "train"), learner, settings)
-        by_label = {row.label: row.asDict() for row in label_report(cls(stages).predict(examples)).collect()}
+        held_out = F.col("split") == "test"
+        predicted = cls(stages).predict(examples.where(held_out))
+        measured = predicted.unionByName(examples.where(~held_out), allowMissingColumns=True)
+        by_label = {row.label: row.asDict() for row in label_report(measured).collect()}
         report = [by_label[label] for label in LABELS]
         metrics = Metrics(count, report[0]["accuracy"], report, importance)
         log.info("trained on %d examples, held-out accuracy %.3f", count, metrics.accuracy)

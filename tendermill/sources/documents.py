@@ -72,16 +72,44 @@ def _finder(path: str) -> Callable[[Element], list[Element]]:
     return find
 
 
+def _first_finder(path: str) -> Callable[[Element], Element | None]:
+    """The first match of :func:`_finder`. It nearly always lies below the first element of each name on the way."""
+    anywhere = path.startswith("//")
+    first, *further = path.removeprefix("//").split("/")
+    find_all = _finder(path)
+
+    def search(node: Element) -> Element | None:
+        return next(iter(find_all(node)), None)
+
+    def descend(node: Element) -> Element | None:
+        found = next(node.iter(first), None) if anywhere else node.find(first)
+        if found is None:
+            return None
+        if found is not node:
+            for name in further:
+                found = found.find(name)
+                if found is None:
+                    break
+            else:
+                return found
+        return search(node)
+
+    # Where elements may contain one another, the first match needn't be a child of the first of them.
+    return search if anywhere and further else descend
+
+
 def _reader(source: str | Each) -> Callable[[Element], str | list | None]:
     if not isinstance(source, str):
         find_items, readers = _finder(source.path), [_reader(field) for field in source.fields.values()]
         return lambda node: [tuple([read(item) for read in readers]) for item in find_items(node)]
     path, _, attribute = source.partition("@")
-    find = _finder(path)
+    find = _first_finder(path)
 
     def read_text(node: Element) -> str | None:
         found = find(node)
-        text = found and (found[0].get(attribute) if attribute else found[0].text)
+        if found is None:
+            return None
+        text = found.get(attribute) if attribute else found.text
         return (text or "").strip() or None
 
     return read_text

@@ -5,6 +5,7 @@ import pytest
 
 from tendermill.ingestion import queries, shredding
 from tendermill.sources.dataset import Dataset
+from tendermill.sources.documents import read_xml
 from tendermill.sources.schemas import STORED_TABLES
 from tests import brute_force
 from tests.odd_rows import files, huge_award, jumbled_notice
@@ -82,3 +83,16 @@ def test_all_tables_come_from_one_parse_without_a_shuffle(spark, small):
     plan = plan_of(shredding.tagged_records(shredded))
     assert plan.count(") MapInArrow") == 1
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    ("path", "content", "expected"),
+    [
+        ("a/b", "<r><a/><a><b>1</b></a><a><b>2</b></a></r>", "1"),
+        ("a/b", "<r><a><b/></a><a><b>2</b></a></r>", None),
+        ("//a", "<a>0<a>1</a></a>", "1"),
+        ("//a/b", "<r><a><a><b>1</b></a><b>2</b></a></r>", "1"),
+    ],
+)
+def test_a_path_gives_its_first_match_in_document_order(spark, path, content, expected):
+    assert read_xml(frame(spark, path=["a.xml"], content=[content]), {"value": path}).first().value == expected
