tender_outcomes: match tenders to awards in one shuffle

Symptom: tender_outcomes shuffled 576 MB for 48 MB of input.
Evidence: 332 MB came from the matching, which read the lots three times and moved buyer, title and award columns through eight shuffles whose aggregates removed almost no rows.
Fix: Shuffle the lots once by buyer and title and find the next award with running windows. A bounded count first splits off titles too large for one task, which keep the joins that Spark can split. Awards that can match nothing are dropped before that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 981 -> 941 s, shuffle 5.74 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.35 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 289 -> 252 MB; at 6 GB of input CPU 3350 -> 2606 s, shuffle 38.33 -> 18.72 GB, spill 1.87 -> 0.80 GB, read 6.51 -> 8.22 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1118 -> 1107 s, shuffle 5.62 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.55 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -1,11 +1,12 @@
 """What becomes of tenders, and whom buyers depend on, across the spellings of their names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import settled
 from tendermill.functions.ordering import ascending_key
 from tendermill.operators.joins import look_up
+from tendermill.operators.skew import shuffle_partitions, split_off_hot_keys
 from tendermill.sources.folders import materialize
 from tendermill.vocabulary import AWARD, LOT_KEY, NOTICE_ID, TENDER
 from tendermill.warehouse.gold import won_lots
@@ -14,6 +15,9 @@ from tendermill.warehouse.identities import aliases
 _BUYER = ("buyer_identity", "buyer_country_code")
 _SUPPLIER = ("tenderer_identity", "tenderer_country_code")
 _RESULT = ("status", "tenderer_name", "tenderer_country_code", "nb_tenders_received")
+_TITLE = (*_BUYER, "lot_name")
+_SUBJECT = (*_TITLE, "lot_value")
+_NEEDED_TO_MATCH = (*_TITLE, "issue_date")
 
 
 def _identified(lots: DataFrame, known_aliases: DataFrame, role: str) -> DataFrame:
@@ -23,34 +27,62 @@ def _identified(lots: DataFrame, known_aliases: DataFrame, role: str) -> DataFra
     return look_up(lots, spellings, [country, name]).withColumn(identity, F.coalesce(identity, name))
 
 
+def _award() -> Column:
+    """An award's columns, which compare in order of preference; null for a tender."""
+    return F.when(F.col("notice_type") == AWARD, ascending_key("issue_date", *LOT_KEY, *_RESULT))
+
+
+def _matched_in_order(lots: DataFrame) -> DataFrame:
+    """The tenders with their ``next_award`` and that day's ``namesake``, from a single shuffle by buyer and title."""
+
+    def first_award(*keys: str) -> Column:
+        # A tender comes after the awards of its own day or, if it has no date, before all of them.
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("issue_date"), F.isnull("award"))
+        return F.min("award").over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+
+    # A task sorts its rows three times, twice here and once to group the tenders, so it gets a third as many.
+    lots = lots.repartition(3 * shuffle_partitions(lots), *_TITLE).withColumn("award", _award())
+    lots = lots.withColumns({"next_award": first_award(*_SUBJECT), "namesake": first_award(*_SUBJECT, "lot_id")})
+    preferred = F.col("lot_id").isNotNull() & (F.col("namesake.issue_date") == F.col("next_award.issue_date"))
+    return lots.where(F.isnull("award")).withColumn("namesake", F.when(preferred, F.col("namesake"))).drop("award")
+
+
+def _matched_by_day(lots: DataFrame) -> DataFrame:
+    """:func:`_matched_in_order` for titles with too many lots for one task, at the cost of more shuffles.
+
+    Awards are first reduced to one per day, so a title that a buyer uses over and over costs one row per calendar day.
+    """
+    comparable = lots.dropna(subset=_NEEDED_TO_MATCH).withColumn("award", _award())
+    days = comparable.groupBy(*_SUBJECT, "issue_date").agg(F.min("award").alias("next_award"))
+    from_here_on = Window.partitionBy(*_SUBJECT).orderBy(F.desc("issue_date")).rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("next_award", F.min("next_award").over(from_here_on))
+    namesakes = comparable.dropna(subset=["award", "lot_id"]).withColumnRenamed("issue_date", "award_date")
+    namesakes = namesakes.groupBy(*_SUBJECT, "award_date", "lot_id").agg(F.min("award").alias("namesake"))
+
+    tenders = look_up(lots.where(F.col("notice_type") == TENDER), days, [*_SUBJECT, "issue_date"], match_nulls=True)
+    tenders = tenders.withColumn("award_date", F.col("next_award.issue_date"))
+    return look_up(tenders, namesakes, [*_SUBJECT, "award_date", "lot_id"], match_nulls=True).drop("award_date")
+
+
 def tender_outcomes(lots_enriched: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Each tendered lot with the first award, from its day on, that has the same buyer, title and value.
+    """Each tendered lot with the first award, from its day on, that has the same subject: buyer, title and value.
 
-    Among the awards of that day, one with the same lot id is preferred. Awards are first reduced to one per day, so
-    a title that a buyer uses over and over costs one row per calendar day and not one per pair of lots. A buyer
-    without a country has no identity, and so no awards.
+    Among the awards of that day, one with the same lot id is preferred. A buyer without a country has no identity,
+    and so no awards.
     """
-    subject = [*_BUYER, "lot_name", "lot_value"]
     lots = lots_enriched.where(F.col("notice_type").isin(TENDER, AWARD)).select(
         *LOT_KEY, "notice_type", "issue_date", "buyer_name", "buyer_country_code", "lot_name", "lot_value", *_RESULT
     )
     identity = F.when(F.col("buyer_country_code").isNotNull(), F.col("buyer_identity"))
     lots = _identified(lots, aliases(organizations), "buyer").withColumn("buyer_identity", identity)
-    lots = materialize(lots.drop("buyer_name"), "outcomes")
+    can_match = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _NEEDED_TO_MATCH))
+    lots = materialize(lots.where((F.col("notice_type") == TENDER) | can_match).drop("buyer_name"), "outcomes")
 
-    award = F.when(F.col("notice_type") == AWARD, ascending_key("issue_date", *LOT_KEY, *_RESULT))
-    comparable = lots.dropna(subset=[*_BUYER, "lot_name", "issue_date"]).withColumn("award", award)
-    days = comparable.groupBy(*subject, "issue_date").agg(F.min("award").alias("next_award"))
-    from_here_on = Window.partitionBy(*subject).orderBy(F.desc("issue_date")).rowsBetween(Window.unboundedPreceding, 0)
-    days = days.withColumn("next_award", F.min("next_award").over(from_here_on))
-    namesakes = comparable.dropna(subset=["award", "lot_id"]).withColumnRenamed("issue_date", "award_date")
-    namesakes = namesakes.groupBy(*subject, "award_date", "lot_id").agg(F.min("award").alias("namesake"))
-
-    tenders = look_up(lots.where(F.col("notice_type") == TENDER), days, [*subject, "issue_date"], match_nulls=True)
-    tenders = tenders.withColumn("award_date", F.col("next_award.issue_date"))
-    tenders = look_up(tenders, namesakes, [*subject, "award_date", "lot_id"], match_nulls=True)
-    choice = F.struct("award_date", F.isnull("namesake"), F.coalesce("namesake", "next_award").alias("award"))
-    best = F.min(F.when(F.col("award_date").isNotNull(), choice))["award"]
+    ordinary, hot = split_off_hot_keys(lots, _TITLE)
+    tenders = _matched_in_order(ordinary).unionByName(_matched_by_day(hot))
+    award_date = F.col("next_award.issue_date")
+    choice = F.struct(award_date, F.isnull("namesake"), F.coalesce("namesake", "next_award").alias("award"))
+    best = F.min(F.when(award_date.isNotNull(), choice))["award"]
     return tenders.groupBy(*LOT_KEY, "issue_date", *_BUYER).agg(
         best[NOTICE_ID].alias("award_notice_id"),
         best["lot_id"].alias("award_lot_id"),
