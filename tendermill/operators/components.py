@@ -8,8 +8,8 @@ multiply, and a hub's neighbours are only aggregated and joined, never gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import look_up
-from tendermill.sources.folders import Succession
+from tendermill.operators.joins import having_keys, look_up
+from tendermill.sources.folders import Succession, materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -46,3 +46,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(_large_star(links))
+
+
+def sparse_components(links: DataFrame) -> DataFrame:
+    """:func:`connected_components` for links from a ``node`` to a smaller ``parent``, where few of them form chains.
+
+    A parent that has none itself, and whose children have no other link, is a finished component and skips the passes.
+    """
+    links = materialize(links.distinct(), "links")
+    ends = F.explode(F.array("node", "parent"))
+    junctions = links.select(ends.alias("node")).groupBy("node").count().where("count > 1")
+    chained = having_keys(links, junctions, ["node"]).select(ends.alias("parent"), F.lit(True).alias("chained"))
+    links = materialize(look_up(links, chained.distinct(), ["parent"]), "links")
+    finished = links.where(F.isnull("chained")).select("node", F.col("parent").alias("component"))
+    return finished.unionByName(connected_components(links.where("chained").select("node", "parent")))

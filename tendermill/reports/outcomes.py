@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.numbers import settled
 from tendermill.functions.ordering import ascending_key
 from tendermill.operators.joins import look_up
+from tendermill.operators.ranking import first_per_key
 from tendermill.operators.skew import shuffle_partitions, split_off_hot_keys
 from tendermill.sources.folders import materialize
 from tendermill.vocabulary import AWARD, LOT_KEY, NOTICE_ID, TENDER
@@ -14,6 +15,7 @@ from tendermill.warehouse.identities import aliases
 
 _BUYER = ("buyer_identity", "buyer_country_code")
 _SUPPLIER = ("tenderer_identity", "tenderer_country_code")
+_PAIR = (*_BUYER, *_SUPPLIER)
 _RESULT = ("status", "tenderer_name", "tenderer_country_code", "nb_tenders_received")
 _TITLE = (*_BUYER, "lot_name")
 _SUBJECT = (*_TITLE, "lot_value")
@@ -91,25 +93,39 @@ def tender_outcomes(lots_enriched: DataFrame, organizations: DataFrame) -> DataF
     )
 
 
-def supplier_concentration(lots_enriched: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Per buyer: how its awarded euros spread over suppliers (the sum of their squared shares), and who leads."""
-    wins, known = won_lots(lots_enriched).where("buyer_name IS NOT NULL AND lot_value_eur > 0"), aliases(organizations)
-    wins = _identified(_identified(wins, known, "buyer"), known, "tenderer")
-    deals = materialize(wins.groupBy(*_BUYER, *_SUPPLIER, NOTICE_ID).agg(F.sum("lot_value_eur").alias("eur")), "deals")
+def _pairs_in_order(wins: DataFrame) -> DataFrame:
+    """Each buyer's ``eur`` per supplier, with its ``awards`` and ``awarded_eur``, from a single shuffle by buyer."""
+    all_rows = Window.unboundedPreceding, Window.unboundedFollowing
+    buyer, pair = Window.partitionBy(*_BUYER), Window.partitionBy(*_PAIR).orderBy(NOTICE_ID).rowsBetween(*all_rows)
+    wins = wins.withColumn("notice_number", F.dense_rank().over(buyer.orderBy(NOTICE_ID)).cast("bigint"))
+    wins = wins.withColumns({"awards": F.max("notice_number").over(buyer), "awarded_eur": F.sum("eur").over(buyer)})
+    return first_per_key(wins.withColumn("eur", F.sum("eur").over(pair)), _PAIR, [F.col(NOTICE_ID)])
+
+
+def _pairs_by_join(wins: DataFrame) -> DataFrame:
+    """:func:`_pairs_in_order` for buyers with too many lots for one task, at the cost of more shuffles."""
+    buyers = wins.groupBy(*_BUYER).agg(F.count_distinct(NOTICE_ID).alias("awards"), F.sum("eur").alias("awarded_eur"))
+    return look_up(wins.groupBy(*_PAIR).agg(F.sum("eur").alias("eur")), buyers, _BUYER, "inner", match_nulls=True)
+
 
-    buyers = deals.groupBy(*_BUYER).agg(F.count_distinct(NOTICE_ID).alias("awards"), F.sum("eur").alias("awarded_eur"))
-    pairs = deals.groupBy(*_BUYER, *_SUPPLIER).agg(F.sum("eur").alias("eur"))
+def _concentration(pairs: DataFrame) -> DataFrame:
     share = F.col("eur") / F.col("awarded_eur")
     top = F.min(F.struct(-settled(share), ascending_key(*_SUPPLIER).alias("supplier"), share.alias("share")))
-    return (
-        look_up(pairs, buyers, _BUYER, "inner", match_nulls=True)
-        .groupBy(*_BUYER, "awards")
-        .agg(
-            F.count("*").alias("suppliers"),
-            F.max("awarded_eur").alias("awarded_eur"),
-            F.sum(share * share).alias("concentration"),
-            top["supplier"]["tenderer_identity"].alias("top_supplier"),
-            top["supplier"]["tenderer_country_code"].alias("top_supplier_country"),
-            top["share"].alias("top_share"),
-        )
+    return pairs.groupBy(*_BUYER).agg(
+        F.max("awards").alias("awards"),
+        F.count("*").alias("suppliers"),
+        F.max("awarded_eur").alias("awarded_eur"),
+        F.sum(share * share).alias("concentration"),
+        top["supplier"]["tenderer_identity"].alias("top_supplier"),
+        top["supplier"]["tenderer_country_code"].alias("top_supplier_country"),
+        top["share"].alias("top_share"),
     )
+
+
+def supplier_concentration(lots_enriched: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Per buyer: how its awarded euros spread over suppliers (the sum of their squared shares), and who leads."""
+    wins, known = won_lots(lots_enriched).where("buyer_name IS NOT NULL AND lot_value_eur > 0"), aliases(organizations)
+    wins = _identified(_identified(wins, known, "buyer"), known, "tenderer")
+    wins = materialize(wins.select(*_PAIR, NOTICE_ID, F.col("lot_value_eur").alias("eur")), "wins")
+    ordinary, hot = split_off_hot_keys(wins, _BUYER)
+    return _concentration(_pairs_in_order(ordinary)).unionByName(_concentration(_pairs_by_join(hot)))

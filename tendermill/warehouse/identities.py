@@ -1,10 +1,12 @@
 """Recognizing one organization across notices, whose references mean nothing outside their own notice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendermill.operators.components import connected_components
+from tendermill.operators.components import sparse_components
 from tendermill.operators.joins import look_up
+from tendermill.operators.skew import split_off_hot_keys
+from tendermill.sources.folders import materialize
 from tendermill.vocabulary import NOTICE_ID
 
 # Shorter register numbers are placeholders such as "n/a" or "0", which unrelated bodies share.
@@ -21,6 +23,18 @@ def _node(name: str) -> Column:
     return F.struct("country_code", F.col(name).alias("name"))
 
 
+def _with_smallest_name(clues: DataFrame) -> DataFrame:
+    """Add the ``smallest`` name of the country with the same ``number`` or, without one, with the same letters."""
+    name_key = F.when(F.isnull("number"), F.upper(F.replace("name", F.lit(" "))))
+    clue = ["country_code", "number", "name_key"]
+    ordinary, hot = split_off_hot_keys(clues.withColumn("name_key", name_key), clue)
+    # The key is as long as the name, so it is derived anew after the shuffle and not carried through it.
+    ordinary = ordinary.repartition("country_code", "number", name_key).withColumn("name_key", name_key)
+    ordinary = ordinary.withColumn("smallest", F.min("name").over(Window.partitionBy(*clue)))
+    smallest = hot.groupBy(*clue).agg(F.min("name").alias("smallest"))
+    return ordinary.unionByName(look_up(hot, smallest, clue, "inner", match_nulls=True))
+
+
 def aliases(organizations: DataFrame) -> DataFrame:
     """``country_code``, ``name`` and ``identity_name`` of every spelling that isn't its identity's smallest.
 
@@ -30,17 +44,13 @@ def aliases(organizations: DataFrame) -> DataFrame:
     """
     records = _named(organizations).select(*SPELLING, "company_id").distinct()
     number = F.upper(F.regexp_replace("company_id", "[^A-Za-z0-9]", ""))
-    clues = records.withColumns(
-        {
-            "name_key": F.upper(F.replace("name", F.lit(" "))),
-            "number_key": F.when(F.length(number) >= SHORTEST_NUMBER, number),
-        }
-    )
-    clues = clues.unpivot(list(SPELLING), ["name_key", "number_key"], "kind", "clue").where("clue IS NOT NULL")
-    clue = ["country_code", "kind", "clue"]
-    smallest = clues.groupBy(*clue).agg(F.min("name").alias("smallest"))
-    edges = look_up(clues, smallest, clue, "inner").select(_node("name").alias("one"), _node("smallest").alias("other"))
-    return connected_components(edges).select("node.*", F.col("component.name").alias("identity_name"))
+    usable = F.when(F.length(number) >= SHORTEST_NUMBER, number)
+    records = materialize(records.select(*SPELLING, usable.alias("number")), "records")
+    # Every record gives a row without a number, whose clue is the name, and another if it has a number.
+    clues = records.withColumn("number", F.explode(F.array_distinct(F.array(F.lit(None), "number"))))
+    tied = _with_smallest_name(clues).where("name != smallest")
+    links = tied.select(_node("name").alias("node"), _node("smallest").alias("parent"))
+    return sparse_components(links).select("node.*", F.col("component.name").alias("identity_name"))
 
 
 def with_identity(rows: DataFrame, known_aliases: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from itertools import product
 
 import pytest
 
+from tendermill.operators import components
 from tendermill.operators.skew import split_off_hot_keys
 from tendermill.reports import outcomes, queries
 from tendermill.vocabulary import AWARD, NOTICE_ID, TENDER
+from tendermill.warehouse import identities
 from tests.support import assert_same_rows, frame, settings, shuffles, sql_rows, write_dataset
 from tests.test_scale import AT_SCALE
 
@@ -41,12 +43,16 @@ def awkward(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), **with_repeats)
 
 
-@pytest.mark.parametrize("all_hot", [False, True])
-def test_hot_and_ordinary_titles_find_the_same_awards(spark, awkward, monkeypatch, all_hot):
+@pytest.fixture(params=["ordinary", "hot"])
+def all_keys_alike(request, monkeypatch):
     def one_sided(rows, _keys):
-        return (rows.limit(0), rows) if all_hot else (rows, rows.limit(0))
+        return (rows.limit(0), rows) if request.param == "hot" else (rows, rows.limit(0))
 
-    monkeypatch.setattr(outcomes, "split_off_hot_keys", one_sided)
+    for module in (outcomes, identities):
+        monkeypatch.setattr(module, "split_off_hot_keys", one_sided)
+
+
+def test_hot_and_ordinary_titles_find_the_same_awards(spark, awkward, all_keys_alike):
     expected = sql_rows(awkward, "tender_outcomes")
     assert {row["days_to_award"] for row in expected} == {None, 0, 1, 7, 8}
     assert_same_rows(queries.tender_outcomes(spark, awkward), expected)
@@ -76,3 +82,48 @@ def test_a_key_with_a_fifth_of_the_rows_is_split_off_whole(spark, hot_key):
     ordinary, hot = ([row.key for row in side.collect()] for side in sides)
     assert hot.count(hot_key) == 2_000 and len(hot) < 2_200
     assert len(ordinary) + len(hot) == len(keys) and not set(ordinary) & set(hot)
+
+
+def test_hot_and_ordinary_buyers_get_the_same_concentration(spark, awkward, all_keys_alike):
+    expected = sql_rows(awkward, "buyer_supplier_concentration")
+    assert {row["buyer_country_code"] for row in expected} == {"DE", "FR", None}
+    assert_same_rows(queries.buyer_supplier_concentration(spark, awkward), expected)
+
+
+def test_hot_and_ordinary_clues_give_the_same_aliases(spark, all_keys_alike):
+    # Made-up names and register numbers.
+    records = [("DE", "A", "11-111"), ("DE", "B", "11111"), ("DE", "b", "22222"), ("DE", "C", "22222")] * 2
+    records += [("DE", "11111", None), ("DE", "D", "n/a"), ("DE", "E", "n/a"), ("DE", "", None), ("DE", " ", "")]
+    records += [("FR", "F", "11111"), (None, "a", "11111"), ("DE", None, "11111")]
+    countries, names, numbers = zip(*records)
+    found = identities.aliases(frame(spark, country_code=countries, name=names, company_id=numbers))
+    assert sorted(map(tuple, found.collect())) == [("DE", " ", ""), *(("DE", name, "A") for name in "BCb")]
+
+
+def test_only_chained_links_go_through_the_passes(spark, monkeypatch):
+    def recorded(edges):
+        seen.extend(map(tuple, edges.collect()))
+        return passes(edges)
+
+    passes, seen = components.connected_components, []
+    monkeypatch.setattr(components, "connected_components", recorded)
+    stars, chains = [(2, 1), (3, 1), (3, 1), (5, 4)], [(11, 10), (12, 11), (22, 20), (22, 21), (23, 21)]
+    nodes, parents = zip(*stars, *chains)
+    found = components.sparse_components(frame(spark, node=nodes, parent=parents)).collect()
+    assert sorted(map(tuple, found)) == [(2, 1), (3, 1), (5, 4), (11, 10), (12, 10), (21, 20), (22, 20), (23, 20)]
+    assert sorted(seen) == chains
+
+
+def test_shares_are_settled_in_one_shuffle_by_buyer(spark, tmp_path):
+    ids = [{NOTICE_ID: str(n)} for n in range(5_000)]
+    data_dir = write_dataset(
+        tmp_path,
+        notices=[notice | {"notice_type": AWARD, "buyer_org_ref": "a"} for notice in ids],
+        organizations=[notice | {"org_ref": ref, "name": ref + notice[NOTICE_ID]} for notice in ids for ref in "abc"],
+        lots=[notice | {"tenderer_org_ref": ref, "value": 5.0, "currency": "EUR"} for notice in ids for ref in "bc"],
+    )
+    with settings(spark, AT_SCALE):
+        result = queries.buyer_supplier_concentration(spark, data_dir)
+        with shuffles(spark) as written:
+            assert [row.concentration for row in result.collect()] == [0.5] * 5_000
+    assert [shuffle.rows for shuffle in written if shuffle.rows] == [10_000]
