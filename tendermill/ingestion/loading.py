@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +37,29 @@ ROW_COUNT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Loaded:
-    """The tables after a run, and what the run added to them."""
+    """The tables after a run, and the batches that it added. These are only read again if a count is asked for."""
 
     tables: BatchTables
-    new_rows: dict[str, int]
-    malformed_files: int
-    files_without_id: int
+    batches: list[str]
+
+    @cached_property
+    def counts(self) -> dict[str, int]:
+        """The new rows by table, and the newly rejected files by reason."""
+        failures, reasons = self.tables.read(QUARANTINE, self.batches), (shredding.MALFORMED, shredding.WITHOUT_ID)
+        added = {name: self.tables.read(name, self.batches) for name in STORED_TABLES}
+        return row_counts(added | {reason: failures.where(F.col("reason") == reason) for reason in reasons})
+
+    @property
+    def new_rows(self) -> dict[str, int]:
+        return {name: self.counts[name] for name in STORED_TABLES}
+
+    @property
+    def malformed_files(self) -> int:
+        return self.counts[shredding.MALFORMED]
+
+    @property
+    def files_without_id(self) -> int:
+        return self.counts[shredding.WITHOUT_ID]
 
 
 def stored_tables(spark: SparkSession, target: str) -> BatchTables:
@@ -85,7 +103,7 @@ def _parsed(landing: Landing, backlog: DataFrame, tables: Iterable[str], batch_s
 
 
 def _store(tables: BatchTables, parsed: DataFrame, rows: Mapping[str, DataFrame]) -> Loaded:
-    """Commit the rows and the newly rejected files batch by batch, and count what that added.
+    """Commit the rows and the newly rejected files batch by batch.
 
     All that depends on the stored tables or on other files has been settled for the whole backlog, so no batch
     reads anything.
@@ -94,11 +112,10 @@ def _store(tables: BatchTables, parsed: DataFrame, rows: Mapping[str, DataFrame]
     batches = tables.append_batches(notices_last({**rows, QUARANTINE: rejected}))
     tables.create()
 
-    failures, reasons = tables.read(QUARANTINE, batches), (shredding.MALFORMED, shredding.WITHOUT_ID)
-    added = {name: tables.read(name, batches) for name in STORED_TABLES}
-    counts = row_counts(added | {reason: failures.where(F.col("reason") == reason) for reason in reasons})
-    log.info("%d batches added %s", len(batches), counts)
-    return Loaded(tables, {name: counts[name] for name in added}, *(counts[reason] for reason in reasons))
+    loaded = Loaded(tables, batches)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d batches added %s", len(batches), loaded.counts)
+    return loaded
 
 
 def adopt_tables(spark: SparkSession, existing: Mapping[str, DataFrame], target: str) -> BatchTables:

@@ -73,11 +73,11 @@ def publish_named_tables(
     adopt_tables(spark, {name: data.read(name, missing_ok=True) for name in STORED_TABLES}, layout.stored)
     build_warehouse(cpv_codes, target, first_scores=scores, schema=schema)
     names = NamedSchema(spark, schema, layout.schema)
-    before = names.contents().selectExpr("table_name", "materialized", "rows AS rows_before")
+    before = names.contents("table_name", "materialized", "rows AS rows_before")
 
     landing = Landing(spark, packed=data.read("notice_files"))
     ingest_and_build(cpv_codes, landing, target, scores, backlog_batch_size(spark), schema)
-    return before.join(names.contents().selectExpr("table_name", "rows AS rows_after", "value_eur"), "table_name")
+    return before.join(names.contents("table_name", "rows AS rows_after", "value_eur"), "table_name")
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -63,8 +63,11 @@ class NamedSchema:
             if table.exists():
                 self._name_table(name, table.location, table.read().schema)
 
-    def contents(self) -> DataFrame:
-        """What a new session finds: ``table_name``, how it is ``materialized``, its ``rows`` and its ``value_eur``."""
+    def contents(self, *columns: str) -> DataFrame:
+        """What a new session finds: ``table_name``, how it is ``materialized``, its ``rows`` and its ``value_eur``.
+
+        It is measured at once, so only a choice of ``columns`` that is made here saves reading for the others.
+        """
         other = self.spark.newSession()
 
         def measured(name: str, kind: str) -> DataFrame:
@@ -73,6 +76,7 @@ class NamedSchema:
             return rows.agg(*labels, F.count("*").alias("rows"), euro_total(rows).alias("value_eur"))
 
         found = stack(measured(table.name, table.tableType) for table in other.catalog.listTables(self.name))
+        found = found.selectExpr(*(columns or found.columns))
         return self.spark.createDataFrame(found.toArrow(), found.schema)
 
     def _name_table(self, name: str, folder: Location, schema: StructType) -> None:

@@ -41,3 +41,10 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     with pytest.raises(ValueError, match="already"):
         names.name_snapshots({"pins": table})
     assert spark.table(names["pins"]).first().n == 1
+
+
+def test_counting_the_named_rows_reads_no_amounts(spark, tmp_path):
+    names = NamedSchema(spark, "counted", str(tmp_path / "schema"))
+    amount = "CAST(raise_error(concat('read ', id)) AS double) AS lot_value_eur"
+    spark.sql(f"CREATE VIEW {names['lots']} AS SELECT {amount} FROM range(3)")
+    assert_same_rows(names.contents("table_name", "rows"), [{"table_name": "lots", "rows": 3}])

@@ -37,6 +37,24 @@ def test_more_batches_do_not_read_the_stored_tables_more_often(spark, tmp_path,
     assert reads["many"] == reads["one"] and many.new_rows == one.new_rows
 
 
+@pytest.mark.parametrize(("level", "counted_at_once"), [("WARNING", 0), ("INFO", 1)])
+def test_new_rows_are_read_again_only_for_a_count_that_is_used(
+    spark, tmp_path, monkeypatch, caplog, level, counted_at_once
+):
+    row_counts, counted = loading.row_counts, []
+    monkeypatch.setattr(loading, "row_counts", lambda tables: counted.append(1) or row_counts(tables))
+    caplog.set_level(level, loading.log.name)
+    # Made-up files: one notice twice, one that is cut off and one without an id.
+    contents = {"a": notice_xml("twice"), "b": notice_xml("twice"), "c": "<N>", "d": "<N/>"}
+    write_files(tmp_path, {f"landing/{name}.xml": content for name, content in contents.items()})
+    loaded = loading.ingest_new_files(Landing(spark, str(tmp_path / "landing")), str(tmp_path / "target"))
+    assert len(counted) == caplog.text.count("'notices': 2") == counted_at_once
+
+    loaded.tables.append({"notices": loaded.tables.read("notices")})
+    assert (loaded.new_rows["notices"], loaded.malformed_files, loaded.files_without_id) == (2, 1, 1)
+    assert len(counted) == 1
+
+
 def test_lot_details_widen_the_table_and_survive_a_later_plain_ingest(spark, tmp_path):
     def ingest(name: str, **options):
         codes = "".join(
